@@ -1,0 +1,37 @@
+"""Binary search over a few constants, written as nested conditions that stay inside generated code."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def double_literal(number: float) -> str:
+    """SQL text for exactly this double."""
+    return f"double('{float(number)!r}')"
+
+
+def _first_true(conditions: Sequence[str], low: int, high: int) -> str:
+    if low == high:
+        return str(low)
+    middle = (low + high) // 2
+    below, above = _first_true(conditions, low, middle), _first_true(conditions, middle + 1, high)
+    return f"if({conditions[middle]}, {below}, {above})"
+
+
+def range_index(column: str, upper_ends: Sequence[float]) -> Column:
+    """The index of the first of the ascending ``upper_ends`` that the value doesn't exceed, else their number."""
+    conditions = [f"{column} <= {double_literal(end)}" for end in upper_ends]
+    return F.expr(_first_true(conditions, 0, len(conditions)))
+
+
+def nearest_index(column: str, centroids: Sequence[float]) -> Column:
+    """The index of the nearest of the ascending ``centroids``; a tie goes to the lower one."""
+    conditions = [
+        f"{column} - {double_literal(lower)} <= {double_literal(upper)} - {column}"
+        for lower, upper in pairwise(centroids)
+    ]
+    return F.expr(_first_true(conditions, 0, len(conditions)))
