@@ -18,6 +18,7 @@ from followgraph.operators.events import CHANGE_SCHEMA, apply_changes, last_chan
 from followgraph.operators.traversal import distances, refresh_distances, start_at
 from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import Snapshot, store
+from followgraph.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA
 from followgraph.sources.versioned import VersionedTable, newest_by
 
 
@@ -147,3 +148,15 @@ class DistanceTable:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def merge_events(spark: SparkSession, event_table: str, table_dir: str, edge_table: str | None = None) -> DataFrame:
+    """Merge a batch of follow events into the current follower graph.
+
+    On first use, give an edge table to create the graph from. Returns ``(src, dst, changed_at)``.
+    """
+    table = EdgeTable(spark, table_dir)
+    if edge_table is not None:
+        table.create(spark.read.schema(EDGE_SCHEMA).parquet(edge_table))
+    table.merge(spark.read.schema(EVENT_SCHEMA).parquet(event_table))
+    return table.read()

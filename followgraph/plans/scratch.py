@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,14 @@ from followgraph.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
+
+def _own(folder: str) -> str:
+    _own_folders.add(folder)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -32,18 +41,14 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new scratch folder, which doesn't exist yet."""
-    folder = f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    _own_folders.add(folder)
-    return folder
+    return _own(f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 def reliable_checkpoint(rows: DataFrame) -> tuple[DataFrame, str]:
     """Checkpoint a DataFrame to shared storage, and return it with the scratch folder that holds it."""
     _application_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    _own_folders.add(folder)
-    return saved, folder
+    return saved, _own(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def discard(spark: SparkSession, folder: str) -> None:
@@ -57,13 +62,15 @@ def discard(spark: SparkSession, folder: str) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete, when the block ends, the scratch folders that this process made during it.
+    """Delete, when the block ends, the scratch folders that this thread made during it.
 
     Results are lazy and may read those folders, so write or collect them inside the block.
     """
-    before = set(_own_folders)
+    made: list[str] = []
+    token = _scope.set(made)
     try:
         yield
     finally:
-        for folder in _own_folders - before:
+        _scope.reset(token)
+        for folder in _own_folders.intersection(made):
             discard(spark, folder)

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from followgraph.plans.scratch import scratch_scope
 from followgraph.sources.versioned import Merge, VersionedTable
 
 
@@ -40,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, or restart it where it stopped. ``trigger`` is as in ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -48,3 +49,7 @@ class StreamJob(ABC):
         """Process all that has arrived so far, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id)

@@ -43,15 +43,15 @@ class ClusterTotalStream(StreamJob):
         super().__init__(spark, folder)
         self._centroids = centroids
         self._on_bad = on_bad
-        self._totals = self.table("totals", "cid int, centroid double, size bigint, mean double")
+        self._totals = self.table("totals", "cid int, size bigint, mean double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         assigned = assign_clusters(parse_points(stream, self._on_bad), self._centroids)
         return assigned.groupBy("cid").agg(F.count("*").alias("size"), F.avg("value").alias("mean"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        every_cluster = centroid_table(batch.sparkSession, self._centroids).join(batch, "cid", "left")
-        self._totals.replace(batch_id, every_cluster.fillna({"size": 0}).coalesce(1))
+        self._totals.replace(batch_id, batch)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        every_cluster = centroid_table(self.spark, self._centroids).join(self._totals.read(), "cid", "left")
+        return every_cluster.fillna({"size": 0})
