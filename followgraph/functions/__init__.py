@@ -1 +1 @@
-"""Column expressions: parsing and formatting of text lines, UTC time, seeded draws and value ranges."""
+"""Column expressions: parsing and formatting of text lines, UTC time, seeded draws and nearest centroids."""

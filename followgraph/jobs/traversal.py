@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from followgraph.jobs.progress import progress_table, save_progress
 from followgraph.operators.adjacency import adjacency_lists
-from followgraph.operators.traversal import (
-    FRONTIER_METRICS,
-    distances,
-    next_hop,
-    shortest_paths,
-    start_at,
-    with_unreached,
-)
-from followgraph.plans.propagation import cached_graph
+from followgraph.operators.traversal import distances, next_hop, shortest_paths, start_at, with_unreached
+from followgraph.plans.propagation import FRONTIER_METRICS, cached_graph
 from followgraph.plans.snapshot import store
 from followgraph.sources import files
 from followgraph.sources.sinks import write_csv, write_records

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.ranges import double_literal
+from followgraph.functions.constants import double_literal
 from followgraph.operators.degrees import account_degrees
 from followgraph.plans import settings
+from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import store
 
 COUNTS = ("followers", "followees", "mutuals")
@@ -19,15 +20,14 @@ Center = tuple[float, ...]
 
 
 def _distances(centers: Sequence[Center]) -> str:
-    def squared(center: Center) -> str:
-        return " + ".join(f"pow({axis} - {double_literal(value)}, 2)" for axis, value in zip(AXES, center, strict=True))
-
-    return f"array({', '.join(map(squared, centers))})"
+    """SQL for the array of a position's squared distances from the centers."""
+    listed = ", ".join(f"array({', '.join(map(double_literal, center))})" for center in centers)
+    squared = " + ".join(f"pow({axis} - center[{index}], 2)" for index, axis in enumerate(AXES))
+    return f"transform(array({listed}), center -> {squared})"
 
 
 def _nearest(centers: Sequence[Center]) -> Column:
-    distances = _distances(centers)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+    return F.expr(f"array_min(transform({_distances(centers)}, (distance, i) -> struct(distance AS d, i AS i))).i")
 
 
 def _top_up(positions: DataFrame, centers: Sequence[Center], k: int) -> list[Center]:
@@ -67,4 +67,5 @@ def account_segments(edges: DataFrame, k: int = 8, tolerance: float = 0.01) -> D
     if not positions.rows:
         return accounts.withColumn("segment", F.lit(0))
     packed = positions.frame.coalesce(settings.partitions_for(edges.sparkSession, positions.rows))
-    return accounts.withColumn("segment", _nearest(_fit(packed, min(k, positions.rows), tolerance)))
+    segment = _nearest(_fit(packed, min(k, positions.rows), tolerance)).alias("segment")
+    return lookup(accounts, positions.derive(packed.select(*COUNTS, segment)), *COUNTS).select("id", *COUNTS, "segment")

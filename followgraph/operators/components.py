@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from followgraph.functions.draws import seeded_hash
 from followgraph.operators.degrees import edge_counts
-from followgraph.operators.edges import both_ways, complete_edges, links, simple_edges, vertices
-from followgraph.plans.propagation import cached_graph, keep_least
+from followgraph.operators.edges import both_ways, complete_edges, edge_ends, links
+from followgraph.plans.propagation import FRONTIER_METRICS, cached_graph, keep_least
 from followgraph.plans.skew import attach_to_ends, lookup
 from followgraph.plans.snapshot import Snapshot, store
 
-LEAST_BIGINT = -(2**63)
-
 
 def name_groups(members: DataFrame, name: str) -> DataFrame:
     """Turn ``(id, label)`` into ``(id, <name>, size)``, where a group's name is its lowest id."""
@@ -24,64 +22,61 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
     return lookup(stored, groups, "label").select("id", name, "size")
 
 
+def compose_labels(coarse: Snapshot, fine: Snapshot) -> Snapshot:
+    """Replace each label of ``fine (id, label)`` by the label that ``coarse`` gives it, if any."""
+    joined = lookup(fine.frame, coarse.select("id AS label", "label AS coarse_label"), "label", how="left")
+    return fine.derive(joined.selectExpr("id", "coalesce(coarse_label, label) AS label"))
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> Snapshot:
-    """``(id, label)``: of each account and its neighbors, the one with the least hash."""
-    edges = edges.withColumn("label", F.when(seeded_hash(seed, "src") < seeded_hash(seed, "dst"), F.col("src")))
-    ends = edges.selectExpr("explode(array(src, dst)) AS id", "coalesce(label, dst) AS label")
-    return store(ends.groupBy("id").agg(F.min_by("label", seeded_hash(seed, "label")).alias("label")))
+    """``(id, label)``: where an account gets by stepping twice to the least hash among itself and its neighbors."""
+    lesser = F.when(seeded_hash(seed, "src") < seeded_hash(seed, "dst"), F.col("src")).otherwise(F.col("dst"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), lesser.alias("label"))
+    step = store(ends.groupBy("id").agg(F.min_by("label", seeded_hash(seed, "label")).alias("label")))
+    return store(compose_labels(step, step).frame)
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``(id, component, size)``: the groups of accounts joined by follows in either direction.
 
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every account merges into a leader among its
-    neighbors, which shrinks the graph by a constant factor. The number of steps is logarithmic in the size of the
-    largest component, however long its chains are.
+    Randomized contraction (Bögeholz, Brand and Todor, 2020): every account merges into a leader near it, which
+    shrinks the graph by a constant factor. The number of steps is logarithmic in the size of the largest
+    component, however long its chains are.
     """
     remaining = complete_edges(edges)
     levels: list[Snapshot] = []
-    pairs = links(remaining)
     while True:
-        levels.append(_choose_leaders(remaining, seed=len(levels)))
-        merged = attach_to_ends(pairs, levels[-1], skew_of=remaining).selectExpr("src_label AS src", "dst_label AS dst")
+        # Each hash serves two steps: the second pulls into a hub all the neighbors that the first left out.
+        leaders = _choose_leaders(remaining, seed=len(levels) // 2)
+        levels.append(leaders)
+        merged = attach_to_ends(remaining, leaders).selectExpr("src_label AS src", "dst_label AS dst")
         contracted = store(links(merged))
         if not contracted.rows:
             return name_groups(reduce(compose_labels, reversed(levels)).frame, "component")
-        remaining = pairs = contracted.frame
+        remaining = contracted.frame
 
 
-def compose_labels(coarse: Snapshot, fine: Snapshot) -> Snapshot:
-    """Replace each label of ``fine (id, label)`` by the label that ``coarse`` gives it, if any."""
-    joined = lookup(fine.frame, coarse.select("id AS label", "label AS coarse_label"), "label", how="left")
-    return fine.derive(joined.selectExpr("id", "coalesce(coarse_label, label) AS label"))
-
-
-def _least_relatives(edges: DataFrame, seed: int) -> Snapshot:
+def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
     """``(id, ancestor, descendant)``: the least priority that reaches an account, and the least that it reaches.
 
-    Priorities are distinct and random, except that the best connected account has the least, because it most
-    likely lies in the largest component. Accounts that lack incoming or outgoing edges are on no cycle and get none.
+    A priority is a hash of the id, which no other id shares. Accounts that lack incoming or outgoing edges are on
+    no cycle and get none. With ``pivot_only``, only the best connected account has one.
     """
     with cached_graph(both_ways(edges)) as graph:
         through = graph.advance(
             edge_counts(edges).where("in_edges > 0 AND out_edges > 0"), pivot="max_by(id, double(in_edges) * out_edges)"
         )
-        pivot = F.lit(through.metrics["pivot"]).cast("bigint")
-        priority = seeded_hash(seed, "id").bitwiseXOR(seeded_hash(seed, pivot)).bitwiseXOR(F.lit(LEAST_BIGINT))
-        own = through.frame.withColumn("priority", priority)
-        seeds = own.selectExpr("id", "explode(array('out', 'in')) AS heading", "priority", "true AS active")
-        state = graph.advance(seeds, frontier="count_if(active)")
+        active = F.col("id") == through.metrics["pivot"] if pivot_only else F.lit(True)
+        priority = F.when(active, F.xxhash64("id"))
+        seeds = through.frame.select("id", priority, priority, active).toDF("id", "ancestor", "descendant", "active")
+        state = graph.advance(seeds, **FRONTIER_METRICS)
         while state.metrics["frontier"]:
-            sent = graph.follow(state.frame.where("active")).where("direction = heading")
-            offers = sent.selectExpr("dst AS id", "heading", "priority")
-            state = graph.advance(keep_least(state.frame, offers, "priority"), frontier="count_if(active)")
-    relatives = state.frame.groupBy("id").agg(
-        F.expr("min(if(heading = 'out', priority, NULL)) AS ancestor"),
-        F.expr("min(if(heading = 'in', priority, NULL)) AS descendant"),
-    )
-    stored = store(relatives)
-    state.discard()
-    return stored
+            sent = graph.follow(state.frame.where("active")).where("if(turned, descendant, ancestor) IS NOT NULL")
+            offers = sent.selectExpr(
+                "dst AS id", "if(turned, NULL, ancestor) AS ancestor", "if(turned, descendant, NULL) AS descendant"
+            )
+            state = graph.advance(keep_least(state.frame, offers), **FRONTIER_METRICS)
+    return state.select("id", "ancestor", "descendant")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -89,25 +84,27 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     A component is ``closed`` if no edge leaves it. An account whose least ancestor is also its least descendant is
     in that account's component, and an edge whose ends disagree on either lies on no cycle. Each pass settles the
-    former and removes the latter, which splits the rest of the graph into ever smaller parts.
+    former and removes the latter, which splits the rest of the graph into ever smaller parts. The first pass is a
+    cheap search from one pivot, which in a follower graph takes out the giant component.
     """
-    follows = remaining = store(simple_edges(edges))
-    settled = vertices(edges).selectExpr("id", "-1 AS pass", "id AS priority")
-    passes = 0
-    while remaining.rows:
-        relatives = _least_relatives(remaining.frame, seed=passes)
-        found = relatives.frame.where("ancestor = descendant")
-        settled = settled.union(found.selectExpr("id", f"{passes}", "ancestor"))
-        undecided = attach_to_ends(remaining.frame, relatives.where("ancestor <> descendant"))
-        agreeing = undecided.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-        remaining, passes = store(agreeing.select("src", "dst")), passes + 1
-
-    labels = settled.groupBy("id").agg(F.struct(F.max("pass"), F.max_by("priority", "pass")).alias("label"))
-    members = store(name_groups(labels, "component"))
-    crossing = attach_to_ends(follows.frame, members.select("id", "component")).where("src_component <> dst_component")
-    leaking = store(crossing.selectExpr("src_component AS component", "true AS leaks").distinct())
-    flagged = lookup(members.frame, leaking, "component", how="left")
-    return flagged.selectExpr("id", "component", "size", "leaks IS NULL AS closed")
+    follows = remaining = edges.where("src <> dst").select("src", "dst")
+    settled = edge_ends(edges).selectExpr("id", "bigint(NULL) AS label")
+    while True:
+        relatives = _least_relatives(remaining, pivot_only=remaining is follows)
+        settled = settled.union(relatives.frame.where("ancestor = descendant").select("id", "ancestor"))
+        undecided = attach_to_ends(remaining, relatives.where("(ancestor = descendant) IS NOT true"))
+        agreeing = undecided.where("src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant")
+        kept = store(agreeing.select("src", "dst"))
+        if not kept.rows:
+            break
+        remaining = kept.frame
+
+    labels = store(settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label")))
+    leaving = attach_to_ends(follows, labels).where("src_label <> dst_label").selectExpr("NULL", "src_label")
+    groups = labels.frame.union(leaving).groupBy("label").agg(
+        F.min("id").alias("component"), F.count("id").alias("size"), (F.count("id") == F.count("*")).alias("closed")
+    )
+    return lookup(labels.frame, store(groups), "label").select("id", "component", "size", "closed")
 
 
 def dense_core(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -116,7 +113,7 @@ def dense_core(edges: DataFrame, k: int = 5) -> DataFrame:
     Direction, repeats and self-loops are ignored. Accounts with too few neighbors leave, and lower the counts of
     their neighbors, until none is left to leave. The edges are never rewritten.
     """
-    neighbors = both_ways(links(edges)).drop("direction")
+    neighbors = both_ways(links(edges)).drop("turned")
     metrics = {"leaving": f"count_if(core_neighbors < {k})"}
     with cached_graph(neighbors, skew_of=both_ways(edges)) as graph:
         degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core_neighbors"))

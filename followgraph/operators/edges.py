@@ -38,10 +38,8 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge as it is, with ``direction`` 'out', and turned around, with 'in'. Other columns are kept."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    turned = "stack(2, src, dst, 'out', dst, src, 'in') AS (src, dst, direction)"
-    return edges.where("src IS NOT NULL AND dst IS NOT NULL").selectExpr(turned, *others)
+    """``(src, dst, turned)``: every edge as it is, and once more turned around."""
+    return complete_edges(edges).selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, turned)")
 
 
 def neighbor_pairs(edges: DataFrame) -> DataFrame:

@@ -32,14 +32,9 @@ def is_late() -> Column:
 
 def latest_per_pair(changes: DataFrame) -> DataFrame:
     """Each pair's change with the greatest ``changed_at``, then ``event_id``. A row without a time is the oldest."""
-    # One wide number in place of a struct lets Spark aggregate by hashing and not by sorting.
-    order = f"cast(unix_micros(changed_at) AS decimal(18)) * {2**63}BD * 2 + event_id"
-    ordered = changes.withColumn("order", F.expr(order))
-    return ordered.groupBy("src", "dst").agg(
-        F.expr("coalesce(max_by(present, order), max(present)) AS present"),
-        F.max("changed_at").alias("changed_at"),
-        F.max_by("event_id", "order").alias("event_id"),
-    )
+    latest = F.max(F.struct("changed_at", "event_id", "present")).alias("latest")
+    pairs = changes.groupBy("src", "dst").agg(latest)
+    return pairs.select("src", "dst", "latest.present", "latest.changed_at", "latest.event_id")
 
 
 def last_changes(events: DataFrame) -> DataFrame:

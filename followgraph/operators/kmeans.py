@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.functions.ranges import nearest_index
+from followgraph.functions.constants import double_literal, loop_constant
+from followgraph.functions.nearest import nearest_index
 from followgraph.plans import settings
 from followgraph.plans.snapshot import store
 from followgraph.sources.tables import small_table
@@ -71,7 +72,8 @@ def assign_clusters(points: DataFrame, centroids: Sequence[float]) -> DataFrame:
         raise ValueError("centroids must be distinct and ascending")
     if not centroids:
         return points.where("false").withColumn("cid", F.lit(0))
-    return points.where("value IS NOT NULL").withColumn("cid", nearest_index("value", centroids))
+    nearest = nearest_index("value", [double_literal(centroid) for centroid in centroids])
+    return points.where("value IS NOT NULL").withColumn("cid", nearest)
 
 
 def cluster_sse(assigned: DataFrame) -> DataFrame:
@@ -117,23 +119,21 @@ class ValueHistogram:
         digits = counts.selectExpr("*", "explode(sequence(0, length(bin(count)) - 1)) AS digit")
         stored = store(digits.where("getbit(count, digit) = 1").selectExpr("value", "shiftleft(1L, digit) AS weight"))
         self.frame = stored.frame.coalesce(settings.partitions_for(points.sparkSession, stored.rows))
+        self._summaries = [
+            F.count("*").alias("values"),
+            F.sum("value").alias("total"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        ]
 
     def update(self, runs: Sequence[Sequence[float]]) -> list[list[Cluster]]:
         """One iteration for each of several lists of centroids, all in one pass."""
         if not runs:
             return []
-        nearest = F.posexplode(F.array(*(nearest_index("value", centroids) for centroids in runs)))
-        groups = (
-            self.frame.select("*", nearest.alias("run", "cid"))
-            .groupBy("run", "cid", "weight")
-            .agg(
-                F.expr("count(1) AS values"),
-                F.expr("sum(value) AS total"),
-                F.expr("var_pop(value) AS variance"),
-                F.expr("min(value) AS low"),
-                F.expr("max(value) AS high"),
-            )
-        )
+        nearest = [nearest_index("value", [loop_constant(centroid, "weight") for centroid in run]) for run in runs]
+        assigned = self.frame.select("*", F.posexplode(F.array(*nearest)).alias("run", "cid"))
+        groups = assigned.groupBy("run", "cid", "weight").agg(*self._summaries)
         parts = defaultdict(list)
         for part in sorted(groups.collect()):
             parts[part.run, part.cid].append(part)

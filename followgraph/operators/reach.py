@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.functions.draws import uniform_draw
-from followgraph.functions.ranges import double_literal
+from followgraph.functions.constants import double_literal
 from followgraph.operators.edges import simple_edges, vertices
 from followgraph.plans.propagation import cached_graph
 from followgraph.plans.snapshot import store

@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.edges import both_ways, complete_edges, edge_ends, simple_edges, vertices
-from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least
+from followgraph.plans.propagation import FRONTIER_METRICS, CachedGraph, cached_graph, keep_least
 from followgraph.plans.skew import attach_to_ends, join_many, lookup
 from followgraph.plans.snapshot import Snapshot, checkpoint, store
 from followgraph.sources.tables import small_table
 from followgraph.sources.text import ACTIVE, UNVISITED, VISITED
 
-FRONTIER_METRICS = {"frontier": "count_if(active)"}
-BOTH_DIRECTIONS = ("out", "in")
-WORD_BITS = 64
+EVEN_BITS = 0x5555_5555_5555_5555
 HOPS_PER_FOLD = 32
 
 
@@ -33,7 +31,7 @@ def start_at(spark: SparkSession, source: int) -> DataFrame:
 def next_hop(graph: CachedGraph, state: DataFrame) -> DataFrame:
     """Advance the reached accounts ``(id, dist, active)`` by one hop."""
     offers = graph.follow(state.where("active").selectExpr("id", "dist")).selectExpr("dst AS id", "dist + 1 AS dist")
-    return keep_least(state, offers, "dist")
+    return keep_least(state, offers)
 
 
 def _search(graph: CachedGraph, starts: DataFrame, max_hops: int | None = None) -> Snapshot:
@@ -98,54 +96,57 @@ def _unite(layers: Sequence[Snapshot]) -> DataFrame:
 
 
 def _spread_bits(graph: CachedGraph, seeds: DataFrame, max_hops: int | None) -> DataFrame:
-    """``(id, direction, word, fresh, dist)``: the bits that first arrive at each account after ``dist`` hops."""
-    keys = ["id", "direction", "word"]
+    """``(id, word, fresh, dist)``: the bits that first arrive at each account after ``dist`` hops.
+
+    An edge lets through the bits of its ``mask``.
+    """
     layers: list[Snapshot] = []
-    state, hops = seeds.selectExpr(*keys, "bit AS seen", "bit AS fresh"), 0
+    state, hops = seeds.selectExpr("id", "word", "bit AS seen", "bit AS fresh"), 0
+    merged = [F.expr("bit_or(seen) | bit_or(offered) AS seen"), F.expr("bit_or(offered) & ~bit_or(seen) AS fresh")]
     while True:
         saved = checkpoint(state, frontier="count_if(fresh <> 0)")
-        layers.append(saved.where("fresh <> 0").select(*keys, "fresh", f"{hops} AS dist"))
+        frontier = saved.where("fresh <> 0").select("id", "word", "fresh", f"{hops} AS dist")
         if not saved.metrics["frontier"] or hops == max_hops:
-            return _unite(layers)
-        if len(layers) > HOPS_PER_FOLD:
-            earlier, layers = layers[:-1], [store(_unite(layers[:-1])), layers[-1]]
+            return _unite([*layers, frontier])
+        if len(layers) >= HOPS_PER_FOLD:
+            earlier, layers = layers, [store(_unite(layers))]
             for layer in earlier:
                 layer.discard()
-        frontier = saved.frame.where("fresh <> 0").selectExpr("id", "direction AS heading", "word", "fresh")
-        sent = graph.follow(frontier).where("direction = heading").selectExpr("dst", "direction", "word", "0L", "fresh")
-        arrived = saved.frame.selectExpr(*keys, "seen", "0L AS offered").union(sent).groupBy(*keys)
-        state = arrived.agg(
-            F.expr("bit_or(seen) | bit_or(offered) AS seen"), F.expr("bit_or(offered) & ~bit_or(seen) AS fresh")
-        )
-        hops += 1
+        layers.append(frontier)
+        sent = graph.follow(frontier.frame).where("fresh & mask <> 0").selectExpr("dst", "word", "0L", "fresh & mask")
+        held = saved.frame.selectExpr("id", "word", "seen", "0L AS offered")
+        state, hops = held.union(sent).groupBy("id", "word").agg(*merged), hops + 1
 
 
 def distances_from_each(
-    edges: DataFrame, sources: DataFrame, directions: Sequence[str] = ("out",), max_hops: int | None = None
+    edges: DataFrame, sources: DataFrame, both_directions: bool = False, max_hops: int | None = None
 ) -> DataFrame:
     """``(source, direction, id, dist)`` for each of ``sources (id)`` and each account that it reaches.
 
-    Direction 'out' goes along the edges and 'in' against them. Each source is one bit of a 64-bit word, so 64
-    searches share their rows, joins and shuffles (Then et al., 2014).
+    Direction 'out' goes along the edges; with ``both_directions``, 'in' goes against them as well. Each search is
+    one bit of a 64-bit word, so 64 of them share their rows, joins and shuffles (Then et al., 2014).
     """
-    if not directions or not set(directions) <= set(BOTH_DIRECTIONS):
-        raise ValueError(f"directions must be among {BOTH_DIRECTIONS}, not {directions!r}")
+    if both_directions:
+        directions = ["out", "in"]
+        walked = both_ways(edges).selectExpr("src", "dst", f"if(turned, ~{EVEN_BITS}, {EVEN_BITS}) AS mask")
+    else:
+        directions, walked = ["out"], complete_edges(edges).selectExpr("*", "-1L AS mask")
     numbered = sources.where("id IS NOT NULL").select("id").distinct().withColumn("n", F.monotonically_increasing_id())
+    searches = numbered.select("*", F.posexplode(F.lit(directions)).alias("offset", "direction"))
+    lane = f"(n * {len(directions)} + offset)"
     lanes = store(
-        numbered.selectExpr("id", f"n div {WORD_BITS} AS word", f"shiftleft(1L, int(n % {WORD_BITS})) AS bit"),
+        searches.selectExpr("id", "direction", f"{lane} div 64 AS word", f"shiftleft(1L, int({lane} % 64)) AS bit"),
         words="count_if(bit = 1)",
     )
-    seeds = lanes.frame.withColumn("direction", F.explode(F.lit(sorted(set(directions)))))
-    walked = both_ways(complete_edges(edges)).where(F.col("direction").isin(*directions))
     with cached_graph(walked, load=lanes.metrics["words"]) as graph:
-        arrivals = _spread_bits(graph, seeds, max_hops)
-    named = arrivals.join(lanes.select("id AS source", "word", "bit").join_side(), "word").where("fresh & bit <> 0")
-    return named.select("source", "direction", "id", "dist")
+        arrivals = _spread_bits(graph, lanes.frame, max_hops)
+    named = arrivals.join(lanes.select("id AS source", "direction", "word", "bit").join_side(), "word")
+    return named.where("fresh & bit <> 0").select("source", "direction", "id", "dist")
 
 
 def hop_histogram(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(source, direction, dist, accounts, reached)``: the accounts at, and within, each distance of each source."""
-    found = distances_from_each(edges, sources, BOTH_DIRECTIONS)
+    found = distances_from_each(edges, sources, both_directions=True)
     counts = found.groupBy("source", "direction", "dist").agg(F.count("*").alias("accounts"))
     nearer = Window.partitionBy("source", "direction").orderBy("dist")
     return counts.withColumn("reached", F.sum("accounts").over(nearer))
@@ -171,7 +172,7 @@ def diameter_estimate(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark, edges = edges.sparkSession, complete_edges(edges)
     seeds = sources.select("id").join(vertices(edges), "id", "left_semi").union(edges.agg(F.min("src")))
-    found = distances_from_each(edges, seeds, BOTH_DIRECTIONS)
+    found = distances_from_each(edges, seeds, both_directions=True)
     far = found.orderBy(F.desc("dist"), "id", "direction").first()
     if far is None:
         return small_table(spark, [], "src bigint, dst bigint, dist int")

@@ -12,6 +12,8 @@ from followgraph.plans import settings
 from followgraph.plans.skew import HotKeys
 from followgraph.plans.snapshot import Snapshot, checkpoint
 
+FRONTIER_METRICS = {"frontier": "count_if(active)"}
+
 
 class CachedGraph:
     """Edges that are partitioned by ``src`` once, so that no iteration shuffles them again.
@@ -63,18 +65,13 @@ def cached_graph(edges: DataFrame, skew_of: DataFrame | None = None, load: int =
             cached.unpersist()
 
 
-def keep_least(state: DataFrame, offers: DataFrame, value: str) -> DataFrame:
-    """Lower each key's ``value`` to the least offer; ``active`` marks the keys that are new or were lowered.
+def keep_least(state: DataFrame, offers: DataFrame) -> DataFrame:
+    """Lower each account's values, the columns of ``offers`` besides ``id``, to the least that it is offered.
 
-    The keys are the other columns of ``offers``.
+    ``active`` marks the accounts with a value that was lowered or set for the first time.
     """
-    keys = [name for name in offers.columns if name != value]
-    held = state.selectExpr(*keys, f"{value} AS held", "NULL AS offered")
-    return (
-        held.union(offers.selectExpr(*keys, "NULL", value))
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"least(min(held), min(offered)) AS {value}"),
-            F.expr("coalesce(min(offered) < min(held), min(held) IS NULL) AS active"),
-        )
-    )
+    values = [name for name in offers.columns if name != "id"]
+    rows = state.selectExpr("id", *values, "true AS held").union(offers.selectExpr("id", *values, "false"))
+    lowered = " OR ".join(f"min({name}) IS DISTINCT FROM min(if(held, {name}, NULL))" for name in values)
+    least = [F.expr(f"min({name}) AS {name}") for name in values]
+    return rows.groupBy("id").agg(*least, F.expr(f"{lowered} AS active"))

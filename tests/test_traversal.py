@@ -49,7 +49,7 @@ def test_more_sources_than_one_word_holds(spark, either_plan, monkeypatch):
         for source in sources
         for id_, dist in brute_force.distances(walked, source).items()
     )
-    found = traversal.distances_from_each(edge_table(spark, pairs), id_table(spark, sources * 2), ("out", "in"))
+    found = traversal.distances_from_each(edge_table(spark, pairs), id_table(spark, sources * 2), both_directions=True)
     assert rows_of(found) == expected
 
 
