@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs.progress import progress_table, save_progress
 from followgraph.operators.edges import CHAIN_DUMMY, chain_graph, complete_edges
-from followgraph.operators.pagerank import RANK_METRICS, initial_ranks, next_ranks, pagerank, top_ranked
+from followgraph.operators.pagerank import RANK_METRICS, STATE_SCHEMA, initial_ranks, next_ranks, pagerank, top_ranked
 from followgraph.operators.top import top_k
 from followgraph.plans.propagation import cached_graph
 from followgraph.plans.snapshot import store
@@ -18,8 +18,6 @@ from followgraph.sources.tables import EDGE_SCHEMA, RANK_SCHEMA
 
 log = logging.getLogger(__name__)
 
-STATE_SCHEMA = "id bigint, out_edges bigint, start_pr double, previous_pr double, pr double"
-
 
 def _write_ranks(top: DataFrame, output_dir: str, style: str) -> DataFrame:
     """Write a top-k table's ``(id, pr)`` records to one file, highest first."""

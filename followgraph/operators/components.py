@@ -71,9 +71,10 @@ def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
         seeds = through.frame.select("id", priority, priority, active).toDF("id", "ancestor", "descendant", "active")
         state = graph.advance(seeds, **FRONTIER_METRICS)
         while state.metrics["frontier"]:
-            sent = graph.follow(state.frame.where("active")).where("if(turned, descendant, ancestor) IS NOT NULL")
-            offers = sent.selectExpr(
-                "dst AS id", "if(turned, NULL, ancestor) AS ancestor", "if(turned, descendant, NULL) AS descendant"
+            offers = graph.gather(
+                state.frame.where("active"),
+                ancestor="min(ancestor) FILTER (WHERE NOT turned)",
+                descendant="min(descendant) FILTER (WHERE turned)",
             )
             state = graph.advance(keep_least(state.frame, offers), **FRONTIER_METRICS)
     return state.select("id", "ancestor", "descendant")
@@ -119,10 +120,7 @@ def dense_core(edges: DataFrame, k: int = 5) -> DataFrame:
         degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core_neighbors"))
         state = graph.advance(degrees, **metrics)
         while state.metrics["leaving"]:
-            staying = state.frame.where(f"core_neighbors >= {k}").selectExpr("*", "true AS stays")
-            losses = graph.follow(state.frame.where(f"core_neighbors < {k}")).selectExpr("dst", "-1L", "false")
-            counts = staying.union(losses).groupBy("id").agg(
-                F.sum("core_neighbors").alias("core_neighbors"), F.max("stays").alias("stays")
-            )
-            state = graph.advance(counts.where("stays").drop("stays"), **metrics)
+            staying, leaving = (state.frame.where(f"core_neighbors {test} {k}") for test in (">=", "<"))
+            lowered = graph.deliver(staying, leaving, lost="count(1)")
+            state = graph.advance(lowered.selectExpr("id", "core_neighbors - nvl(lost, 0) AS core_neighbors"), **metrics)
     return state.frame

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.functions.draws import uniform_draw
-from followgraph.functions.constants import double_literal
+from followgraph.functions.constants import double_literal, loop_constant
 from followgraph.operators.edges import simple_edges, vertices
 from followgraph.plans.propagation import cached_graph
 from followgraph.plans.snapshot import store
@@ -46,15 +46,13 @@ def _strata(follows: DataFrame, max_hops: int) -> DataFrame:
         state = backward.advance(first, total="coalesce(sum(walks), 1)")
         accounts, hops = state.rows, 0
         while True:
-            share = f"walks / {double_literal(state.metrics['total'])}"
+            share = f"walks / {loop_constant(state.metrics['total'], 'id')}"
             scored = state.frame.selectExpr("id", f"importance + {share} AS importance")
             if hops == max_hops or state.metrics["total"] >= accounts * accounts / 2:
                 return scored.selectExpr("*", "int(floor(log2(importance))) AS stratum")
-            longer = backward.follow(state.frame).selectExpr("dst", "0D", "walks")
-            totals = scored.selectExpr("*", "1D AS walks").union(longer).groupBy("id").agg(
-                F.expr("sum(importance) AS importance"), F.expr(f"least(sum(walks), {accounts}) AS walks")
-            )
-            state, hops = backward.advance(totals, total="sum(walks)"), hops + 1
+            longer = backward.deliver(scored, state.frame, onward="sum(walks)")
+            capped = longer.selectExpr("id", "importance", f"least(1 + nvl(onward, 0), {accounts}) AS walks")
+            state, hops = backward.advance(capped, total="sum(walks)"), hops + 1
 
 
 def _weighted_sample(accounts: DataFrame, size: int, seed: int) -> list[tuple[int, float]]:

@@ -30,8 +30,7 @@ def start_at(spark: SparkSession, source: int) -> DataFrame:
 
 def next_hop(graph: CachedGraph, state: DataFrame) -> DataFrame:
     """Advance the reached accounts ``(id, dist, active)`` by one hop."""
-    offers = graph.follow(state.where("active").selectExpr("id", "dist")).selectExpr("dst AS id", "dist + 1 AS dist")
-    return keep_least(state, offers)
+    return keep_least(state, graph.gather(state.where("active"), dist="min(dist) + 1"))
 
 
 def _search(graph: CachedGraph, starts: DataFrame, max_hops: int | None = None) -> Snapshot:
@@ -76,9 +75,8 @@ def shortest_path_routes(edges: DataFrame, source: int = 1) -> DataFrame:
     """
     start = start_at(edges.sparkSession, source)
     with cached_graph(complete_edges(edges)) as graph:
-        offers = graph.follow(_search(graph, start).frame).where(F.col("dst") != source)
-        nearest = offers.groupBy("dst").agg(F.min(F.struct("dist", "src")).alias("best"))
-        tree = nearest.selectExpr("dst AS id", "best.dist + 1 AS dist", "best.src AS parent")
+        nearest = graph.gather(_search(graph, start).frame, best="min((dist, src))").where(F.col("id") != source)
+        tree = nearest.selectExpr("id", "best.dist + 1 AS dist", "best.src AS parent")
         partial = tree.union(start.selectExpr("*", "NULL")).selectExpr("*", "string(id) AS route", "parent AS anchor")
         routes = graph.advance(partial, unfinished="count(anchor)")
     while routes.metrics["unfinished"]:

@@ -26,15 +26,19 @@ log = logging.getLogger(__name__)
 RULES = ("simple", "closing_edges", "closed_paths")
 STRATEGIES = ("auto", "shuffle", "broadcast")
 
+# Only degrees above this are looked up. Few accounts have one, so their table can usually be broadcast.
+LOW_DEGREE = 32
+
 # A sampled count is accepted with this many hits (a standard error of 1 percent) or at this thinning.
 ENOUGH_HITS = 10_000
 LEAST_THINNING = 5
 
 
 def with_degrees(pairs: DataFrame, edges: DataFrame) -> Snapshot:
-    """Store distinct ``pairs`` with the ``src_degree`` and ``dst_degree`` that their ends have in ``edges``."""
-    degrees = store(edge_ends(edges).groupBy("id").agg(F.count("*").alias("degree")))
-    return store(attach_to_ends(pairs, degrees, skew_of=edges))
+    """Store distinct ``pairs`` with their ends' degrees in ``edges``, or ``LOW_DEGREE`` where that is more."""
+    counts = edge_ends(edges).groupBy("id").agg(F.count("*").alias("degree"))
+    attached = attach_to_ends(pairs, store(counts.where(F.col("degree") > LOW_DEGREE)), "left", skew_of=edges)
+    return store(attached.fillna(LOW_DEGREE, ["src_degree", "dst_degree"]))
 
 
 def _join_hint(ranked: Snapshot, strategy: str) -> Callable[[DataFrame], DataFrame]:
@@ -48,7 +52,7 @@ def _join_hint(ranked: Snapshot, strategy: str) -> Callable[[DataFrame], DataFra
 
 
 def cycles_of(
-    ranked: Snapshot, label: str = "NULL", strategy: str = "shuffle", thinning: int = 1, seed: int = 0
+    ranked: Snapshot, label: str = "NULL", strategy: str = "auto", thinning: int = 1, seed: int = 0
 ) -> DataFrame:
     """Every cycle of three different accounts in :func:`with_degrees` edges, once, in no particular rotation.
 
@@ -88,7 +92,7 @@ def lowest_first(cycles: DataFrame) -> DataFrame:
     )
 
 
-def triangle_list(edges: DataFrame, strategy: str = "shuffle") -> DataFrame:
+def triangle_list(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     """``(a, b, c)``: every cycle of three different accounts, starting at its lowest id."""
     return lowest_first(cycles_of(with_degrees(simple_edges(edges), edges), strategy=strategy).select("a", "b", "c"))
 
@@ -105,7 +109,7 @@ def _cycles_with_a_loop(pairs: DataFrame) -> DataFrame:
     )
 
 
-def closed_walks(edges: DataFrame, rule: str, strategy: str = "shuffle") -> DataFrame:
+def closed_walks(edges: DataFrame, rule: str, strategy: str = "auto") -> DataFrame:
     """``(walks)``: the number of closed walks ``a -> b -> c -> a``, self-loops allowed, under a rule for repeats.
 
     Under ``closing_edges`` a walk counts once per copy of its last edge, and not at all if that is a self-loop.
@@ -125,7 +129,7 @@ def closed_walks(edges: DataFrame, rule: str, strategy: str = "shuffle") -> Data
     return weighted.selectExpr("coalesce(sum(walks), 0) AS walks")
 
 
-def triangle_count(edges: DataFrame, rule: str = "simple", strategy: str = "shuffle") -> DataFrame:
+def triangle_count(edges: DataFrame, rule: str = "simple", strategy: str = "auto") -> DataFrame:
     """``(triangles)``: the number of directed triangles.
 
     Rule ``simple`` ignores repeats and self-loops; the others give a third of :func:`closed_walks`. All agree on a

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from followgraph.plans import settings
 from followgraph.plans.skew import HotKeys
-from followgraph.plans.snapshot import Snapshot, checkpoint
+from followgraph.plans.snapshot import Snapshot, checkpoint, store
 
 FRONTIER_METRICS = {"frontier": "count_if(active)"}
 
+# A checkpoint inherits its plan's size estimate, whose digits double whenever a state is joined to its own
+# messages. Every so many states are written as a table, which resets the estimate.
+STATES_PER_TABLE = 8
+
 
 class CachedGraph:
     """Edges that are partitioned by ``src`` once, so that no iteration shuffles them again.
@@ -26,15 +30,30 @@ class CachedGraph:
         self.edges = edges
         self._hubs = hubs
         self._state: Snapshot | None = None
+        self._states_saved = 0
+
+    def follow(self, senders: DataFrame) -> DataFrame:
+        """One row for each edge that leaves a sender's ``id``, with the columns of both."""
+        sharded = self._hubs.replicate(senders.withColumnRenamed("id", "src"))
+        return self.edges.join(sharded.hint("shuffle_hash"), self._hubs.join_keys)
+
+    def gather(self, senders: DataFrame, **aggregates: str) -> DataFrame:
+        """``(id, *aggregates)``: SQL aggregates over the :meth:`follow` rows that arrive at each account.
+
+        They are combined before the shuffle, so the most followed account receives one row per task.
+        """
+        arrivals = self.follow(senders).groupBy(F.expr("dst AS id"))
+        return arrivals.agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
 
-    def follow(self, accounts: DataFrame) -> DataFrame:
-        """One row for each edge that leaves an account's ``id``, with the columns of both."""
-        senders = self._hubs.replicate(accounts.withColumnRenamed("id", "src"))
-        return self.edges.join(senders.hint("shuffle_hash"), self._hubs.join_keys)
+    def deliver(self, state: DataFrame, senders: DataFrame, **aggregates: str) -> DataFrame:
+        """Add to ``state`` what :meth:`gather` gives each account; null where nothing arrives."""
+        return state.join(self.gather(senders, **aggregates).hint("shuffle_hash"), "id", "left")
 
     def advance(self, state: DataFrame, **metrics: str) -> Snapshot:
-        """Checkpoint the loop's next state, and free the one before it."""
-        previous, self._state = self._state, checkpoint(state, **metrics)
+        """Save the loop's next state to shared storage, and free the one before it."""
+        self._states_saved += 1
+        save = checkpoint if self._states_saved % STATES_PER_TABLE else store
+        previous, self._state = self._state, save(state, **metrics)
         if previous:
             previous.discard()
         return self._state
@@ -45,7 +64,7 @@ def cached_graph(edges: DataFrame, skew_of: DataFrame | None = None, load: int =
     """Cache edges for the length of a loop. The loop's last state stays readable afterwards.
 
     Inside the block every shuffle has the edges' number of partitions, and adaptive execution, which would change
-    that number, is off. State that is grouped by account then already lies beside its edges.
+    that number, is off. State that is grouped by account then lies beside its edges, and only messages move.
     ``skew_of`` may name a DataFrame that is cheaper to scan than ``edges`` and has about the same rows.
     ``load`` tells how many times heavier than one number the message on an edge is.
     """
@@ -66,9 +85,10 @@ def cached_graph(edges: DataFrame, skew_of: DataFrame | None = None, load: int =
 
 
 def keep_least(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """Lower each account's values, the columns of ``offers`` besides ``id``, to the least that it is offered.
+    """Lower each account's values, the columns of ``offers`` besides ``id``, to what it is offered.
 
-    ``active`` marks the accounts with a value that was lowered or set for the first time.
+    ``active`` marks the accounts with a value that was lowered or set for the first time. This is a full outer
+    join, written as a union because that keeps the partitioning.
     """
     values = [name for name in offers.columns if name != "id"]
     rows = state.selectExpr("id", *values, "true AS held").union(offers.selectExpr("id", *values, "false"))

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 ROWS_PER_KEY = "spark.followgraph.rowsPerKey"
 BROADCAST_BYTES = "spark.followgraph.broadcastBytes"
 
-MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 4_000_000
+MAX_PARTITIONS = 100_000
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -27,8 +27,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to keep all cores busy and every partition within memory, but no nearly empty ones."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(1, busy, math.ceil(rows / MAX_PARTITION_ROWS))
+    least_rows = rows_per_key(spark) / 4
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))
+    return min(MAX_PARTITIONS, max(1, busy, math.ceil(rows / MAX_PARTITION_ROWS)))
 
 
 @contextmanager

@@ -51,15 +51,16 @@ POINT_SCAN_SQL = f"WITH {sql.REPORTED_POINTS} SELECT id, value FROM points"
 
 
 def centroid_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centroids that a run would start from after one k-means iteration was written to text files."""
-    seeds, folder = inputs.named_centroids(spark, data_dir, "wide"), inputs.output_folder(spark)
-    moved = kmeans.update_centroids(inputs.reported_counts(spark, data_dir), seeds)
-    write_csv(moved.select("centroid", "previous"), folder)
-    return kmeans.centroid_table(spark, kmeans.centroid_values(read_centroids(spark, folder)))
+    """The 'stopped' run's centroids as read from text files, each with the reported counts that are nearest to it."""
+    folder = inputs.unpack(inputs.centroid_lines(spark, data_dir, "stopped"))
+    centroids = kmeans.centroid_values(read_centroids(spark, folder, on_bad="drop"))
+    sized = kmeans.update_centroids(inputs.reported_counts(spark, data_dir), centroids)
+    return sized.selectExpr("cid", "previous AS centroid", "size")
 
 
 CENTROID_SCAN_SQL = f"""
-WITH {sql.REPORTED_POINTS}, {sql.clusters(sql.stored_seeds("wide"), 1)} SELECT cid, centroid FROM clusters_1"""
+WITH {sql.REPORTED_POINTS}, {sql.clusters(sql.stored_seeds("stopped"), 1)}
+SELECT cid, previous AS centroid, size FROM clusters_1"""
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streaming batches repeat their plans; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -23,6 +26,8 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
     sized = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from followgraph.plans.scratch import scratch_scope
+from followgraph.plans.settings import session_options
 from followgraph.sources.versioned import Merge, VersionedTable
 
 
@@ -31,6 +32,10 @@ class StreamJob(ABC):
         """The part of the work that is declared on the stream itself."""
         return stream
 
+    def options(self) -> dict[str, str]:
+        """SQL options that apply to this job only."""
+        return {}
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
@@ -43,7 +48,8 @@ class StreamJob(ABC):
         """Start the job, or restart it where it stopped. ``trigger`` is as in ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_options(self.spark, self.options()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""

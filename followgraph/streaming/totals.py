@@ -13,6 +13,9 @@ from followgraph.sources.text import parse_edges, parse_points
 from followgraph.sources.versioned import newest_by
 from followgraph.streaming.base import StreamJob
 
+STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class FollowerCountStream(StreamJob):
     """``(id, followers)`` over a stream of edge lines. A batch writes only the counts that it changed."""
@@ -24,6 +27,10 @@ class FollowerCountStream(StreamJob):
         self._on_bad = on_bad
         self._counts = self.table("counts", "id bigint, followers bigint", newest_by("id"))
 
+    def options(self) -> dict[str, str]:
+        """A count per account would outgrow the heap, so the state goes to disk unless the session says otherwise."""
+        return {STATE_STORE_OPTION: self.spark.conf.get(STATE_STORE_OPTION, ROCKSDB_STATE_STORE)}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return follower_counts(parse_edges(stream, self._on_bad))
 
@@ -45,6 +52,10 @@ class ClusterTotalStream(StreamJob):
         self._on_bad = on_bad
         self._totals = self.table("totals", "cid int, size bigint, mean double")
 
+    def options(self) -> dict[str, str]:
+        """Each task sends one row per cluster, so more state partitions would only add commits."""
+        return {"spark.sql.shuffle.partitions": "2"}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         assigned = assign_clusters(parse_points(stream, self._on_bad), self._centroids)
         return assigned.groupBy("cid").agg(F.count("*").alias("size"), F.avg("value").alias("mean"))

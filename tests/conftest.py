@@ -5,20 +5,14 @@ import pytest
 from followgraph.plans import settings
 from followgraph.plans.scratch import scratch_scope
 from followgraph.session import local_session
+from tests.builders import LARGE_SCALE_OPTIONS
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# With these limits, tiny inputs take the plans that are meant for huge and skewed ones.
-LARGE_SCALE_OPTIONS = {
-    settings.ROWS_PER_KEY: "8",
-    settings.BROADCAST_BYTES: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="4g", options={"spark.log.level": "ERROR"})
+    session = local_session(cores=4, memory="6g", options={"spark.log.level": "ERROR"})
     yield session
     session.stop()
 
@@ -35,8 +29,7 @@ def data_root():
 
 
 @pytest.fixture
-def large_scale_plans(spark, monkeypatch):
-    monkeypatch.setattr(settings, "MIN_PARTITION_ROWS", 40)
+def large_scale_plans(spark):
     with settings.session_options(spark, LARGE_SCALE_OPTIONS):
         yield
 
