@@ -14,7 +14,9 @@ from followgraph.sources.sinks import write_csv, write_lines, write_records, wri
 from followgraph.sources.text import edge_line_class, parse_edges, read_edges, read_integers, read_lines
 
 
-def load_edges(spark: SparkSession, input_dir: str, table_dir: str, quarantine_dir: str, strict: bool = False) -> DataFrame:
+def load_edges(
+    spark: SparkSession, input_dir: str, table_dir: str, quarantine_dir: str, strict: bool = False
+) -> DataFrame:
     """Load edge text into a Parquet table, and write the bad lines, unchanged, to a quarantine.
 
     With ``strict``, any bad line fails the job before there is a table. Returns the table.

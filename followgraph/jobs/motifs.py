@@ -39,7 +39,12 @@ def _report(counts: DataFrame, output_dir: str) -> DataFrame:
 
 
 def count_closing_edges(
-    spark: SparkSession, input_dir: str, paths_dir: str, output_dir: str, max_id: int | None = None, on_bad: str = "fail"
+    spark: SparkSession,
+    input_dir: str,
+    paths_dir: str,
+    output_dir: str,
+    max_id: int | None = None,
+    on_bad: str = "fail",
 ) -> DataFrame:
     """Count triangles in two stages: write the open two-hop paths, then match them with the edges that close them.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,26 @@ from followgraph.sources.tables import small_table
 
 # The overlap report has a row for every pair of its accounts.
 MAX_REPORT_ACCOUNTS = 500
+# A follower of more accounts than this is searched through only where a similar pair could be missed otherwise.
+CHEAP_ACTIVITY = 64
+
+
+def _follow_patterns(edges: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """``(members, count)``: how many accounts follow exactly these two or more of ``ids``, given by their indexes."""
+    places = [(dst, *divmod(index, 64)) for index, dst in enumerate(ids)]
+    bits = small_table(edges.sparkSession, places, "dst bigint, word int, bit int")
+    words = [f"bit_or(if(word = {word}, shiftleft(1L, bit), 0L))" for word in range(len(ids) // 64 + 1)]
+    is_member = "getbit(pattern[int(index div 64)], index % 64) = 1"
+    return (
+        edges.where("src <> dst")
+        .join(F.broadcast(bits), "dst")
+        .groupBy("src")
+        .agg(F.expr(f"array({', '.join(words)}) AS pattern"), F.expr("min(dst) < max(dst) AS several"))
+        .where("several")
+        .groupBy("pattern")
+        .count()
+        .selectExpr(f"filter(sequence(0, {64 * len(words) - 1}), index -> {is_member}) AS members", "count")
+    )
 
 
 def audience_overlap(edges: DataFrame, k: int = 100) -> DataFrame:
@@ -26,30 +47,16 @@ def audience_overlap(edges: DataFrame, k: int = 100) -> DataFrame:
     """
     if k > MAX_REPORT_ACCOUNTS:
         raise ValueError(f"k must be at most {MAX_REPORT_ACCOUNTS}; use similar_audiences to search all accounts")
-    spark, follows = edges.sparkSession, edges.where("src <> dst")
     top = sorted(follower_counts(simple_edges(edges)).orderBy(F.desc("followers"), "id").limit(k).collect())
-    ids = [account.id for account in top]
-
-    slots = small_table(spark, ((dst, *divmod(slot, 64)) for slot, dst in enumerate(ids)), "dst long, word int, bit int")
-    words = [f"bit_or(if(word = {word}, shiftleft(1L, bit), 0L))" for word in range(len(ids) // 64 + 1)]
-    patterns = (
-        follows.join(F.broadcast(slots), "dst")
-        .groupBy("src")
-        .agg(F.expr(f"array({', '.join(words)}) AS pattern"), F.expr("min(dst) < max(dst) AS several"))
-        .where("several")
-        .groupBy("pattern")
-        .count()
-    )
-    members = f"filter(sequence(0, {max(len(ids) - 1, 0)}), slot -> getbit(pattern[int(slot div 64)], slot % 64) = 1)"
     shared = (
-        patterns.selectExpr("count", f"{members} AS members")
+        _follow_patterns(edges, [account.id for account in top])
         .selectExpr("count", "members", "posexplode(members) AS (position, first)")
         .selectExpr("count", "first", "explode(slice(members, position + 2, size(members))) AS second")
         .groupBy("first", "second")
         .agg(F.sum("count").alias("shared"))
     )
     pairs = [(i, j, a.id, b.id, a.followers + b.followers) for (i, a), (j, b) in combinations(enumerate(top), 2)]
-    report = small_table(spark, pairs, "first int, second int, a bigint, b bigint, sizes bigint")
+    report = small_table(edges.sparkSession, pairs, "first int, second int, a bigint, b bigint, sizes bigint")
     filled = report.join(shared, ["first", "second"], "left").fillna({"shared": 0})
     return filled.selectExpr("a", "b", "shared", "shared / (sizes - shared) AS jaccard")
 
@@ -58,18 +65,20 @@ def _split_by_activity(follows: DataFrame, threshold: float) -> DataFrame:
     """Give each of ``follows (src, dst, size)`` its follower's ``activity`` and its account's ``cutoff``.
 
     Activity is the number of accounts that a follower follows. The ``busy`` followers of an account, those with
-    an activity above its cutoff, are fewer than half of what a similar account must share with it.
+    an activity above its cutoff, are fewer than a similar account must share with it. Where that is cheap, they
+    are fewer than half as many, which leaves far fewer candidates to check.
     """
     activity = store(follows.groupBy("src").agg(F.count("*").alias("activity")))
     active = lookup(follows, activity, "src")
     busier = F.col("size") - F.sum("count").over(Window.partitionBy("dst").orderBy("activity"))
+    share_at_least_as_busy = F.expr("(busy + count) / size")
     cutoffs = store(
         active.groupBy("dst", "size", "activity")
         .count()
         .withColumn("busy", busier)
-        .where(F.col("busy") < F.col("size") * threshold / 2)
+        .where(share_at_least_as_busy >= F.when(F.col("activity") > CHEAP_ACTIVITY, threshold).otherwise(threshold / 2))
         .groupBy("dst")
-        .agg(F.min("activity").alias("cutoff"), F.max("busy").alias("busy"))
+        .agg(F.max("activity").alias("cutoff"), F.min("busy").alias("busy"))
     )
     return store(lookup(active.where("activity > 1"), cutoffs, "dst", skew_of=follows)).frame
 
@@ -102,7 +111,7 @@ def _similar_pairs(follows: DataFrame, threshold: float) -> DataFrame:
 
 
 def similar_audiences(edges: DataFrame, threshold: float = 0.5, min_followers: int = 10) -> DataFrame:
-    """``(a, b, shared, jaccard)``: every pair, ``a < b``, whose audiences have a Jaccard index of ``threshold`` or more.
+    """``(a, b, shared, jaccard)``: every pair ``a < b`` whose audiences' Jaccard index reaches ``threshold``.
 
     The result is exact. Accounts with the same audience are searched as one. Candidates are found by prefix
     filtering (Chaudhuri, Ganti and Kaushik, 2006): similar accounts must share many of their least active

@@ -49,8 +49,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
         # Each hash serves two steps: the second pulls into a hub all the neighbors that the first left out.
         leaders = _choose_leaders(remaining, seed=len(levels) // 2)
         levels.append(leaders)
-        merged = attach_to_ends(remaining, leaders).selectExpr("src_label AS src", "dst_label AS dst")
-        contracted = store(links(merged))
+        labeled = attach_to_ends(remaining, leaders, may_drop_repeats=True)
+        contracted = store(links(labeled.selectExpr("src_label AS src", "dst_label AS dst")))
         if not contracted.rows:
             return name_groups(reduce(compose_labels, reversed(levels)).frame, "component")
         remaining = contracted.frame
@@ -80,30 +80,42 @@ def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
     return state.select("id", "ancestor", "descendant")
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``(id, component, size, closed)``: the groups of accounts that all reach each other.
+def _strong_labels(edges: DataFrame) -> DataFrame:
+    """``(id, label)``, with equal labels for the accounts that reach each other.
 
-    A component is ``closed`` if no edge leaves it. An account whose least ancestor is also its least descendant is
-    in that account's component, and an edge whose ends disagree on either lies on no cycle. Each pass settles the
-    former and removes the latter, which splits the rest of the graph into ever smaller parts. The first pass is a
-    cheap search from one pivot, which in a follower graph takes out the giant component.
+    An account whose least ancestor is also its least descendant is in that account's component, and an edge whose
+    ends disagree on either lies on no cycle. Each pass settles the former and removes the latter, which splits the
+    rest of the graph into ever smaller parts. The first pass is a cheap search from one pivot, which in a follower
+    graph takes out the giant component.
     """
-    follows = remaining = edges.where("src <> dst").select("src", "dst")
     settled = edge_ends(edges).selectExpr("id", "bigint(NULL) AS label")
+    remaining, first_pass = edges.where("src <> dst"), True
     while True:
-        relatives = _least_relatives(remaining, pivot_only=remaining is follows)
+        relatives = _least_relatives(remaining, pivot_only=first_pass)
         settled = settled.union(relatives.frame.where("ancestor = descendant").select("id", "ancestor"))
-        undecided = attach_to_ends(remaining, relatives.where("(ancestor = descendant) IS NOT true"))
-        agreeing = undecided.where("src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant")
+        undecided = relatives.where("(ancestor = descendant) IS NOT true")
+        agreeing = attach_to_ends(remaining, undecided, may_drop_repeats=True).where(
+            "src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant"
+        )
         kept = store(agreeing.select("src", "dst"))
         if not kept.rows:
-            break
-        remaining = kept.frame
+            return settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label"))
+        remaining, first_pass = kept.frame, False
 
-    labels = store(settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label")))
-    leaving = attach_to_ends(follows, labels).where("src_label <> dst_label").selectExpr("NULL", "src_label")
-    groups = labels.frame.union(leaving).groupBy("label").agg(
-        F.min("id").alias("component"), F.count("id").alias("size"), (F.count("id") == F.count("*")).alias("closed")
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """``(id, component, size, closed)``: the groups of accounts that all reach each other.
+
+    A component is named by its lowest id, and is ``closed`` if no edge leaves it.
+    """
+    edges = complete_edges(edges)
+    labels = store(_strong_labels(edges))
+    leaving = attach_to_ends(edges, labels, may_drop_repeats=True).where("src_label <> dst_label")
+    # Each leaving edge adds a row without an id to its component.
+    groups = (
+        labels.frame.union(leaving.selectExpr("NULL", "src_label"))
+        .groupBy("label")
+        .agg(F.min("id").alias("component"), F.count("id").alias("size"), F.expr("count(id) = count(1) AS closed"))
     )
     return lookup(labels.frame, store(groups), "label").select("id", "component", "size", "closed")
 
@@ -120,7 +132,10 @@ def dense_core(edges: DataFrame, k: int = 5) -> DataFrame:
         degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core_neighbors"))
         state = graph.advance(degrees, **metrics)
         while state.metrics["leaving"]:
-            staying, leaving = (state.frame.where(f"core_neighbors {test} {k}") for test in (">=", "<"))
-            lowered = graph.deliver(staying, leaving, lost="count(1)")
-            state = graph.advance(lowered.selectExpr("id", "core_neighbors - nvl(lost, 0) AS core_neighbors"), **metrics)
+            staying = state.frame.where(f"core_neighbors >= {k}")
+            leaving = state.frame.where(f"core_neighbors < {k}")
+            lowered = graph.deliver(staying, leaving, lost="count(1)").selectExpr(
+                "id", "core_neighbors - coalesce(lost, 0) AS core_neighbors"
+            )
+            state = graph.advance(lowered, **metrics)
     return state.frame

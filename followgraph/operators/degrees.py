@@ -5,17 +5,13 @@ All are aggregations that combine before they shuffle, so the largest account se
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.edges import complete_edges, neighbor_pairs
 from followgraph.operators.top import top_k
 
 
-def _edge_count(edges: DataFrame) -> Column:
-    return complete_edges(edges).agg(F.count("*")).scalar()
-
-
 def follower_counts(edges: DataFrame) -> DataFrame:
     """``(id, followers)``: the edges into each followed account, repeats and self-loops included."""
     return complete_edges(edges).groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("followers"))
@@ -29,8 +25,9 @@ def edge_counts(edges: DataFrame) -> DataFrame:
 
 def top_followed(edges: DataFrame, k: int = 100) -> DataFrame:
     """``(id, place, followers, share)``: the ``k`` most followed accounts and their share of all edges."""
-    top = top_k(follower_counts(edges), "followers", k)
-    return top.select("id", "place", "followers", (F.col("followers") / _edge_count(edges)).alias("share"))
+    counts = follower_counts(edges)
+    share = F.col("followers") / counts.agg(F.sum("followers")).scalar()
+    return top_k(counts, "followers", k).select("id", "place", "followers", share.alias("share"))
 
 
 def account_degrees(edges: DataFrame) -> DataFrame:
@@ -64,6 +61,7 @@ def follower_distribution(edges: DataFrame) -> DataFrame:
         .agg(F.sum("accounts").alias("accounts"), F.sum("edges").alias("edges"))
         .selectExpr("NULL AS followers", "accounts", "edges", "explode(sequence(0, band - 1)) AS band")
     )
+    all_edges = histogram.agg(F.sum("edges")).scalar()
     at_least = Window.partitionBy("band").orderBy(F.desc_nulls_first("followers"))
     return (
         histogram.unionByName(carried)
@@ -71,7 +69,7 @@ def follower_distribution(edges: DataFrame) -> DataFrame:
             "followers",
             "accounts",
             F.sum("accounts").over(at_least).alias("accounts_at_least"),
-            (F.sum("edges").over(at_least) / _edge_count(edges)).alias("edge_share_at_least"),
+            (F.sum("edges").over(at_least) / all_edges).alias("edge_share_at_least"),
         )
         .where("followers IS NOT NULL")
     )

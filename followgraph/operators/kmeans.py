@@ -174,7 +174,10 @@ def starting_centroids(seeds: Iterable[float]) -> list[float]:
 
 
 def kmeans_runs(
-    points: DataFrame, starts: Sequence[Iterable[float]], max_iterations: int | None = 10, stop: StopRule = error_repeats
+    points: DataFrame,
+    starts: Sequence[Iterable[float]],
+    max_iterations: int | None = 10,
+    stop: StopRule = error_repeats,
 ) -> list[History]:
     """Run k-means from each list of seeds. The runs share their passes, so they cost about as much as one."""
     seeds = [starting_centroids(start) for start in starts]

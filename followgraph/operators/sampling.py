@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from followgraph.functions.draws import uniform_draw
 from followgraph.operators.edges import edge_copies
+from followgraph.plans.snapshot import store
+
+OVERSAMPLING = 100
 
 
 def sample_edges(edges: DataFrame, fraction: float = 0.3, seed: int = 42) -> DataFrame:
@@ -18,7 +21,13 @@ def sample_edges(edges: DataFrame, fraction: float = 0.3, seed: int = 42) -> Dat
 def sample_sources(edges: DataFrame, fraction: float = 0.3, k: int = 1, seed: int = 42) -> DataFrame:
     """``(id, dst)``: ``k`` random edges of a sample, whose ``id`` ends serve as sources for traversals.
 
-    An account is picked in proportion to the number of accounts that it follows.
+    An account is picked in proportion to the number of accounts that it follows. The kept edges are those with
+    the lowest draws, so a far smaller sample holds them too; it is widened only if it turns out too small.
     """
-    drawn = sample_edges(edges, fraction, seed)
-    return drawn.orderBy(uniform_draw(seed, "src", "dst"), "src", "dst").limit(k).selectExpr("src AS id", "dst")
+    share = OVERSAMPLING * k / max(edges.count(), 1)
+    while True:
+        drawn = sample_edges(edges, min(share, fraction), seed)
+        kept = store(drawn.orderBy(uniform_draw(seed, "src", "dst"), "src", "dst").limit(k))
+        if kept.rows == k or share >= fraction:
+            return kept.frame.selectExpr("src AS id", "dst")
+        share *= OVERSAMPLING

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.operators.edges import complete_edges
@@ -47,5 +47,11 @@ def heavy_accounts(edges: DataFrame, one_in: int = 500) -> DataFrame:
     listed = [(side, account, True) for side, ids in zip(("src", "dst"), frequent, strict=True) for account in ids]
     candidates = small_table(edges.sparkSession, listed, "side string, id bigint, listed boolean")
     ends = edges.selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, id)")
-    counts = ends.join(F.broadcast(candidates), ["side", "id"]).groupBy("side", "id").agg(F.count("*").alias("edges"))
-    return counts.where(F.col("edges") * one_in >= edges.agg(F.count("*")).scalar())
+    # All other accounts of a side are counted together, under a null id, to give the number of edges.
+    counts = (
+        ends.join(F.broadcast(candidates), ["side", "id"], "left")
+        .groupBy("side", F.expr("if(listed, id, NULL) AS id"))
+        .agg(F.count("*").alias("edges"))
+        .withColumn("all_edges", F.sum("edges").over(Window.partitionBy("side")))
+    )
+    return counts.where(f"id IS NOT NULL AND edges * {one_in} >= all_edges").drop("all_edges")

@@ -33,18 +33,38 @@ def next_hop(graph: CachedGraph, state: DataFrame) -> DataFrame:
     return keep_least(state, graph.gather(state.where("active"), dist="min(dist) + 1"))
 
 
-def _search(graph: CachedGraph, starts: DataFrame, max_hops: int | None = None) -> Snapshot:
+def _search(graph: CachedGraph, starts: DataFrame) -> Snapshot:
     first = starts.groupBy("id").agg(F.min("dist").alias("dist"), F.lit(True).alias("active"))
-    state, hops = graph.advance(first, **FRONTIER_METRICS), 0
-    while state.metrics["frontier"] and hops != max_hops:
-        state, hops = graph.advance(next_hop(graph, state.frame), **FRONTIER_METRICS), hops + 1
+    state = graph.advance(first, **FRONTIER_METRICS)
+    while state.metrics["frontier"]:
+        state = graph.advance(next_hop(graph, state.frame), **FRONTIER_METRICS)
     return state
 
 
-def distances(edges: DataFrame, starts: DataFrame, max_hops: int | None = None) -> DataFrame:
+def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops."""
     with cached_graph(complete_edges(edges)) as graph:
-        return _search(graph, starts, max_hops).frame.select("id", "dist")
+        return _search(graph, starts).frame.select("id", "dist")
+
+
+def _edges_leaving(edges: DataFrame, near: Snapshot) -> DataFrame:
+    """The distinct edges that leave each row of ``near (source, id, dist)``, with its ``source`` and ``dist``."""
+    starts = near.select("source", "id AS src", "dist")
+    if starts.fits_broadcast:
+        return edges.where("src <> dst").select("src", "dst").join(starts.join_side(), "src").distinct()
+    return join_many(starts.frame, store(simple_edges(edges)).frame, "src")
+
+
+def neighborhoods(edges: DataFrame, sources: DataFrame, hops: int) -> Snapshot:
+    """``(source, id, dist)`` for the accounts within a few hops of each of ``sources (id)``.
+
+    So short a search doesn't repay caching the graph: while a neighborhood is small, the edges are only scanned.
+    """
+    near = store(sources.where("id IS NOT NULL").selectExpr("id AS source", "id", "0 AS dist").distinct())
+    for hop in range(hops):
+        farther = _edges_leaving(edges, near.where(f"dist = {hop}")).selectExpr("source", "dst", "dist + 1")
+        near = store(near.frame.union(farther).groupBy("source", "id").agg(F.min("dist").alias("dist")))
+    return near
 
 
 def with_unreached(reached: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -52,19 +72,17 @@ def with_unreached(reached: DataFrame, accounts: DataFrame) -> DataFrame:
     return reached.union(accounts.selectExpr("id", "NULL")).groupBy("id").agg(F.min("dist").alias("dist"))
 
 
-def shortest_paths(
-    edges: DataFrame, source: int = 1, unreachable: int | None = None, max_hops: int | None = None
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: int = 1, unreachable: int | None = None) -> DataFrame:
     """``(id, dist)`` for the source and every account; those out of reach get ``unreachable``."""
-    reached = distances(edges, start_at(edges.sparkSession, source), max_hops)
-    everyone = with_unreached(reached, edge_ends(edges))
+    everyone = with_unreached(distances(edges, start_at(edges.sparkSession, source)), edge_ends(edges))
     return everyone if unreachable is None else everyone.fillna({"dist": unreachable})
 
 
 def bfs_state(edges: DataFrame, hops: int, source: int = 2) -> DataFrame:
     """``(id, status, dist)`` after some hops: active at exactly that distance, visited if nearer, else unvisited."""
+    reached = neighborhoods(edges, start_at(edges.sparkSession, source), hops).frame.select("id", "dist")
     status = F.when(F.col("dist") == hops, ACTIVE).when(F.col("dist") < hops, VISITED).otherwise(UNVISITED)
-    return shortest_paths(edges, source, max_hops=hops).select("id", status.alias("status"), "dist")
+    return with_unreached(reached, edge_ends(edges)).select("id", status.alias("status"), "dist")
 
 
 def shortest_path_routes(edges: DataFrame, source: int = 1) -> DataFrame:
@@ -93,7 +111,7 @@ def _unite(layers: Sequence[Snapshot]) -> DataFrame:
     return reduce(DataFrame.union, (layer.frame for layer in layers))
 
 
-def _spread_bits(graph: CachedGraph, seeds: DataFrame, max_hops: int | None) -> DataFrame:
+def _spread_bits(graph: CachedGraph, seeds: DataFrame) -> DataFrame:
     """``(id, word, fresh, dist)``: the bits that first arrive at each account after ``dist`` hops.
 
     An edge lets through the bits of its ``mask``.
@@ -104,7 +122,7 @@ def _spread_bits(graph: CachedGraph, seeds: DataFrame, max_hops: int | None) ->
     while True:
         saved = checkpoint(state, frontier="count_if(fresh <> 0)")
         frontier = saved.where("fresh <> 0").select("id", "word", "fresh", f"{hops} AS dist")
-        if not saved.metrics["frontier"] or hops == max_hops:
+        if not saved.metrics["frontier"]:
             return _unite([*layers, frontier])
         if len(layers) >= HOPS_PER_FOLD:
             earlier, layers = layers, [store(_unite(layers))]
@@ -116,9 +134,7 @@ def _spread_bits(graph: CachedGraph, seeds: DataFrame, max_hops: int | None) ->
         state, hops = held.union(sent).groupBy("id", "word").agg(*merged), hops + 1
 
 
-def distances_from_each(
-    edges: DataFrame, sources: DataFrame, both_directions: bool = False, max_hops: int | None = None
-) -> DataFrame:
+def distances_from_each(edges: DataFrame, sources: DataFrame, both_directions: bool = False) -> DataFrame:
     """``(source, direction, id, dist)`` for each of ``sources (id)`` and each account that it reaches.
 
     Direction 'out' goes along the edges; with ``both_directions``, 'in' goes against them as well. Each search is
@@ -137,7 +153,7 @@ def distances_from_each(
         words="count_if(bit = 1)",
     )
     with cached_graph(walked, load=lanes.metrics["words"]) as graph:
-        arrivals = _spread_bits(graph, lanes.frame, max_hops)
+        arrivals = _spread_bits(graph, lanes.frame)
     named = arrivals.join(lanes.select("id AS source", "direction", "word", "bit").join_side(), "word")
     return named.where("fresh & bit <> 0").select("source", "direction", "id", "dist")
 
@@ -152,12 +168,8 @@ def hop_histogram(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def ego_networks(edges: DataFrame, sources: DataFrame, hops: int = 2) -> DataFrame:
     """``(source, src, dst, src_dist, dst_dist)``: the distinct edges among the accounts within ``hops`` of a source."""
-    near = store(distances_from_each(edges, sources, max_hops=hops).drop("direction"))
-    if near.fits_broadcast:
-        # Only the edges that leave a neighborhood then need to be shuffled.
-        edges = edges.join(near.select("id AS src").join_side(), "src", "left_semi")
-    starts = near.frame.selectExpr("source", "id AS src", "dist AS src_dist")
-    leaving = join_many(starts, store(simple_edges(edges)).frame, "src")
+    near = neighborhoods(edges, sources, hops)
+    leaving = _edges_leaving(edges, near).withColumnRenamed("dist", "src_dist")
     inside = lookup(leaving, near.select("source", "id AS dst", "dist AS dst_dist"), "source", "dst")
     return inside.select("source", "src", "dst", "src_dist", "dst_dist")
 

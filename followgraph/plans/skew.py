@@ -97,11 +97,20 @@ def lookup(
 
 
 def attach_to_ends(
-    edges: DataFrame, accounts: Snapshot, how: str = "inner", skew_of: DataFrame | None = None
+    edges: DataFrame,
+    accounts: Snapshot,
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+    may_drop_repeats: bool = False,
 ) -> DataFrame:
-    """Give each edge the columns of a table keyed by ``id``, as ``src_<name>`` and ``dst_<name>``."""
+    """Give each edge the columns of a table keyed by ``id``, as ``src_<name>`` and ``dst_<name>``.
+
+    With ``may_drop_repeats``, repeated rows are collapsed if the edges have to be shuffled, and otherwise kept.
+    """
     values = [name for name in accounts.frame.columns if name != "id"]
     skew_of = edges if skew_of is None else skew_of
+    if may_drop_repeats and not accounts.fits_broadcast:
+        edges = edges.distinct()
     for end in ("src", "dst"):
         side = accounts.select(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in values))
         edges = lookup(edges, side, end, how=how, skew_of=skew_of)

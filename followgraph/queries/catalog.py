@@ -23,7 +23,19 @@ from followgraph.queries import (
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (text_files, followers, structure, motifs, ranking, distances, clustering, changes, streams, estimates, models)
+_MODULES = (
+    text_files,
+    followers,
+    structure,
+    motifs,
+    ranking,
+    distances,
+    clustering,
+    changes,
+    streams,
+    estimates,
+    models,
+)
 
 
 def reports() -> dict[str, Report]:

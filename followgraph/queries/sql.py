@@ -91,7 +91,10 @@ def stored_seeds(folder: str | None = None) -> str:
 
 
 def clusters(seeds: str, iterations: int) -> str:
-    """``nearest_<i>`` and ``clusters_<i>`` for each k-means iteration over ``points``, from each folder of seeds."""
+    """``nearest_<i>`` and ``clusters_<i>`` for each k-means iteration over ``points``, from each folder of seeds.
+
+    A value is first moved into the centroids' range, since from far outside all distances are the same double.
+    """
     steps = [
         f"""clusters_0 AS MATERIALIZED (
     SELECT folder, (row_number() OVER (PARTITION BY folder ORDER BY centroid) - 1)::INT AS cid, centroid
@@ -99,8 +102,11 @@ def clusters(seeds: str, iterations: int) -> str:
     ]
     for i in range(1, iterations + 1):
         steps.append(f"""nearest_{i} AS MATERIALIZED (
-    SELECT folder, value, first(cid ORDER BY abs(value - centroid), cid) AS cid
-    FROM (SELECT DISTINCT value FROM points), clusters_{i - 1} GROUP BY folder, value),
+    SELECT folder, value, first(cid ORDER BY abs(least(greatest(value, lowest), highest) - centroid), cid) AS cid
+    FROM (SELECT DISTINCT value FROM points), clusters_{i - 1} JOIN (
+        SELECT folder, min(centroid) AS lowest, max(centroid) AS highest FROM clusters_{i - 1} GROUP BY folder
+    ) USING (folder)
+    GROUP BY folder, value),
 clusters_{i} AS MATERIALIZED (
     SELECT folder, {i} AS iteration, cid, coalesce(avg(value), c.centroid) AS centroid, c.centroid AS previous,
            count(value) AS size, coalesce(var_pop(value) * count(value), 0) AS sse,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -27,26 +26,22 @@ def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _reader(spark, files_per_batch).schema(EVENT_SCHEMA).parquet(folder)
 
 
-def _in_order(rows: DataFrame, order: Sequence[str], batches: int) -> DataFrame:
-    """Partition rows so that no file is larger than a split of the table, and every batch gets one or more."""
-    return rows.repartitionByRange(batches * max(1, rows.rdd.getNumPartitions()), *order)
-
-
-def _queue_files(spark: SparkSession, folder: str, batches: int) -> int:
-    """Date the files in the order of their names, which a stream then follows. Returns the files per batch."""
+def _deliver(rows: DataFrame, folder: str, file_format: str, batches: int) -> int:
+    """Write rows as files that a stream takes up in the rows' order. Returns how many files make a batch."""
+    spark = rows.sparkSession
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).save(folder, file_format)
     written = files.entries(spark, folder)
+    # A stream goes by modification time, but tasks finish in any order.
     for position, entry in enumerate(written):
         files.set_modified(spark, f"{folder}/{entry.name}", written[0].modified_millis + position)
     return max(1, math.ceil(len(written) / batches))
 
 
 def replay_lines(lines: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Write an archive ``(file_name, line_no, line)`` to a new folder, and stream it from there in batches."""
-    _in_order(lines, ["file_name", "line_no"], batches).select("line").write.text(folder)
-    return line_stream(lines.sparkSession, folder, _queue_files(lines.sparkSession, folder, batches))
+    """Write archived lines, unchanged, to a new folder, and stream them from there in about that many batches."""
+    return line_stream(lines.sparkSession, folder, _deliver(lines.select("line"), folder, "text", batches))
 
 
 def replay_events(events: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Write archived events to a new folder, and stream them from there in batches, in the order of logging."""
-    _in_order(events, ["logged_at", "event_id"], batches).write.parquet(folder)
-    return event_stream(events.sparkSession, folder, _queue_files(events.sparkSession, folder, batches))
+    """Write archived events, unchanged, to a new folder, and stream them from there in about that many batches."""
+    return event_stream(events.sparkSession, folder, _deliver(events, folder, "parquet", batches))

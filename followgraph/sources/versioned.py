@@ -99,6 +99,11 @@ class VersionedTable:
             self._write(recent[-1].first, version, self._combine(recent))
         return added
 
+    def unused_folders(self) -> list[str]:
+        """The layers that neither the first nor the last two versions need; they can be removed while no job writes."""
+        needed = {*self._layers(), *self._layers(self.latest_version() - 1)}
+        return [f"{self.folder}/{layer.name}" for layer in self._attempts() if layer not in needed and layer.last > 0]
+
     def _attempts(self) -> list[_Layer]:
         names = (_LAYER_NAME.fullmatch(entry.name) for entry in files.entries(self.spark, self.folder))
         return [_Layer(*map(int, name.groups())) for name in names if name]

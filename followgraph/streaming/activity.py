@@ -45,7 +45,8 @@ class HourlyGainStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._log = EventLog(spark, f"{folder}/events")
-        self._hours = self.table("hours", "id bigint, hour_start timestamp, follows bigint, unfollows bigint", _add_hours)
+        schema = "id bigint, hour_start timestamp, follows bigint, unfollows bigint"
+        self._hours = self.table("hours", schema, _add_hours)
         self.late_events = self.table("late_events", EVENT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

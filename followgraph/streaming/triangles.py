@@ -60,8 +60,7 @@ class NewTriangleStream(StreamJob):
             .union(self._followed.read_unmerged(batch_id - 1).selectExpr("src", "dst", "since", "false"))
             .union(self._old_edges.where("src <> dst").selectExpr("src", "dst", "NULL", "false"))
         )
-        # Repeats are collapsed first only if the graph has to be shuffled.
-        marked = attach_to_ends(graph if roles.fits_broadcast else graph.distinct(), roles, "left", skew_of=graph)
+        marked = attach_to_ends(graph, roles, "left", may_drop_repeats=True)
         is_new = "count(since) = count(1)"
         return (
             marked.where("src_ends OR dst_starts OR (src_starts AND dst_ends)")

@@ -45,7 +45,7 @@ def test_help_and_wrong_usage(command, capsys):
         ("two-hop-paths", ["--ids-below", "4"], ["1,2,3", "1,3,1", "2,3,1", "3,1,2", "3,1,3"]),
         ("closed-paths", ["--max-id", "3"], ["3,1"]),
         ("closed-paths", ["--max-id", "2"], ["0,0"]),
-        ("shortest-paths", ["--source", "3"], ["(1,1)", "(2,2)", "(3,0)", "(4,1)", "(5,2)", "(6,100000)", "(7,100000)"]),
+        ("shortest-paths", ["--source", "3"], "(1,1) (2,2) (3,0) (4,1) (5,2) (6,100000) (7,100000)".split()),
     ],
 )
 def test_jobs_write_their_output_once(edges, tmp_path, command, options, lines):

@@ -54,8 +54,8 @@ def test_heavy_accounts_are_found_among_many_light_ones(spark):
 
 
 def test_reach(spark, either_plan, lopsided_graph):
-    lists = brute_force.followees(lopsided_graph)
-    exact = {id_: len(brute_force.search(lists, id_, 3)) for id_ in brute_force.accounts(brute_force.simple(lopsided_graph))}
+    lists, ids = brute_force.followees(lopsided_graph), brute_force.accounts(brute_force.simple(lopsided_graph))
+    exact = {id_: len(brute_force.search(lists, id_, 3)) for id_ in ids}
     estimates = mapping_of(reach.approximate_reach(edge_table(spark, lopsided_graph)))
     assert estimates == pytest.approx(exact, rel=0.1)
     assert mapping_of(reach.approximate_reach(edge_table(spark, lopsided_graph[::-1] * 2).repartition(3))) == estimates

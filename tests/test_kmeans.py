@@ -81,4 +81,5 @@ def test_finishing_reaches_a_fixed_point(spark, tmp_path):
     first = clustering.finish_clustering(spark, counts, stopped, f"{tmp_path}/first").orderBy("id").collect()
     assert [row.cid for row in first] == labels
     assert [row.centroid for row in first] == pytest.approx([centroids[label] for label in labels])
-    assert rows_of(clustering.finish_clustering(spark, counts, f"{tmp_path}/first", f"{tmp_path}/next")) == Counter(first)
+    second = clustering.finish_clustering(spark, counts, f"{tmp_path}/first", f"{tmp_path}/second")
+    assert rows_of(second) == Counter(first)

@@ -35,6 +35,8 @@ def test_versions_fold_and_repeated_steps_count_once(spark, tmp_path, monkeypatc
         table.append(version, edge_table(spark, [(0, 10**version)]).coalesce(1))
     assert (table.latest_version(), table.read().collect(), table.read(2).collect()) == (4, [(0, 11111)], [(0, 111)])
     assert len(table.read().inputFiles()) == 2
+    assert len(table.unused_folders()) == len(list(tmp_path.iterdir())) - 3
+    assert not any(folder in path for folder in table.unused_folders() for path in table.read().inputFiles())
 
 
 def test_later_rows_replace_earlier_ones(spark, tmp_path):
@@ -104,6 +106,7 @@ def test_distance_table(spark, tmp_path, events):
     edges, table = edge_table(spark, CLEAN_GRAPH), DistanceTable(spark, str(tmp_path))
     table.create(edges, source=1)
     changed = table.refresh(edges, event_table(spark, events))
-    old, new = (brute_force.distances(graph, 1) for graph in (CLEAN_GRAPH, brute_force.apply_events(CLEAN_GRAPH, events)))
+    old = brute_force.distances(CLEAN_GRAPH, 1)
+    new = brute_force.distances(brute_force.apply_events(CLEAN_GRAPH, events), 1)
     assert mapping_of(changed) == {id_: (old.get(id_), new.get(id_)) for id_, _ in old.items() ^ new.items()}
     assert mapping_of(table.read()) == new

@@ -115,10 +115,10 @@ def test_event_log_reads_only_the_days_asked_for(spark, tmp_path):
     assert "PartitionFilters: [unix_date(event_day" in plan_of(near_the_first)
 
 
-def test_replay_delivers_every_event_in_the_order_of_logging(spark, tmp_path):
+def test_replay_delivers_every_event_in_the_order_of_the_table(spark, tmp_path):
     batches = []
-    writer = replay_events(event_table(spark, EVENTS), f"{tmp_path}/in", batches=3).writeStream
-    writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(batch.toArrow()["logged_at"].to_pylist())))
+    writer = replay_events(event_table(spark, EVENTS), f"{tmp_path}/in", batches=4).writeStream
+    writer = writer.foreachBatch(lambda batch, _: batches.append(event_ids(batch)))
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
-    assert len(batches) == 3
-    assert [time for batch in batches for time in batch] == sorted(row[5] for row in EVENTS)
+    size = len(EVENTS) // 4
+    assert batches == [Counter(row[0] for row in EVENTS[start : start + size]) for start in range(0, len(EVENTS), size)]

@@ -90,5 +90,6 @@ def test_resuming_from_a_finished_state_changes_nothing(spark, tmp_path):
     lines = ["1,A,5,2", "2,V,50,3", "2,U,10000,4", "1,V,7", "8,U,0,1", "20,A,9999,21", "21,U,10000,22", "22,U,10000,23"]
     first = jobs.resume_traversal(spark, write_text(tmp_path / "in", lines), f"{tmp_path}/first")
     reached = {1: 5, 2: 6, 3: 7, 4: 7, 20: 9999, 21: 10000, 22: 10001, 23: 10002}
-    assert mapping_of(first.drop("neighbors")) == {id_: ("V", dist) for id_, dist in reached.items()} | {8: ("U", 10000)}
+    expected = {id_: ("V", dist) for id_, dist in reached.items()} | {8: ("U", 10000)}
+    assert mapping_of(first.drop("neighbors")) == expected
     assert rows_of(jobs.resume_traversal(spark, f"{tmp_path}/first", f"{tmp_path}/second")) == rows_of(first)
