@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def double_literal(number: float) -> str:
     """Exactly this double."""
     return f"double('{float(number)!r}')"
 
 
+def double_array(numbers: Iterable[float]) -> str:
+    """An array of exactly these doubles."""
+    return f"array({', '.join(map(double_literal, numbers))})"
+
+
 def loop_constant(number: float, column: str) -> str:
     """A double that changes from one iteration to the next; ``column`` is any integer column without nulls.
 

@@ -26,7 +26,11 @@ def is_blank(line: Column) -> Column:
 
 def field(line: Column, number: int) -> Column:
     """The field with the given number, counted from 1; empty text if the line has fewer fields."""
-    return F.split_part(line, F.lit(","), F.lit(number))
+    if number == 1:
+        return F.substring_index(line, ",", 1)
+    # Unlike a split, this works on the bytes and reads the line only as far as the field.
+    padded = F.concat(line, F.lit("," * (number - 1)))
+    return F.substring_index(F.substring_index(padded, ",", number), ",", -1)
 
 
 def as_integer(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The nearest of a few centroids, as an expression that needs no join."""
+"""The nearest of a list of centroids, as an expression that needs no join."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from followgraph.functions.constants import double_array
 
-def nearest_index(column: str, centroids: Sequence[str]) -> Column:
-    """The index of the nearest of the ascending ``centroids`` (SQL text), by binary search; ties go to the lower."""
 
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        is_below = f"{column} - {centroids[middle]} <= {centroids[middle + 1]} - {column}"
-        return f"if({is_below}, {search(low, middle)}, {search(middle + 1, high)})"
+def nearest_index(column: str, centroids: Sequence[float]) -> Column:
+    """The index of the nearest of the ascending ``centroids``; ties go to the lower.
 
-    return F.expr(search(0, len(centroids) - 1))
+    A binary search: the index moves up by ever smaller steps, whenever the value is nearer to the centroid there
+    than to the one below it. The generated code is the same for any centroids, so iterations share it.
+    """
+    listed = double_array(centroids)
+    steps = ", ".join(str(2**power) for power in reversed(range(max(1, (len(centroids) - 1).bit_length()))))
+    is_nearer = f"get({listed}, index + step) - {column} < {column} - get({listed}, index + step - 1)"
+    return F.expr(f"aggregate(array({steps}), 0, (index, step) -> if({is_nearer}, index + step, index))")

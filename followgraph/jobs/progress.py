@@ -25,6 +25,6 @@ def progress_table(
 
 
 def save_progress(table: VersionedTable, iteration: int, state: DataFrame, **metrics: str) -> Snapshot:
-    """Save the state after an iteration, and return it as read back, with its metrics."""
+    """Save the state after an iteration, and return it as read back and partitioned by ``id``, with its metrics."""
     observed, values = measured(state, **metrics)
-    return Snapshot(table.replace(iteration, observed), values())
+    return Snapshot(table.replace(iteration, observed).repartition("id"), values())

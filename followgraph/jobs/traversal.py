@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from followgraph.jobs.progress import progress_table, save_progress
 from followgraph.operators.adjacency import adjacency_lists
-from followgraph.operators.traversal import distances, next_hop, shortest_paths, start_at, with_unreached
+from followgraph.operators.traversal import distances, first_state, next_hop, shortest_paths, start_at, with_unreached
 from followgraph.plans.propagation import FRONTIER_METRICS, cached_graph
 from followgraph.plans.snapshot import store
 from followgraph.sources import files
@@ -35,20 +35,24 @@ def find_shortest_paths(
     return read_integers(spark, output_dir, "id", "dist", style="tuple").selectExpr("id", "int(dist) AS dist")
 
 
-def _write_final_state(accounts: DataFrame, edges: DataFrame, output_dir: str, replace: bool) -> DataFrame:
-    """Write ``accounts (id, dist)``, and all ends of ``edges``, as the state lines of a finished traversal.
+def _final_state(accounts: DataFrame) -> DataFrame:
+    """Give rows whose ``dist`` may be null the ``status`` and ``dist`` that they have after a finished traversal."""
+    status = F.when(F.col("dist").isNull(), UNVISITED).otherwise(VISITED)
+    others = (name for name in accounts.columns if name not in ("id", "dist"))
+    return accounts.select("id", status.alias("status"), "dist", *others).fillna({"dist": UNVISITED_DIST})
+
+
+def _with_lists(accounts: DataFrame, lists: DataFrame) -> DataFrame:
+    """``(id, dist, neighbors)`` for the ids of ``accounts (id, dist)`` and those of the adjacency lists."""
+    return accounts.join(lists, "id", "full").select("id", "dist", "neighbors").fillna({"neighbors": ""})
+
+
+def _write_state(state: DataFrame, output_dir: str, replace: bool) -> None:
+    """Write ``(id, status, dist, neighbors)`` as state lines.
 
     The format can't hold a dist above ``UNVISITED_DIST``. Such an account is written as unvisited, so that the
     files stay readable and resuming from them finds its distance again.
     """
-    state = store(
-        accounts.join(adjacency_lists(edges), "id", "full").select(
-            "id",
-            F.when(F.col("dist").isNull(), UNVISITED).otherwise(VISITED).alias("status"),
-            F.coalesce("dist", F.lit(UNVISITED_DIST)).alias("dist"),
-            F.coalesce("neighbors", F.lit("")).alias("neighbors"),
-        )
-    ).frame
     lines = state.select(
         "id",
         F.when(F.col("dist") > UNVISITED_DIST, UNVISITED).otherwise(F.col("status")).alias("status"),
@@ -56,7 +60,6 @@ def _write_final_state(accounts: DataFrame, edges: DataFrame, output_dir: str, r
         F.array_remove(F.array("neighbors"), "").alias("neighbors"),
     )
     write_csv(lines, output_dir, replace)
-    return state
 
 
 def traverse(spark: SparkSession, input_dir: str, output_dir: str, source: int = 2, on_bad: str = "fail") -> DataFrame:
@@ -69,22 +72,28 @@ def traverse(spark: SparkSession, input_dir: str, output_dir: str, source: int =
     edges = store(read_edges(spark, input_dir, on_bad)).frame
     hop = max(progress.latest_version(), 0)
     with cached_graph(edges) as graph:
-        first = progress.read() if hop else start_at(spark, source).selectExpr("*", "true AS active")
+        first = progress.read() if hop else first_state(start_at(spark, source))
         state = graph.advance(first, **FRONTIER_METRICS)
         while state.metrics["frontier"]:
             hop += 1
             state = save_progress(progress, hop, next_hop(graph, state.frame), **FRONTIER_METRICS)
             log.info("hop %d: %d accounts reached", hop, state.metrics["frontier"])
-    return _write_final_state(state.frame, edges, output_dir, replace=True)
+    final = store(_final_state(_with_lists(state.frame, adjacency_lists(edges)))).frame
+    _write_state(final, output_dir, replace=True)
+    return final
 
 
 def resume_traversal(spark: SparkSession, state_dir: str, output_dir: str, on_bad: str = "fail") -> DataFrame:
     """Finish a traversal from the ``id,status,dist,n1,n2,...`` lines that it left behind.
 
-    Every active or visited line is a start at its dist. Returns ``(id, status, dist, neighbors)``.
+    Every active or visited line is a start at its dist. An account that follows very many is written as several
+    lines, all of which count when they are read again. Returns ``(id, status, dist)``.
     """
     files.require_absent(spark, output_dir)
     lines = store(read_states(spark, state_dir, on_bad)).frame
     edges = lines.selectExpr("id AS src", "explode(neighbors) AS dst")
     reached = distances(edges, lines.where(F.col("status") != UNVISITED))
-    return _write_final_state(with_unreached(reached, lines), edges, output_dir, replace=False)
+    accounts = store(with_unreached(reached, lines.select("id").union(edges.select("dst")))).frame
+    lists = adjacency_lists(edges, include_sinks=False, split_long=True)
+    _write_state(_final_state(_with_lists(accounts, lists)), output_dir, replace=False)
+    return _final_state(accounts)

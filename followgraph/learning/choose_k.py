@@ -7,7 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from followgraph.operators.kmeans import Cluster, ValueHistogram
 from followgraph.sources.tables import small_table

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.constants import double_literal
+from followgraph.functions.constants import double_array
 from followgraph.operators.degrees import account_degrees
 from followgraph.plans import settings
 from followgraph.plans.skew import lookup
@@ -21,7 +21,7 @@ Center = tuple[float, ...]
 
 def _distances(centers: Sequence[Center]) -> str:
     """SQL for the array of a position's squared distances from the centers."""
-    listed = ", ".join(f"array({', '.join(map(double_literal, center))})" for center in centers)
+    listed = ", ".join(map(double_array, centers))
     squared = " + ".join(f"pow({axis} - center[{index}], 2)" for index, axis in enumerate(AXES))
     return f"transform(array({listed}), center -> {squared})"
 

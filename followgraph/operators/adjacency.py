@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.operators.edges import complete_edges, edge_copies, simple_edges
+from followgraph.operators.edges import complete_edges, edge_bundles, edge_copies, simple_edges
 from followgraph.plans.skew import HotKeys, number_within
 
 
@@ -23,28 +23,39 @@ def _join_parts(parts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def adjacency_lists(edges: DataFrame, include_sinks: bool = True) -> DataFrame:
-    """``(id, degree, neighbors)``: whom each account follows, as ascending comma-joined ids with repeats kept.
+def _as_parts(counted: DataFrame) -> DataFrame:
+    """Turn each row with ``dst`` and ``copies`` into a partial list that repeats that id."""
+    repeated = "concat(dst, repeat(concat(',', dst), copies - 1))"
+    return counted.selectExpr("*", "copies AS degree", f"{repeated} AS neighbors")
 
-    With ``include_sinks``, accounts that follow nobody get empty text. The list of an account that follows very
-    many is sorted and formatted in pieces by several tasks; only the finished text comes together, because it is
-    one value of the result. For lists too long for one value, use :func:`follower_pages` on the reversed edges.
-    """
-    edges = complete_edges(edges)
-    hubs = HotKeys(edges, "src")
+
+def _ordinary_lists(edges: DataFrame, hubs: HotKeys, include_sinks: bool) -> DataFrame:
     entries = edges.union(edges.select("dst").distinct().selectExpr("dst", "NULL")) if include_sinks else edges
     # Lists don't shrink by combining early, so the rows are shuffled as they are and grouped once.
-    lists = (
+    return (
         hubs.other_rows(entries)
         .repartition("src")
         .groupBy("src")
         .agg(F.count("dst").alias("degree"), _ascending_ids("dst").alias("neighbors"))
     )
-    if hubs:
-        runs = hubs.ordered_pieces(edge_copies(hubs.hot_rows(edges)), "dst").selectExpr(
-            "src", "piece", "dst", "copies AS degree", "concat(dst, repeat(concat(',', dst), copies - 1)) AS neighbors"
-        )
-        lists = lists.unionByName(_join_parts(_join_parts(runs, "src", "piece"), "src").drop("dst"))
+
+
+def adjacency_lists(edges: DataFrame, include_sinks: bool = True, split_long: bool = False) -> DataFrame:
+    """``(id, degree, neighbors)``: whom each account follows, as ascending comma-joined ids with repeats kept.
+
+    With ``include_sinks``, accounts that follow nobody get empty text. The list of an account that follows very
+    many is sorted and formatted in pieces by several tasks; only the finished text comes together, because it is
+    one value of the result. With ``split_long``, such an account gets several rows of bounded length instead.
+    """
+    edges = complete_edges(edges)
+    hubs = HotKeys(edges, "src")
+    lists = _ordinary_lists(edges, hubs, include_sinks)
+    if hubs and split_long:
+        parts = _as_parts(hubs.scatter(edge_bundles(hubs.hot_rows(edges))))
+        lists = lists.unionByName(_join_parts(parts, *hubs.join_keys).select(lists.columns))
+    elif hubs:
+        parts = _as_parts(hubs.ordered_pieces(edge_copies(hubs.hot_rows(edges)), "dst"))
+        lists = lists.unionByName(_join_parts(_join_parts(parts, "src", "piece"), "src").select(lists.columns))
     return lists.withColumnRenamed("src", "id")
 
 

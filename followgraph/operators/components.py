@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from followgraph.functions.draws import seeded_hash
 from followgraph.operators.degrees import edge_counts
 from followgraph.operators.edges import both_ways, complete_edges, edge_ends, links
-from followgraph.plans.propagation import FRONTIER_METRICS, cached_graph, keep_least
+from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
 from followgraph.plans.skew import attach_to_ends, lookup
 from followgraph.plans.snapshot import Snapshot, store
 
@@ -56,6 +56,16 @@ def weak_components(edges: DataFrame) -> DataFrame:
         remaining = contracted.frame
 
 
+def _pass_on_relatives(graph: CachedGraph, state: DataFrame) -> DataFrame:
+    offers = graph.gather(
+        state.where("active"),
+        where="if(turned, descendant, ancestor) IS NOT NULL",
+        ancestor="min(ancestor) FILTER (WHERE NOT turned)",
+        descendant="min(descendant) FILTER (WHERE turned)",
+    )
+    return keep_least(state, offers)
+
+
 def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
     """``(id, ancestor, descendant)``: the least priority that reaches an account, and the least that it reaches.
 
@@ -69,15 +79,7 @@ def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
         active = F.col("id") == through.metrics["pivot"] if pivot_only else F.lit(True)
         priority = F.when(active, F.xxhash64("id"))
         seeds = through.frame.select("id", priority, priority, active).toDF("id", "ancestor", "descendant", "active")
-        state = graph.advance(seeds, **FRONTIER_METRICS)
-        while state.metrics["frontier"]:
-            offers = graph.gather(
-                state.frame.where("active"),
-                ancestor="min(ancestor) FILTER (WHERE NOT turned)",
-                descendant="min(descendant) FILTER (WHERE turned)",
-            )
-            state = graph.advance(keep_least(state.frame, offers), **FRONTIER_METRICS)
-    return state.select("id", "ancestor", "descendant")
+        return graph.settle(seeds, partial(_pass_on_relatives, graph)).select("id", "ancestor", "descendant")
 
 
 def _strong_labels(edges: DataFrame) -> DataFrame:
@@ -120,22 +122,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return lookup(labels.frame, store(groups), "label").select("id", "component", "size", "closed")
 
 
+def _peel(graph: CachedGraph, k: int, state: DataFrame) -> DataFrame:
+    """One step on ``(id, core_neighbors, active)``: the active accounts leave, and their neighbors lose them."""
+    remaining = "max(core_neighbors) - coalesce(max(lost), 0)"
+    losses = graph.gather(state.where("active"), lost="count(1)")
+    peeled = merge_messages(state.where("NOT active"), losses, core_neighbors=remaining, active=f"{remaining} < {k}")
+    return peeled.where("core_neighbors IS NOT NULL")
+
+
 def dense_core(edges: DataFrame, k: int = 5) -> DataFrame:
     """``(id, core_neighbors)``: the largest set of accounts in which each has at least ``k`` neighbors.
 
     Direction, repeats and self-loops are ignored. Accounts with too few neighbors leave, and lower the counts of
     their neighbors, until none is left to leave. The edges are never rewritten.
     """
-    neighbors = both_ways(links(edges)).drop("turned")
-    metrics = {"leaving": f"count_if(core_neighbors < {k})"}
-    with cached_graph(neighbors, skew_of=both_ways(edges)) as graph:
+    with cached_graph(both_ways(links(edges)).drop("turned"), skew_of=both_ways(edges)) as graph:
         degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core_neighbors"))
-        state = graph.advance(degrees, **metrics)
-        while state.metrics["leaving"]:
-            staying = state.frame.where(f"core_neighbors >= {k}")
-            leaving = state.frame.where(f"core_neighbors < {k}")
-            lowered = graph.deliver(staying, leaving, lost="count(1)").selectExpr(
-                "id", "core_neighbors - coalesce(lost, 0) AS core_neighbors"
-            )
-            state = graph.advance(lowered, **metrics)
-    return state.frame
+        first = degrees.withColumn("active", F.col("core_neighbors") < k)
+        return graph.settle(first, partial(_peel, graph, k)).frame.drop("active")

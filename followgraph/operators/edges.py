@@ -9,6 +9,8 @@ from followgraph.plans import settings
 
 # The vertex that the last vertex of every generated chain points to.
 CHAIN_DUMMY = 0
+# The most copies of an edge that travel as one row.
+BUNDLE_SIZE = 64
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -21,6 +23,19 @@ def edge_copies(edges: DataFrame) -> DataFrame:
     return complete_edges(edges).groupBy("src", "dst").agg(F.count("*").alias("copies"))
 
 
+def edge_bundles(edges: DataFrame) -> DataFrame:
+    """``(src, dst, copies, bundle)``: each edge's copies in numbered bundles of at most ``BUNDLE_SIZE``.
+
+    No two bundles are equal, so a hash of their columns spreads even a single, endlessly repeated edge over tasks.
+    """
+    bundles = edge_copies(edges).selectExpr("*", "0L AS bundle")
+    # Cutting in two steps keeps the arrays short.
+    for size in (BUNDLE_SIZE * 2**20, BUNDLE_SIZE):
+        cuts = bundles.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS start")
+        bundles = cuts.selectExpr("src", "dst", f"least(copies - start, {size}) AS copies", "bundle + start AS bundle")
+    return bundles
+
+
 def simple_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges between different accounts."""
     return edges.where("src <> dst").selectExpr("src", "dst").distinct()
@@ -37,6 +52,11 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     return pairs.agg(F.expr("min(src < dst) <> max(src < dst) AS mutual")).where("mutual").drop("mutual")
 
 
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    """Every edge turned around, so that it leads from an account to its follower."""
+    return complete_edges(edges).selectExpr("dst AS src", "src AS dst")
+
+
 def both_ways(edges: DataFrame) -> DataFrame:
     """``(src, dst, turned)``: every edge as it is, and once more turned around."""
     return complete_edges(edges).selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, turned)")

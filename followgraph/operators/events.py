@@ -5,10 +5,11 @@ The log is delivered at least once, and the copies of an event are equal in all
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from followgraph.functions.times import DAY_MICROS, micros_between
+from followgraph.functions.named import named
+from followgraph.functions.times import DAY_MICROS, micros_between, utc_day
 from followgraph.operators.edges import complete_edges
 
 CHANGE_SCHEMA = "src bigint, dst bigint, present boolean, changed_at timestamp, event_id bigint"
@@ -45,8 +46,34 @@ def last_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(src, dst, in_old, in_new)``: whether each pair is an edge before and after :func:`last_changes`."""
+    rows = complete_edges(edges).selectExpr("*", "NULL AS present").union(changes.select("src", "dst", "present"))
+    return rows.groupBy("src", "dst").agg(*named(in_old="max(present IS NULL)", in_new="max(present) IS NOT false"))
+
+
 def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     """The distinct edges after :func:`last_changes`; pairs without a change stay as they were."""
-    rows = complete_edges(edges).selectExpr("*", "NULL AS present").union(changes.select("src", "dst", "present"))
-    decided = rows.groupBy("src", "dst").agg(F.max("present").alias("present"))
-    return decided.where("present IS NOT false").select("src", "dst")
+    return compare_with_changes(edges, changes).where("in_new").select("src", "dst")
+
+
+def follower_history(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """``(id, day, gained, lost, followers)`` for each account and UTC day at whose end it has other followers.
+
+    ``edges`` is the graph before the log. A follow of a present pair counts for nothing, nor does one that is undone
+    on the same day. Events are first reduced to one per pair and day, so no window holds more than a row per day.
+    """
+    stored = complete_edges(edges).distinct()
+    at_midnight = named(present="max((event_time, event_id, kind)).kind = 'follow'")
+    daily = events.where(is_usable()).groupBy("src", "dst", utc_day("event_time").alias("day")).agg(*at_midnight)
+    day_before = F.lag("present").over(Window.partitionBy("src", "dst").orderBy("day"))
+    flips = (
+        daily.join(stored.selectExpr("*", "true AS stored"), ["src", "dst"], "left")
+        .withColumn("was_present", F.coalesce(day_before, "stored", F.lit(False)))
+        .where("present <> was_present")
+    )
+    # The stored followers are gained on a null day, which comes before all others.
+    steps = flips.selectExpr("dst AS id", "day", "present").union(stored.selectExpr("dst", "NULL", "true"))
+    days = steps.groupBy("id", "day").agg(*named(gained="count_if(present)", lost="count_if(NOT present)"))
+    so_far = Window.partitionBy("id").orderBy(F.asc_nulls_first("day"))
+    return days.withColumn("followers", F.sum(F.expr("gained - lost")).over(so_far)).where("day IS NOT NULL")

@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.functions.constants import double_literal, loop_constant
 from followgraph.functions.nearest import nearest_index
 from followgraph.plans import settings
 from followgraph.plans.snapshot import store
@@ -72,8 +71,7 @@ def assign_clusters(points: DataFrame, centroids: Sequence[float]) -> DataFrame:
         raise ValueError("centroids must be distinct and ascending")
     if not centroids:
         return points.where("false").withColumn("cid", F.lit(0))
-    nearest = nearest_index("value", [double_literal(centroid) for centroid in centroids])
-    return points.where("value IS NOT NULL").withColumn("cid", nearest)
+    return points.where("value IS NOT NULL").withColumn("cid", nearest_index("value", centroids))
 
 
 def cluster_sse(assigned: DataFrame) -> DataFrame:
@@ -131,7 +129,7 @@ class ValueHistogram:
         """One iteration for each of several lists of centroids, all in one pass."""
         if not runs:
             return []
-        nearest = [nearest_index("value", [loop_constant(centroid, "weight") for centroid in run]) for run in runs]
+        nearest = [nearest_index("value", centroids) for centroids in runs]
         assigned = self.frame.select("*", F.posexplode(F.array(*nearest)).alias("run", "cid"))
         groups = assigned.groupBy("run", "cid", "weight").agg(*self._summaries)
         parts = defaultdict(list)

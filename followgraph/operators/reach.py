@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.draws import uniform_draw
+from followgraph.functions.bits import WORD_BITS, bit_mask
 from followgraph.functions.constants import double_literal, loop_constant
-from followgraph.operators.edges import simple_edges, vertices
-from followgraph.plans.propagation import cached_graph
+from followgraph.functions.draws import uniform_draw
+from followgraph.operators.edges import reversed_edges, simple_edges, vertices
+from followgraph.plans.propagation import cached_graph, merge_messages
 from followgraph.plans.snapshot import store
 from followgraph.sources.tables import small_table
 
-WORD_BITS = 64
 LEAST_PER_STRATUM = 16
 
 
@@ -26,14 +27,16 @@ def approximate_reach(edges: DataFrame, hops: int = 3, precision: int = 10) -> D
     """
     if hops < 1:
         raise ValueError(f"hops must be at least 1, not {hops}")
-    with cached_graph(edges.where("src <> dst").selectExpr("dst AS src", "src AS dst"), load=8) as backward:
+    with cached_graph(reversed_edges(edges.where("src <> dst")), load=8) as backward:
         seen = backward.edges.selectExpr("stack(3, dst, src, dst, dst, src, src) AS (id, other)")
-        state = backward.advance(seen.groupBy("id").agg(F.hll_sketch_agg("other", precision).alias("sketch")))
+        sketches = seen.groupBy("id").agg(F.hll_sketch_agg("other", precision).alias("sketch"))
         for _ in range(hops - 1):
-            sketches = state.frame.union(backward.follow(state.frame).select("dst", "sketch"))
-            state = backward.advance(sketches.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch")))
-    # Merging a sketch with itself selects the estimator that doesn't depend on the order of insertion.
-    return state.frame.select("id", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("reach"))
+            held = backward.hold(sketches)
+            nearby = held.union(backward.follow(held).select("dst", "sketch"))
+            sketches = nearby.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
+        # Merging a sketch with itself selects the estimator that doesn't depend on the order of insertion.
+        reach = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+        return backward.advance(sketches.select("id", reach.alias("reach"))).frame
 
 
 def _strata(follows: DataFrame, max_hops: int) -> DataFrame:
@@ -41,7 +44,7 @@ def _strata(follows: DataFrame, max_hops: int) -> DataFrame:
 
     Walks are cheap to count, and they single out the few accounts that reach far more than the others.
     """
-    with cached_graph(follows.selectExpr("dst AS src", "src AS dst")) as backward:
+    with cached_graph(reversed_edges(follows)) as backward:
         first = vertices(backward.edges).selectExpr("id", "0D AS importance", "1D AS walks")
         state = backward.advance(first, total="coalesce(sum(walks), 1)")
         accounts, hops = state.rows, 0
@@ -50,9 +53,13 @@ def _strata(follows: DataFrame, max_hops: int) -> DataFrame:
             scored = state.frame.selectExpr("id", f"importance + {share} AS importance")
             if hops == max_hops or state.metrics["total"] >= accounts * accounts / 2:
                 return scored.selectExpr("*", "int(floor(log2(importance))) AS stratum")
-            longer = backward.deliver(scored, state.frame, onward="sum(walks)")
-            capped = longer.selectExpr("id", "importance", f"least(1 + nvl(onward, 0), {accounts}) AS walks")
-            state, hops = backward.advance(capped, total="sum(walks)"), hops + 1
+            longer = merge_messages(
+                scored,
+                backward.gather(state.frame, onward="sum(walks)"),
+                importance="max(importance)",
+                walks=f"least(1 + nvl(max(onward), 0), {accounts})",
+            )
+            state, hops = backward.advance(longer, total="sum(walks)"), hops + 1
 
 
 def _weighted_sample(accounts: DataFrame, size: int, seed: int) -> list[tuple[int, float]]:
@@ -66,6 +73,17 @@ def _weighted_sample(accounts: DataFrame, size: int, seed: int) -> list[tuple[in
     return [(row.id, members[row.stratum] / taken[row.stratum]) for row in drawn]
 
 
+def _weighted_bit_count(words: Sequence[str], weights: Sequence[float]) -> str:
+    """SQL for the total weight of the bits that are set in the columns ``words``, given each bit's weight."""
+    alike = defaultdict(list)
+    for lane, weight in enumerate(weights):
+        alike[words[lane // WORD_BITS], weight].append(lane)
+    terms = ["0D"]
+    for (word, weight), lanes in alike.items():
+        terms.append(f"bit_count({word} & {bit_mask(lanes)}L) * {double_literal(weight)}")
+    return " + ".join(terms)
+
+
 def approximate_hop_plot(edges: DataFrame, max_hops: int = 10, sample_size: int = 900, seed: int = 42) -> DataFrame:
     """``(hops, pairs)``: about how many ordered pairs of accounts lie within each number of hops, self-pairs included.
 
@@ -75,21 +93,15 @@ def approximate_hop_plot(edges: DataFrame, max_hops: int = 10, sample_size: int
     spark, follows = edges.sparkSession, store(simple_edges(edges)).frame
     sample = _weighted_sample(_strata(follows, max_hops), sample_size, seed)
     words = [f"word_{number}" for number in range(len(sample) // WORD_BITS + 1)]
+    pairs = f"coalesce(sum({_weighted_bit_count(words, [weight for _, weight in sample])}), 0)"
 
-    lanes = small_table(spark, [(id_, lane) for lane, (id_, _) in enumerate(sample)], "id bigint, lane int")
-    bits = (f"if(lane div {WORD_BITS} = {n}, shiftleft(1L, lane % {WORD_BITS}), 0) AS {w}" for n, w in enumerate(words))
-    masks: dict[tuple[str, float], int] = defaultdict(int)
-    for lane, (_, weight) in enumerate(sample):
-        bit = lane % WORD_BITS
-        masks[words[lane // WORD_BITS], weight] += -(2**bit) if bit == WORD_BITS - 1 else 2**bit
-    terms = (f"bit_count({word} & {mask}L) * {double_literal(weight)}" for (word, weight), mask in masks.items())
-    pairs = f"coalesce(sum({' + '.join(['0D', *terms])}), 0)"
-
-    plot, reached = [(0, 0.0)], lanes.selectExpr("id", *bits)
+    lanes = [(id_, lane // WORD_BITS, bit_mask([lane])) for lane, (id_, _) in enumerate(sample)]
+    bits = (f"if(word = {number}, bit, 0) AS {word}" for number, word in enumerate(words))
+    reached = small_table(spark, lanes, "id bigint, word int, bit bigint").selectExpr("id", *bits)
+    plot, united = [(0, 0.0)], {word: f"bit_or({word})" for word in words}
     with cached_graph(follows, load=len(words) // 2 + 1) as graph:
         for hops in range(1, max_hops + 1):
-            arrived = reached.union(graph.follow(reached).selectExpr("dst", *words)).groupBy("id")
-            state = graph.advance(arrived.agg(*(F.expr(f"bit_or({word}) AS {word}") for word in words)), pairs=pairs)
+            state = graph.advance(merge_messages(reached, graph.gather(reached, **united), **united), pairs=pairs)
             reached = state.frame
             plot.append((hops, max(plot[-1][1], state.metrics["pairs"])))
     return small_table(spark, plot[1:], "hops int, pairs double")

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from followgraph.functions.named import named
+from followgraph.functions.nearest import nearest_index
 from followgraph.operators.degrees import follower_counts
 from followgraph.operators.edges import complete_edges, edge_copies
-from followgraph.operators.kmeans import clusters_repeat, kmeans, label_points
+from followgraph.operators.events import compare_with_changes, last_changes
+from followgraph.operators.kmeans import centroids_of, clusters_repeat, kmeans, label_points
 from followgraph.operators.pagerank import pagerank
 from followgraph.plans.skew import attach_to_ends
 from followgraph.plans.snapshot import Snapshot, store
@@ -49,3 +52,20 @@ def tier_rank_profile(edges: DataFrame, seeds: Sequence[float] = DEFAULT_SEEDS)
         .groupBy("tier")
         .agg(F.count("*").alias("accounts"), F.sum("followers").alias("followers"), F.sum("pr").alias("total_rank"))
     )
+
+
+def tier_transitions(edges: DataFrame, events: DataFrame, seeds: Sequence[float] = DEFAULT_SEEDS) -> DataFrame:
+    """``(old_tier, new_tier, accounts, net_followers)``: how a log of events moves accounts between tiers.
+
+    Tiers are learned from the distinct followers in ``edges``, and then held fixed. Accounts that have no follower
+    before or after the events are left out.
+    """
+    pairs = compare_with_changes(edges, last_changes(events)).where("in_old OR in_new")
+    counts = store(pairs.groupBy("dst").agg(*named(old="count_if(in_old)", new="count_if(in_new)"))).frame
+    clusters = kmeans(counts.where("old > 0").selectExpr("old AS value"), seeds, stop=clusters_repeat)[-1]
+    tiers = [
+        F.when(F.col(count) > 0, nearest_index(count, centroids_of(clusters))).otherwise(UNFOLLOWED_TIER)
+        for count in ("old", "new")
+    ]
+    moves = counts.select(*tiers, F.expr("new - old")).toDF("old_tier", "new_tier", "net")
+    return moves.groupBy("old_tier", "new_tier").agg(*named(accounts="count(1)", net_followers="sum(net)"))

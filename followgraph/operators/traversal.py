@@ -1,27 +1,23 @@
 """Hop distances: the fewest follows that lead from one account to another.
 
-Each hop is one Spark job in which only the accounts whose distance just fell send along their edges. A search
-ends when there are none, so depth is not limited.
+At each hop, only the accounts whose distance just fell send along their edges. A search ends when there are none,
+so depth is not limited.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.operators.edges import both_ways, complete_edges, edge_ends, simple_edges, vertices
-from followgraph.plans.propagation import FRONTIER_METRICS, CachedGraph, cached_graph, keep_least
+from followgraph.operators.edges import complete_edges, edge_ends, simple_edges
+from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
 from followgraph.plans.skew import attach_to_ends, join_many, lookup
-from followgraph.plans.snapshot import Snapshot, checkpoint, store
+from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
 from followgraph.sources.text import ACTIVE, UNVISITED, VISITED
 
-EVEN_BITS = 0x5555_5555_5555_5555
-HOPS_PER_FOLD = 32
-
 
 def start_at(spark: SparkSession, source: int) -> DataFrame:
     """The starts ``(id, dist)`` of a search from one account."""
@@ -33,18 +29,15 @@ def next_hop(graph: CachedGraph, state: DataFrame) -> DataFrame:
     return keep_least(state, graph.gather(state.where("active"), dist="min(dist) + 1"))
 
 
-def _search(graph: CachedGraph, starts: DataFrame) -> Snapshot:
-    first = starts.groupBy("id").agg(F.min("dist").alias("dist"), F.lit(True).alias("active"))
-    state = graph.advance(first, **FRONTIER_METRICS)
-    while state.metrics["frontier"]:
-        state = graph.advance(next_hop(graph, state.frame), **FRONTIER_METRICS)
-    return state
+def first_state(starts: DataFrame) -> DataFrame:
+    """``(id, dist, active)`` before the first hop: each of ``starts (id, dist)`` once, at its least dist."""
+    return starts.groupBy("id").agg(F.min("dist").alias("dist"), F.lit(True).alias("active"))
 
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops."""
     with cached_graph(complete_edges(edges)) as graph:
-        return _search(graph, starts).frame.select("id", "dist")
+        return graph.settle(first_state(starts), partial(next_hop, graph)).frame.select("id", "dist")
 
 
 def _edges_leaving(edges: DataFrame, near: Snapshot) -> DataFrame:
@@ -85,18 +78,24 @@ def bfs_state(edges: DataFrame, hops: int, source: int = 2) -> DataFrame:
     return with_unreached(reached, edge_ends(edges)).select("id", status.alias("status"), "dist")
 
 
+def _grow_tree(graph: CachedGraph, tree: DataFrame) -> DataFrame:
+    """Advance ``(id, dist, parent, active)``, a search from one source, by one hop."""
+    offers = graph.gather(tree.where("active"), dist="min(dist) + 1", parent="min(src)")
+    return merge_messages(tree, offers, dist="min(dist)", parent="min_by(parent, dist)", active="count(active) = 0")
+
+
 def shortest_path_routes(edges: DataFrame, source: int = 1) -> DataFrame:
     """``(id, dist, parent, route)``: one shortest chain of follows to each account that the source reaches.
 
     The parent is the lowest id that is one hop nearer, and ``route`` is the comma-joined chain of parents. Routes
     are built by doubling: each step puts in front of a partial route that of its ``anchor``, the account before it.
     """
-    start = start_at(edges.sparkSession, source)
+    root = first_state(start_at(edges.sparkSession, source)).selectExpr("*", "bigint(NULL) AS parent")
     with cached_graph(complete_edges(edges)) as graph:
-        nearest = graph.gather(_search(graph, start).frame, best="min((dist, src))").where(F.col("id") != source)
-        tree = nearest.selectExpr("id", "best.dist + 1 AS dist", "best.src AS parent")
-        partial = tree.union(start.selectExpr("*", "NULL")).selectExpr("*", "string(id) AS route", "parent AS anchor")
-        routes = graph.advance(partial, unfinished="count(anchor)")
+        tree = graph.settle(root, partial(_grow_tree, graph))
+    last_steps = tree.frame.selectExpr("id", "dist", "parent", "string(id) AS route", "parent AS anchor")
+    routes = store(last_steps, unfinished="count(anchor)")
+    tree.discard()
     while routes.metrics["unfinished"]:
         before = routes.select("id AS anchor", "route AS route_before", "anchor AS anchor_before")
         longer = lookup(routes.frame, before, "anchor", how="left").selectExpr(
@@ -107,65 +106,6 @@ def shortest_path_routes(edges: DataFrame, source: int = 1) -> DataFrame:
     return routes.frame.drop("anchor")
 
 
-def _unite(layers: Sequence[Snapshot]) -> DataFrame:
-    return reduce(DataFrame.union, (layer.frame for layer in layers))
-
-
-def _spread_bits(graph: CachedGraph, seeds: DataFrame) -> DataFrame:
-    """``(id, word, fresh, dist)``: the bits that first arrive at each account after ``dist`` hops.
-
-    An edge lets through the bits of its ``mask``.
-    """
-    layers: list[Snapshot] = []
-    state, hops = seeds.selectExpr("id", "word", "bit AS seen", "bit AS fresh"), 0
-    merged = [F.expr("bit_or(seen) | bit_or(offered) AS seen"), F.expr("bit_or(offered) & ~bit_or(seen) AS fresh")]
-    while True:
-        saved = checkpoint(state, frontier="count_if(fresh <> 0)")
-        frontier = saved.where("fresh <> 0").select("id", "word", "fresh", f"{hops} AS dist")
-        if not saved.metrics["frontier"]:
-            return _unite([*layers, frontier])
-        if len(layers) >= HOPS_PER_FOLD:
-            earlier, layers = layers, [store(_unite(layers))]
-            for layer in earlier:
-                layer.discard()
-        layers.append(frontier)
-        sent = graph.follow(frontier.frame).where("fresh & mask <> 0").selectExpr("dst", "word", "0L", "fresh & mask")
-        held = saved.frame.selectExpr("id", "word", "seen", "0L AS offered")
-        state, hops = held.union(sent).groupBy("id", "word").agg(*merged), hops + 1
-
-
-def distances_from_each(edges: DataFrame, sources: DataFrame, both_directions: bool = False) -> DataFrame:
-    """``(source, direction, id, dist)`` for each of ``sources (id)`` and each account that it reaches.
-
-    Direction 'out' goes along the edges; with ``both_directions``, 'in' goes against them as well. Each search is
-    one bit of a 64-bit word, so 64 of them share their rows, joins and shuffles (Then et al., 2014).
-    """
-    if both_directions:
-        directions = ["out", "in"]
-        walked = both_ways(edges).selectExpr("src", "dst", f"if(turned, ~{EVEN_BITS}, {EVEN_BITS}) AS mask")
-    else:
-        directions, walked = ["out"], complete_edges(edges).selectExpr("*", "-1L AS mask")
-    numbered = sources.where("id IS NOT NULL").select("id").distinct().withColumn("n", F.monotonically_increasing_id())
-    searches = numbered.select("*", F.posexplode(F.lit(directions)).alias("offset", "direction"))
-    lane = f"(n * {len(directions)} + offset)"
-    lanes = store(
-        searches.selectExpr("id", "direction", f"{lane} div 64 AS word", f"shiftleft(1L, int({lane} % 64)) AS bit"),
-        words="count_if(bit = 1)",
-    )
-    with cached_graph(walked, load=lanes.metrics["words"]) as graph:
-        arrivals = _spread_bits(graph, lanes.frame)
-    named = arrivals.join(lanes.select("id AS source", "direction", "word", "bit").join_side(), "word")
-    return named.where("fresh & bit <> 0").select("source", "direction", "id", "dist")
-
-
-def hop_histogram(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(source, direction, dist, accounts, reached)``: the accounts at, and within, each distance of each source."""
-    found = distances_from_each(edges, sources, both_directions=True)
-    counts = found.groupBy("source", "direction", "dist").agg(F.count("*").alias("accounts"))
-    nearer = Window.partitionBy("source", "direction").orderBy("dist")
-    return counts.withColumn("reached", F.sum("accounts").over(nearer))
-
-
 def ego_networks(edges: DataFrame, sources: DataFrame, hops: int = 2) -> DataFrame:
     """``(source, src, dst, src_dist, dst_dist)``: the distinct edges among the accounts within ``hops`` of a source."""
     near = neighborhoods(edges, sources, hops)
@@ -174,25 +114,6 @@ def ego_networks(edges: DataFrame, sources: DataFrame, hops: int = 2) -> DataFra
     return inside.select("source", "src", "dst", "src_dist", "dst_dist")
 
 
-def diameter_estimate(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(src, dst, dist)``: two accounts whose exact distance bounds the diameter from below; no row without edges.
-
-    A double sweep: search both ways from ``sources (id)`` and the lowest follower id, then search back from the
-    farthest account found, which can only lengthen the distance.
-    """
-    spark, edges = edges.sparkSession, complete_edges(edges)
-    seeds = sources.select("id").join(vertices(edges), "id", "left_semi").union(edges.agg(F.min("src")))
-    found = distances_from_each(edges, seeds, both_directions=True)
-    far = found.orderBy(F.desc("dist"), "id", "direction").first()
-    if far is None:
-        return small_table(spark, [], "src bigint, dst bigint, dist int")
-    if far.direction == "out":
-        way_back, ends = edges.selectExpr("dst AS src", "src AS dst"), ["id AS src", f"bigint({far.id}) AS dst"]
-    else:
-        way_back, ends = edges, [f"bigint({far.id}) AS src", "id AS dst"]
-    return distances(way_back, start_at(spark, far.id)).orderBy(F.desc("dist"), "id").limit(1).selectExpr(*ends, "dist")
-
-
 def refresh_distances(edges: DataFrame, old: DataFrame, changes: DataFrame) -> DataFrame:
     """``(id, dist)`` in ``edges``, given the ``old`` distances from before ``changes (src, dst, present)``.
 

@@ -28,6 +28,8 @@ STRATEGIES = ("auto", "shuffle", "broadcast")
 
 # Only degrees above this are looked up. Few accounts have one, so their table can usually be broadcast.
 LOW_DEGREE = 32
+# Degrees only steer the search, so they are judged from one in this many edges.
+EDGES_PER_DEGREE_SAMPLE = 8
 
 # A sampled count is accepted with this many hits (a standard error of 1 percent) or at this thinning.
 ENOUGH_HITS = 10_000
@@ -35,8 +37,9 @@ LEAST_THINNING = 5
 
 
 def with_degrees(pairs: DataFrame, edges: DataFrame) -> Snapshot:
-    """Store distinct ``pairs`` with their ends' degrees in ``edges``, or ``LOW_DEGREE`` where that is more."""
-    counts = edge_ends(edges).groupBy("id").agg(F.count("*").alias("degree"))
+    """Store distinct ``pairs`` with their ends' rough degrees in ``edges``, or ``LOW_DEGREE`` where that is more."""
+    sample = edges.where(F.hash("src", "dst") % EDGES_PER_DEGREE_SAMPLE == 0)
+    counts = edge_ends(sample).groupBy("id").agg((F.count("*") * EDGES_PER_DEGREE_SAMPLE).alias("degree"))
     attached = attach_to_ends(pairs, store(counts.where(F.col("degree") > LOW_DEGREE)), "left", skew_of=edges)
     return store(attached.fillna(LOW_DEGREE, ["src_degree", "dst_degree"]))
 
@@ -165,6 +168,12 @@ def account_triangles(edges: DataFrame) -> DataFrame:
     return counted.withColumn("closure", F.try_divide("triangles", "open_paths"))
 
 
+def edge_triangles(edges: DataFrame) -> DataFrame:
+    """``(src, dst, triangles)``: each distinct edge that lies on a triangle, with the number that it lies on."""
+    sides = triangle_list(edges).selectExpr("stack(3, a, b, b, c, c, a) AS (src, dst)")
+    return sides.groupBy("src", "dst").agg(F.count("*").alias("triangles"))
+
+
 def id_bound_sweep(edges: DataFrame, bounds: Sequence[int | None] = (99, 1000, 10000, None)) -> DataFrame:
     """``(id_bound, edges, accounts, paths, triangles)``: what each inclusive id bound keeps; None keeps all.
 

@@ -1,97 +1,161 @@
-"""The loop that iterative graph algorithms share: send values along edges, combine them, save the result."""
+"""The loop that iterative graph algorithms share: send values along edges, combine them, save the result.
+
+A loop has a *state*, a DataFrame with one row per ``id``, and a *step*, which turns one state into the next. The
+edges are partitioned and cached once, and every state lies in the same partitions, so a step shuffles nothing but
+its combined messages. States are cached between steps and checkpointed to shared storage after every few, which
+bounds the work that a lost executor costs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from followgraph.functions.named import named
 from followgraph.plans import settings
 from followgraph.plans.skew import HotKeys
-from followgraph.plans.snapshot import Snapshot, checkpoint, store
+from followgraph.plans.snapshot import Snapshot, checkpoint
+
+Step = Callable[[DataFrame], DataFrame]
 
+STEPS_PER_CHECKPOINT = 4
 FRONTIER_METRICS = {"frontier": "count_if(active)"}
 
-# A checkpoint inherits its plan's size estimate, whose digits double whenever a state is joined to its own
-# messages. Every so many states are written as a table, which resets the estimate.
-STATES_PER_TABLE = 8
+LOOP_OPTIONS = {
+    # Adaptive execution would merge partitions, and so part the states from their edges.
+    "spark.sql.adaptive.enabled": "false",
+    # Account ids hardly compress, and trying makes the cache several times slower to fill.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The small first-level map of an aggregation only helps if there are few keys.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Equal stages of different plans share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 class CachedGraph:
-    """Edges that are partitioned by ``src`` once, so that no iteration shuffles them again.
+    """Edges that are partitioned by ``src`` once, and the states of a loop over them. See :func:`cached_graph`.
 
     ``edges`` has the given columns and ``copies``, the number of input rows that a row stands for. The edges of
-    an account that follows very many are split over several partitions.
+    hubs, accounts that follow very many, are kept apart and spread over all partitions.
     """
 
-    def __init__(self, edges: DataFrame, hubs: HotKeys) -> None:
-        self.edges = edges
+    def __init__(self, edges: DataFrame, hubs: HotKeys, partitions: int) -> None:
         self._hubs = hubs
-        self._state: Snapshot | None = None
-        self._states_saved = 0
+        self._edge_caches = [hubs.other_rows(edges).repartition(partitions, "src").persist()]
+        self._ordinary_edges = self._edge_caches[0].selectExpr("*", "1L AS copies")
+        self.edges = self._ordinary_edges
+        if hubs:
+            counted = hubs.hot_rows(edges).groupBy(*edges.columns).agg(F.count("*").alias("copies"))
+            self._hub_edges = hubs.scatter(counted).repartition(partitions, *hubs.join_keys).persist()
+            self._edge_caches.append(self._hub_edges)
+            self.edges = self.edges.union(self._hub_edges.drop("shard"))
+        self._held: list[DataFrame] = []
+        self._saved: Snapshot | None = None
 
     def follow(self, senders: DataFrame) -> DataFrame:
         """One row for each edge that leaves a sender's ``id``, with the columns of both."""
-        sharded = self._hubs.replicate(senders.withColumnRenamed("id", "src"))
-        return self.edges.join(sharded.hint("shuffle_hash"), self._hubs.join_keys)
-
-    def gather(self, senders: DataFrame, **aggregates: str) -> DataFrame:
+        senders = senders.withColumnRenamed("id", "src")
+        followed = self._ordinary_edges.join(senders.hint("shuffle_hash"), "src")
+        if not self._hubs:
+            return followed
+        hub_senders = self._hubs.replicate(self._hubs.hot_rows(senders)).hint("shuffle_hash")
+        return followed.unionByName(self._hub_edges.join(hub_senders, self._hubs.join_keys).drop("shard"))
+
+    def gather(self, senders: DataFrame, where: str | None = None, **aggregates: str) -> DataFrame:
         """``(id, *aggregates)``: SQL aggregates over the :meth:`follow` rows that arrive at each account.
 
         They are combined before the shuffle, so the most followed account receives one row per task.
         """
-        arrivals = self.follow(senders).groupBy(F.expr("dst AS id"))
-        return arrivals.agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+        arrivals = self.follow(senders).where(where) if where else self.follow(senders)
+        return arrivals.groupBy(F.expr("dst AS id")).agg(*named(**aggregates))
+
+    @staticmethod
+    def cut(rows: DataFrame) -> DataFrame:
+        """Replace a plan by a leaf, so that later plans stay small, without running a job yet.
+
+        The next :meth:`save` or :meth:`advance` computes the rows on its way. Spark writes only the last checkpoint
+        of a lineage, so they are never written; if they are lost, they are computed again from the last save.
+        """
+        return rows.checkpoint(eager=False)
 
-    def deliver(self, state: DataFrame, senders: DataFrame, **aggregates: str) -> DataFrame:
-        """Add to ``state`` what :meth:`gather` gives each account; null where nothing arrives."""
-        return state.join(self.gather(senders, **aggregates).hint("shuffle_hash"), "id", "left")
+    def hold(self, state: DataFrame) -> DataFrame:
+        """Like :meth:`cut`, for a state that is read more than once; it is cached until the next save."""
+        self._held.append(state.persist())
+        return self.cut(state.select("*"))
+
+    def save(self, rows: DataFrame, **metrics: str) -> Snapshot:
+        """Checkpoint rows to shared storage, and let go of the held states that led to them."""
+        saved = checkpoint(rows, **metrics)
+        _release(self._held)
+        return saved
 
     def advance(self, state: DataFrame, **metrics: str) -> Snapshot:
-        """Save the loop's next state to shared storage, and free the one before it."""
-        self._states_saved += 1
-        save = checkpoint if self._states_saved % STATES_PER_TABLE else store
-        previous, self._state = self._state, save(state, **metrics)
+        """Like :meth:`save`, for a state that takes the place of the last one, whose storage is freed."""
+        previous, self._saved = self._saved, self.save(state, **metrics)
         if previous:
             previous.discard()
-        return self._state
+        return self._saved
+
+    def repeat(self, state: DataFrame, step: Step, times: int, **metrics: str) -> Snapshot:
+        """Take at least one step from a saved or held state, and advance to the result."""
+        for done in range(1, times):
+            state = self.hold(step(state)) if done % STEPS_PER_CHECKPOINT else self.advance(step(state)).frame
+        return self.advance(step(state), **metrics)
+
+    def settle(self, first: DataFrame, step: Step) -> Snapshot:
+        """Take steps until no account is ``active``. A step from such a state must change nothing."""
+        state = self.hold(first)
+        while (saved := self.repeat(state, step, STEPS_PER_CHECKPOINT, **FRONTIER_METRICS)).metrics["frontier"]:
+            state = saved.frame
+        return saved
+
+    def close(self) -> None:
+        """Free the caches. Saved states stay readable."""
+        _release(self._held)
+        _release(self._edge_caches)
+
+
+def _release(caches: list[DataFrame]) -> None:
+    while caches:
+        caches.pop().unpersist()
 
 
 @contextmanager
 def cached_graph(edges: DataFrame, skew_of: DataFrame | None = None, load: int = 1) -> Iterator[CachedGraph]:
-    """Cache edges for the length of a loop. The loop's last state stays readable afterwards.
+    """Cache edges for the length of a loop, during which every shuffle has the edges' number of partitions.
 
-    Inside the block every shuffle has the edges' number of partitions, and adaptive execution, which would change
-    that number, is off. State that is grouped by account then lies beside its edges, and only messages move.
     ``skew_of`` may name a DataFrame that is cheaper to scan than ``edges`` and has about the same rows.
     ``load`` tells how many times heavier than one number the message on an edge is.
     """
     spark = edges.sparkSession
     hubs = HotKeys(edges if skew_of is None else skew_of, "src")
     partitions = settings.partitions_for(spark, hubs.estimated_rows * load)
-    if hubs:
-        counted = edges.groupBy(*edges.columns).agg(F.count("*").alias("copies"))
-    else:
-        counted = edges.selectExpr("*", "1L AS copies")
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
-    with settings.session_options(spark, fixed):
-        cached = hubs.scatter(counted).repartition(partitions, *hubs.join_keys).persist()
+    with settings.session_options(spark, {**LOOP_OPTIONS, "spark.sql.shuffle.partitions": str(partitions)}):
+        graph = CachedGraph(edges, hubs, partitions)
         try:
-            yield CachedGraph(cached, hubs)
+            yield graph
         finally:
-            cached.unpersist()
+            graph.close()
+
+
+def merge_messages(state: DataFrame, messages: DataFrame, **aggregates: str) -> DataFrame:
+    """``(id, *aggregates)`` over each account's row in ``state`` and its row in ``messages``; either may be missing.
+
+    A column that only one of the two has is null in the other's row. This is a full outer join, written as a union
+    because that keeps the partitioning, and because the size estimate of a join would square at every step.
+    """
+    return state.unionByName(messages, allowMissingColumns=True).groupBy("id").agg(*named(**aggregates))
 
 
 def keep_least(state: DataFrame, offers: DataFrame) -> DataFrame:
     """Lower each account's values, the columns of ``offers`` besides ``id``, to what it is offered.
 
-    ``active`` marks the accounts with a value that was lowered or set for the first time. This is a full outer
-    join, written as a union because that keeps the partitioning.
+    In both states, ``active`` marks the accounts with a value that was just lowered or set for the first time.
     """
-    values = [name for name in offers.columns if name != "id"]
-    rows = state.selectExpr("id", *values, "true AS held").union(offers.selectExpr("id", *values, "false"))
-    lowered = " OR ".join(f"min({name}) IS DISTINCT FROM min(if(held, {name}, NULL))" for name in values)
-    least = [F.expr(f"min({name}) AS {name}") for name in values]
-    return rows.groupBy("id").agg(*least, F.expr(f"{lowered} AS active"))
+    least = {name: f"min({name})" for name in offers.columns if name != "id"}
+    lowered = (f"min({name}) IS DISTINCT FROM min(nvl2(active, {name}, NULL))" for name in least)
+    return merge_messages(state, offers, **least, active=" OR ".join(lowered))

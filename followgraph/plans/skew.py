@@ -9,9 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from followgraph.functions.named import named
 from followgraph.plans import settings
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
@@ -19,7 +20,10 @@ from followgraph.sources.tables import small_table
 # The list of hot keys is broadcast, so it is bounded. A key that misses it holds under 1/100000 of the work.
 MAX_HOT_KEYS = 100_000
 MAX_SHARDS = 100_000
+
+# How many rows of a key that is just hot a sample should hold. A join's output is a product, so it needs more.
 SAMPLED_ROWS_PER_SHARD = 100
+SAMPLED_ROWS_PER_CELL = 10_000
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -124,27 +128,33 @@ def _grid(left_rows: int, right_rows: int, limit: int) -> tuple[int, int]:
     return left_shards, math.ceil(cells / left_shards)
 
 
+def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
+    """``(key_hash, left_rows, right_rows)`` for the keys whose join output, judged from a sample, exceeds the limit."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_CELL / limit)
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    sides = left.select(key_hash, F.lit(True).alias("on_left")).union(right.select(key_hash, F.lit(False)))
+    estimates = named(
+        left_rows=f"greatest(ceil(count_if(on_left) / {fraction}D), 1)",
+        right_rows=f"greatest(ceil(count_if(NOT on_left) / {fraction}D), 1)",
+    )
+    sizes = sides.sample(fraction, seed=0).groupBy("key_hash").agg(*estimates)
+    output = F.expr("double(left_rows) * right_rows")
+    return sizes.where(output > limit).orderBy(output.desc()).limit(MAX_HOT_KEYS).collect()
+
+
 def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Inner join in which a key may have many distinct rows on both sides.
 
     A key with too much output for one task is spread over a grid: each left row goes to one grid row and each
     right row to one grid column, so every match is made in exactly one cell.
     """
-    spark = left.sparkSession
-    limit = settings.rows_per_key(spark)
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("on_left")).union(right.select(key_hash, F.lit(False)))
-    sizes = sides.groupBy("key_hash").agg(
-        F.expr("greatest(count_if(on_left), 1) AS left_rows"),
-        F.expr("greatest(count_if(NOT on_left), 1) AS right_rows"),
-    )
-    output = F.expr("double(left_rows) * right_rows")
-    heavy = sizes.where(output > limit).orderBy(output.desc()).limit(MAX_HOT_KEYS).collect()
+    limit = settings.rows_per_key(left.sparkSession)
+    heavy = _heavy_keys(left, right, keys, limit)
     if not heavy:
         return left.join(right, list(keys))
 
     shapes = [(key, *_grid(left_rows, right_rows, limit)) for key, left_rows, right_rows in heavy]
-    grids = small_table(spark, shapes, "key_hash bigint, left_shards int, right_shards int")
+    grids = small_table(left.sparkSession, shapes, "key_hash bigint, left_shards int, right_shards int")
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         return _with_key_info(rows, keys, grids).select(

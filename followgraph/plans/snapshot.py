@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from followgraph.functions.named import named
 from followgraph.plans import scratch, settings
 
 
@@ -75,7 +76,7 @@ def measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Callable[[], d
     row_bytes = " + ".join(["8L", *(_value_bytes(f"`{column.name}`", column.dataType) for column in rows.schema)])
     metrics = {"rows": "count(1)", "bytes": f"sum({row_bytes})", **metrics}
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{value} AS `{name}`") for name, value in metrics.items()))
+    observed = rows.observe(observation, *named(**metrics))
     return observed, lambda: observation.get
 
 

@@ -1,10 +1,11 @@
-"""Reports on stored tables after the follow log has been applied to them."""
+"""Reports on what the follow log changes in the stored graph and in the tables derived from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs.maintenance import DistanceTable, EdgeTable, FollowerCountTable, daily_batches
+from followgraph.operators import events, tiers
 from followgraph.queries import inputs, sql
 
 _PAIRS = f"""{sql.STORED_EDGES}, {sql.USABLE_EVENTS},
@@ -54,3 +55,42 @@ WITH RECURSIVE {_PAIRS}, new_edges AS (FROM pairs WHERE in_new),
 {sql.distances_from("earlier", 1)}, {sql.distances_from("later", 1, "new_edges")}
 SELECT id, earlier.dist AS old_dist, later.dist AS new_dist
 FROM earlier FULL JOIN later USING (id) WHERE old_dist IS DISTINCT FROM new_dist"""
+
+
+def follower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's follower count at the end of every day on which the log changes its followers."""
+    return events.follower_history(inputs.stored_edges(spark, data_dir), inputs.follow_events(spark, data_dir))
+
+
+FOLLOWER_HISTORY_SQL = f"""
+WITH {sql.STORED_EDGES}, {sql.USABLE_EVENTS}, stored AS (SELECT DISTINCT *, true AS in_old FROM edges),
+daily AS (
+    SELECT src, dst, make_timestamp(epoch_us(event_time))::DATE AS day,
+           last(kind = 'follow' ORDER BY event_time, event_id) AS present
+    FROM usable GROUP BY ALL),
+flips AS (
+    FROM daily LEFT JOIN stored USING (src, dst)
+    QUALIFY present <> coalesce(lag(present) OVER (PARTITION BY src, dst ORDER BY day), in_old, false)),
+days AS (
+    SELECT dst AS id, day, count(*) FILTER (present) AS gained, count(*) FILTER (NOT present) AS lost
+    FROM flips GROUP BY ALL)
+SELECT *, (SELECT count(*) FROM stored WHERE dst = id)
+          + sum(gained - lost) OVER (PARTITION BY id ORDER BY day)::BIGINT AS followers
+FROM days"""
+
+
+def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts the log moves from each follower-count tier to each other one."""
+    return tiers.tier_transitions(inputs.stored_edges(spark, data_dir), inputs.follow_events(spark, data_dir))
+
+
+TIER_TRANSITIONS_SQL = f"""
+WITH {_PAIRS},
+counts AS (SELECT count(*) FILTER (in_old) AS before, count(*) FILTER (in_new) AS after FROM pairs GROUP BY dst),
+points AS (SELECT before::DOUBLE AS value FROM counts WHERE before > 0),
+{sql.clusters(sql.listed_seeds(tiers.DEFAULT_SEEDS), 10)},
+tiers AS (
+    SELECT n, if(n = 0, -1, first(cid ORDER BY abs(n - centroid), cid)) AS tier
+    FROM (SELECT before AS n FROM counts UNION SELECT after FROM counts), clusters_10 GROUP BY n)
+SELECT x.tier AS old_tier, y.tier AS new_tier, count(*) AS accounts, sum(after - before)::BIGINT AS net_followers
+FROM counts JOIN tiers x ON x.n = before JOIN tiers y ON y.n = after WHERE before + after > 0 GROUP BY ALL"""

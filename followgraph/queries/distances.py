@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs import traversal as jobs
-from followgraph.operators import traversal
+from followgraph.operators import brokers, multi_source, traversal
 from followgraph.queries import inputs, sql
 
 _LISTED_STARTS = "SELECT DISTINCT id, id, 0 FROM source_accounts"
@@ -93,10 +93,15 @@ routes AS (
 SELECT * FROM routes"""
 
 
+def route_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shortest chains of follows lead from account 1 to each account, and how much of its reach they carry."""
+    return brokers.route_brokers(inputs.stored_edges(spark, data_dir), source=1)
+
+
 def multi_source_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hop distance from each listed account to every account that it reaches."""
     edges, sources = inputs.stored_edges(spark, data_dir), inputs.source_accounts(spark, data_dir)
-    return traversal.distances_from_each(edges, sources).drop("direction")
+    return multi_source.distances_from_each(edges, sources).drop("direction")
 
 
 MULTI_SOURCE_DISTANCES_SQL = f"""
@@ -105,7 +110,7 @@ WITH RECURSIVE {sql.STORED_EDGES}, {sql.distances("reached", _LISTED_STARTS)} SE
 
 def hop_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degrees of separation around each listed account, along follows and against them."""
-    return traversal.hop_histogram(inputs.stored_edges(spark, data_dir), inputs.source_accounts(spark, data_dir))
+    return multi_source.hop_histogram(inputs.stored_edges(spark, data_dir), inputs.source_accounts(spark, data_dir))
 
 
 HOP_HISTOGRAM_SQL = f"""
@@ -131,4 +136,5 @@ FROM near x JOIN edges ON x.id = src JOIN near y ON y.id = dst AND y.source = x.
 
 def diameter_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lower bound on the graph's diameter, with two accounts that lie that far apart."""
-    return traversal.diameter_estimate(inputs.stored_edges(spark, data_dir), inputs.source_accounts(spark, data_dir))
+    edges, sources = inputs.stored_edges(spark, data_dir), inputs.source_accounts(spark, data_dir)
+    return multi_source.diameter_estimate(edges, sources)

@@ -140,6 +140,16 @@ SELECT id, count(mid) AS open_paths, count(e.src) AS triangles, count(e.src) / n
 FROM accounts LEFT JOIN open_paths p ON mid = id LEFT JOIN edges e ON e.src = p.dst AND e.dst = p.src GROUP BY id"""
 
 
+def edge_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follows that lie on directed triangles, and on how many, as a measure of how close a tie is."""
+    return triangles.edge_triangles(inputs.stored_edges(spark, data_dir))
+
+
+EDGE_TRIANGLES_SQL = f"""
+WITH {sql.SIMPLE_EDGES}, {sql.PATHS}
+SELECT e.src, e.dst, count(*) AS triangles FROM edges e JOIN paths p ON p.src = e.dst AND p.dst = e.src GROUP BY ALL"""
+
+
 def id_bound_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the id bounds 99, 1000 and 10000 keep of the edges, paths and triangles, against the whole graph."""
     return triangles.id_bound_sweep(inputs.stored_edges(spark, data_dir))

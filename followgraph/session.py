@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every expression slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and streaming batches repeat their plans; these two let them reuse the compiled code.

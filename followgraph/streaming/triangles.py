@@ -17,6 +17,22 @@ def _earliest(time: str, *keys: str) -> Merge:
     return lambda rows: rows.groupBy(*keys).agg(F.min(time).alias(time))
 
 
+def _edges_near(arrived: DataFrame, graph: DataFrame) -> DataFrame:
+    """The distinct edges of ``graph (src, dst, since, in_batch)`` that arrived or can come just before or after one.
+
+    ``since`` is null for an old edge, even if it was followed again.
+    """
+    ends = arrived.selectExpr("stack(2, src, true, false, dst, false, true) AS (id, starts, ends)")
+    roles = store(ends.groupBy("id").agg(F.max("starts").alias("starts"), F.max("ends").alias("ends")))
+    is_new = "count(since) = count(1)"
+    return (
+        attach_to_ends(graph, roles, "left", may_drop_repeats=True)
+        .where("src_ends OR dst_starts OR (src_starts AND dst_ends)")
+        .groupBy("src", "dst")
+        .agg(F.expr(f"if({is_new}, min(since), NULL) AS since"), F.expr(f"{is_new} AND max(in_batch) AS in_batch"))
+    )
+
+
 class NewTriangleStream(StreamJob):
     """``(a, b, c, closed_at)``: the directed triangles that have at least one edge which ``old_edges`` lacks.
 
@@ -38,8 +54,12 @@ class NewTriangleStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._followed.append(batch_id, self._first_follows(batch))
-        nearby = store(self._edges_near(arrived, batch_id)).frame
-        cycles = cycles_of(with_degrees(nearby, nearby), label="struct(since, in_batch)")
+        graph = (
+            arrived.selectExpr("src", "dst", "since", "true AS in_batch")
+            .union(self._followed.read_unmerged(batch_id - 1).selectExpr("src", "dst", "since", "false"))
+            .union(self._old_edges.where("src <> dst").selectExpr("src", "dst", "NULL", "false"))
+        )
+        cycles = cycles_of(with_degrees(_edges_near(arrived, graph), graph), label="struct(since, in_batch)")
         closed = cycles.where("ab.in_batch OR bc.in_batch OR ca.in_batch").selectExpr(
             "a", "b", "c", "greatest(ab.since, bc.since, ca.since) AS closed_at"
         )
@@ -47,23 +67,3 @@ class NewTriangleStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._triangles.read()
-
-    def _edges_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """``(src, dst, since, in_batch)``: the arrived edges and those that can come just before or after one.
-
-        ``since`` is null for an old edge, even if it was followed again.
-        """
-        ends = arrived.selectExpr("stack(2, src, true, false, dst, false, true) AS (id, starts, ends)")
-        roles = store(ends.groupBy("id").agg(F.max("starts").alias("starts"), F.max("ends").alias("ends")))
-        graph = (
-            arrived.selectExpr("src", "dst", "since", "true AS in_batch")
-            .union(self._followed.read_unmerged(batch_id - 1).selectExpr("src", "dst", "since", "false"))
-            .union(self._old_edges.where("src <> dst").selectExpr("src", "dst", "NULL", "false"))
-        )
-        marked = attach_to_ends(graph, roles, "left", may_drop_repeats=True)
-        is_new = "count(since) = count(1)"
-        return (
-            marked.where("src_ends OR dst_starts OR (src_starts AND dst_ends)")
-            .groupBy("src", "dst")
-            .agg(F.expr(f"if({is_new}, min(since), NULL) AS since"), F.expr(f"{is_new} AND max(in_batch) AS in_batch"))
-        )

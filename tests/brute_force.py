@@ -45,6 +45,17 @@ def distances(pairs, source, max_hops=None):
     return search(followees(pairs), source, max_hops)
 
 
+def shortest_routes(pairs, source):
+    """Every shortest chain of ids from the source, by the account that it leads to."""
+    lists, found, routes = followees(pairs), distances(pairs, source), defaultdict(list)
+    unfinished = [(source,)]
+    while unfinished:
+        route = unfinished.pop()
+        routes[route[-1]].append(route)
+        unfinished += [(*route, dst) for dst in lists[route[-1]] if found[dst] == len(route)]
+    return routes
+
+
 def paths(pairs):
     edges = complete(pairs)
     return [(a, b, d) for a, b in edges for c, d in edges if b == c]

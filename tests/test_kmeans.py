@@ -8,7 +8,7 @@ import pytest
 from followgraph.jobs import clustering
 from followgraph.operators import kmeans
 from tests import brute_force
-from tests.builders import point_table, rows_of, write_text, written_lines
+from tests.builders import mapping_of, point_table, rows_of, write_text, written_lines
 from tests.failures import Interrupted, count_calls
 
 VALUES, SEEDS = [1, 2, 3, 10, 11, 12], [1, 3, 100]
@@ -33,6 +33,15 @@ def test_iterations_are_limited(spark):
     assert len(kmeans.kmeans(point_table(spark, VALUES), SEEDS, max_iterations=1)) == 1
 
 
+@pytest.mark.parametrize("k", [1, 2, 3, 8, 9, 2000])
+def test_points_join_the_nearest_of_any_number_of_centroids(spark, k):
+    draw = random.Random(k)
+    centroids = sorted(draw.sample(range(0, 8 * k, 2), k))
+    values = [draw.randrange(-3, 8 * k + 3) for _ in range(300)]
+    expected = {id_: min(range(k), key=lambda cid: abs(value - centroids[cid])) for id_, value in enumerate(values)}
+    assert mapping_of(kmeans.assign_clusters(point_table(spark, values), centroids).drop("value")) == expected
+
+
 def test_single_update(spark):
     updated = kmeans.update_centroids(point_table(spark, VALUES), SEEDS).orderBy("cid").collect()
     expected = [(0, 1, 2, 1.5, 0.5), (1, 3, 4, 9, 50), (2, 100, 0, 100, 0)]

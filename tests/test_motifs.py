@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from followgraph.operators import paths, triangles
+from followgraph.operators.edges import BUNDLE_SIZE
 from tests import brute_force
 from tests.builders import CLEAN_GRAPH, edge_table, messy_graph, rows_of
 
@@ -29,7 +30,7 @@ def test_known_counts(spark, pairs, all_paths, open_paths, counts):
 
 
 def test_heavily_repeated_edges_multiply_paths(spark, either_plan):
-    pairs = [(1, 2)] * (2 * paths.BUNDLE_SIZE + 3) + [(2, 3)] * paths.BUNDLE_SIZE + [(2, 2)] * 3
+    pairs = [(1, 2)] * (2 * BUNDLE_SIZE + 3) + [(2, 3)] * BUNDLE_SIZE + [(2, 2)] * 3
     assert rows_of(paths.two_hop_paths(edge_table(spark, pairs))) == Counter(brute_force.paths(pairs))
 
 

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from followgraph.jobs import traversal as jobs
-from followgraph.operators import traversal
+from followgraph.operators import brokers, multi_source, traversal
+from followgraph.plans import settings
 from tests import brute_force
 from tests.builders import (
     CLEAN_GRAPH,
@@ -40,8 +41,20 @@ def test_routes_along_a_long_chain(spark):
     assert routes == {id_: (id_, id_ - 1 if id_ else None, ",".join(map(str, range(id_ + 1)))) for id_ in range(40)}
 
 
+@pytest.mark.parametrize("source", [1, 9999])
+def test_route_brokers(spark, either_plan, source):
+    pairs = messy_graph(13) + chain([2, 700, 701, 703, 704, 705, 706]) + chain([700, 702, 703, 1])
+    routes = brute_force.shortest_routes(pairs, source)
+    found = mapping_of(brokers.route_brokers(edge_table(spark, pairs), source))
+    assert found.keys() == routes.keys()
+    for id_, own in routes.items():
+        brokered = sum(sum(id_ in route[:-1] for route in others) / len(others) for others in routes.values())
+        assert found[id_] == pytest.approx((len(own[0]) - 1, len(own), brokered))
+
+
 def test_more_sources_than_one_word_holds(spark, either_plan, monkeypatch):
-    monkeypatch.setattr(traversal, "HOPS_PER_FOLD", 2)
+    monkeypatch.setattr(multi_source, "LAYERS_PER_FOLD", 2)
+    monkeypatch.setattr(multi_source, "SOURCES_PER_PASS", 70)
     pairs, sources = messy_graph(11, accounts=80, edges=100), [*range(-2, 70), 9999, LEAST_ID]
     expected = Counter(
         (source, direction, id_, dist)
@@ -49,8 +62,8 @@ def test_more_sources_than_one_word_holds(spark, either_plan, monkeypatch):
         for source in sources
         for id_, dist in brute_force.distances(walked, source).items()
     )
-    found = traversal.distances_from_each(edge_table(spark, pairs), id_table(spark, sources * 2), both_directions=True)
-    assert rows_of(found) == expected
+    edges, listed = edge_table(spark, pairs), id_table(spark, sources * 2)
+    assert rows_of(multi_source.distances_from_each(edges, listed, both_directions=True)) == expected
 
 
 @pytest.mark.parametrize(
@@ -58,7 +71,7 @@ def test_more_sources_than_one_word_holds(spark, either_plan, monkeypatch):
     [(messy_graph(12), [1, 602, 9999]), (chain([LEAST_ID, *range(6)]), [4]), (CLEAN_GRAPH, [99]), ([(3, 3)], [1])],
 )
 def test_diameter_estimate_is_a_true_distance_and_beats_every_source(spark, pairs, sources):
-    [(src, dst, dist)] = traversal.diameter_estimate(edge_table(spark, pairs), id_table(spark, sources)).collect()
+    [(src, dst, dist)] = multi_source.diameter_estimate(edge_table(spark, pairs), id_table(spark, sources)).collect()
     assert {src, dst} <= brute_force.accounts(pairs)
     assert brute_force.distances(pairs, src)[dst] == dist
     for walked in (pairs, brute_force.reverse(pairs)):
@@ -91,5 +104,18 @@ def test_resuming_from_a_finished_state_changes_nothing(spark, tmp_path):
     first = jobs.resume_traversal(spark, write_text(tmp_path / "in", lines), f"{tmp_path}/first")
     reached = {1: 5, 2: 6, 3: 7, 4: 7, 20: 9999, 21: 10000, 22: 10001, 23: 10002}
     expected = {id_: ("V", dist) for id_, dist in reached.items()} | {8: ("U", 10000)}
-    assert mapping_of(first.drop("neighbors")) == expected
+    assert mapping_of(first) == expected
+    assert rows_of(jobs.resume_traversal(spark, f"{tmp_path}/first", f"{tmp_path}/second")) == rows_of(first)
+    assert sorted(written_lines(tmp_path / "second")) == sorted(written_lines(tmp_path / "first"))
+
+
+def test_resuming_writes_a_long_list_as_several_lines(spark, tmp_path):
+    followed = [*range(2, 1500), *[7] * 1500]
+    state = write_text(tmp_path / "in", ["1,A,0," + ",".join(map(str, followed)), "7,U,10000,-1"])
+    with settings.session_options(spark, {settings.ROWS_PER_KEY: "100"}):
+        first = jobs.resume_traversal(spark, state, f"{tmp_path}/first")
+    lists = [line.split(",")[3:] for line in written_lines(tmp_path / "first") if line.startswith("1,V,0,")]
+    assert max(map(len, lists)) < len(followed) / 5
+    assert Counter(int(id_) for listed in lists for id_ in listed) == Counter(followed)
+    assert mapping_of(first) == dict.fromkeys(followed, ("V", 1)) | {1: ("V", 0), -1: ("V", 2)}
     assert rows_of(jobs.resume_traversal(spark, f"{tmp_path}/first", f"{tmp_path}/second")) == rows_of(first)
