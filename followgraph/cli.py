@@ -5,9 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.functions.records import BRACKETS
 from followgraph.jobs import clustering, edge_files, maintenance, motifs, ranking, traversal
@@ -21,14 +21,17 @@ from followgraph.streaming import launch
 
 log = logging.getLogger("followgraph")
 
+# A job takes a session and its arguments, writes its output, and returns its result.
+Job = Callable[..., DataFrame]
 
-def write_report(spark: SparkSession, report: str, data_dir: str, output_dir: str) -> None:
+
+def write_report(spark: SparkSession, report: str, data_dir: str, output_dir: str) -> DataFrame:
     """Run a ready-made report on a data folder, and write its result as a Parquet table."""
     files.require_absent(spark, output_dir)
-    write_table(reports()[report](spark, data_dir), output_dir)
+    return write_table(reports()[report](spark, data_dir), output_dir)
 
 
-COMMANDS: dict[str, Callable[..., object]] = {
+COMMANDS: dict[str, Job] = {
     "load-edges": edge_files.load_edges,
     "count-followers": edge_files.count_followers,
     "two-hop-paths": motifs.list_two_hop_paths,
@@ -43,6 +46,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "finish-kmeans": clustering.finish_clustering,
     "cluster-followers": clustering.cluster_followers,
     "merge-events": maintenance.merge_events,
+    "upsert-counts": maintenance.upsert_counts,
+    "update-distances": maintenance.update_distances,
     "stream": launch.run_stream,
     "report": write_report,
 }
@@ -51,7 +56,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
 ARGUMENTS: dict[str, dict[str, object]] = {
     "input_dir": {"help": "text file, or folder of text files, to read"},
     "output_dir": {"help": "folder to write the result to"},
-    "table_dir": {"help": "folder of the edge table"},
+    "table_dir": {"help": "folder of the stored table"},
     "quarantine_dir": {"help": "folder to write bad lines to"},
     "paths_dir": {"help": "folder to write the open two-hop paths to"},
     "counts_dir": {"help": "folder to write the follower counts to"},
@@ -75,10 +80,28 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "job": {"choices": launch.JOB_NAMES, "help": "streaming job to run"},
     "files_per_batch": {"type": int, "help": "most files in one batch"},
     "interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
-    "report": {"choices": sorted(reports()), "metavar": "report", "help": "one of: %(choices)s"},
+    "report": {"choices": sorted(reports()), "metavar": "report", "help": "one of the reports listed below"},
 }
 
 
+class _HelpFormatter(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescriptionHelpFormatter):
+    """Shows the defaults of options, and keeps the lines of descriptions."""
+
+
+def _report_list() -> str:
+    return "reports:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(report)}" for name, report in reports().items())
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, **ARGUMENTS[parameter.name])
+        else:
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, default=parameter.default, **ARGUMENTS[parameter.name])
+    command.add_argument("--export", metavar="DIR", help="also write the job's result to this new Parquet table")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each of ``COMMANDS``, described by the job's docstring and signature."""
     parser = argparse.ArgumentParser(prog="followgraph", description="Analytics for who-follows-whom graphs.")
@@ -89,27 +112,30 @@ def build_parser() -> argparse.ArgumentParser:
             name,
             help=description.splitlines()[0],
             description=description,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            epilog=_report_list() if job is write_report else None,
+            formatter_class=_HelpFormatter,
         )
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **ARGUMENTS[parameter.name])
-            else:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **ARGUMENTS[parameter.name])
+        _add_arguments(command, job)
     return parser
 
 
+def _run(spark: SparkSession, job: Job, export: str | None, arguments: Mapping[str, object]) -> None:
+    if export:
+        files.require_absent(spark, export)
+    with scratch_scope(spark):
+        result = job(spark, **arguments)
+        if export:
+            write_table(result, export)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    name = arguments.pop("command")
+    name, export = arguments.pop("command"), arguments.pop("export")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        spark = SparkSession.getActiveSession() or get_session(f"followgraph {name}")
-        with scratch_scope(spark):
-            COMMANDS[name](spark, **arguments)
+        _run(SparkSession.getActiveSession() or get_session(f"followgraph {name}"), COMMANDS[name], export, arguments)
     except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         log.error("%s: %s", name, refusal)
         return 1

@@ -18,7 +18,7 @@ from followgraph.operators.events import CHANGE_SCHEMA, apply_changes, last_chan
 from followgraph.operators.traversal import distances, refresh_distances, start_at
 from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import Snapshot, store
-from followgraph.sources.tables import EDGE_SCHEMA, EVENT_SCHEMA
+from followgraph.sources.tables import read_edge_table, read_event_table
 from followgraph.sources.versioned import VersionedTable, newest_by
 
 
@@ -64,9 +64,11 @@ class EdgeTable:
         self._table = VersionedTable(spark, folder, CHANGE_SCHEMA, latest_per_pair)
 
     def create(self, edges: DataFrame) -> None:
+        """Store the distinct edges of the graph as it was before any event."""
         _create(self._table, _as_changes(edges))
 
     def merge(self, events: DataFrame) -> None:
+        """Apply a batch of events, at a cost that depends only on the batch."""
         self._table.append(_next_version(self._table), last_changes(events))
 
     def read(self) -> DataFrame:
@@ -89,11 +91,13 @@ class FollowerCountTable:
         self._counts = VersionedTable(spark, f"{folder}/counts", schema, newest_by("id"))
 
     def create(self, edges: DataFrame) -> None:
+        """Store the counts of the graph as it was before any event."""
         if self._counts.latest_version() < 0:
             edges = self._pairs.replace(0, _as_changes(edges))
         _create(self._counts, follower_counts(edges).selectExpr("*", "0L AS gained", "0L AS lost"))
 
     def upsert(self, events: DataFrame) -> None:
+        """Apply a batch of events: update the accounts that it changes, insert new ones and keep the rest."""
         version = _next_version(self._counts)
         changes = store(last_changes(events))
         steps = self._flips(changes, version).groupBy(F.col("dst").alias("id")).agg(
@@ -133,6 +137,7 @@ class DistanceTable:
         self._table = VersionedTable(spark, folder, "id bigint, dist int")
 
     def create(self, edges: DataFrame, source: int) -> None:
+        """Store the distances from a source in the graph as it was before any event."""
         _create(self._table, distances(edges, start_at(edges.sparkSession, source)))
 
     def refresh(self, edges: DataFrame, events: DataFrame) -> DataFrame:
@@ -147,6 +152,7 @@ class DistanceTable:
         return both.where("old_dist IS DISTINCT FROM new_dist")
 
     def read(self) -> DataFrame:
+        """``(id, dist)`` for each account that the source reaches."""
         return self._table.read()
 
 
@@ -157,6 +163,32 @@ def merge_events(spark: SparkSession, event_table: str, table_dir: str, edge_tab
     """
     table = EdgeTable(spark, table_dir)
     if edge_table is not None:
-        table.create(spark.read.schema(EDGE_SCHEMA).parquet(edge_table))
-    table.merge(spark.read.schema(EVENT_SCHEMA).parquet(event_table))
+        table.create(read_edge_table(spark, edge_table))
+    table.merge(read_event_table(spark, event_table))
     return table.read()
+
+
+def upsert_counts(spark: SparkSession, event_table: str, table_dir: str, edge_table: str | None = None) -> DataFrame:
+    """Apply a batch of follow events to the stored follower counts.
+
+    On first use, give an edge table to create the counts from. Returns ``(id, followers, gained, lost)``.
+    """
+    table = FollowerCountTable(spark, table_dir)
+    if edge_table is not None:
+        table.create(read_edge_table(spark, edge_table))
+    table.upsert(read_event_table(spark, event_table))
+    return table.read()
+
+
+def update_distances(
+    spark: SparkSession, edge_table: str, event_table: str, table_dir: str, source: int | None = None
+) -> DataFrame:
+    """Bring stored hop distances up to date with a batch of follow events.
+
+    The edge table is the graph before the batch. On first use, give a source to create the distances from.
+    Returns ``(id, old_dist, new_dist)`` for the accounts whose distance changed.
+    """
+    edges, table = read_edge_table(spark, edge_table), DistanceTable(spark, table_dir)
+    if source is not None:
+        table.create(edges, source)
+    return table.refresh(edges, read_event_table(spark, event_table))

@@ -14,7 +14,7 @@ from followgraph.plans.propagation import cached_graph
 from followgraph.plans.snapshot import store
 from followgraph.sources import files
 from followgraph.sources.sinks import write_records, write_table
-from followgraph.sources.tables import EDGE_SCHEMA, RANK_SCHEMA
+from followgraph.sources.tables import read_edge_table, read_rank_table
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def rank_chains(spark: SparkSession, output_dir: str, k: int, style: str = "tupl
     Returns ``(id, pr, place)``. The total rank after each iteration is logged.
     """
     files.require_absent(spark, output_dir)
-    ranks = pagerank(chain_graph(spark, k), dummy=CHAIN_DUMMY).ranks
+    ranks = pagerank(chain_graph(spark, k), dummy=CHAIN_DUMMY)
     return _write_ranks(top_k(ranks), output_dir, style)
 
 
@@ -52,12 +52,11 @@ def continue_pagerank(
     """
     progress = progress_table(spark, output_dir, [edge_table, rank_table], [], STATE_SCHEMA)
     done = min(progress.latest_version(), iterations)
-    with cached_graph(complete_edges(spark.read.schema(EDGE_SCHEMA).parquet(edge_table))) as graph:
-        if done > 0:
-            state = graph.advance(progress.read(done), **RANK_METRICS)
-        else:
-            state = initial_ranks(graph, spark.read.schema(RANK_SCHEMA).parquet(rank_table))
+    with cached_graph(complete_edges(read_edge_table(spark, edge_table))) as graph:
+        start = initial_ranks(graph, read_rank_table(spark, rank_table))
+        state = graph.advance(progress.read(done), **RANK_METRICS) if done > 0 else start
         for iteration in range(max(done, 0) + 1, iterations + 1):
-            state = save_progress(progress, iteration, next_ranks(graph, state), **RANK_METRICS)
+            state = save_progress(progress, iteration, next_ranks(graph, start, state), **RANK_METRICS)
             log.info("iteration %d: total rank %.12f", iteration, state.metrics["total"])
-    return write_table(state.frame.select("id", "start_pr", "pr"), output_dir, replace=True)
+        ranks = start.frame.selectExpr("id", "pr AS start_pr").join(state.frame.select("id", "pr"), "id")
+        return write_table(ranks, output_dir, replace=True)

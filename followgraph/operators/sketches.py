@@ -11,6 +11,8 @@ from followgraph.operators.edges import complete_edges
 from followgraph.sources.tables import small_table
 
 DEFAULT_PERMILLES = (100, 250, 500, 750, 900, 990, 999)
+# One task merges the frequent-items summaries of all others, so their number is bounded.
+MAX_SUMMARIES = 10_000
 
 
 def follower_sketches(edges: DataFrame, precision: int = 12) -> DataFrame:
@@ -30,10 +32,13 @@ def combine_follower_sketches(sketches: DataFrame) -> DataFrame:
 def value_quantiles(
     points: DataFrame, permilles: Sequence[int] = DEFAULT_PERMILLES, accuracy: int = 10_000
 ) -> DataFrame:
-    """``(permille, value)``: values of points whose rank is within 1/``accuracy`` of each permille."""
-    quantiles = F.percentile_approx("value", [permille / 1000 for permille in permilles], accuracy)
-    listed = points.agg(quantiles.alias("values")).selectExpr("posexplode(values) AS (position, value)")
-    return listed.select(F.get(F.lit(list(permilles)), "position").alias("permille"), "value")
+    """``(permille, value)``: values of points whose rank is within 1/``accuracy`` of each permille.
+
+    The tasks' summaries are merged in a tree, whereas ``percentile_approx`` would send them all to one task.
+    """
+    values = points.approxQuantile("value", [permille / 1000 for permille in permilles], 1 / accuracy)
+    rows = zip(permilles, values, strict=True) if values else []
+    return small_table(points.sparkSession, rows, "permille int, value double")
 
 
 def heavy_accounts(edges: DataFrame, one_in: int = 500) -> DataFrame:
@@ -43,7 +48,7 @@ def heavy_accounts(edges: DataFrame, one_in: int = 500) -> DataFrame:
     scan counts only those, so the counts are exact and no table of all accounts is shuffled.
     """
     edges = complete_edges(edges)
-    frequent = edges.freqItems(["src", "dst"], support=1 / (2 * one_in)).first()
+    frequent = edges.coalesce(MAX_SUMMARIES).freqItems(["src", "dst"], support=1 / (2 * one_in)).first()
     listed = [(side, account, True) for side, ids in zip(("src", "dst"), frequent, strict=True) for account in ids]
     candidates = small_table(edges.sparkSession, listed, "side string, id bigint, listed boolean")
     ends = edges.selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, id)")

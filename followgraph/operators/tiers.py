@@ -46,7 +46,7 @@ def tier_follow_matrix(edges: DataFrame, seeds: Sequence[float] = DEFAULT_SEEDS)
 
 def tier_rank_profile(edges: DataFrame, seeds: Sequence[float] = DEFAULT_SEEDS) -> DataFrame:
     """``(tier, accounts, followers, total_rank)``: how much PageRank each tier holds."""
-    accounts = pagerank(edges).ranks.join(follower_tiers(edges, seeds).frame, "id", "left")
+    accounts = pagerank(edges).join(follower_tiers(edges, seeds).frame, "id", "left")
     return (
         accounts.fillna({"tier": UNFOLLOWED_TIER, "followers": 0})
         .groupBy("tier")

@@ -6,7 +6,7 @@ so depth is not limited.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
 from followgraph.sources.text import ACTIVE, UNVISITED, VISITED
 
+# Most searches of a follower graph end sooner than this.
+HOPS_BEFORE_PRUNING = 24
+
 
 def start_at(spark: SparkSession, source: int) -> DataFrame:
     """The starts ``(id, dist)`` of a search from one account."""
@@ -35,9 +38,22 @@ def first_state(starts: DataFrame) -> DataFrame:
 
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops."""
-    with cached_graph(complete_edges(edges)) as graph:
-        return graph.settle(first_state(starts), partial(next_hop, graph)).frame.select("id", "dist")
+    """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops.
+
+    A search that runs long sets aside the accounts whose distance is final, with their edges, and goes on in what
+    is left. Walking down a long chain therefore doesn't scan the whole graph at every hop.
+    """
+    edges, state, finished = complete_edges(edges), first_state(starts), []
+    while True:
+        with cached_graph(edges) as graph:
+            reached = graph.settle(state, partial(next_hop, graph), HOPS_BEFORE_PRUNING * 2 ** len(finished))
+        if not reached.metrics["frontier"]:
+            return reduce(DataFrame.union, finished, reached.frame).select("id", "dist")
+        nearest = reached.frame.where("active").agg(F.min("dist")).first()[0]
+        final = reached.where(f"dist < {nearest}")
+        finished.append(final.frame)
+        edges = store(attach_to_ends(edges, final.select("id"), "left_anti", may_drop_repeats=True)).frame
+        state = reached.frame.where(f"dist >= {nearest}").repartition("id")
 
 
 def _edges_leaving(edges: DataFrame, near: Snapshot) -> DataFrame:

@@ -8,6 +8,7 @@ bounds the work that a lost executor costs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -45,16 +46,20 @@ class CachedGraph:
 
     def __init__(self, edges: DataFrame, hubs: HotKeys, partitions: int) -> None:
         self._hubs = hubs
-        self._edge_caches = [hubs.other_rows(edges).repartition(partitions, "src").persist()]
-        self._ordinary_edges = self._edge_caches[0].selectExpr("*", "1L AS copies")
-        self.edges = self._ordinary_edges
+        self._cached: list[DataFrame] = []
+        self._held: list[DataFrame] = []
+        self._saved: Snapshot | None = None
+        ordinary = self.cache(hubs.other_rows(edges).repartition(partitions, "src"))
+        self.edges = self._ordinary_edges = ordinary.selectExpr("*", "1L AS copies")
         if hubs:
             counted = hubs.hot_rows(edges).groupBy(*edges.columns).agg(F.count("*").alias("copies"))
-            self._hub_edges = hubs.scatter(counted).repartition(partitions, *hubs.join_keys).persist()
-            self._edge_caches.append(self._hub_edges)
+            self._hub_edges = self.cache(hubs.scatter(counted).repartition(partitions, *hubs.join_keys))
             self.edges = self.edges.union(self._hub_edges.drop("shard"))
-        self._held: list[DataFrame] = []
-        self._saved: Snapshot | None = None
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that every step reads, until the loop ends."""
+        self._cached.append(rows.persist())
+        return rows
 
     def follow(self, senders: DataFrame) -> DataFrame:
         """One row for each edge that leaves a sender's ``id``, with the columns of both."""
@@ -62,7 +67,7 @@ class CachedGraph:
         followed = self._ordinary_edges.join(senders.hint("shuffle_hash"), "src")
         if not self._hubs:
             return followed
-        hub_senders = self._hubs.replicate(self._hubs.hot_rows(senders)).hint("shuffle_hash")
+        hub_senders = self._hubs.replicate(senders, hot_only=True).hint("shuffle_hash")
         return followed.unionByName(self._hub_edges.join(hub_senders, self._hubs.join_keys).drop("shard"))
 
     def gather(self, senders: DataFrame, where: str | None = None, **aggregates: str) -> DataFrame:
@@ -106,17 +111,22 @@ class CachedGraph:
             state = self.hold(step(state)) if done % STEPS_PER_CHECKPOINT else self.advance(step(state)).frame
         return self.advance(step(state), **metrics)
 
-    def settle(self, first: DataFrame, step: Step) -> Snapshot:
-        """Take steps until no account is ``active``. A step from such a state must change nothing."""
-        state = self.hold(first)
-        while (saved := self.repeat(state, step, STEPS_PER_CHECKPOINT, **FRONTIER_METRICS)).metrics["frontier"]:
-            state = saved.frame
-        return saved
+    def settle(self, first: DataFrame, step: Step, pause_after: float = math.inf) -> Snapshot:
+        """Take steps until no account is ``active``. A step from such a state must change nothing.
+
+        The loop also returns at the first checkpoint after ``pause_after`` steps, with a ``frontier`` above 0.
+        """
+        state, done = self.hold(first), 0
+        while True:
+            saved = self.repeat(state, step, STEPS_PER_CHECKPOINT, **FRONTIER_METRICS)
+            state, done = saved.frame, done + STEPS_PER_CHECKPOINT
+            if not saved.metrics["frontier"] or done >= pause_after:
+                return saved
 
     def close(self) -> None:
         """Free the caches. Saved states stay readable."""
         _release(self._held)
-        _release(self._edge_caches)
+        _release(self._cached)
 
 
 def _release(caches: list[DataFrame]) -> None:

@@ -48,6 +48,7 @@ def reliable_checkpoint(rows: DataFrame) -> tuple[DataFrame, str]:
     """Checkpoint a DataFrame to shared storage, and return it with the scratch folder that holds it."""
     _application_folder(rows.sparkSession)
     saved = rows.checkpoint()
+    # Spark keeps checkpoints for good by default, and only the JVM side tells where it has put one.
     return saved, _own(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 

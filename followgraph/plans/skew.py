@@ -61,9 +61,11 @@ class HotKeys:
         return _with_key_info(rows, self.keys, shards, how)
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
         return self._match(rows, "left_semi")
 
     def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key isn't hot."""
         return self._match(rows, "left_anti") if self else rows
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -73,12 +75,12 @@ class HotKeys:
         shard = F.pmod(_row_hash(rows), F.coalesce("shards", F.lit(1))).cast("int")
         return self._match(rows, "left").withColumn("shard", shard).drop("shards")
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy every row into all shards of its key."""
+    def replicate(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+        """Copy every row, or only those of hot keys, into all shards of its key."""
         if not self:
-            return rows
+            return rows.limit(0) if hot_only else rows
         every_shard = "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
-        return self._match(rows, "left").selectExpr("*", every_shard).drop("shards")
+        return self._match(rows, "inner" if hot_only else "left").selectExpr("*", every_shard).drop("shards")
 
     def ordered_pieces(self, rows: DataFrame, order: str) -> DataFrame:
         """Cut rows of hot keys into pieces of bounded size; within a key, ``piece`` rises with ``order``."""

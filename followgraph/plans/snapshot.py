@@ -46,9 +46,11 @@ class Snapshot:
         return replace(self, frame=frame)
 
     def select(self, *expressions: str) -> Snapshot:
+        """Project the rows by SQL expressions that make them no wider."""
         return self.derive(self.frame.selectExpr(*expressions))
 
     def where(self, condition: str) -> Snapshot:
+        """Filter the rows by a SQL condition."""
         return self.derive(self.frame.where(condition))
 
     def discard(self) -> None:

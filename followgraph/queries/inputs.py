@@ -13,34 +13,42 @@ from followgraph.sources.text import parse_centroids, parse_edges, parse_points
 
 
 def stored_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(src, dst)``: the stored graph, with its nulls, repeats and self-loops."""
     return read_table(spark, data_dir, "follow_edges")
 
 
 def follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of follows and unfollows since the graph was stored."""
     return read_table(spark, data_dir, "follow_events")
 
 
 def source_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id)``: the accounts that were picked to start searches from."""
     return read_table(spark, data_dir, "source_accounts")
 
 
 def start_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, pr)``: the weights that a ranking starts from."""
     return read_table(spark, data_dir, "start_ranks")
 
 
 def crawled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(src, dst)``: the readable lines of the crawl."""
     return parse_edges(read_table(spark, data_dir, "edge_lines"), on_bad="drop")
 
 
 def reported_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, value)``: the readable follower counts that profile pages showed."""
     return parse_points(read_table(spark, data_dir, "count_lines"), on_bad="drop")
 
 
 def centroid_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The archived lines of one named set of centroids."""
     return read_table(spark, data_dir, "centroid_lines").where(F.col("folder") == name)
 
 
 def named_centroids(spark: SparkSession, data_dir: str, name: str) -> list[float]:
+    """The distinct, readable centroids of a named set, ascending."""
     return centroid_values(parse_centroids(centroid_lines(spark, data_dir, name), on_bad="drop"))
 
 
@@ -52,8 +60,10 @@ def unpack(archive: DataFrame, folder: str | None = None) -> str:
 
 
 def text_folder(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The path of a scratch folder that holds the lines of an archive table as text files."""
     return unpack(read_table(spark, data_dir, table))
 
 
 def output_folder(spark: SparkSession) -> str:
+    """A new scratch path for a job's output, which a report reads back."""
     return scratch_folder(spark, "output")

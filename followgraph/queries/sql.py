@@ -6,14 +6,17 @@ from collections.abc import Iterable
 
 
 def trimmed(text: str) -> str:
+    """A field without the spaces and tabs around it."""
     return f"trim({text}, ' ' || chr(9))"
 
 
 def integer(text: str) -> str:
+    """A field as a 64-bit integer, or null."""
     return f"CASE WHEN regexp_full_match({trimmed(text)}, '[+-]?[0-9]+') THEN try_cast({trimmed(text)} AS BIGINT) END"
 
 
 def number(text: str) -> str:
+    """A field as a finite double, or null."""
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
     return f"CASE WHEN regexp_full_match({trimmed(text)}, '[-+.0-9eE]+') AND isfinite({value}) THEN {value} END"
 
@@ -60,6 +63,7 @@ def distances(name: str, starts: str, edges: str = "edges") -> str:
 
 
 def distances_from(name: str, source: int, edges: str = "edges") -> str:
+    """Like :func:`distances`, from one account."""
     return distances(name, f"SELECT {source}::BIGINT, {source}::BIGINT, 0", edges)
 
 
@@ -82,10 +86,12 @@ def ranks(iterations: int, start: str = "1 / count(*) OVER ()", damping: float =
 
 
 def listed_seeds(values: Iterable[float]) -> str:
+    """A query for ``(folder, centroid)`` that gives one set of seeds."""
     return f"SELECT '' AS folder, unnest({list(values)})::DOUBLE AS centroid"
 
 
 def stored_seeds(folder: str | None = None) -> str:
+    """A query for ``(folder, centroid)`` that gives the seeds of one stored folder, or of all."""
     condition = f"folder = '{folder}'" if folder else "true"
     return f"SELECT DISTINCT folder, {number(FIELD_1)} AS centroid FROM centroid_lines WHERE {condition}"
 

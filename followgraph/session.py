@@ -31,6 +31,9 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
+        # An edge compresses to a few bytes, so even a small file or shuffle is work for several cores.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

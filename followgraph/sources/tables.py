@@ -36,6 +36,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_edge_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of edges as ``(src, dst)``."""
+    return spark.read.schema(EDGE_SCHEMA).parquet(path)
+
+
+def read_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of follow events."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+
+
+def read_rank_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of ranks as ``(id, pr)``."""
+    return spark.read.schema(RANK_SCHEMA).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few rows, such as parameters or centroids.
 

@@ -26,6 +26,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> VersionedTable:
+        """One of the job's stored tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

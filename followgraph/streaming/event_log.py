@@ -33,6 +33,7 @@ class EventLog:
         self._table = VersionedTable(spark, folder, f"{EVENT_SCHEMA}, {day} date", partition_by=day)
 
     def read(self) -> DataFrame:
+        """All events so far, with their day."""
         return self._table.read()
 
     def read_days(self, days: Iterable[int], batch_id: int, margin: int = 0) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.operators.kmeans import centroid_values, starting_centroids
 from followgraph.sources.streams import event_stream, line_stream
-from followgraph.sources.tables import EDGE_SCHEMA
+from followgraph.sources.tables import read_edge_table
 from followgraph.sources.text import read_centroids
 from followgraph.streaming.activity import EventIngestStream, FollowBackStream, HourlyGainStream, TrendingStream
 from followgraph.streaming.base import StreamJob
@@ -29,7 +29,7 @@ def _build(spark: SparkSession, job: str, folder: str, edge_table: str | None, c
     if kind is NewTriangleStream:
         if edge_table is None:
             raise ValueError(f"{job} needs an edge table")
-        return kind(spark, folder, spark.read.schema(EDGE_SCHEMA).parquet(edge_table))
+        return kind(spark, folder, read_edge_table(spark, edge_table))
     if kind is ClusterTotalStream:
         if centroid_dir is None:
             raise ValueError(f"{job} needs a folder of centroids")
@@ -46,12 +46,14 @@ def run_stream(
     centroid_dir: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
-) -> None:
+) -> DataFrame:
     """Run a streaming job on the files of a folder, from where it last stopped.
 
     It ends once it has caught up, unless an interval is given. Job new-triangles needs the stored graph's edge
-    table, and cluster-totals a folder of centroids.
+    table, and cluster-totals a folder of centroids. Returns the result that the job has stored.
     """
     arrivals = (line_stream if job in LINE_JOBS else event_stream)(spark, input_dir, files_per_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    _build(spark, job, output_dir, edge_table, centroid_dir).start(arrivals, **trigger).awaitTermination()
+    stream_job = _build(spark, job, output_dir, edge_table, centroid_dir)
+    stream_job.start(arrivals, **trigger).awaitTermination()
+    return stream_job.read()

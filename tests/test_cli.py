@@ -28,6 +28,18 @@ def broken(tmp_path):
     return write_text(tmp_path / "broken", ["follower,followed", "1,2", " ", ' "3" '])
 
 
+@pytest.fixture
+def edge_path(spark, tmp_path):
+    edge_table(spark, [(1, 2), (2, 3)]).write.parquet(f"{tmp_path}/edges")
+    return f"{tmp_path}/edges"
+
+
+@pytest.fixture
+def event_path(spark, tmp_path):
+    event_table(spark, [event(1, 1, 2, 0, "unfollow"), event(2, 3, 4, 0)]).write.parquet(f"{tmp_path}/events")
+    return f"{tmp_path}/events"
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_help_and_wrong_usage(command, capsys):
     for arguments, status in (([command, "--help"], 0), ([command], 2)):
@@ -94,13 +106,27 @@ def test_cluster_followers(edges, tmp_path):
     assert written_lines(tmp_path / "tiers1") == ["1.0,0.0", "2.0,3.0"]
 
 
-def test_merge_events(spark, tmp_path):
-    edge_table(spark, [(1, 2), (2, 3)]).write.parquet(f"{tmp_path}/edges")
-    event_table(spark, [event(1, 1, 2, 0, "unfollow"), event(2, 3, 4, 0)]).write.parquet(f"{tmp_path}/events")
-    assert main(["merge-events", f"{tmp_path}/events", f"{tmp_path}/graph", "--edge-table", f"{tmp_path}/edges"]) == 0
+def test_merge_events(spark, edge_path, event_path, tmp_path):
+    assert main(["merge-events", event_path, f"{tmp_path}/graph", "--edge-table", edge_path]) == 0
     assert mapping_of(EdgeTable(spark, f"{tmp_path}/graph").read().drop("changed_at")) == {2: 3, 3: 4}
 
 
+def test_upsert_counts_twice_and_export_them(spark, edge_path, event_path, tmp_path):
+    upsert = ["upsert-counts", event_path, f"{tmp_path}/counts"]
+    assert main(upsert) == 1
+    assert main([*upsert, "--edge-table", edge_path]) == 0
+    assert main([*upsert, "--export", f"{tmp_path}/out"]) == 0
+    assert mapping_of(spark.read.parquet(f"{tmp_path}/out")) == {2: (0, 0, 1), 3: (1, 0, 0), 4: (1, 1, 0)}
+
+
+def test_update_distances(spark, edge_path, event_path, tmp_path):
+    update = ["update-distances", edge_path, event_path, f"{tmp_path}/distances", "--source", "2"]
+    assert main([*update, "--export", edge_path]) == 1
+    assert not (tmp_path / "distances").exists()
+    assert main([*update, "--export", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == [(4, None, 2)]
+
+
 def test_stream(spark, edges, tmp_path):
     assert main(["stream", "follower-counts", edges, f"{tmp_path}/job", "--files-per-batch", "1"]) == 0
     assert mapping_of(FollowerCountStream(spark, f"{tmp_path}/job").read()) == {1: 2, 2: 1, 3: 2, 4: 1, 5: 1, 7: 1}

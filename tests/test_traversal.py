@@ -7,6 +7,7 @@ import pytest
 from followgraph.jobs import traversal as jobs
 from followgraph.operators import brokers, multi_source, traversal
 from followgraph.plans import settings
+from followgraph.sources.tables import small_table
 from tests import brute_force
 from tests.builders import (
     CLEAN_GRAPH,
@@ -31,6 +32,17 @@ def test_shortest_paths(spark, source, reached):
     assert mapping_of(traversal.shortest_paths(edge_table(spark, CLEAN_GRAPH), source)) == UNREACHED | reached
 
 
+def test_a_long_search_goes_on_in_what_is_left_of_the_graph(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(traversal, "HOPS_BEFORE_PRUNING", 4)
+    graphs = count_calls(monkeypatch, traversal, "cached_graph")
+    pairs, starts = messy_graph(15) + chain([2, *range(700, 716), 7]), {1: 0, 706: 40, 712: 11, 9999: 3}
+    reached = [(id_, starts[at] + hops) for at in starts for id_, hops in brute_force.distances(pairs, at).items()]
+    found = traversal.distances(edge_table(spark, pairs), small_table(spark, starts.items(), "id bigint, dist int"))
+    assert mapping_of(found) == dict(sorted(reached, reverse=True))
+    assert len(graphs) == 3
+    assert graphs[-1][0].count() < len(pairs) / 5
+
+
 def test_bfs_state(spark):
     expected = dict.fromkeys([5, 6, 7], ("U", None)) | {2: ("V", 0), 3: ("V", 1), 1: ("A", 2), 4: ("A", 2)}
     assert mapping_of(traversal.bfs_state(edge_table(spark, CLEAN_GRAPH), hops=2)) == expected
