@@ -9,5 +9,5 @@ WORD_BITS = 64
 
 def bit_mask(positions: Iterable[int]) -> int:
     """The signed word in which the bits at the given positions, taken modulo ``WORD_BITS``, are set."""
-    unsigned = sum({1 << position % WORD_BITS for position in positions})
-    return unsigned - 2**WORD_BITS if unsigned >> WORD_BITS - 1 else unsigned
+    unsigned = sum({2 ** (position % WORD_BITS) for position in positions})
+    return unsigned - 2**WORD_BITS if unsigned >= 2 ** (WORD_BITS - 1) else unsigned

@@ -53,6 +53,13 @@ def _as_changes(edges: DataFrame) -> DataFrame:
     return complete_edges(edges).distinct().selectExpr("*", *unchanged)
 
 
+def _current_pairs(rows: DataFrame) -> DataFrame:
+    """Each pair's latest row. Most pairs have only their original one, and needn't be aggregated."""
+    changed = latest_per_pair(rows.where("changed_at IS NOT NULL"))
+    untouched = rows.where("changed_at IS NULL").select("src", "dst").join(changed, ["src", "dst"], "left_anti")
+    return changed.unionByName(untouched.selectExpr("*", "true AS present"), allowMissingColumns=True)
+
+
 class EdgeTable:
     """The current follower graph.
 
@@ -61,7 +68,7 @@ class EdgeTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = VersionedTable(spark, folder, CHANGE_SCHEMA, latest_per_pair)
+        self._table = VersionedTable(spark, folder, CHANGE_SCHEMA, _current_pairs)
 
     def create(self, edges: DataFrame) -> None:
         """Store the distinct edges of the graph as it was before any event."""
@@ -86,7 +93,7 @@ class FollowerCountTable:
     COUNTS = ("followers", "gained", "lost")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", CHANGE_SCHEMA, latest_per_pair)
+        self._pairs = VersionedTable(spark, f"{folder}/pairs", CHANGE_SCHEMA, _current_pairs)
         schema = "id bigint, followers bigint, gained bigint, lost bigint"
         self._counts = VersionedTable(spark, f"{folder}/counts", schema, newest_by("id"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from followgraph.functions.bits import WORD_BITS, bit_mask
 from followgraph.operators.edges import both_ways, complete_edges
 from followgraph.plans.propagation import STEPS_PER_CHECKPOINT, CachedGraph, cached_graph, merge_messages
+from followgraph.plans.scratch import scratch_scope
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
 
@@ -159,7 +160,7 @@ def diameter_estimate(edges: DataFrame, sources: DataFrame) -> DataFrame:
     if lowest is None:
         return small_table(spark, [], schema)
     seeds = sources.select("id").union(small_table(spark, [(lowest,)], "id bigint"))
-    with cached_graph(both_ways(edges)) as graph:
+    with scratch_scope(spark), cached_graph(both_ways(edges)) as graph:
         sweeps = ([Search(source, direction) for source in page for direction in (OUT, IN)] for page in _pages(seeds))
         dist, far, direction = max(_farthest(graph, searches) for searches in sweeps)
         if dist == 0:

@@ -18,7 +18,7 @@ from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
 from followgraph.sources.text import ACTIVE, UNVISITED, VISITED
 
-# Most searches of a follower graph end sooner than this.
+# How often a search looks whether pruning would pay. Most searches of a follower graph end before the first look.
 HOPS_BEFORE_PRUNING = 24
 
 
@@ -37,19 +37,31 @@ def first_state(starts: DataFrame) -> DataFrame:
     return starts.groupBy("id").agg(F.min("dist").alias("dist"), F.lit(True).alias("active"))
 
 
+def _search(graph: CachedGraph, state: DataFrame) -> tuple[Snapshot, int | None]:
+    """Search to the end, or until most edges leave accounts whose distance is final.
+
+    Returns the state and the dist below which distances are final, or None if all of them are.
+    """
+    while (reached := graph.settle(state, partial(next_hop, graph), HOPS_BEFORE_PRUNING)).metrics["frontier"]:
+        state = reached.frame
+        nearest = state.where("active").agg(F.min("dist")).first()[0]
+        if 2 * graph.follow(state.where(f"dist < {nearest}")).count() > graph.edges.count():
+            return reached, nearest
+    return reached, None
+
+
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops.
 
-    A search that runs long sets aside the accounts whose distance is final, with their edges, and goes on in what
-    is left. Walking down a long chain therefore doesn't scan the whole graph at every hop.
+    A search that runs long sets aside the accounts whose distance is final, with their edges, whenever that halves
+    the graph. Walking down a long chain therefore doesn't scan the whole graph at every hop.
     """
     edges, state, finished = complete_edges(edges), first_state(starts), []
     while True:
         with cached_graph(edges) as graph:
-            reached = graph.settle(state, partial(next_hop, graph), HOPS_BEFORE_PRUNING * 2 ** len(finished))
-        if not reached.metrics["frontier"]:
+            reached, nearest = _search(graph, state)
+        if nearest is None:
             return reduce(DataFrame.union, finished, reached.frame).select("id", "dist")
-        nearest = reached.frame.where("active").agg(F.min("dist")).first()[0]
         final = reached.where(f"dist < {nearest}")
         finished.append(final.frame)
         edges = store(attach_to_ends(edges, final.select("id"), "left_anti", may_drop_repeats=True)).frame

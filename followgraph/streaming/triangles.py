@@ -59,7 +59,8 @@ class NewTriangleStream(StreamJob):
             .union(self._followed.read_unmerged(batch_id - 1).selectExpr("src", "dst", "since", "false"))
             .union(self._old_edges.where("src <> dst").selectExpr("src", "dst", "NULL", "false"))
         )
-        cycles = cycles_of(with_degrees(_edges_near(arrived, graph), graph), label="struct(since, in_batch)")
+        nearby = store(_edges_near(arrived, graph)).frame
+        cycles = cycles_of(with_degrees(nearby, nearby), label="struct(since, in_batch)")
         closed = cycles.where("ab.in_batch OR bc.in_batch OR ca.in_batch").selectExpr(
             "a", "b", "c", "greatest(ab.since, bc.since, ca.since) AS closed_at"
         )

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from followgraph.functions.bits import bit_mask
 from followgraph.jobs import traversal as jobs
 from followgraph.operators import brokers, multi_source, traversal
 from followgraph.plans import settings
@@ -43,6 +44,14 @@ def test_a_long_search_goes_on_in_what_is_left_of_the_graph(spark, either_plan,
     assert graphs[-1][0].count() < len(pairs) / 5
 
 
+def test_a_long_search_keeps_a_graph_that_pruning_would_hardly_shrink(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "HOPS_BEFORE_PRUNING", 4)
+    graphs = count_calls(monkeypatch, traversal, "cached_graph")
+    edges = edge_table(spark, messy_graph(15) + chain(range(700, 710)))
+    assert mapping_of(traversal.distances(edges, traversal.start_at(spark, 700))) == {700 + n: n for n in range(10)}
+    assert len(graphs) == 1
+
+
 def test_bfs_state(spark):
     expected = dict.fromkeys([5, 6, 7], ("U", None)) | {2: ("V", 0), 3: ("V", 1), 1: ("A", 2), 4: ("A", 2)}
     assert mapping_of(traversal.bfs_state(edge_table(spark, CLEAN_GRAPH), hops=2)) == expected
@@ -64,6 +73,10 @@ def test_route_brokers(spark, either_plan, source):
         assert found[id_] == pytest.approx((len(own[0]) - 1, len(own), brokered))
 
 
+def test_bit_masks_are_signed_words():
+    assert [bit_mask(bits) for bits in ([], [0, 2], [64, 0], [63], range(64))] == [0, 5, 1, LEAST_ID, -1]
+
+
 def test_more_sources_than_one_word_holds(spark, either_plan, monkeypatch):
     monkeypatch.setattr(multi_source, "LAYERS_PER_FOLD", 2)
     monkeypatch.setattr(multi_source, "SOURCES_PER_PASS", 70)
