@@ -12,7 +12,7 @@ from followgraph.operators.degrees import edge_counts
 from followgraph.operators.edges import both_ways, complete_edges, edge_ends, links
 from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
 from followgraph.plans.skew import attach_to_ends, lookup
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 
 def name_groups(members: DataFrame, name: str) -> DataFrame:
@@ -33,27 +33,31 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Snapshot:
     lesser = F.when(seeded_hash(seed, "src") < seeded_hash(seed, "dst"), F.col("src")).otherwise(F.col("dst"))
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), lesser.alias("label"))
     step = store(ends.groupBy("id").agg(F.min_by("label", seeded_hash(seed, "label")).alias("label")))
-    return store(compose_labels(step, step).frame)
+    return store_instead(step, compose_labels(step, step).frame)
 
 
-def weak_components(edges: DataFrame) -> DataFrame:
-    """``(id, component, size)``: the groups of accounts joined by follows in either direction.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(id, label)``, with equal labels for the accounts that are joined by edges in either direction.
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): every account merges into a leader near it, which
     shrinks the graph by a constant factor. The number of steps is logarithmic in the size of the largest
     component, however long its chains are.
     """
-    remaining = complete_edges(edges)
+    remaining: Snapshot | None = None
     levels: list[Snapshot] = []
-    while True:
+    while remaining is None or remaining.rows:
+        graph = remaining.frame if remaining else complete_edges(edges)
         # Each hash serves two steps: the second pulls into a hub all the neighbors that the first left out.
-        leaders = _choose_leaders(remaining, seed=len(levels) // 2)
-        levels.append(leaders)
-        labeled = attach_to_ends(remaining, leaders, may_drop_repeats=True)
-        contracted = store(links(labeled.selectExpr("src_label AS src", "dst_label AS dst")))
-        if not contracted.rows:
-            return name_groups(reduce(compose_labels, reversed(levels)).frame, "component")
-        remaining = contracted.frame
+        levels.append(_choose_leaders(graph, seed=len(levels) // 2))
+        labeled = attach_to_ends(graph, levels[-1], may_drop_repeats=True)
+        remaining = store_instead(remaining, links(labeled.selectExpr("src_label AS src", "dst_label AS dst")))
+    remaining.discard()
+    return reduce(compose_labels, reversed(levels)).frame
+
+
+def weak_components(edges: DataFrame) -> DataFrame:
+    """``(id, component, size)``: the groups of accounts joined by follows in either direction."""
+    return name_groups(component_labels(edges), "component")
 
 
 def _pass_on_relatives(graph: CachedGraph, state: DataFrame) -> DataFrame:

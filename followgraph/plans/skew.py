@@ -144,16 +144,17 @@ def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], limit: i
     return sizes.where(output > limit).orderBy(output.desc()).limit(MAX_HOT_KEYS).collect()
 
 
-def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """Inner join in which a key may have many distinct rows on both sides.
+def spread_over_grid(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Spread each key with more than ``limit`` pairs of a left and a right row over a grid of cells.
 
-    A key with too much output for one task is spread over a grid: each left row goes to one grid row and each
-    right row to one grid column, so every match is made in exactly one cell.
+    Each left row goes to one grid row and each right row to one grid column, so every pair meets in exactly one
+    cell. Returns both sides and the added columns that name a cell, which are none if no key is that heavy.
     """
-    limit = settings.rows_per_key(left.sparkSession)
     heavy = _heavy_keys(left, right, keys, limit)
     if not heavy:
-        return left.join(right, list(keys))
+        return left, right, []
 
     shapes = [(key, *_grid(left_rows, right_rows, limit)) for key, left_rows, right_rows in heavy]
     grids = small_table(left.sparkSession, shapes, "key_hash bigint, left_shards int, right_shards int")
@@ -165,10 +166,14 @@ def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
             F.expr(f"explode(sequence(0, coalesce({other}_shards, 1) - 1)) AS {other}_shard"),
         )
 
-    cell = ["left_shard", "right_shard"]
+    return place(left, "left", "right"), place(right, "right", "left"), ["left_shard", "right_shard"]
+
+
+def join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Inner join in which a key may have many distinct rows on both sides, and too much output for one task."""
+    left, right, cell = spread_over_grid(left, right, keys, settings.rows_per_key(left.sparkSession))
     # Broadcasting one side would leave a heavy key's output with the few tasks that read its other side.
-    placed_right = place(right, "right", "left").hint("merge")
-    return place(left, "left", "right").join(placed_right, [*keys, *cell]).drop(*cell)
+    return left.join(right.hint("merge") if cell else right, [*keys, *cell]).drop(*cell)
 
 
 def number_within(rows: DataFrame, hot: HotKeys, order: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from followgraph.functions.named import named
 from followgraph.plans import scratch, settings
 
+# Nothing reads the shuffles behind a written table again, yet Spark would keep them until its next garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -87,10 +90,19 @@ def store(rows: DataFrame, **metrics: str) -> Snapshot:
     spark = rows.sparkSession
     folder = scratch.scratch_folder(spark, "table")
     observed, values = measured(rows, **metrics)
-    observed.write.parquet(folder)
+    with settings.session_options(spark, FREE_SHUFFLES):
+        observed.write.parquet(folder)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder), values(), folder)
 
 
+def store_instead(previous: Snapshot | None, rows: DataFrame, **metrics: str) -> Snapshot:
+    """Like :func:`store`, for rows that take the place of an earlier snapshot, whose space is then freed."""
+    stored = store(rows, **metrics)
+    if previous:
+        previous.discard()
+    return stored
+
+
 def checkpoint(rows: DataFrame, **metrics: str) -> Snapshot:
     """Checkpoint rows, which keeps their partitions as they are."""
     observed, values = measured(rows, **metrics)
