@@ -1,7 +1,13 @@
-"""Clusters of one-dimensional points without given centroids, for several k at once."""
+"""Clusters of one-dimensional points without given centroids, for several k at once.
+
+Spark reduces the points to *cells*, narrow ranges of values, whose best grouping is found exactly. Unlike Lloyd's
+algorithm, this can't get stuck on the long tail of follower counts. The cells with the most error inside them are
+split, one pass over the distinct values at a time, until a lower bound proves the groupings close to the optimum.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
@@ -11,22 +17,30 @@ from pyspark.sql import DataFrame
 from followgraph.operators.kmeans import Cluster, ValueHistogram
 from followgraph.sources.tables import small_table
 
-MAX_CELLS = 1024
+SPLITS_PER_PASS = 32
+PIECES_PER_SPLIT = 8
+
+
+def _split_worst(histogram: ValueHistogram, cells: Sequence[Cluster]) -> list[Cluster]:
+    """Cut the cells with the greatest errors into pieces of equal width, and keep the others."""
+    wide = sorted((at for at, cell in enumerate(cells) if cell.low < cell.high), key=lambda at: -cells[at].sse)
+    chosen = set(wide[:SPLITS_PER_PASS])
+    centers = {center for at in chosen for center in np.linspace(cells[at].low, cells[at].high, PIECES_PER_SPLIT)}
+    # A center at the near end of each neighboring cell keeps the values of all other cells out of the pieces.
+    fences = {cells[at - 1].high for at in chosen if at} | {cells[at + 1].low for at in chosen if at + 1 < len(cells)}
+    [pieces] = histogram.update([sorted(centers | fences)])
+    new = [piece for piece in pieces if piece.size and piece.previous in centers]
+    return sorted([*new, *(cell for at, cell in enumerate(cells) if at not in chosen)], key=lambda cell: cell.low)
 
 
-def _cell_centers(values: DataFrame) -> list[float]:
-    """At most ``MAX_CELLS`` centers: the distinct values if they are so few, else a mix of two spacings.
+def _lower_bound(cells: Sequence[Cluster], k: int, best_error: float) -> float:
+    """No split of the points into k ranges has less error, given the ``best_error`` of those that keep cells whole.
 
-    Quantiles keep crowded values apart, and a geometric scale does the same for a sparse tail.
+    The optimum cuts through at most k - 1 cells, whose inner errors sum to at most E. Moving their points to the
+    cells' means adds at most the root of E to the root of its error and makes the cells whole; moving them back adds E.
     """
-    distinct = values.select("value").distinct()
-    few = distinct.limit(MAX_CELLS + 1).collect()
-    if len(few) <= MAX_CELLS:
-        return sorted(row.value for row in few)
-    half = MAX_CELLS // 2
-    quantiles = distinct.approxQuantile("value", np.linspace(0, 1, half).tolist(), 1 / MAX_CELLS / 4)
-    scale = quantiles[0] - 1 + np.geomspace(1, quantiles[-1] - quantiles[0] + 1, half)
-    return sorted({*quantiles, *scale.tolist()})
+    inner = sum(sorted((cell.sse for cell in cells), reverse=True)[: k - 1])
+    return max(0.0, math.sqrt(max(0.0, best_error - inner)) - math.sqrt(inner)) ** 2
 
 
 def _range_errors(cells: Sequence[Cluster]) -> np.ndarray:
@@ -60,18 +74,25 @@ def _describe(cells: Sequence[Cluster]) -> tuple[float, float, int, float, float
     return cells[0].low, cells[-1].high, size, mean, sse
 
 
-def best_clusterings(points: DataFrame, ks: Iterable[int] = range(2, 9)) -> DataFrame:
+def best_clusterings(points: DataFrame, ks: Iterable[int] = range(2, 9), factor: float = 1.01) -> DataFrame:
     """``(k, cid, low, high, size, centroid, sse)``: a split of the points into k ranges, for each k that is possible.
 
-    Spark reduces the points to at most ``MAX_CELLS`` narrow ranges, whose best grouping is then found exactly.
-    Unlike Lloyd's algorithm, this can't get stuck on the long tail of follower counts.
+    For any number and spread of points, each k's total error is at most ``factor`` times the least possible.
     """
-    histogram, rows = ValueHistogram(points), []
-    if centers := _cell_centers(histogram.frame):
-        cells = [cell for cell in histogram.update([centers])[0] if cell.size]
+    histogram, ks, rows = ValueHistogram(points), list(ks), []
+    cells = [cell for cell in histogram.update([[0.0]])[0] if cell.size]
+    while cells:
         errors = _range_errors(cells)
-        for k in (k for k in ks if k <= len(cells)):
-            for cid, (first, end) in enumerate(pairwise(_best_cuts(errors, k))):
-                rows.append((k, cid, *_describe(cells[first:end])))
+        splits = {
+            k: [_describe(cells[first:end]) for first, end in pairwise(_best_cuts(errors, k))]
+            for k in ks
+            if k <= len(cells)
+        }
+        rows = [(k, cid, *cluster) for k, clusters in splits.items() for cid, cluster in enumerate(clusters)]
+        totals = {k: sum(cluster[-1] for cluster in clusters) for k, clusters in splits.items()}
+        proven = all(k in totals and totals[k] <= factor * _lower_bound(cells, k, totals[k]) for k in ks)
+        if proven or not any(cell.low < cell.high for cell in cells):
+            break
+        cells = _split_worst(histogram, cells)
     schema = "k int, cid int, low double, high double, size bigint, centroid double, sse double"
     return small_table(points.sparkSession, rows, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,6 +18,8 @@ from followgraph.operators.events import is_follow
 from followgraph.plans.skew import attach_to_ends, lookup
 from followgraph.plans.snapshot import store
 
+log = logging.getLogger(__name__)
+
 FEATURES = {
     "dst_audience": "log1p(dst_followers)",
     "dst_activity": "log1p(dst_followees)",
@@ -76,14 +79,16 @@ def label_returns(follows: DataFrame) -> DataFrame:
     return labeled.select(*follows.columns, F.coalesce(returned, F.lit(False)).alias("returned"))
 
 
-def train_follow_back_model(labeled: DataFrame) -> FollowBackModel:
+def train_follow_back_model(labeled: DataFrame, max_iterations: int = 200) -> FollowBackModel:
     """Fit the model. Without examples of both outcomes, it predicts the smoothed share of returns."""
     examples = store(labeled.selectExpr(*FEATURES, "double(returned) AS label"), returns="count_if(label = 1)")
     returns = examples.metrics["returns"]
     if returns in (0, examples.rows):
         return FollowBackModel(math.log((returns + 1) / (examples.rows - returns + 1)), {})
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.frame)
-    fitted = LogisticRegression(regParam=1 / examples.rows, maxIter=25, tol=1e-4).fit(vectors)
+    fitted = LogisticRegression(regParam=1 / examples.rows, maxIter=max_iterations, tol=1e-4).fit(vectors)
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("the follow-back model has not converged after %d iterations", max_iterations)
     return FollowBackModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True)))
 
 

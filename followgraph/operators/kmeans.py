@@ -21,6 +21,7 @@ from followgraph.sources.tables import small_table
 
 # Centroids are constants of every plan, so their number is limited.
 MAX_CENTROIDS = 10_000
+MAX_RUNS = 100
 CLUSTER_SCHEMA = "cid int, centroid double, previous double, size bigint, sse double, low double, high double"
 
 
@@ -40,10 +41,10 @@ History = list[list[Cluster]]
 StopRule = Callable[[History], bool]
 
 
-def _collect_distinct(centroids: DataFrame) -> list[Row]:
-    rows = centroids.distinct().limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
+def _collect_distinct(centroids: DataFrame, limit: int = MAX_CENTROIDS) -> list[Row]:
+    rows = centroids.distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} centroids")
     return sorted(rows)
 
 
@@ -55,8 +56,10 @@ def centroid_values(centroids: DataFrame) -> list[float]:
 def centroid_sets(centroids: DataFrame, name: str) -> dict[str, list[float]]:
     """:func:`centroid_values` for each value of the column ``name``."""
     sets = defaultdict(list)
-    for key, centroid in _collect_distinct(centroids.select(name, "centroid")):
+    for key, centroid in _collect_distinct(centroids.select(name, "centroid"), MAX_RUNS * MAX_CENTROIDS):
         sets[key].append(centroid)
+        if len(sets[key]) > MAX_CENTROIDS:
+            raise ValueError(f"more than {MAX_CENTROIDS} centroids in {key}")
     return dict(sets)
 
 

@@ -60,16 +60,31 @@ def test_best_clusterings_are_optimal(spark):
         assert sum(row.sse for row in found if row.k == k) == pytest.approx(least_error(values, k))
 
 
-def test_grouping_many_values_into_cells_costs_little_accuracy(spark, monkeypatch):
-    draw = random.Random(2)
-    points = point_table(spark, [int(draw.paretovariate(0.9)) + draw.randrange(300) for _ in range(4000)])
-
-    def errors():
-        return mapping_of(choose_k.best_clusterings(points).groupBy("k").sum("sse"))
-
-    optimal = errors()
-    monkeypatch.setattr(choose_k, "MAX_CELLS", 128)
-    assert errors() == pytest.approx(optimal, rel=0.02)
+def least_errors(values, most):
+    """The least error for each k up to ``most``, by dynamic programming over all distinct integers."""
+    distinct, weights = np.array(sorted(Counter(values).items()), dtype=object).T
+    sizes, sums, squares = (np.append(0, np.cumsum(weights * distinct**power)) for power in range(3))
+    least = np.full((most + 1, len(sizes)), np.inf)
+    least[0, 0] = 0
+    for end in range(1, len(sizes)):
+        size, total, square = (column[end] - column[:end] for column in (sizes, sums, squares))
+        least[1:, end] = (least[:-1, :end] + ((square * size - total**2) / size).astype(float)).min(axis=1)
+    return least[:, -1]
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [*range(1, 1101), 10_000_000, 10_100_000],
+        [int(1000 * random.Random(seed).paretovariate(0.5)) for seed in range(3000)],
+        [int(random.Random(seed).paretovariate(0.9)) + seed % 2000 for seed in range(6000)],
+    ],
+    ids=["two_far_accounts", "very_heavy_tail", "crowd_and_tail"],
+)
+def test_best_clusterings_of_many_values_stay_near_the_optimum(spark, values):
+    found = mapping_of(choose_k.best_clusterings(point_table(spark, values)).groupBy("k").sum("sse", "size"))
+    least = least_errors(values, 8)
+    assert found == {k: (pytest.approx(least[k], rel=0.01), len(values)) for k in range(2, 9)}
 
 
 def test_segments_are_stable_and_explain_most_variance(spark, data_dir):
@@ -108,9 +123,15 @@ def test_communities_of_the_sample_graph_are_strong_and_repeatable(spark, data_r
     assert mapping_of(communities.follow_communities(edges.repartition(3)).drop("size")) == found
 
 
+def test_communities_go_on_while_they_gain(spark, data_dir):
+    edges = inputs.stored_edges(spark, data_dir)
+    found = mapping_of(communities.follow_communities(edges).drop("size"))
+    assert brute_force.modularity(edges.collect(), found) > 0.42
+
+
 def test_modularity_is_never_negative(spark):
     pairs = list(combinations(range(7), 2))
-    found = mapping_of(communities.follow_communities(edge_table(spark, pairs), levels=1, moves=1).drop("size"))
+    found = mapping_of(communities.follow_communities(edge_table(spark, pairs), min_gain=1).drop("size"))
     assert brute_force.modularity(pairs, found) >= 0
 
 
