@@ -11,8 +11,8 @@ from followgraph.operators.edges import complete_edges
 from followgraph.sources.tables import small_table
 
 DEFAULT_PERMILLES = (100, 250, 500, 750, 900, 990, 999)
-# One task merges the frequent-items summaries of all others, so their number is bounded.
-MAX_SUMMARIES = 10_000
+# The tasks' frequent-items summaries are merged in this many groups, and then those of the groups.
+SUMMARY_GROUPS = 256
 
 
 def follower_sketches(edges: DataFrame, precision: int = 12) -> DataFrame:
@@ -47,11 +47,12 @@ def heavy_accounts(edges: DataFrame, one_in: int = 500) -> DataFrame:
     A frequent-items summary (Misra and Gries, 1982) finds a bounded list of candidates that misses none. A second
     scan counts only those, so the counts are exact and no table of all accounts is shuffled.
     """
-    edges = complete_edges(edges)
-    frequent = edges.coalesce(MAX_SUMMARIES).freqItems(["src", "dst"], support=1 / (2 * one_in)).first()
-    listed = [(side, account, True) for side, ids in zip(("src", "dst"), frequent, strict=True) for account in ids]
+    ends = complete_edges(edges).selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, id)")
+    tracked, group = 8 * one_in, F.spark_partition_id() % SUMMARY_GROUPS
+    summaries = ends.groupBy("side", group).agg(F.expr(f"approx_top_k_accumulate(id, {tracked}) AS summary"))
+    merged = summaries.groupBy("side").agg(F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"))
+    listed = merged.selectExpr("side", f"explode(approx_top_k_estimate(summary, {2 * one_in}).item)", "true").collect()
     candidates = small_table(edges.sparkSession, listed, "side string, id bigint, listed boolean")
-    ends = edges.selectExpr("stack(2, 'src', src, 'dst', dst) AS (side, id)")
     # All other accounts of a side are counted together, under a null id, to give the number of edges.
     counts = (
         ends.join(F.broadcast(candidates), ["side", "id"], "left")
