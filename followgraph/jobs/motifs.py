@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from followgraph.operators.edges import filter_max_id
 from followgraph.operators.paths import open_two_hop_paths, two_hop_paths
 from followgraph.operators.triangles import closed_walks
-from followgraph.plans.snapshot import store
+from followgraph.plans.snapshot import measured, store
 from followgraph.sources import files
 from followgraph.sources.sinks import write_csv
 from followgraph.sources.text import read_edges, read_integers
@@ -52,13 +52,17 @@ def count_closing_edges(
     row ``open_paths,closings,triangles``. If the paths aren't wanted, ``triangle_count`` is much cheaper.
     """
     files.require_absent(spark, paths_dir, output_dir)
-    edges = store(filter_max_id(read_edges(spark, input_dir, on_bad), max_id)).frame
-    write_csv(open_two_hop_paths(edges).select("dst", "src"), paths_dir)
-
-    wanted = read_integers(spark, paths_dir, "src", "dst").selectExpr("*", "true AS is_path")
-    pairs = wanted.union(edges.selectExpr("*", "false")).groupBy("src", "dst")
+    edges = store(filter_max_id(read_edges(spark, input_dir, on_bad), max_id))
+    paths, written = measured(open_two_hop_paths(edges.frame).select("dst", "src"))
+    write_csv(paths, paths_dir)
+
+    wanted = read_integers(spark, paths_dir, "src", "dst")
+    if edges.fits_broadcast:
+        # Few paths are closed, and the others needn't be shuffled.
+        wanted = wanted.join(edges.join_side(), ["src", "dst"], "left_semi")
+    pairs = wanted.selectExpr("*", "true AS is_path").union(edges.frame.selectExpr("*", "false")).groupBy("src", "dst")
     matched = pairs.agg(F.expr("count_if(is_path) AS paths"), F.expr("count_if(NOT is_path) AS copies"))
-    totals = matched.selectExpr("coalesce(sum(paths), 0) AS open_paths", "coalesce(sum(paths * copies), 0) AS closings")
+    totals = matched.selectExpr(f"{written()['rows']}L AS open_paths", "coalesce(sum(paths * copies), 0) AS closings")
     return _report(totals.selectExpr("*", "closings div 3 AS triangles"), output_dir)
 
 

@@ -8,16 +8,18 @@ hubs, which make a plain self-join explode, are never built (Chiba and Nishizeki
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.draws import seeded_hash
+from followgraph.functions.draws import uniform_draw
 from followgraph.operators.degrees import account_degrees
 from followgraph.operators.edges import complete_edges, edge_copies, edge_ends, simple_edges
 from followgraph.plans import settings
-from followgraph.plans.skew import attach_to_ends, lookup
+from followgraph.plans.scratch import scratch_scope
+from followgraph.plans.skew import attach_to_ends, join_many, lookup, spread_over_grid
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
 
@@ -30,18 +32,36 @@ STRATEGIES = ("auto", "shuffle", "broadcast")
 LOW_DEGREE = 32
 # Degrees only steer the search, so they are judged from one in this many edges.
 EDGES_PER_DEGREE_SAMPLE = 8
+# An account is split in the join of paths if it may have this many times ``rows_per_key`` of them.
+DENSE_BLOCK_KEYS = 20
 
-# A sampled count is accepted with this many hits (a standard error of 1 percent) or at this thinning.
-ENOUGH_HITS = 10_000
-LEAST_THINNING = 5
+_RISES = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
+_LESSER_DEGREE = "least(src_degree, dst_degree)"
 
+# An estimate starts from about this many edges, or this share of them if that is fewer.
+FIRST_SAMPLE_EDGES = 400_000
+FIRST_SAMPLE_SHARE = 0.25
+# It is accepted once this many standard errors are within its allowed error.
+STANDARD_ERRORS = 4
+# The standard error allows for an edge with this many triangles that the sample may have missed.
+UNSEEN_TRIANGLES = 16
 
-def with_degrees(pairs: DataFrame, edges: DataFrame) -> Snapshot:
-    """Store distinct ``pairs`` with their ends' rough degrees in ``edges``, or ``LOW_DEGREE`` where that is more."""
+
+def _high_degrees(edges: DataFrame) -> Snapshot:
     sample = edges.where(F.hash("src", "dst") % EDGES_PER_DEGREE_SAMPLE == 0)
     counts = edge_ends(sample).groupBy("id").agg((F.count("*") * EDGES_PER_DEGREE_SAMPLE).alias("degree"))
-    attached = attach_to_ends(pairs, store(counts.where(F.col("degree") > LOW_DEGREE)), "left", skew_of=edges)
-    return store(attached.fillna(LOW_DEGREE, ["src_degree", "dst_degree"]))
+    return store(counts.where(F.col("degree") > LOW_DEGREE))
+
+
+def _attach_degrees(pairs: DataFrame, degrees: Snapshot, edges: DataFrame) -> DataFrame:
+    attached = attach_to_ends(pairs, degrees, "left", skew_of=edges, may_drop_repeats=True)
+    return attached.fillna(LOW_DEGREE, ["src_degree", "dst_degree"])
+
+
+def with_degrees(pairs: DataFrame, edges: DataFrame) -> Snapshot:
+    """Store distinct ``pairs`` with their ends' rough degrees in ``edges``, or ``LOW_DEGREE`` where that is more."""
+    densest = f"max(if(src = dst, 0, {_LESSER_DEGREE}))"
+    return store(_attach_degrees(pairs, _high_degrees(edges), edges), densest=densest)
 
 
 def _join_hint(ranked: Snapshot, strategy: str) -> Callable[[DataFrame], DataFrame]:
@@ -54,34 +74,50 @@ def _join_hint(ranked: Snapshot, strategy: str) -> Callable[[DataFrame], DataFra
     return lambda side: side if strategy == "auto" else side.hint("merge")
 
 
-def cycles_of(
-    ranked: Snapshot, label: str = "NULL", strategy: str = "auto", thinning: int = 1, seed: int = 0
-) -> DataFrame:
+def _close_paths(ranked: Snapshot, down: DataFrame, up: DataFrame, closing: DataFrame, strategy: str) -> DataFrame:
+    """Join ``down (a, b, a_degree)`` and ``up (b, c, c_degree)``, and then ``closing (c, a, lesser_degree)``."""
+    hinted, limit, cell = _join_hint(ranked, strategy), settings.rows_per_key(down.sparkSession), []
+    # Only in a dense block can the paths through a triangle's lowest account be more than a task should make.
+    if ((ranked.metrics["densest"] or 0) / 2) ** 2 > DENSE_BLOCK_KEYS * limit:
+        down, up, cell = spread_over_grid(down, up, ["b"], limit)
+    paths = down.join(up.hint("merge") if cell else hinted(up), ["b", *cell]).where("a <> c")
+
+    # An edge closes no more paths than its lesser end has neighbors; between two hubs it is split into shards.
+    paths = paths.selectExpr("*", f"int(pmod(xxhash64(b), least(a_degree, c_degree) div {limit} + 1)) AS shard")
+    closing = closing.selectExpr("*", f"explode(sequence(0, int(lesser_degree div {limit}))) AS shard")
+    return paths.join(hinted(closing), ["c", "a", "shard"])
+
+
+def cycles_of(ranked: Snapshot, label: str = "NULL", strategy: str = "auto") -> DataFrame:
     """Every cycle of three different accounts in :func:`with_degrees` edges, once, in no particular rotation.
 
     Returns ``(a, b, c, ab, bc, ca)``, where the last three are the value of the expression ``label`` on each edge.
-    With ``thinning`` n, edges get one of n random colors and only paths of one color are built, so each cycle is
-    found with probability 1/n, independently of any one other.
     """
-    hinted = _join_hint(ranked, strategy)
     edges = ranked.frame.where("src <> dst")
-    same_color = ["color"] if thinning > 1 else []
-    colored = edges.withColumn("color", F.pmod(seeded_hash(seed, "src", "dst"), F.lit(thinning)))
-    rises = F.expr("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
-    down = colored.where(~rises).selectExpr(
-        "src AS a", "dst AS b", "src_degree AS a_degree", f"{label} AS ab", *same_color
-    )
-    up = colored.where(rises).selectExpr(
-        "src AS b", "dst AS c", "dst_degree AS c_degree", f"{label} AS bc", *same_color
-    )
-    paths = down.join(hinted(up), ["b", *same_color]).where("a <> c")
+    down = edges.where(f"NOT ({_RISES})").selectExpr("src AS a", "dst AS b", "src_degree AS a_degree", f"{label} AS ab")
+    up = edges.where(_RISES).selectExpr("src AS b", "dst AS c", "dst_degree AS c_degree", f"{label} AS bc")
+    closing = edges.selectExpr("src AS c", "dst AS a", f"{label} AS ca", f"{_LESSER_DEGREE} AS lesser_degree")
+    return _close_paths(ranked, down, up, closing, strategy).select("a", "b", "c", "ab", "bc", "ca")
 
-    # An edge closes no more paths than its lesser end has neighbors; between two hubs it is split into shards.
-    limit = settings.rows_per_key(edges.sparkSession)
-    paths = paths.selectExpr("*", f"int(pmod(xxhash64(b), least(a_degree, c_degree) div {limit} + 1)) AS shard")
-    every_shard = f"explode(sequence(0, int(least(src_degree, dst_degree) div {limit}))) AS shard"
-    closing = edges.selectExpr("src AS c", "dst AS a", f"{label} AS ca", every_shard)
-    return paths.join(hinted(closing), ["c", "a", "shard"]).selectExpr("a", "b", "c", "ab", "bc", "ca")
+
+def undirected_triangles(ranked: Snapshot, signed: str) -> DataFrame:
+    """``(a, b, c, ab, ac, bc)`` once for every three accounts that :func:`with_degrees` links join in pairs.
+
+    The last three are the links' values of the column ``signed``, whose sign changes with the direction of reading.
+    """
+    links = ranked.frame.selectExpr(
+        f"if({_RISES}, src, dst) AS low",
+        f"if({_RISES}, dst, src) AS high",
+        f"if({_RISES}, {signed}, -{signed}) AS upward",
+        "greatest(src_degree, dst_degree) AS high_degree",
+        f"{_LESSER_DEGREE} AS lesser_degree",
+    )
+    down = links.selectExpr("high AS a", "low AS b", "high_degree AS a_degree", "-upward AS ab")
+    up = links.selectExpr("low AS b", "high AS c", "high_degree AS c_degree", "upward AS bc")
+    closing = links.selectExpr("high AS c", "low AS a", "upward AS ac", "lesser_degree")
+    # Spark moves this condition into the first join, where it halves the paths.
+    closed = _close_paths(ranked, down, up, closing, "auto").where("(a_degree, a) < (c_degree, c)")
+    return closed.select("a", "b", "c", "ab", "ac", "bc")
 
 
 def lowest_first(cycles: DataFrame) -> DataFrame:
@@ -144,20 +180,49 @@ def triangle_count(edges: DataFrame, rule: str = "simple", strategy: str = "auto
     return closed_walks(edges, rule, strategy).selectExpr("walks div 3 AS triangles")
 
 
-def estimate_triangle_count(edges: DataFrame, seed: int = 42) -> DataFrame:
-    """``(triangles)``: an unbiased, repeatable estimate that builds at most a fifth of the exact count's paths.
+def _probe(edges: DataFrame, degrees: Snapshot, drawn: Column) -> tuple[int, float]:
+    """The triangles whose edge into their lowest account is ``drawn``, and the sum of their squared numbers per edge.
 
-    With thinning n the variance is (n - 1) times the true count, whatever the graph. It starts thin on a large
-    graph and tries again only if it found too few cycles, so the standard error is at most the greater of
-    1 percent and twice the count's square root.
+    As long as the sample and its paths can be broadcast, all other edges are only scanned.
+    """
+    falling = _attach_degrees(edges.where(drawn), degrees, edges).where(f"NOT ({_RISES})")
+    sample = store(falling.selectExpr("src AS a", "dst AS b").distinct())
+    rising = _attach_degrees(edges, degrees, edges).where(_RISES).selectExpr("src AS b", "dst AS c")
+    if sample.fits_broadcast:
+        paths = store(rising.join(sample.join_side(), "b").where("a <> c"))
+    else:
+        paths = store(join_many(sample.frame, store(rising.distinct()).frame, "b").where("a <> c"))
+    closing = edges.selectExpr("src AS c", "dst AS a")
+    closing = closing if paths.fits_broadcast else closing.distinct()
+    closing = store(closing.join(paths.select("c", "a").join_side(), ["c", "a"], "left_semi").distinct())
+    per_edge = lookup(paths.frame, closing, "c", "a").groupBy("a", "b").agg(F.count_distinct("c").alias("found"))
+    return per_edge.selectExpr("coalesce(sum(found), 0)", "coalesce(sum(pow(found, 2)), 0)").first()
+
+
+def _is_precise(share: float, triangles: float, squares: float, tolerance: float) -> bool:
+    variance = (1 - share) * (squares / share + (UNSEEN_TRIANGLES / share) ** 2)
+    return STANDARD_ERRORS * math.sqrt(variance) <= max(tolerance * triangles, 10 * math.sqrt(max(triangles, 100)))
+
+
+def estimate_triangle_count(edges: DataFrame, tolerance: float = 0.05, seed: int = 42) -> DataFrame:
+    """``(triangles)``: a repeatable estimate, within ``tolerance`` of the count or else ten times its square root.
+
+    Edges are sampled before anything is shuffled, and each triangle is credited to just one of its edges. The sample
+    also tells the standard error, and is widened, without repeating any work, until that is small enough.
     """
-    ranked = with_degrees(simple_edges(edges), edges)
-    thinning = max(LEAST_THINNING, ranked.rows // (20 * ENOUGH_HITS))
-    while True:
-        hits = cycles_of(ranked, thinning=thinning, seed=seed).count()
-        if hits >= ENOUGH_HITS or thinning == LEAST_THINNING:
-            return small_table(edges.sparkSession, [(hits * thinning,)], "triangles bigint")
-        thinning = max(LEAST_THINNING, thinning * (hits + 1) // (2 * ENOUGH_HITS))
+    spark, draw = edges.sparkSession, uniform_draw(seed, "src", "dst")
+    share, wider = 0.0, min(FIRST_SAMPLE_SHARE, FIRST_SAMPLE_EDGES / max(edges.count(), 1))
+    edges, found, squares = edges.where("src <> dst").select("src", "dst"), 0, 0.0
+    degrees = _high_degrees(edges)
+    while wider > share:
+        with scratch_scope(spark):
+            more, more_squares = _probe(edges, degrees, (draw >= share) & (draw < wider))
+        share, found, squares = wider, found + more, squares + more_squares
+        # A sample with few finds says little, so it is widened only so far at a time.
+        while wider < 16 * share and not _is_precise(wider, found / share, squares / share, tolerance):
+            wider = min(1.0, 1.5 * wider)
+    degrees.discard()
+    return small_table(spark, [(round(found / share),)], "triangles bigint")
 
 
 def account_triangles(edges: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 
 from followgraph.operators import paths, triangles
 from followgraph.operators.edges import BUNDLE_SIZE
+from followgraph.queries.inputs import stored_edges
 from tests import brute_force
 from tests.builders import CLEAN_GRAPH, edge_table, messy_graph, rows_of
+from tests.measures import shuffled
 
 # Edges, then their numbers of paths, of open paths, and of triangles under each rule.
 CASES = {
@@ -68,7 +70,17 @@ def test_estimate_is_close_and_repeatable_when_one_edge_closes_many_triangles(sp
 
 
 def test_estimate_samples_more_when_it_finds_too_few_triangles(spark, monkeypatch):
-    monkeypatch.setattr(triangles, "ENOUGH_HITS", 100)
+    monkeypatch.setattr(triangles, "FIRST_SAMPLE_EDGES", 2000)
     separate = spark.range(900).selectExpr("id AS src", "id - id % 3 + (id + 1) % 3 AS dst")
     long_chain = spark.range(1000, 200_000).selectExpr("id", "id + 1")
     assert triangles.estimate_triangle_count(separate.union(long_chain)).first().triangles == pytest.approx(300, abs=99)
+
+
+def test_estimate_shuffles_a_fraction_of_what_the_exact_count_does(spark, data_root):
+    edges = stored_edges(spark, f"{data_root}/sf0.1")
+    with shuffled(spark) as exactly:
+        exact = triangles.triangle_count(edges).first().triangles
+    with shuffled(spark) as roughly:
+        estimate = triangles.estimate_triangle_count(edges).first().triangles
+    assert estimate == pytest.approx(exact, rel=0.05)
+    assert roughly.bytes < exactly.bytes / 3
