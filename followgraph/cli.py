@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.functions.records import BRACKETS
-from followgraph.jobs import clustering, edge_files, maintenance, motifs, ranking, traversal
+from followgraph.jobs import clustering, edge_files, maintenance, motifs, periods, ranking, renumbering, traversal
 from followgraph.plans.scratch import scratch_scope
 from followgraph.queries.catalog import reports
 from followgraph.session import get_session
@@ -34,6 +34,9 @@ def write_report(spark: SparkSession, report: str, data_dir: str, output_dir: st
 COMMANDS: dict[str, Job] = {
     "load-edges": edge_files.load_edges,
     "count-followers": edge_files.count_followers,
+    "adjacency-lists": edge_files.write_adjacency_lists,
+    "sample-sources": edge_files.write_sampled_sources,
+    "renumber-accounts": renumbering.renumber_accounts,
     "two-hop-paths": motifs.list_two_hop_paths,
     "closing-edges": motifs.count_closing_edges,
     "closed-paths": motifs.count_closed_paths,
@@ -42,12 +45,14 @@ COMMANDS: dict[str, Job] = {
     "shortest-paths": traversal.find_shortest_paths,
     "traverse": traversal.traverse,
     "resume-traversal": traversal.resume_traversal,
+    "traverse-sample": traversal.traverse_from_sample,
     "kmeans": clustering.cluster_counts,
     "finish-kmeans": clustering.finish_clustering,
     "cluster-followers": clustering.cluster_followers,
     "merge-events": maintenance.merge_events,
     "upsert-counts": maintenance.upsert_counts,
     "update-distances": maintenance.update_distances,
+    "update-periods": periods.update_periods,
     "stream": launch.run_stream,
     "report": write_report,
 }
@@ -60,6 +65,8 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "quarantine_dir": {"help": "folder to write bad lines to"},
     "paths_dir": {"help": "folder to write the open two-hop paths to"},
     "counts_dir": {"help": "folder to write the follower counts to"},
+    "sources_dir": {"help": "folder to write the sampled sources to"},
+    "lists_dir": {"help": "folder to write the adjacency lists to"},
     "state_dir": {"help": "folder of traversal state files"},
     "centroid_dir": {"help": "folder of centroid files"},
     "data_dir": {"help": "folder of the Parquet tables that reports read"},
@@ -74,6 +81,9 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "max_id": {"type": int, "help": "use only the edges whose ends are both at most this id"},
     "k": {"type": int, "help": "number and length of the chains"},
     "source": {"type": int, "help": "account to start from"},
+    "rate": {"type": float, "help": "probability with which a line is drawn"},
+    "size": {"type": int, "help": "number of drawn lines to keep"},
+    "seed": {"type": int, "help": "equal seeds give equal samples"},
     "iterations": {"type": int, "help": "number of iterations"},
     "max_iterations": {"type": int, "help": "greatest number of iterations"},
     "seeds": {"type": float, "nargs": "+", "help": "starting centroids"},

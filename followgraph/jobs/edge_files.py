@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.operators.adjacency import adjacency_lists
 from followgraph.operators.degrees import follower_counts
+from followgraph.operators.sampling import sample_edge_rows
 from followgraph.plans.snapshot import measured, store
 from followgraph.sources import files
 from followgraph.sources.sinks import write_csv, write_lines, write_records, write_table
@@ -65,3 +66,33 @@ def export_adjacency_lists(edges: DataFrame, output_dir: str) -> DataFrame:
         "bigint(octet_length(line) - octet_length(replace(line, ','))) AS degree",
         "coalesce(get(fields, 1), '') AS neighbors",
     )
+
+
+def write_adjacency_lists(spark: SparkSession, input_dir: str, output_dir: str, on_bad: str = "fail") -> DataFrame:
+    """Turn edge text into one ``id,n1,n2,...`` line per account, in place of any earlier output.
+
+    Returns ``(id, degree, neighbors)`` as read back.
+    """
+    return export_adjacency_lists(store(read_edges(spark, input_dir, on_bad)).frame, output_dir)
+
+
+def export_sampled_sources(edges: DataFrame, output_dir: str, rate: float, size: int, seed: int) -> DataFrame:
+    """Write the follower of each sampled edge on a line, in place of any earlier output. Returns ``(id)``."""
+    write_csv(sample_edge_rows(edges, rate, size, seed).select("src"), output_dir, replace=True)
+    return read_integers(edges.sparkSession, output_dir, "id")
+
+
+def write_sampled_sources(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rate: float = 0.3,
+    size: int = 20,
+    seed: int = 42,
+    on_bad: str = "fail",
+) -> DataFrame:
+    """Pick sources for traversals by sampling the lines of edge text, so that those who follow many are likelier.
+
+    Earlier output is replaced. Returns ``(id)``, once per kept line, as read back.
+    """
+    return export_sampled_sources(read_edges(spark, input_dir, on_bad), output_dir, rate, size, seed)

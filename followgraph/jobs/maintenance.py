@@ -11,12 +11,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followgraph.functions.named import named
 from followgraph.functions.times import DAY_MICROS, utc_day
 from followgraph.operators.degrees import follower_counts
 from followgraph.operators.edges import complete_edges
-from followgraph.operators.events import CHANGE_SCHEMA, apply_changes, last_changes, latest_per_pair
+from followgraph.operators.events import CHANGE_SCHEMA, apply_changes, last_changes, latest_per_pair, original_changes
 from followgraph.operators.traversal import distances, refresh_distances, start_at
-from followgraph.plans.skew import lookup
+from followgraph.plans.indexed import IndexedTable
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import read_edge_table, read_event_table
 from followgraph.sources.versioned import VersionedTable, newest_by
@@ -34,25 +35,6 @@ def daily_batches(events: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield events.where((F.col("logged_at") >= opens) & (F.col("logged_at") < closes))
 
 
-def _create(table: VersionedTable, rows: DataFrame) -> None:
-    if table.latest_version() >= 0:
-        raise FileExistsError(f"there already is a table in {table.folder}")
-    table.replace(0, rows)
-
-
-def _next_version(table: VersionedTable) -> int:
-    latest = table.latest_version()
-    if latest < 0:
-        raise FileNotFoundError(f"there is no table in {table.folder}; create it first")
-    return latest + 1
-
-
-def _as_changes(edges: DataFrame) -> DataFrame:
-    """The distinct edges of a graph, as changes that are older than any event."""
-    unchanged = ["true AS present", "timestamp(NULL) AS changed_at", "bigint(NULL) AS event_id"]
-    return complete_edges(edges).distinct().selectExpr("*", *unchanged)
-
-
 def _current_pairs(rows: DataFrame) -> DataFrame:
     """Each pair's latest row. Most pairs have only their original one, and needn't be aggregated."""
     changed = latest_per_pair(rows.where("changed_at IS NOT NULL"))
@@ -60,6 +42,10 @@ def _current_pairs(rows: DataFrame) -> DataFrame:
     return changed.unionByName(untouched.selectExpr("*", "true AS present"), allowMissingColumns=True)
 
 
+def _pair_states(spark: SparkSession, folder: str) -> IndexedTable:
+    return IndexedTable(spark, folder, CHANGE_SCHEMA, ("src", "dst"), _current_pairs)
+
+
 class EdgeTable:
     """The current follower graph.
 
@@ -72,11 +58,12 @@ class EdgeTable:
 
     def create(self, edges: DataFrame) -> None:
         """Store the distinct edges of the graph as it was before any event."""
-        _create(self._table, _as_changes(edges))
+        self._table.require_new()
+        self._table.replace(0, original_changes(edges))
 
     def merge(self, events: DataFrame) -> None:
         """Apply a batch of events, at a cost that depends only on the batch."""
-        self._table.append(_next_version(self._table), last_changes(events))
+        self._table.append(self._table.next_version(), last_changes(events))
 
     def read(self) -> DataFrame:
         """``(src, dst, changed_at)``; the time is null for an edge that no event has touched."""
@@ -87,32 +74,35 @@ class FollowerCountTable:
     """Each account's distinct followers, with the numbers ``gained`` and ``lost`` since the table was created.
 
     The state of every pair is kept beside the counts, because a follow of a present pair must not count. A batch
-    rewrites only the accounts whose followers it changes. Its counts are written last, and it takes effect then.
+    looks up its own pairs and accounts, shuffles neither table, and rewrites only the accounts whose followers it
+    changes. Its counts are written last, and it takes effect then.
     """
 
     COUNTS = ("followers", "gained", "lost")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", CHANGE_SCHEMA, _current_pairs)
+        self._pairs = _pair_states(spark, f"{folder}/pairs")
         schema = "id bigint, followers bigint, gained bigint, lost bigint"
-        self._counts = VersionedTable(spark, f"{folder}/counts", schema, newest_by("id"))
+        self._counts = IndexedTable(spark, f"{folder}/counts", schema, ("id",), newest_by("id"))
 
     def create(self, edges: DataFrame) -> None:
         """Store the counts of the graph as it was before any event."""
-        if self._counts.latest_version() < 0:
-            edges = self._pairs.replace(0, _as_changes(edges))
-        _create(self._counts, follower_counts(edges).selectExpr("*", "0L AS gained", "0L AS lost"))
+        self._counts.require_new()
+        edges = self._pairs.replace(0, original_changes(edges))
+        self._counts.replace(0, follower_counts(edges).selectExpr("*", "0L AS gained", "0L AS lost"))
 
     def upsert(self, events: DataFrame) -> None:
         """Apply a batch of events: update the accounts that it changes, insert new ones and keep the rest."""
-        version = _next_version(self._counts)
+        version = self._counts.next_version()
         changes = store(last_changes(events))
-        steps = self._flips(changes, version).groupBy(F.col("dst").alias("id")).agg(
-            F.expr("sum(step) AS followers_step"),
-            F.expr("sum(if(original, 0, step)) AS gained_step"),
-            F.expr("sum(if(original, -step, 0)) AS lost_step"),
+        sums = named(
+            followers_step="sum(step)",
+            gained_step="sum(if(original, 0, step))",
+            lost_step="sum(if(original, -step, 0))",
         )
-        updated = steps.join(self.read(), "id", "left").selectExpr(
+        steps = store(self._flips(changes, version).groupBy(F.col("dst").alias("id")).agg(*sums))
+        before = newest_by("id")(self._counts.matching(steps, version - 1))
+        updated = steps.frame.join(before, "id", "left").selectExpr(
             "id", *(f"coalesce({name}, 0) + {name}_step AS {name}" for name in self.COUNTS)
         )
         self._pairs.append(version, changes.frame)
@@ -124,36 +114,41 @@ class FollowerCountTable:
 
     def _flips(self, changes: Snapshot, version: int) -> DataFrame:
         """``(dst, step, original)`` for each pair that the changes add (step 1) or remove (step -1)."""
-        touched = changes.select("src", "dst")
-        past = lookup(self._pairs.read_unmerged(version - 1), touched, "src", "dst", how="left_semi")
-        first = lookup(self._pairs.read(0), touched, "src", "dst", how="left_semi")
-        before = latest_per_pair(past).toDF("src", "dst", "was_present", "was_changed_at", "was_event_id")
+        # Only the rows of version 0 lack a time, and that version is never folded into a later one.
+        past = named(was="max((changed_at, event_id, present))", original="max(changed_at IS NULL)")
+        before = self._pairs.matching(changes, version - 1).groupBy("src", "dst").agg(*past)
         return (
             changes.frame.join(before, ["src", "dst"], "left")
-            .where("was_changed_at IS NULL OR (changed_at, event_id) > (was_changed_at, was_event_id)")
-            .where("present <> coalesce(was_present, false)")
-            .join(first.selectExpr("src", "dst", "true AS original"), ["src", "dst"], "left")
+            .where("was.changed_at IS NULL OR (changed_at, event_id) > (was.changed_at, was.event_id)")
+            .where("present <> coalesce(was.present, false)")
             .selectExpr("dst", "if(present, 1L, -1L) AS step", "coalesce(original, false) AS original")
         )
 
 
 class DistanceTable:
-    """The hop distances ``(id, dist)`` of the accounts that one source reaches."""
+    """The hop distances ``(id, dist)`` of the accounts that one source reaches.
+
+    The last event of every pair is kept beside the distances, so that a late event can't undo a newer one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = VersionedTable(spark, folder, "id bigint, dist int")
+        self._pairs = _pair_states(spark, f"{folder}/pairs")
 
     def create(self, edges: DataFrame, source: int) -> None:
         """Store the distances from a source in the graph as it was before any event."""
-        _create(self._table, distances(edges, start_at(edges.sparkSession, source)))
+        self._table.require_new()
+        self._table.replace(0, distances(edges, start_at(edges.sparkSession, source)))
 
     def refresh(self, edges: DataFrame, events: DataFrame) -> DataFrame:
         """Store the distances after ``events``, given the ``edges`` from before them.
 
         Returns ``(id, old_dist, new_dist)`` for the accounts whose distance changed; null means out of reach.
         """
-        version, old = _next_version(self._table), self.read()
-        changes = store(last_changes(events)).frame
+        version, old = self._table.next_version(), self.read()
+        arrived = store(last_changes(events))
+        past = self._pairs.matching(arrived, version - 1).drop("version")
+        changes = self._pairs.append(version, store(latest_per_pair(arrived.frame.unionByName(past))).frame)
         new = self._table.replace(version, refresh_distances(store(apply_changes(edges, changes)).frame, old, changes))
         both = old.toDF("id", "old_dist").join(new.toDF("id", "new_dist"), "id", "full")
         return both.where("old_dist IS DISTINCT FROM new_dist")

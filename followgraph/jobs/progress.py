@@ -4,27 +4,36 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from followgraph.plans.snapshot import Snapshot, measured
 from followgraph.sources import files
 from followgraph.sources.versioned import VersionedTable
 
+FINISHED_MARKER = "_FINISHED"
+
+
+def _describe_files(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """A digest of the names, sizes and times of the files that Spark finds under paths or patterns; none is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return tuple(found.selectExpr("count(1)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
 
 def progress_table(
     spark: SparkSession, output: str, inputs: Sequence[str], parameters: Sequence[object], schema: str
 ) -> VersionedTable:
-    """The table under ``<output>.progress`` whose version n is the job's state after iteration n.
+    """The table under ``<output>.progress`` that holds, as of version n, the job's state after iteration n.
 
     Its folder is named after the input files and parameters, so a run never continues from the state of another.
+    Nor does it continue from a run that :func:`mark_finished` has closed.
     """
-    identity = repr([[(path, files.entries(spark, path)) for path in inputs], list(parameters)])
-    name = hashlib.sha256(identity.encode()).hexdigest()[:16]
-    return VersionedTable(spark, f"{output.rstrip('/')}.progress/{name}", schema)
+    identity = repr([list(inputs), _describe_files(spark, inputs), list(parameters)])
+    prefix = f"{output.rstrip('/')}.progress/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+    run = next(run for run in count() if not files.exists(spark, f"{prefix}-{run}/{FINISHED_MARKER}"))
+    return VersionedTable(spark, f"{prefix}-{run}", schema)
 
 
-def save_progress(table: VersionedTable, iteration: int, state: DataFrame, **metrics: str) -> Snapshot:
-    """Save the state after an iteration, and return it as read back and partitioned by ``id``, with its metrics."""
-    observed, values = measured(state, **metrics)
-    return Snapshot(table.replace(iteration, observed).repartition("id"), values())
+def mark_finished(progress: VersionedTable) -> None:
+    """Record that the run has written its output, so that the next one starts afresh."""
+    files.create_marker(progress.spark, f"{progress.folder}/{FINISHED_MARKER}")

@@ -6,12 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followgraph.jobs.progress import progress_table, save_progress
+from followgraph.jobs.progress import mark_finished, progress_table
 from followgraph.operators.edges import CHAIN_DUMMY, chain_graph, complete_edges
 from followgraph.operators.pagerank import RANK_METRICS, STATE_SCHEMA, initial_ranks, next_ranks, pagerank, top_ranked
 from followgraph.operators.top import top_k
 from followgraph.plans.propagation import cached_graph
-from followgraph.plans.snapshot import store
+from followgraph.plans.snapshot import Snapshot, measured, store
 from followgraph.sources import files
 from followgraph.sources.sinks import write_records, write_table
 from followgraph.sources.tables import read_edge_table, read_rank_table
@@ -47,8 +47,8 @@ def continue_pagerank(
 ) -> DataFrame:
     """Run PageRank from stored ranks, for example after the graph has changed, saving every iteration.
 
-    The stored ranks are scaled to sum to 1 over the graph's accounts. Running the job again goes on from the last
-    saved iteration. The output, a table ``(id, start_pr, pr)``, can be the next run's ``rank_table``.
+    The stored ranks are scaled to sum to 1 over the graph's accounts. A stopped job that is run again goes on from
+    the last saved iteration. The output, a table ``(id, start_pr, pr)``, can be the next run's ``rank_table``.
     """
     progress = progress_table(spark, output_dir, [edge_table, rank_table], [], STATE_SCHEMA)
     done = min(progress.latest_version(), iterations)
@@ -56,7 +56,10 @@ def continue_pagerank(
         start = initial_ranks(graph, read_rank_table(spark, rank_table))
         state = graph.advance(progress.read(done), **RANK_METRICS) if done > 0 else start
         for iteration in range(max(done, 0) + 1, iterations + 1):
-            state = save_progress(progress, iteration, next_ranks(graph, start, state), **RANK_METRICS)
+            ranks, totals = measured(next_ranks(graph, start, state), **RANK_METRICS)
+            state = Snapshot(progress.replace(iteration, ranks).repartition("id"), totals())
             log.info("iteration %d: total rank %.12f", iteration, state.metrics["total"])
         ranks = start.frame.selectExpr("id", "pr AS start_pr").join(state.frame.select("id", "pr"), "id")
-        return write_table(ranks, output_dir, replace=True)
+        written = write_table(ranks, output_dir, replace=True)
+    mark_finished(progress)
+    return written

@@ -7,14 +7,28 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.jobs.progress import progress_table, save_progress
+from followgraph.functions.named import named
+from followgraph.jobs.edge_files import export_adjacency_lists, export_sampled_sources
+from followgraph.jobs.progress import mark_finished, progress_table
 from followgraph.operators.adjacency import adjacency_lists
-from followgraph.operators.traversal import distances, first_state, next_hop, shortest_paths, start_at, with_unreached
-from followgraph.plans.propagation import FRONTIER_METRICS, cached_graph
-from followgraph.plans.snapshot import store
+from followgraph.operators.multi_source import distances_from_each
+from followgraph.operators.traversal import (
+    SEARCH_METRICS,
+    distances,
+    next_hop,
+    shortest_paths,
+    start_at,
+    unfinished_edges,
+    with_unreached,
+)
+from followgraph.plans.propagation import STEPS_PER_CHECKPOINT, cached_graph
+from followgraph.plans.pruning import FRONTIER_METRICS, ShrinkingGraph
+from followgraph.plans.skew import HotKeys
+from followgraph.plans.snapshot import measured, store, store_instead
 from followgraph.sources import files
 from followgraph.sources.sinks import write_csv, write_records
 from followgraph.sources.text import UNVISITED, UNVISITED_DIST, VISITED, read_edges, read_integers, read_states
+from followgraph.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -48,39 +62,44 @@ def _with_lists(accounts: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _write_state(state: DataFrame, output_dir: str, replace: bool) -> None:
-    """Write ``(id, status, dist, neighbors)`` as state lines.
-
-    The format can't hold a dist above ``UNVISITED_DIST``. Such an account is written as unvisited, so that the
-    files stay readable and resuming from them finds its distance again.
-    """
-    lines = state.select(
-        "id",
-        F.when(F.col("dist") > UNVISITED_DIST, UNVISITED).otherwise(F.col("status")).alias("status"),
-        F.least("dist", F.lit(UNVISITED_DIST)).alias("dist"),
-        F.array_remove(F.array("neighbors"), "").alias("neighbors"),
-    )
+    """Write ``(id, status, dist, neighbors)`` as state lines."""
+    lines = state.select("id", "status", "dist", F.array_remove(F.array("neighbors"), "").alias("neighbors"))
     write_csv(lines, output_dir, replace)
 
 
+def _search_and_save(edges: DataFrame, start: DataFrame, progress: VersionedTable) -> None:
+    """Go on with a search until it ends. Version n of ``progress`` adds the accounts that hop n reaches."""
+    hop = max(progress.latest_version(), 0)
+    with cached_graph(edges) as whole, ShrinkingGraph(whole, unfinished_edges) as part:
+        known = start.union(progress.read()).selectExpr("*", f"dist = {hop} AS active")
+        saved = whole.advance(known.repartition("id"), **FRONTIER_METRICS)
+        state, frontier = saved.frame, saved.metrics["frontier"]
+        while frontier:
+            hop += 1
+            arriving, counted = measured(next_hop(part.graph, state).where("active"))
+            arrived = progress.append(hop, arriving).selectExpr("*", "true AS active")
+            state = state.selectExpr("id", "dist", "false AS active").union(part.graph.keep(arrived.repartition("id")))
+            frontier = counted()["rows"]
+            log.info("hop %d: %d accounts reached", hop, frontier)
+            if frontier and hop % STEPS_PER_CHECKPOINT == 0:
+                state = part.prune(part.graph.advance(state, **SEARCH_METRICS))
+
+
 def traverse(spark: SparkSession, input_dir: str, output_dir: str, source: int = 2, on_bad: str = "fail") -> DataFrame:
     """Search hop by hop from a source, saving every hop, and write ``id,status,dist,n1,n2,...`` lines.
 
-    Running the job again on the same input goes on from the last saved hop. Earlier output is replaced.
-    Returns ``(id, status, dist, neighbors)``.
+    If the job was stopped, running it again on the same input goes on from the last saved hop. Earlier output is
+    replaced. An account that follows very many is written as several lines. Returns ``(id, status, dist, neighbors)``.
     """
-    progress = progress_table(spark, output_dir, [input_dir], [source], "id bigint, dist int, active boolean")
-    edges = store(read_edges(spark, input_dir, on_bad)).frame
-    hop = max(progress.latest_version(), 0)
-    with cached_graph(edges) as graph:
-        first = progress.read() if hop else first_state(start_at(spark, source))
-        state = graph.advance(first, **FRONTIER_METRICS)
-        while state.metrics["frontier"]:
-            hop += 1
-            state = save_progress(progress, hop, next_hop(graph, state.frame), **FRONTIER_METRICS)
-            log.info("hop %d: %d accounts reached", hop, state.metrics["frontier"])
-    final = store(_final_state(_with_lists(state.frame, adjacency_lists(edges)))).frame
-    _write_state(final, output_dir, replace=True)
-    return final
+    progress = progress_table(spark, output_dir, [input_dir], [source], "id bigint, dist int")
+    edges, start = store(read_edges(spark, input_dir, on_bad)).frame, start_at(spark, source)
+    _search_and_save(edges, start, progress)
+    reached = start.union(progress.read())
+    lines = store(_final_state(_with_lists(reached, adjacency_lists(edges, split_long=True)))).frame
+    _write_state(lines, output_dir, replace=True)
+    mark_finished(progress)
+    # A list that was split is only put together if somebody reads the result.
+    return _final_state(_with_lists(reached, adjacency_lists(edges))) if HotKeys(edges, "src") else lines
 
 
 def resume_traversal(spark: SparkSession, state_dir: str, output_dir: str, on_bad: str = "fail") -> DataFrame:
@@ -97,3 +116,32 @@ def resume_traversal(spark: SparkSession, state_dir: str, output_dir: str, on_ba
     lists = adjacency_lists(edges, include_sinks=False, split_long=True)
     _write_state(_final_state(_with_lists(accounts, lists)), output_dir, replace=False)
     return _final_state(accounts)
+
+
+def traverse_from_sample(
+    spark: SparkSession,
+    input_dir: str,
+    sources_dir: str,
+    lists_dir: str,
+    output_dir: str,
+    rate: float = 0.3,
+    size: int = 20,
+    seed: int = 42,
+    on_bad: str = "fail",
+) -> DataFrame:
+    """Sample sources from edge text, write adjacency lists, and from those a ``source,id,dist`` line per distance.
+
+    Earlier output is replaced. Returns ``(source, picks, degree, reached, max_dist, total_dist)``: how often each
+    source was drawn, how many edges leave it, and the number, greatest and sum of its distances.
+    """
+    edges = store(read_edges(spark, input_dir, on_bad))
+    sources = export_sampled_sources(edges.frame, sources_dir, rate, size, seed)
+    lists = export_adjacency_lists(edges.frame, lists_dir)
+    listed = lists.where("degree > 0").selectExpr("id AS src", "explode(split(neighbors, ',')) AS dst")
+    edges = store_instead(edges, listed.selectExpr("src", "bigint(dst) AS dst"))
+    write_csv(distances_from_each(edges.frame, sources).select("source", "id", "dist"), output_dir, replace=True)
+
+    totals = named(reached="count(1)", max_dist="int(max(dist))", total_dist="sum(dist)")
+    reach = read_integers(spark, output_dir, "source", "id", "dist").groupBy("source").agg(*totals)
+    picked = store(sources.groupBy("id").agg(F.expr("int(count(1)) AS picks")))
+    return lists.join(picked.join_side(), "id").selectExpr("id AS source", "picks", "degree").join(reach, "source")

@@ -6,15 +6,22 @@ by level, and shares every account out among those just before it, in proportion
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.operators.edges import reversed_edges, simple_edges
-from followgraph.operators.traversal import first_state, start_at
+from followgraph.operators.edges import simple_edges
+from followgraph.operators.traversal import SEARCH_METRICS, first_state, start_at, unfinished_edges
+from followgraph.plans import settings
 from followgraph.plans.propagation import CachedGraph, cached_graph, merge_messages
-from followgraph.plans.snapshot import store
+from followgraph.plans.pruning import settle
+from followgraph.plans.skew import attach_to_ends, lookup
+from followgraph.plans.snapshot import Snapshot, store, store_instead
+
+# Levels are walked back together as long as their numbers of edges are within this factor of each other.
+BAND_SPREAD = 8
 
 
 def _count_routes(graph: CachedGraph, state: DataFrame) -> DataFrame:
@@ -37,6 +44,22 @@ def _credit_level(backward: CachedGraph, state: DataFrame) -> DataFrame:
     ).where("dist IS NOT NULL")
 
 
+def _uncredited_edges(edges: DataFrame, state: Snapshot) -> DataFrame:
+    return lookup(edges, state.where("turn > 0").select("id AS dst"), "dst", how="left_semi")
+
+
+def _bands(edges_into: Mapping[int, int], few: int) -> Iterator[tuple[int, int]]:
+    """``(near, far)``: runs of levels of like size, the farthest first, so that a thin tail never scans the core."""
+    far, sizes = len(edges_into), []
+    for level in range(far, 0, -1):
+        size = max(edges_into[level], few)
+        sizes = [min([*sizes, size]), max([*sizes, size])]
+        if sizes[1] > BAND_SPREAD * sizes[0]:
+            yield level, far
+            far, sizes = level, [size]
+    yield 0, far
+
+
 def route_brokers(edges: DataFrame, source: int = 1) -> DataFrame:
     """``(id, dist, routes, brokered)`` for the source and each account that it reaches.
 
@@ -46,11 +69,18 @@ def route_brokers(edges: DataFrame, source: int = 1) -> DataFrame:
     follows = store(simple_edges(edges))
     root = first_state(start_at(edges.sparkSession, source)).selectExpr("*", "1D AS routes")
     with cached_graph(follows.frame) as forward:
-        counted = forward.settle(root, partial(_count_routes, forward))
-    depth = counted.frame.agg(F.max("dist")).first()[0]
-    waiting = counted.frame.selectExpr("*", "0D AS brokered", f"{depth} - dist AS turn")
-    with cached_graph(reversed_edges(follows.frame)) as backward:
-        credited = backward.settle(waiting, partial(_credit_level, backward))
-    counted.discard()
-    follows.discard()
-    return credited.frame.select("id", "dist", "routes", "brokered")
+        counted = settle(forward, root, _count_routes, unfinished_edges, **SEARCH_METRICS)
+    on_routes = attach_to_ends(follows.frame, counted.select("id", "dist")).where("dst_dist = src_dist + 1")
+    back = store_instead(follows, on_routes.selectExpr("dst AS src", "src AS dst", "dst_dist AS level"))
+    edges_into = dict(back.frame.groupBy("level").count().collect())
+
+    uncredited = counted.frame.selectExpr("id", "dist", "routes", "0D AS brokered")
+    parts = [uncredited.where(f"dist = {len(edges_into)}")]
+    for near, far in _bands(edges_into, settings.rows_per_key(edges.sparkSession)):
+        waiting = uncredited.where(f"dist >= {near} AND dist < {far}").union(parts[-1].where(f"dist = {far}"))
+        waiting = waiting.selectExpr("*", f"{far} - dist AS turn", "true AS active")
+        with cached_graph(back.frame.where(f"level > {near} AND level <= {far}").drop("level")) as backward:
+            credited = settle(backward, waiting.repartition("id"), _credit_level, _uncredited_edges)
+        parts.append(credited.frame.where(f"dist < {far}").select(uncredited.columns))
+    back.discard()
+    return reduce(DataFrame.union, parts)

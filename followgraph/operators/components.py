@@ -11,6 +11,7 @@ from followgraph.functions.draws import seeded_hash
 from followgraph.operators.degrees import edge_counts
 from followgraph.operators.edges import both_ways, complete_edges, edge_ends, links
 from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
+from followgraph.plans.pruning import settle
 from followgraph.plans.skew import attach_to_ends, lookup
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
@@ -70,6 +71,20 @@ def _pass_on_relatives(graph: CachedGraph, state: DataFrame) -> DataFrame:
     return keep_least(state, offers)
 
 
+def _lowering_edges(edges: DataFrame, state: Snapshot) -> DataFrame:
+    """The edges whose target may yet be lowered by their origin. No future offer is below the least active value."""
+
+    def may_fall(end: str, kind: str) -> str:
+        least = state.metrics[f"least_{kind}"]
+        return "false" if least is None else f"({end}_{kind} > {least}L) IS NOT false"
+
+    def may_lower(kind: str) -> str:
+        return f"{may_fall('dst', kind)} AND (src_active OR {may_fall('src', kind)})"
+
+    described = attach_to_ends(edges, state, "left", may_drop_repeats=True)
+    return described.where(f"if(turned, {may_lower('descendant')}, {may_lower('ancestor')})")
+
+
 def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
     """``(id, ancestor, descendant)``: the least priority that reaches an account, and the least that it reaches.
 
@@ -83,7 +98,8 @@ def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
         active = F.col("id") == through.metrics["pivot"] if pivot_only else F.lit(True)
         priority = F.when(active, F.xxhash64("id"))
         seeds = through.frame.select("id", priority, priority, active).toDF("id", "ancestor", "descendant", "active")
-        return graph.settle(seeds, partial(_pass_on_relatives, graph)).select("id", "ancestor", "descendant")
+        least = {f"least_{kind}": f"min(if(active, {kind}, NULL))" for kind in ("ancestor", "descendant")}
+        return settle(graph, seeds, _pass_on_relatives, _lowering_edges, **least).select("id", "ancestor", "descendant")
 
 
 def _strong_labels(edges: DataFrame) -> DataFrame:
@@ -95,18 +111,18 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
     graph takes out the giant component.
     """
     settled = edge_ends(edges).selectExpr("id", "bigint(NULL) AS label")
-    remaining, first_pass = edges.where("src <> dst"), True
-    while True:
-        relatives = _least_relatives(remaining, pivot_only=first_pass)
+    kept: Snapshot | None = None
+    while kept is None or kept.rows:
+        remaining = kept.frame if kept else edges.where("src <> dst")
+        relatives = _least_relatives(remaining, pivot_only=kept is None)
         settled = settled.union(relatives.frame.where("ancestor = descendant").select("id", "ancestor"))
         undecided = relatives.where("(ancestor = descendant) IS NOT true")
         agreeing = attach_to_ends(remaining, undecided, may_drop_repeats=True).where(
             "src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant"
         )
-        kept = store(agreeing.select("src", "dst"))
-        if not kept.rows:
-            return settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label"))
-        remaining, first_pass = kept.frame, False
+        kept = store_instead(kept, agreeing.select("src", "dst"))
+    kept.discard()
+    return settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -126,7 +142,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return lookup(labels.frame, store(groups), "label").select("id", "component", "size", "closed")
 
 
-def _peel(graph: CachedGraph, k: int, state: DataFrame) -> DataFrame:
+def _peel(k: int, graph: CachedGraph, state: DataFrame) -> DataFrame:
     """One step on ``(id, core_neighbors, active)``: the active accounts leave, and their neighbors lose them."""
     remaining = "max(core_neighbors) - coalesce(max(lost), 0)"
     losses = graph.gather(state.where("active"), lost="count(1)")
@@ -134,13 +150,17 @@ def _peel(graph: CachedGraph, k: int, state: DataFrame) -> DataFrame:
     return peeled.where("core_neighbors IS NOT NULL")
 
 
+def _edges_among(edges: DataFrame, state: Snapshot) -> DataFrame:
+    return attach_to_ends(edges, state.select("id"), "left_semi")
+
+
 def dense_core(edges: DataFrame, k: int = 5) -> DataFrame:
     """``(id, core_neighbors)``: the largest set of accounts in which each has at least ``k`` neighbors.
 
     Direction, repeats and self-loops are ignored. Accounts with too few neighbors leave, and lower the counts of
-    their neighbors, until none is left to leave. The edges are never rewritten.
+    their neighbors, until none is left to leave.
     """
     with cached_graph(both_ways(links(edges)).drop("turned"), skew_of=both_ways(edges)) as graph:
         degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core_neighbors"))
         first = degrees.withColumn("active", F.col("core_neighbors") < k)
-        return graph.settle(first, partial(_peel, graph, k)).frame.drop("active")
+        return settle(graph, first, partial(_peel, k), _edges_among).frame.drop("active")

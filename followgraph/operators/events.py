@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from followgraph.functions.named import named
 from followgraph.functions.times import DAY_MICROS, micros_between, utc_day
 from followgraph.operators.edges import complete_edges
+from followgraph.plans.skew import HotKeys, number_within
+from followgraph.plans.snapshot import store
 
 CHANGE_SCHEMA = "src bigint, dst bigint, present boolean, changed_at timestamp, event_id bigint"
 
@@ -38,12 +40,36 @@ def latest_per_pair(changes: DataFrame) -> DataFrame:
     return pairs.select("src", "dst", "latest.present", "latest.changed_at", "latest.event_id")
 
 
-def last_changes(events: DataFrame) -> DataFrame:
-    """``CHANGE_SCHEMA`` rows: for each pair, whether its last usable event leaves it ``present``."""
+def as_changes(events: DataFrame) -> DataFrame:
+    """``CHANGE_SCHEMA`` rows: for each usable event, whether it leaves its pair ``present``."""
     usable = events.where(is_usable())
-    return latest_per_pair(
-        usable.selectExpr("src", "dst", "kind = 'follow' AS present", "event_time AS changed_at", "event_id")
-    )
+    return usable.selectExpr("src", "dst", "kind = 'follow' AS present", "event_time AS changed_at", "event_id")
+
+
+def original_changes(edges: DataFrame) -> DataFrame:
+    """The distinct edges of a graph, as changes that are older than any event."""
+    unchanged = ["true AS present", "timestamp(NULL) AS changed_at", "bigint(NULL) AS event_id"]
+    return complete_edges(edges).distinct().selectExpr("*", *unchanged)
+
+
+def last_changes(events: DataFrame) -> DataFrame:
+    """Each pair's last usable event, as a change."""
+    return latest_per_pair(as_changes(events))
+
+
+def follow_periods(changes: DataFrame) -> DataFrame:
+    """``(src, dst, period_no, valid_from, valid_to)`` from the stored, distinct changes of some pairs.
+
+    A follow opens a period unless one is open, and an unfollow closes the open one. A period from before all events
+    has no ``valid_from``, and an open one no ``valid_to``. The changes of a hot pair are numbered by several tasks.
+    """
+    hot = HotKeys(changes, "src", "dst")
+    ordered = store(number_within(changes.withColumn("turn", F.struct("changed_at", "event_id")), hot, "turn")).frame
+    before = ordered.selectExpr("src", "dst", "position + 1 AS position", "present AS was_present")
+    flips = ordered.join(before, ["src", "dst", "position"], "left").where("present <> coalesce(was_present, false)")
+    numbered = number_within(flips.select("src", "dst", "present", "changed_at", "turn"), hot, "turn")
+    ends = named(valid_from="max(if(present, changed_at, NULL))", valid_to="max(if(present, NULL, changed_at))")
+    return numbered.groupBy("src", "dst", F.expr("int((position + 1) div 2) AS period_no")).agg(*ends)
 
 
 def compare_with_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from followgraph.functions.bits import WORD_BITS, bit_mask
 from followgraph.operators.edges import both_ways, complete_edges
 from followgraph.plans.propagation import STEPS_PER_CHECKPOINT, CachedGraph, cached_graph, merge_messages
+from followgraph.plans.pruning import ShrinkingGraph
 from followgraph.plans.scratch import scratch_scope
+from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
 
@@ -39,9 +41,10 @@ class _SharedSearches:
 
     def __init__(self, graph: CachedGraph, searches: Sequence[Search]) -> None:
         self._graph = graph
-        lanes = [(*search, lane // WORD_BITS, bit_mask([lane])) for lane, search in enumerate(searches)]
-        schema = "source bigint, direction string, word int, bit bigint"
+        lanes = [(*search, lane, lane // WORD_BITS, bit_mask([lane])) for lane, search in enumerate(searches)]
+        schema = "source bigint, direction string, lane int, word int, bit bigint"
         self._lanes = small_table(graph.edges.sparkSession, lanes, schema)
+        self._octets = range((len(searches) - 1) // 8 + 1)
         self._words = range((len(searches) - 1) // WORD_BITS + 1)
         inward = [lane for lane, search in enumerate(searches) if search.direction == IN]
         self._inward = [bit_mask(lane for lane in inward if lane // WORD_BITS == word) for word in self._words]
@@ -49,9 +52,12 @@ class _SharedSearches:
 
     def run(self) -> DataFrame:
         """``(source, direction, id, dist)`` for each search and each account that it reaches."""
-        words = F.posexplode(F.array(*(f"fresh_{word}" for word in self._words))).alias("word", "fresh")
-        arrivals = self._arrivals().select("id", "dist", words).join(F.broadcast(self._lanes), "word")
-        return arrivals.where("fresh & bit <> 0").select("source", "direction", "id", "dist")
+        octets = ", ".join(f"int(shiftright(fresh_{octet // 8}, {8 * (octet % 8)}) & 255)" for octet in self._octets)
+        arrivals = self._arrivals().selectExpr("id", "dist", f"posexplode(array({octets})) AS (octet, bits)")
+        # Each search is listed under the 128 values of its octet that have its bit, so the join makes no idle row.
+        listed = self._lanes.selectExpr("*", "int(lane div 8) AS octet", "explode(sequence(1, 255)) AS bits")
+        searches = F.broadcast(listed.where("getbit(bits, lane % 8) = 1"))
+        return arrivals.where("bits > 0").join(searches, ["octet", "bits"]).select("source", "direction", "id", "dist")
 
     def _first_state(self) -> DataFrame:
         bits = [
@@ -61,19 +67,28 @@ class _SharedSearches:
         ]
         return self._lanes.groupBy(F.expr("source AS id")).agg(*bits)
 
-    def _next_hop(self, state: DataFrame) -> DataFrame:
+    def _next_hop(self, graph: CachedGraph, state: DataFrame) -> DataFrame:
         sent, merged = {}, {}
         for word, inward in zip(self._words, self._inward, strict=True):
             sent[f"offer_{word}"] = f"fresh_{word} & if(turned, {inward}L, {~inward}L)"
             seen, offered = f"nvl(max(seen_{word}), 0)", f"nvl(max(offer_{word}), 0)"
             merged |= {f"seen_{word}": f"{offered} | {seen}", f"fresh_{word}": f"{offered} & ~{seen}"}
-        offers = self._graph.gather(
+        offers = graph.gather(
             state.where(self._any_fresh),
             where=" OR ".join(f"{bits} <> 0" for bits in sent.values()),
             **{name: f"bit_or({bits})" for name, bits in sent.items()},
         )
         return merge_messages(state, offers, **merged)
 
+    def _unseen_edges(self, edges: DataFrame, state: Snapshot) -> DataFrame:
+        """The edges into accounts that some search, which is still going that way, hasn't seen."""
+        seen = state.select("id AS dst", *(f"seen_{word}" for word in self._words))
+        missing = (
+            f"({state.metrics[f'going_{word}']}L & if(turned, {inward}L, {~inward}L) & ~nvl(seen_{word}, 0)) <> 0"
+            for word, inward in zip(self._words, self._inward, strict=True)
+        )
+        return lookup(edges, seen, "dst", how="left").where(" OR ".join(missing))
+
     def _arrivals(self) -> DataFrame:
         """The state's rows with fresh bits after every number of hops, which is added as ``dist``.
 
@@ -81,18 +96,20 @@ class _SharedSearches:
         """
         layers: list[Snapshot] = []
         state, hops = self._first_state(), 0
-        while True:
-            parts = []
-            for _ in range(STEPS_PER_CHECKPOINT):
-                held = self._graph.hold(state)
-                parts.append(held.where(self._any_fresh).selectExpr("*", f"{hops} AS dist"))
-                state, hops = self._next_hop(held), hops + 1
-            parts.append(state.selectExpr("*", f"{hops} AS dist"))
-            saved = self._graph.save(_unite(parts), frontier=f"count_if(dist = {hops} AND ({self._any_fresh}))")
-            layers = [*_folded(layers), saved.where(f"dist < {hops}")]
-            if not saved.metrics["frontier"]:
-                return _unite(layer.frame for layer in layers)
-            state = saved.frame.where(f"dist = {hops}").drop("dist")
+        with ShrinkingGraph(self._graph, self._unseen_edges, active=self._any_fresh) as part:
+            while True:
+                graph, states = part.graph, []
+                for _ in range(STEPS_PER_CHECKPOINT):
+                    held = graph.hold(state)
+                    states.append(held.where(self._any_fresh).selectExpr("*", f"{hops} AS dist"))
+                    state, hops = self._next_hop(graph, held), hops + 1
+                states.append(state.selectExpr("*", f"{hops} AS dist"))
+                going = {f"going_{word}": f"bit_or(if(dist = {hops}, fresh_{word}, 0))" for word in self._words}
+                saved = graph.save(_unite(states), **going)
+                layers = [*_folded(layers), saved.where(f"dist < {hops}")]
+                if not any(saved.metrics[name] for name in going):
+                    return _unite(layer.frame for layer in layers)
+                state = part.prune(saved.derive(saved.frame.where(f"dist = {hops}").drop("dist")))
 
 
 def _unite(frames: Iterable[DataFrame]) -> DataFrame:
@@ -127,12 +144,17 @@ def distances_from_each(edges: DataFrame, sources: DataFrame, both_directions: b
     """
     directions = (OUT, IN) if both_directions else (OUT,)
     walked = both_ways(edges) if both_directions else complete_edges(edges).selectExpr("*", "false AS turned")
-    found = small_table(edges.sparkSession, [], "source bigint, direction string, id bigint, dist int")
+    found = nothing = small_table(edges.sparkSession, [], "source bigint, direction string, id bigint, dist int")
+    # The results of many passes are read back by a single scan, so the plan doesn't grow with the sources.
+    stored: list[str] = []
     with cached_graph(walked) as graph:
-        for page in _pages(sources):
+        for number, page in enumerate(_pages(sources), 1):
             searches = [Search(source, direction) for source in page for direction in directions]
             found = found.union(_SharedSearches(graph, searches).run())
-    return found
+            if number % LAYERS_PER_FOLD == 0:
+                stored.append(store(found).folder)
+                found = nothing
+    return found.union(edges.sparkSession.read.parquet(*stored)) if stored else found
 
 
 def hop_histogram(edges: DataFrame, sources: DataFrame) -> DataFrame:

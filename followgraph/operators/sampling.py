@@ -1,11 +1,11 @@
-"""Repeatable samples of edges. An edge's draw is a hash of its ends, so all its copies share one fate."""
+"""Repeatable samples of edges. A draw is a hash of an edge's ends, so it doesn't depend on the order of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from followgraph.functions.draws import uniform_draw
-from followgraph.operators.edges import edge_copies
+from followgraph.operators.edges import edge_bundles, edge_copies
 from followgraph.plans.snapshot import store
 
 OVERSAMPLING = 100
@@ -31,3 +31,12 @@ def sample_sources(edges: DataFrame, fraction: float = 0.3, k: int = 1, seed: in
         if kept.rows == k or share >= fraction:
             return kept.frame.selectExpr("src AS id", "dst")
         share *= OVERSAMPLING
+
+
+def sample_edge_rows(edges: DataFrame, fraction: float = 0.3, k: int = 1, seed: int = 42) -> DataFrame:
+    """``(src, dst)``: ``k`` equally likely rows of a sample in which each copy of an edge has a draw of its own."""
+    if not 0 <= fraction <= 1 or k < 0:
+        raise ValueError("fraction must lie between 0 and 1, and k must not be negative")
+    copies = edge_bundles(edges).selectExpr("src", "dst", "explode(sequence(bundle, bundle + copies - 1)) AS copy")
+    draw = uniform_draw(seed, "src", "dst", "copy")
+    return copies.where(draw < fraction).orderBy(draw, "src", "dst").limit(k).drop("copy")

@@ -6,20 +6,18 @@ so depth is not limited.
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators.edges import complete_edges, edge_ends, simple_edges
 from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
+from followgraph.plans.pruning import settle
 from followgraph.plans.skew import attach_to_ends, join_many, lookup
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 from followgraph.sources.tables import small_table
-from followgraph.sources.text import ACTIVE, UNVISITED, VISITED
+from followgraph.sources.text import ACTIVE, MAX_DIST, UNVISITED, VISITED
 
-# How often a search looks whether pruning would pay. Most searches of a follower graph end before the first look.
-HOPS_BEFORE_PRUNING = 24
+SEARCH_METRICS = {"nearest": "min(if(active, dist, NULL))"}
 
 
 def start_at(spark: SparkSession, source: int) -> DataFrame:
@@ -28,8 +26,8 @@ def start_at(spark: SparkSession, source: int) -> DataFrame:
 
 
 def next_hop(graph: CachedGraph, state: DataFrame) -> DataFrame:
-    """Advance the reached accounts ``(id, dist, active)`` by one hop."""
-    return keep_least(state, graph.gather(state.where("active"), dist="min(dist) + 1"))
+    """Advance the reached accounts ``(id, dist, active)`` by one hop. Distances stop growing at ``MAX_DIST``."""
+    return keep_least(state, graph.gather(state.where("active"), dist=f"least(min(dist), {MAX_DIST - 1}) + 1"))
 
 
 def first_state(starts: DataFrame) -> DataFrame:
@@ -37,35 +35,17 @@ def first_state(starts: DataFrame) -> DataFrame:
     return starts.groupBy("id").agg(F.min("dist").alias("dist"), F.lit(True).alias("active"))
 
 
-def _search(graph: CachedGraph, state: DataFrame) -> tuple[Snapshot, int | None]:
-    """Search to the end, or until most edges leave accounts whose distance is final.
-
-    Returns the state and the dist below which distances are final, or None if all of them are.
-    """
-    while (reached := graph.settle(state, partial(next_hop, graph), HOPS_BEFORE_PRUNING)).metrics["frontier"]:
-        state = reached.frame
-        nearest = state.where("active").agg(F.min("dist")).first()[0]
-        if 2 * graph.follow(state.where(f"dist < {nearest}")).count() > graph.edges.count():
-            return reached, nearest
-    return reached, None
+def unfinished_edges(edges: DataFrame, state: Snapshot) -> DataFrame:
+    """The edges without an end that has its final distance and has passed it on; needs ``SEARCH_METRICS``."""
+    finished = state.where(f"NOT active AND dist <= {state.metrics['nearest']}")
+    return attach_to_ends(edges, finished.select("id"), "left_anti", may_drop_repeats=True)
 
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops.
-
-    A search that runs long sets aside the accounts whose distance is final, with their edges, whenever that halves
-    the graph. Walking down a long chain therefore doesn't scan the whole graph at every hop.
-    """
-    edges, state, finished = complete_edges(edges), first_state(starts), []
-    while True:
-        with cached_graph(edges) as graph:
-            reached, nearest = _search(graph, state)
-        if nearest is None:
-            return reduce(DataFrame.union, finished, reached.frame).select("id", "dist")
-        final = reached.where(f"dist < {nearest}")
-        finished.append(final.frame)
-        edges = store(attach_to_ends(edges, final.select("id"), "left_anti", may_drop_repeats=True)).frame
-        state = reached.frame.where(f"dist >= {nearest}").repartition("id")
+    """``(id, dist)`` for each account reached from ``starts (id, dist)``: the least start dist plus hops."""
+    with cached_graph(complete_edges(edges)) as graph:
+        reached = settle(graph, first_state(starts), next_hop, unfinished_edges, **SEARCH_METRICS)
+    return reached.frame.select("id", "dist")
 
 
 def _edges_leaving(edges: DataFrame, near: Snapshot) -> DataFrame:
@@ -84,7 +64,7 @@ def neighborhoods(edges: DataFrame, sources: DataFrame, hops: int) -> Snapshot:
     near = store(sources.where("id IS NOT NULL").selectExpr("id AS source", "id", "0 AS dist").distinct())
     for hop in range(hops):
         farther = _edges_leaving(edges, near.where(f"dist = {hop}")).selectExpr("source", "dst", "dist + 1")
-        near = store(near.frame.union(farther).groupBy("source", "id").agg(F.min("dist").alias("dist")))
+        near = store_instead(near, near.frame.union(farther).groupBy("source", "id").agg(F.min("dist").alias("dist")))
     return near
 
 
@@ -120,17 +100,15 @@ def shortest_path_routes(edges: DataFrame, source: int = 1) -> DataFrame:
     """
     root = first_state(start_at(edges.sparkSession, source)).selectExpr("*", "bigint(NULL) AS parent")
     with cached_graph(complete_edges(edges)) as graph:
-        tree = graph.settle(root, partial(_grow_tree, graph))
+        tree = settle(graph, root, _grow_tree, unfinished_edges, **SEARCH_METRICS)
     last_steps = tree.frame.selectExpr("id", "dist", "parent", "string(id) AS route", "parent AS anchor")
-    routes = store(last_steps, unfinished="count(anchor)")
-    tree.discard()
+    routes = store_instead(tree, last_steps, unfinished="count(anchor)")
     while routes.metrics["unfinished"]:
         before = routes.select("id AS anchor", "route AS route_before", "anchor AS anchor_before")
         longer = lookup(routes.frame, before, "anchor", how="left").selectExpr(
             "id", "dist", "parent", "concat_ws(',', route_before, route) AS route", "anchor_before AS anchor"
         )
-        routes = store(longer, unfinished="count(anchor)")
-        before.discard()
+        routes = store_instead(routes, longer, unfinished="count(anchor)")
     return routes.frame.drop("anchor")
 
 

@@ -1,0 +1,75 @@
+"""Stored tables in which a batch finds the rows of its keys without shuffling the table.
+
+Every layer is sorted by ``slot``, a short hash of the key, so Parquet's statistics let a scan skip the row groups and
+pages of other slots. The keys go to the table by broadcast. If they are too many for that, they go in several parts,
+each for its own range of slots, so the table is still read at most once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from followgraph.plans import settings
+from followgraph.plans.skew import lookup
+from followgraph.plans.snapshot import Snapshot, store
+from followgraph.sources.versioned import Merge, VersionedTable
+
+SLOTS = 2**16
+MAX_LISTED_SLOTS = 64
+
+
+def _slot_filter(slots: Sequence[int]) -> str:
+    if len(slots) > MAX_LISTED_SLOTS:
+        return f"slot BETWEEN {slots[0]} AND {slots[-1]}"
+    # Parquet would judge an IN list only by its least and greatest value.
+    return " OR ".join(f"slot = {slot}" for slot in slots) or "false"
+
+
+def _parts(sizes: Sequence[tuple[int, int]], capacity: float) -> list[list[int]]:
+    """Cut ``(slot, keys)``, in order, into lists of slots with at most ``capacity`` keys."""
+    parts, filled = [[]], 0
+    for slot, keys in sizes:
+        if filled + keys > capacity:
+            parts.append([])
+            filled = 0
+        parts[-1].append(slot)
+        filled += keys
+    return parts
+
+
+class IndexedTable(VersionedTable):
+    """A versioned table that is searched by ``keys``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], merge: Merge | None = None
+    ) -> None:
+        super().__init__(spark, folder, schema, merge)
+        self._schema = f"{schema}, slot int"
+        self._keys = list(keys)
+        self._slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # With all columns in the order, the rows of a hot key are split over files like any others.
+        return rows.withColumn("slot", self._slot).orderBy("slot", *rows.columns)
+
+    def matching(self, wanted: Snapshot, version: int | None = None) -> DataFrame:
+        """The rows, as of a version and before merging, whose keys occur in ``wanted``."""
+        keys = wanted.frame.select(*self._keys, self._slot.alias("slot")).distinct()
+        sizes = sorted(zip(*keys.groupBy("slot").count().toArrow().to_pydict().values(), strict=True))
+        capacity = settings.broadcast_bytes(self.spark) * wanted.rows / max(wanted.bytes, 1)
+        if any(size > capacity for _, size in sizes):
+            # Not even one slot's keys can be broadcast, so the batch is about as large as any table.
+            asked = wanted.derive(keys.drop("slot"))
+            return lookup(self.read_unmerged(version), asked, *self._keys, how="left_semi")
+
+        def search(slots: Sequence[int]) -> DataFrame:
+            asked = F.broadcast(keys.where(_slot_filter(slots)).drop("slot"))
+            return self.read_unmerged(version, _slot_filter(slots)).join(asked, self._keys, "left_semi")
+
+        *earlier, last = _parts(sizes, capacity)
+        # Storing a part's rows lets go of its broadcast before the next one is made.
+        return reduce(DataFrame.union, (store(search(slots)).frame for slots in earlier), search(last))

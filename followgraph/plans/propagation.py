@@ -8,7 +8,6 @@ bounds the work that a lost executor costs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -16,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.functions.named import named
-from followgraph.plans import settings
+from followgraph.plans import scratch, settings
 from followgraph.plans.skew import HotKeys
 from followgraph.plans.snapshot import Snapshot, checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_CHECKPOINT = 4
-FRONTIER_METRICS = {"frontier": "count_if(active)"}
 
 LOOP_OPTIONS = {
     # Adaptive execution would merge partitions, and so part the states from their edges.
@@ -45,6 +43,7 @@ class CachedGraph:
     """
 
     def __init__(self, edges: DataFrame, hubs: HotKeys, partitions: int) -> None:
+        self.estimated_rows = hubs.estimated_rows
         self._hubs = hubs
         self._cached: list[DataFrame] = []
         self._held: list[DataFrame] = []
@@ -87,10 +86,14 @@ class CachedGraph:
         """
         return rows.checkpoint(eager=False)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the next save."""
+        self._held.append(rows.persist())
+        return rows
+
     def hold(self, state: DataFrame) -> DataFrame:
         """Like :meth:`cut`, for a state that is read more than once; it is cached until the next save."""
-        self._held.append(state.persist())
-        return self.cut(state.select("*"))
+        return self.cut(self.keep(state).select("*"))
 
     def save(self, rows: DataFrame, **metrics: str) -> Snapshot:
         """Checkpoint rows to shared storage, and let go of the held states that led to them."""
@@ -111,18 +114,6 @@ class CachedGraph:
             state = self.hold(step(state)) if done % STEPS_PER_CHECKPOINT else self.advance(step(state)).frame
         return self.advance(step(state), **metrics)
 
-    def settle(self, first: DataFrame, step: Step, pause_after: float = math.inf) -> Snapshot:
-        """Take steps until no account is ``active``. A step from such a state must change nothing.
-
-        The loop also returns at the first checkpoint after ``pause_after`` steps, with a ``frontier`` above 0.
-        """
-        state, done = self.hold(first), 0
-        while True:
-            saved = self.repeat(state, step, STEPS_PER_CHECKPOINT, **FRONTIER_METRICS)
-            state, done = saved.frame, done + STEPS_PER_CHECKPOINT
-            if not saved.metrics["frontier"] or done >= pause_after:
-                return saved
-
     def close(self) -> None:
         """Free the caches. Saved states stay readable."""
         _release(self._held)
@@ -142,6 +133,7 @@ def cached_graph(edges: DataFrame, skew_of: DataFrame | None = None, load: int =
     ``load`` tells how many times heavier than one number the message on an edge is.
     """
     spark = edges.sparkSession
+    scratch.application_folder(spark)
     hubs = HotKeys(edges if skew_of is None else skew_of, "src")
     partitions = settings.partitions_for(spark, hubs.estimated_rows * load)
     with settings.session_options(spark, {**LOOP_OPTIONS, "spark.sql.shuffle.partitions": str(partitions)}):

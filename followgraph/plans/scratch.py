@@ -6,6 +6,9 @@ only module that deletes anything, and it deletes only folders that this process
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -29,24 +32,31 @@ def _own(folder: str) -> str:
     return folder
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="followgraph-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's folder in shared storage. Asking for it also readies the session for checkpoints."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_DIR, None)
-        if shared is None and not context.master.startswith("local"):
+        if shared is None and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="followgraph-"))
+        context.setCheckpointDir(shared or _temporary_folder())
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new scratch folder, which doesn't exist yet."""
-    return _own(f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return _own(f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 def reliable_checkpoint(rows: DataFrame) -> tuple[DataFrame, str]:
     """Checkpoint a DataFrame to shared storage, and return it with the scratch folder that holds it."""
-    _application_folder(rows.sparkSession)
+    application_folder(rows.sparkSession)
     saved = rows.checkpoint()
     # Spark keeps checkpoints for good by default, and only the JVM side tells where it has put one.
     return saved, _own(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())

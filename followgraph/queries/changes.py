@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs.maintenance import DistanceTable, EdgeTable, FollowerCountTable, daily_batches
+from followgraph.jobs.periods import FollowPeriodTable
 from followgraph.operators import events, tiers
 from followgraph.queries import inputs, sql
 
@@ -57,6 +58,28 @@ SELECT id, earlier.dist AS old_dist, later.dist AS new_dist
 FROM earlier FULL JOIN later USING (id) WHERE old_dist IS DISTINCT FROM new_dist"""
 
 
+def follow_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each follow held, after applying the log in batches of whole days."""
+    table = FollowPeriodTable(spark, inputs.output_folder(spark))
+    table.create(inputs.stored_edges(spark, data_dir))
+    for batch in daily_batches(inputs.follow_events(spark, data_dir), batches=3):
+        table.apply(batch)
+    return table.read()
+
+
+FOLLOW_PERIODS_JOB_SQL = f"""
+WITH {sql.STORED_EDGES}, {sql.USABLE_EVENTS},
+changes AS (
+    SELECT src, dst, kind = 'follow' AS present, event_time, event_id FROM usable
+    UNION SELECT src, dst, true, NULL, NULL FROM edges),
+flips AS (
+    FROM changes
+    QUALIFY present <> lag(present, 1, false) OVER (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id))
+SELECT src, dst, ((row_number() OVER pair + 1) // 2)::INT AS period_no, event_time AS valid_from,
+       lead(event_time) OVER pair AS valid_to
+FROM flips WINDOW pair AS (PARTITION BY src, dst ORDER BY event_time NULLS FIRST, event_id) QUALIFY present"""
+
+
 def follower_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's follower count at the end of every day on which the log changes its followers."""
     return events.follower_history(inputs.stored_edges(spark, data_dir), inputs.follow_events(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from followgraph.jobs import traversal as jobs
 from followgraph.operators import brokers, multi_source, traversal
 from followgraph.queries import inputs, sql
+from followgraph.sources.text import MAX_DIST
 
 _LISTED_STARTS = "SELECT DISTINCT id, id, 0 FROM source_accounts"
 
@@ -69,13 +70,21 @@ WITH RECURSIVE parsed AS (
     FROM state_lines),
 states AS MATERIALIZED (
     SELECT numbers[1] AS id, status, numbers[3] AS dist, numbers[4:] AS neighbors FROM parsed
-    WHERE status IN ('A', 'V', 'U') AND list_count(numbers) = len(numbers) - 1 AND numbers[3] BETWEEN 0 AND 10000),
+    WHERE status IN ('A', 'V', 'U') AND list_count(numbers) = len(numbers) - 1
+        AND numbers[3] BETWEEN 0 AND {MAX_DIST}),
 edges AS (SELECT id AS src, unnest(neighbors) AS dst FROM states),
 {sql.distances("reached", "SELECT 0, id, min(dist)::INT FROM states WHERE status <> 'U' GROUP BY id")}
 SELECT id, if(reached.dist IS NULL, 'U', 'V') AS status, coalesce(reached.dist, 10000) AS dist
 FROM (SELECT id FROM states UNION SELECT dst FROM edges) LEFT JOIN reached USING (id)"""
 
 
+def sampled_traversal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of twenty sources reaches that are sampled from the crawl's text files."""
+    text, folder = inputs.text_folder(spark, data_dir, "edge_lines"), inputs.output_folder(spark)
+    outputs = (f"{folder}/{name}" for name in ("sources", "lists", "distances"))
+    return jobs.traverse_from_sample(spark, text, *outputs, rate=0.3, size=20, seed=42, on_bad="drop")
+
+
 def shortest_path_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shortest chain of follows from account 1 to every account that it reaches."""
     return traversal.shortest_path_routes(inputs.stored_edges(spark, data_dir), source=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs import motifs
-from followgraph.operators import paths, triangles
+from followgraph.operators import paths, triads, triangles
 from followgraph.queries import inputs, sql
 
 _OPEN_PATHS = f"{sql.PATHS}, open_paths AS (SELECT DISTINCT * FROM paths WHERE src <> dst)"
@@ -166,3 +166,8 @@ SELECT '{name}' AS id_bound, (SELECT count(*) FROM edges) AS edges, (SELECT coun
 ID_BOUND_SWEEP_SQL = " UNION ALL ".join(
     [*(_bounded_totals(bound, f"<= {bound}") for bound in ("99", "1000", "10000")), _bounded_totals("none", "NOTNULL")]
 )
+
+
+def triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the 13 connected patterns of follows occurs among three accounts."""
+    return triads.triad_census(inputs.stored_edges(spark, data_dir))

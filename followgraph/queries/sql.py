@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from followgraph.sources.text import MAX_DIST
+
 
 def trimmed(text: str) -> str:
     """A field without the spaces and tabs around it."""
@@ -54,11 +56,11 @@ def distances(name: str, starts: str, edges: str = "edges") -> str:
     return f"""{name} (source, id, dist) USING KEY (source, id) AS (
     {starts}
     UNION ALL (
-        SELECT latest.source, e.dst, min(latest.dist) + 1
+        SELECT latest.source, e.dst, least(min(latest.dist), {MAX_DIST - 1}) + 1
         FROM {name} latest
         JOIN {edges} e ON e.src = latest.id
         LEFT JOIN recurring.{name} known ON known.source = latest.source AND known.id = e.dst
-        WHERE known.dist IS NULL OR known.dist > latest.dist + 1
+        WHERE known.dist IS NULL OR known.dist - 1 > latest.dist
         GROUP BY latest.source, e.dst))"""
 
 

@@ -9,6 +9,7 @@ from followgraph.queries import inputs, sql
 from followgraph.sources.streams import replay_events, replay_lines
 from followgraph.sources.tables import read_table
 from followgraph.streaming.activity import EventIngestStream, FollowBackStream, HourlyGainStream, TrendingStream
+from followgraph.streaming.sprees import FollowSpreeStream
 from followgraph.streaming.totals import ClusterTotalStream, FollowerCountStream
 from followgraph.streaming.triangles import NewTriangleStream
 
@@ -107,3 +108,19 @@ WITH {sql.FOLLOWS}, timed AS MATERIALIZED (
 SELECT x.src AS a, y.src AS b, z.src AS c, greatest(x.since, y.since, z.since) AS closed_at
 FROM timed x JOIN timed y ON x.dst = y.src JOIN timed z ON y.dst = z.src AND z.dst = x.src
 WHERE x.src < y.src AND x.src < z.src AND closed_at IS NOT NULL"""
+
+
+def stream_follow_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sittings in which an account follows ten or more others with at most ten minutes between follows."""
+    return FollowSpreeStream(spark, inputs.output_folder(spark)).catch_up(_events(spark, data_dir))
+
+
+STREAM_FOLLOW_SPREES_SQL = f"""
+WITH {sql.FOLLOWS},
+gaps AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY src ORDER BY event_time) AS gap FROM follows),
+sittings AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY src ORDER BY event_time) AS sitting
+    FROM gaps)
+SELECT src AS id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS follows,
+       count(DISTINCT dst) AS accounts
+FROM sittings GROUP BY src, sitting HAVING accounts >= 10"""

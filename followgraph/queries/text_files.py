@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs.edge_files import load_edges
+from followgraph.jobs.renumbering import renumber_accounts
 from followgraph.operators import crawls, kmeans
 from followgraph.operators.degrees import follower_counts
 from followgraph.queries import inputs, sql
 from followgraph.sources.sinks import write_csv, write_records
-from followgraph.sources.tables import read_table
+from followgraph.sources.tables import read_table, table_path
 from followgraph.sources.text import read_centroids, read_lines, read_points
 
 
@@ -106,3 +107,18 @@ CRAWL_COVERAGE_SQL = f"""
 WITH {sql.SIMPLE_EDGES}, {sql.FOLLOWER_COUNTS}, {sql.REPORTED_POINTS}
 SELECT id, reported, coalesce(followers, 0) AS crawled, CASE WHEN reported >= 1 THEN crawled / reported END AS coverage
 FROM (SELECT id, max(value) AS reported FROM points GROUP BY id) FULL JOIN counts USING (id)"""
+
+
+def renumber_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored graph and the crawl as one edge text, with consecutive numbers in place of ids."""
+    stored, text = table_path(data_dir, "follow_edges"), inputs.text_folder(spark, data_dir, "edge_lines")
+    return renumber_accounts(spark, stored, text, inputs.output_folder(spark), inputs.output_folder(spark), "drop")
+
+
+RENUMBER_ACCOUNTS_JOB_SQL = f"""
+WITH {sql.STORED_EDGES}, {sql.CRAWL}, every_edge AS (SELECT *, 0 AS batch FROM edges UNION SELECT *, 1 FROM crawl),
+numbers AS (
+    SELECT id, row_number() OVER (ORDER BY min(batch), id) AS number
+    FROM (SELECT unnest([src, dst]) AS id, batch FROM every_edge) GROUP BY id)
+SELECT DISTINCT src, dst, x.number AS src_no, y.number AS dst_no
+FROM every_edge JOIN numbers x ON x.id = src JOIN numbers y ON y.id = dst"""

@@ -17,13 +17,17 @@ from followgraph.functions.records import record_fields
 
 BAD_LINE_POLICIES = ("fail", "drop")
 
-# In traversal state files: the status letters, and the dist of an unvisited account, which is the greatest allowed.
+# In traversal state files: the status letters, the dist of an unvisited account, and the greatest dist.
 ACTIVE, VISITED, UNVISITED = "A", "V", "U"
 UNVISITED_DIST = 10000
+MAX_DIST = 2**31 - 1
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of all files in a folder, as ``(line)``."""
+    """The lines of a text file, or of all files in a folder, as ``(line)``.
+
+    A byte order mark at the start of a file belongs to the file, not to its first line.
+    """
     return spark.read.text(path).toDF("line")
 
 
@@ -71,7 +75,7 @@ def parse_states(lines: DataFrame, on_bad: str = "fail") -> DataFrame:
     fields = {
         **integer_fields("id"),
         "status": F.when(status.isin(ACTIVE, VISITED, UNVISITED), status),
-        "dist": F.when(dist.between(0, UNVISITED_DIST), dist).cast("int"),
+        "dist": F.when(dist.between(0, MAX_DIST), dist).cast("int"),
         "neighbors": F.when(F.forall(neighbors, F.isnotnull), neighbors),
     }
     return _parse(unchecked, fields, "state", on_bad)

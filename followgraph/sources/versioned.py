@@ -2,12 +2,14 @@
 
 Each step writes a new subfolder, a layer, and then marks it as complete. Nothing is overwritten or deleted, so a
 step that stops halfway leaves the table as it was, and of several attempts at a step only the last complete one
-counts. A table has one writer at a time.
+counts. A table has one writer at a time. Versions are consecutive, from 0 or 1, and each has a folder for its layers,
+so finding a version never lists the others.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
@@ -23,11 +25,15 @@ Merge = Callable[[DataFrame], DataFrame]
 
 COMPLETE_MARKER = "_COMPLETE"
 FOLD_WIDTH = 8
-_LAYER_NAME = re.compile(r"v(\d+)-(\d+)-(\d+)")
+_LAYER_NAME = re.compile(r"from(\d+)-(\d+)")
+
+
+def _version_name(version: int) -> str:
+    return f"v{version:08d}"
 
 
 class _Layer(NamedTuple):
-    """The rows of versions ``first`` to ``last``; ``serial`` numbers all layers in the order of writing."""
+    """The rows of versions ``first`` to ``last``; ``serial`` numbers the layers of ``last`` in the order of writing."""
 
     first: int
     last: int
@@ -35,7 +41,7 @@ class _Layer(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"v{self.first:08d}-{self.last:08d}-{self.serial}"
+        return f"{_version_name(self.last)}/from{self.first}-{self.serial}"
 
 
 def newest_by(*keys: str) -> Merge:
@@ -53,7 +59,8 @@ class VersionedTable:
 
     Adding costs only as much as the added rows. ``merge`` combines the rows of several layers when they are read;
     it sees an extra ``version`` column. Without it the layers are simply united. Every eighth version folds the
-    last 8 versions into one layer, every 64th the last 64, and so on, so a reader opens few folders.
+    last 8 versions into one layer, every 64th the last 64, and so on, so a reader opens few folders. Version 0, which
+    usually holds the bulk of the rows, is never written again.
     """
 
     def __init__(
@@ -73,16 +80,29 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete version, or -1 if there is none."""
-        layers = self._layers()
-        return layers[0].last if layers else -1
+        missing = 1
+        while self._layer(missing):
+            missing *= 2
+        return bisect_left(range(missing), True, missing // 2, key=lambda version: not self._layer(version)) - 1
+
+    def require_new(self) -> None:
+        """Refuse to go on if the table has been created."""
+        if self.latest_version() >= 0:
+            raise FileExistsError(f"there already is a table in {self.folder}")
+
+    def next_version(self) -> int:
+        """The number of the next version of a table that must have been created."""
+        if (latest := self.latest_version()) < 0:
+            raise FileNotFoundError(f"there is no table in {self.folder}; create it first")
+        return latest + 1
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows as of a version, by default the latest."""
         return self._combine(self._layers(version))
 
-    def read_unmerged(self, version: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but before merging, for a reader that first narrows the rows down by a join."""
-        return self._unite(self._layers(version))
+    def read_unmerged(self, version: int | None = None, where: str = "true") -> DataFrame:
+        """Like :meth:`read`, but before merging, for a reader that first narrows the rows down."""
+        return self._unite(self._layers(version)).where(where).select(*self._columns, "version")
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table as of this version, and return them as read back."""
@@ -92,7 +112,7 @@ class VersionedTable:
         """Add ``rows``, which need no merging among themselves, as this version, and return them as read back."""
         added = self._write(version, version, rows)
         span = 1
-        while (version + 1) % (span * FOLD_WIDTH) == 0:
+        while version and version % (span * FOLD_WIDTH) == 0:
             span *= FOLD_WIDTH
         if span > 1:
             recent = [layer for layer in self._layers(version) if layer.last > version - span]
@@ -101,26 +121,36 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The layers that neither the first nor the last two versions need; they can be removed while no job writes."""
-        needed = {*self._layers(), *self._layers(self.latest_version() - 1)}
-        return [f"{self.folder}/{layer.name}" for layer in self._attempts() if layer not in needed and layer.last > 0]
+        latest = self.latest_version()
+        needed = {*self._layers(latest), *self._layers(latest - 1)}
+        layers = (layer for version in range(1, latest + 2) for layer in self._attempts(version))
+        return [f"{self.folder}/{layer.name}" for layer in layers if layer not in needed]
+
+    def _attempts(self, version: int) -> list[_Layer]:
+        """The layers that were begun for a version, newest first."""
+        entries = files.entries(self.spark, f"{self.folder}/{_version_name(version)}")
+        names = filter(None, (_LAYER_NAME.fullmatch(entry.name) for entry in entries))
+        return sorted((_Layer(int(name[1]), version, int(name[2])) for name in names), key=lambda layer: -layer.serial)
 
-    def _attempts(self) -> list[_Layer]:
-        names = (_LAYER_NAME.fullmatch(entry.name) for entry in files.entries(self.spark, self.folder))
-        return [_Layer(*map(int, name.groups())) for name in names if name]
+    def _marker(self, layer: _Layer) -> str:
+        return f"{self.folder}/{layer.name}/{COMPLETE_MARKER}"
+
+    def _layer(self, version: int) -> _Layer | None:
+        return next((layer for layer in self._attempts(version) if files.exists(self.spark, self._marker(layer))), None)
 
     def _layers(self, version: int | None = None) -> list[_Layer]:
-        """The complete layers that make up a version, newest first."""
-        chosen = []
-        for layer in sorted(self._attempts(), key=lambda layer: (layer.last, layer.serial), reverse=True):
-            wanted = version is None or layer.last <= version
-            if wanted and files.exists(self.spark, f"{self.folder}/{layer.name}/{COMPLETE_MARKER}"):
-                chosen.append(layer)
-                version = layer.first - 1
+        """The complete layers that make up a version, newest first; none if it is before the table's first."""
+        chosen, version = [], self.latest_version() if version is None else version
+        while version >= 0 and (layer := self._layer(version)):
+            chosen.append(layer)
+            version = layer.first - 1
+        if version > 0:
+            raise FileNotFoundError(f"{self.folder} has no version {version}")
         return chosen
 
     def _scan(self, layer: _Layer) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(f"{self.folder}/{layer.name}")
-        return rows.selectExpr(*self._columns, f"{layer.last}L AS version")
+        return rows.selectExpr("*", f"{layer.last}L AS version")
 
     def _unite(self, layers: list[_Layer]) -> DataFrame:
         if not layers:
@@ -131,11 +161,15 @@ class VersionedTable:
         rows = self._unite(layers)
         return (self._merge(rows) if self._merge and len(layers) > 1 else rows).selectExpr(*self._columns)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay out the rows of a layer for writing."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+
     def _write(self, first: int, last: int, rows: DataFrame) -> DataFrame:
-        layer = _Layer(first, last, 1 + max((attempt.serial for attempt in self._attempts()), default=0))
-        rows = rows.selectExpr(*self._columns)
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(f"{self.folder}/{layer.name}", partitionBy=self._partition_by)
-        files.create_marker(self.spark, f"{self.folder}/{layer.name}/{COMPLETE_MARKER}")
-        return self._scan(layer).drop("version")
+        if last > 1 and not self._layer(last - 1):
+            raise ValueError(f"version {last} of {self.folder} would leave a gap")
+        layer = _Layer(first, last, 1 + max((attempt.serial for attempt in self._attempts(last)), default=0))
+        arranged = self._arrange(rows.selectExpr(*self._columns))
+        arranged.write.parquet(f"{self.folder}/{layer.name}", partitionBy=self._partition_by)
+        files.create_marker(self.spark, self._marker(layer))
+        return self._scan(layer).selectExpr(*self._columns)

@@ -6,22 +6,40 @@ without end. A table that is partitioned by day has no such limit: a batch reads
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.functions.times import utc_day
 from followgraph.sources.tables import EVENT_SCHEMA
 from followgraph.sources.versioned import VersionedTable
 
+MAX_DAY_RANGES = 32
+
+# The first and last days of some ranges, counted from 1970-01-01.
+DayRanges = list[tuple[int, int]]
+
 
 class Landed(NamedTuple):
-    """The events that a batch brought for the first time, and its days, counted from 1970-01-01."""
+    """The events that a batch brought for the first time, and ranges that cover all its days."""
 
     events: DataFrame
-    days: set[int]
+    days: DayRanges
+
+
+def day_ranges(rows: DataFrame, day: Column) -> DayRanges:
+    """At most ``MAX_DAY_RANGES`` ranges that cover the rows' days and leave out the widest gaps between them.
+
+    Senders with wrong clocks can scatter a batch all over the calendar, so its days are not listed one by one.
+    """
+    calendar = Window.orderBy("day")
+    days = rows.select(F.unix_date(day).alias("day")).distinct()
+    # The earliest day is paired with the latest, and counts as the widest gap.
+    previous = F.coalesce(F.lag("day").over(calendar), F.max("day").over(Window.partitionBy()))
+    gaps = days.select("day", previous.alias("previous")).orderBy(F.expr("previous < day"), F.expr("previous - day"))
+    widest = gaps.limit(MAX_DAY_RANGES).collect()
+    return list(zip(sorted(gap.day for gap in widest), sorted(gap.previous for gap in widest), strict=True))
 
 
 class EventLog:
@@ -36,15 +54,14 @@ class EventLog:
         """All events so far, with their day."""
         return self._table.read()
 
-    def read_days(self, days: Iterable[int], batch_id: int, margin: int = 0) -> DataFrame:
+    def read_days(self, days: DayRanges, batch_id: int, margin: int = 0) -> DataFrame:
         """The events, as of a batch, of some days and of ``margin`` days before and after each."""
-        wanted = {day + shift for day in days for shift in range(-margin, margin + 1)}
-        listed = ", ".join(map(str, sorted(wanted))) or "NULL"
-        return self._table.read(batch_id).where(f"unix_date({self._day}) IN ({listed})")
+        within = (f"unix_date({self._day}) BETWEEN {first - margin} AND {last + margin}" for first, last in days)
+        return self._table.read(batch_id).where(" OR ".join(within) or "false")
 
     def land(self, events: DataFrame, batch_id: int) -> Landed:
         """Add the events that no earlier batch had. Copies are equal, so they are sought only on the same day."""
         dated = events.withColumn(self._day, utc_day(self._time))
-        days = {row[0] for row in dated.select(F.unix_date(self._day)).distinct().collect()}
+        days = day_ranges(dated, F.col(self._day))
         known = self.read_days(days, batch_id - 1).select("event_id")
         return Landed(self._table.append(batch_id, dated.distinct().join(known, "event_id", "left_anti")), days)

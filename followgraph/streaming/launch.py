@@ -10,6 +10,7 @@ from followgraph.sources.tables import read_edge_table
 from followgraph.sources.text import read_centroids
 from followgraph.streaming.activity import EventIngestStream, FollowBackStream, HourlyGainStream, TrendingStream
 from followgraph.streaming.base import StreamJob
+from followgraph.streaming.sprees import FollowSpreeStream
 from followgraph.streaming.totals import ClusterTotalStream, FollowerCountStream
 from followgraph.streaming.triangles import NewTriangleStream
 
@@ -19,6 +20,7 @@ EVENT_JOBS = {
     "hourly-gain": HourlyGainStream,
     "trending": TrendingStream,
     "follow-backs": FollowBackStream,
+    "follow-sprees": FollowSpreeStream,
     "new-triangles": NewTriangleStream,
 }
 JOB_NAMES = (*LINE_JOBS, *EVENT_JOBS)

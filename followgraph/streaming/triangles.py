@@ -5,66 +5,100 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from followgraph.operators.edges import simple_edges
 from followgraph.operators.events import is_follow
-from followgraph.operators.triangles import cycles_of, lowest_first, with_degrees
-from followgraph.plans.skew import attach_to_ends
-from followgraph.plans.snapshot import store
+from followgraph.operators.triangles import lowest_first
+from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.skew import join_many, lookup
+from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.versioned import Merge
 from followgraph.streaming.base import StreamJob
 
+# An account has two lists of neighbors: those that it follows (outward), and its followers.
+LIST_KEYS = ("id", "outward")
+
 
 def _earliest(time: str, *keys: str) -> Merge:
     return lambda rows: rows.groupBy(*keys).agg(F.min(time).alias(time))
 
 
-def _edges_near(arrived: DataFrame, graph: DataFrame) -> DataFrame:
-    """The distinct edges of ``graph (src, dst, since, in_batch)`` that arrived or can come just before or after one.
+def _add_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LIST_KEYS).agg(F.sum("size").alias("size"))
 
-    ``since`` is null for an old edge, even if it was followed again.
-    """
-    ends = arrived.selectExpr("stack(2, src, true, false, dst, false, true) AS (id, starts, ends)")
-    roles = store(ends.groupBy("id").agg(F.max("starts").alias("starts"), F.max("ends").alias("ends")))
-    is_new = "count(since) = count(1)"
-    return (
-        attach_to_ends(graph, roles, "left", may_drop_repeats=True)
-        .where("src_ends OR dst_starts OR (src_starts AND dst_ends)")
-        .groupBy("src", "dst")
-        .agg(F.expr(f"if({is_new}, min(since), NULL) AS since"), F.expr(f"{is_new} AND max(in_batch) AS in_batch"))
-    )
+
+_first_follows = _earliest("since", "src", "dst")
+_first_entries = _earliest("since", *LIST_KEYS, "other")
+_first_closings = _earliest("closed_at", "a", "b", "c")
 
 
 class NewTriangleStream(StreamJob):
     """``(a, b, c, closed_at)``: the directed triangles that have at least one edge which ``old_edges`` lacks.
 
     A new edge dates from its earliest follow, and a triangle from its latest new edge. A late event can only move
-    these times back, so the table keeps each triangle's earliest. A batch searches only the edges that can lie
-    on a cycle with one of its follows.
+    these times back, so the table keeps each triangle's earliest.
+
+    The first batch stores the distinct old edges, indexed by pair and by either end. From then on no batch shuffles
+    them: a new edge ``a -> b`` fetches the shorter of two lists, whom ``b`` follows or who follows ``a``, and looks up
+    the one edge that each account on it would need.
     """
 
     def __init__(self, spark: SparkSession, folder: str, old_edges: DataFrame) -> None:
         super().__init__(spark, folder)
         self._old_edges = old_edges
-        self._first_follows = _earliest("since", "src", "dst")
-        self._followed = self.table("followed", "src bigint, dst bigint, since timestamp", self._first_follows)
-        schema = "a bigint, b bigint, c bigint, closed_at timestamp"
-        self._triangles = self.table("triangles", schema, _earliest("closed_at", "a", "b", "c"))
+        # In these three, version 0 holds the old edges, with a null ``since``, and batch n writes version n + 1.
+        schema = "src bigint, dst bigint, since timestamp"
+        self._pairs = IndexedTable(spark, f"{folder}/pairs", schema, ("src", "dst"), _first_follows)
+        schema = "id bigint, outward boolean, other bigint, since timestamp"
+        self._lists = IndexedTable(spark, f"{folder}/lists", schema, LIST_KEYS, _first_entries)
+        schema = "id bigint, outward boolean, size bigint"
+        self._sizes = IndexedTable(spark, f"{folder}/sizes", schema, LIST_KEYS, _add_sizes)
+        self._triangles = self.table("triangles", "a bigint, b bigint, c bigint, closed_at timestamp", _first_closings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_follow()).selectExpr("src", "dst", "event_time AS since")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._followed.append(batch_id, self._first_follows(batch))
-        graph = (
-            arrived.selectExpr("src", "dst", "since", "true AS in_batch")
-            .union(self._followed.read_unmerged(batch_id - 1).selectExpr("src", "dst", "since", "false"))
-            .union(self._old_edges.where("src <> dst").selectExpr("src", "dst", "NULL", "false"))
-        )
-        nearby = store(_edges_near(arrived, graph)).frame
-        cycles = cycles_of(with_degrees(nearby, nearby), label="struct(since, in_batch)")
-        closed = cycles.where("ab.in_batch OR bc.in_batch OR ca.in_batch").selectExpr(
-            "a", "b", "c", "greatest(ab.since, bc.since, ca.since) AS closed_at"
-        )
-        self._triangles.append(batch_id, lowest_first(closed))
+        if self._pairs.latest_version() < 0:
+            self._add_edges(0, store(simple_edges(self._old_edges).selectExpr("*", "timestamp(NULL) AS since")).frame)
+        fresh = self._new_or_earlier(store(_first_follows(batch)), batch_id)
+        self._add_edges(batch_id + 1, fresh.frame)
+
+        paths = self._paths_around(fresh, batch_id + 1)
+        closing = store(_first_follows(self._pairs.matching(paths, batch_id + 1)))
+        closed = lookup(paths.frame, closing, "src", "dst").withColumn("closed_at", F.greatest("latest", "since"))
+        self._triangles.append(batch_id, _first_closings(lowest_first(closed)))
 
     def read(self) -> DataFrame:
         return self._triangles.read()
+
+    def _add_edges(self, version: int, edges: DataFrame) -> None:
+        entries = edges.selectExpr("stack(2, src, true, dst, dst, false, src) AS (id, outward, other)", "since")
+        self._lists.append(version, entries)
+        self._sizes.append(version, _add_sizes(entries.selectExpr("*", "1L AS size")))
+        self._pairs.append(version, edges)
+
+    def _new_or_earlier(self, arrived: Snapshot, version: int) -> Snapshot:
+        """The follows that aren't old edges, nor known from the same or an earlier time."""
+        known = _first_follows(self._pairs.matching(arrived, version)).selectExpr("src", "dst", "struct(since) AS was")
+        compared = arrived.frame.join(known, ["src", "dst"], "left")
+        return store(compared.where("was IS NULL OR since < was.since").drop("was"))
+
+    def _paths_around(self, fresh: Snapshot, version: int) -> Snapshot:
+        """``(a, b, c, latest, src, dst)``: two edges of a possible cycle, one of them fresh, and the missing third."""
+        ends = fresh.frame.selectExpr(
+            "src AS a", "dst AS b", "since AS ab", "stack(2, dst, true, src, false) AS (id, outward)"
+        )
+        options = store(ends)
+        sized = lookup(options.frame, store(_add_sizes(self._sizes.matching(options, version))), *LIST_KEYS)
+        shorter = sized.groupBy("a", "b", "ab").agg(F.expr("min((size, id, outward)) AS list"), F.count("*").alias("n"))
+        chosen = store(shorter.where("n = 2").select("a", "b", "ab", "list.id", "list.outward"))
+        entries = store(_first_entries(self._lists.matching(chosen, version)))
+        paths = join_many(chosen.frame, entries.frame, *LIST_KEYS).selectExpr(
+            "a",
+            "b",
+            "other AS c",
+            "greatest(ab, since) AS latest",
+            "if(outward, other, b) AS src",
+            "if(outward, a, other) AS dst",
+        )
+        return store(paths)

@@ -22,6 +22,8 @@ LARGE_SCALE_OPTIONS = {
     settings.BROADCAST_BYTES: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# With these, a batch of a few hundred rows is too large for one broadcast.
+SMALL_BROADCASTS = {settings.BROADCAST_BYTES: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def edge_table(spark, pairs):
@@ -44,6 +46,11 @@ def chain(ids):
     return list(pairwise(ids))
 
 
+def large_graph(spark, accounts=100_000):
+    """Every account follows two random others."""
+    return spark.range(2 * accounts).selectExpr("id div 2 AS src", f"pmod(xxhash64(id), {accounts}) AS dst")
+
+
 def messy_graph(seed, accounts=30, edges=70):
     """A random graph with a hub on either side, many copies of one edge, self-loops, nulls and extreme ids."""
     draw = random.Random(seed)

@@ -1,12 +1,14 @@
-"""Comparison of Spark results with DuckDB's."""
+"""Comparison of Spark results with DuckDB's, and with rows worked out in Python."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from followgraph.sources.tables import SCHEMAS, table_path
@@ -38,3 +40,17 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-15, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def assert_matches_rows(result: DataFrame, rows: Iterable[tuple]) -> None:
+    """Assert equal rows, of which there must be some. The columns that aren't floats must tell them apart."""
+
+    def exact_values(row: tuple) -> list:
+        return [value for value in row if value is not None and not isinstance(value, float)]
+
+    def loosely(row: tuple) -> tuple:
+        return tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+
+    actual = sorted((tuple(row.values()) for row in result.toArrow().to_pylist()), key=exact_values)
+    assert actual
+    assert actual == [loosely(row) for row in sorted(rows, key=exact_values)]

@@ -67,6 +67,20 @@ def test_jobs_write_their_output_once(edges, tmp_path, command, options, lines):
     assert sorted(written_lines(tmp_path / "out")) == lines
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "lines"),
+    [
+        ("adjacency-lists", [], ["1,2,3", "2,3", "3,1,4", "4,5", "5", "6,1,7", "7"]),
+        ("sample-sources", ["--rate", "1", "--size", "99"], ["1", "1", "2", "3", "3", "4", "6", "6"]),
+    ],
+)
+def test_steps_of_the_sampled_traversal_replace_their_output(edges, tmp_path, command, options, lines):
+    output = write_text(tmp_path / "out", ["stale"])
+    assert main([command, edges, output, *options]) == 0
+    assert sorted(written_lines(output)) == lines
+    assert not (tmp_path / "out" / "input-0.csv").exists()
+
+
 def test_closing_edges_writes_both_stages(edges, tmp_path):
     assert main(["closing-edges", edges, f"{tmp_path}/paths", f"{tmp_path}/out", "--max-id", "3"]) == 0
     assert sorted(written_lines(tmp_path / "paths")) == ["1,2", "2,3", "3,1"]

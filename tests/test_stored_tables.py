@@ -1,16 +1,37 @@
 """Versioned tables, and the tables that follow events keep current."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from followgraph.jobs.maintenance import DistanceTable, EdgeTable, FollowerCountTable, daily_batches
+from followgraph.jobs.periods import FollowPeriodTable
+from followgraph.jobs.renumbering import AccountDictionary
+from followgraph.plans import settings
+from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.snapshot import store
 from followgraph.sources import files, versioned
 from followgraph.sources.versioned import VersionedTable, newest_by
-from tests import brute_force
-from tests.builders import CLEAN_GRAPH, edge_table, event, event_table, mapping_of, messy_events, messy_graph, rows_of
-from tests.failures import Interrupted
+from tests import brute_force, expected_reports
+from tests.builders import (
+    CLEAN_GRAPH,
+    SMALL_BROADCASTS,
+    START,
+    edge_table,
+    event,
+    event_table,
+    large_graph,
+    mapping_of,
+    messy_events,
+    messy_graph,
+    plan_of,
+    rows_of,
+)
+from tests.comparison import assert_matches_rows
+from tests.failures import Interrupted, count_calls
+from tests.measures import shuffled
 
 
 def crash_before_completing(monkeypatch, part=""):
@@ -35,10 +56,42 @@ def test_versions_fold_and_repeated_steps_count_once(spark, tmp_path, monkeypatc
         table.append(version, edge_table(spark, [(0, 10**version)]).coalesce(1))
     assert (table.latest_version(), table.read().collect(), table.read(2).collect()) == (4, [(0, 11111)], [(0, 111)])
     assert len(table.read().inputFiles()) == 2
-    assert len(table.unused_folders()) == len(list(tmp_path.iterdir())) - 3
+    assert len(table.unused_folders()) == len(list(tmp_path.glob("*/*"))) - 4
     assert not any(folder in path for folder in table.unused_folders() for path in table.read().inputFiles())
 
 
+def test_finding_the_layers_does_not_list_past_versions(spark, tmp_path, monkeypatch):
+    for version in range(2000):
+        span = max(8**power for power in range(4) if version % 8**power == 0)
+        layer = tmp_path / f"v{version:08d}" / f"from{max(0, version - span + 1)}-1"
+        layer.mkdir(parents=True)
+        (layer / versioned.COMPLETE_MARKER).touch()
+    table, listings = VersionedTable(spark, str(tmp_path), "src bigint"), count_calls(monkeypatch, files, "entries")
+    assert (table.latest_version(), table.read().count()) == (1999, 0)
+    assert len(listings) < 80
+    assert str(tmp_path) not in {folder for _, folder in listings}
+
+
+def test_versions_leave_no_gaps(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "src bigint, dst bigint")
+    with pytest.raises(ValueError, match="gap"):
+        table.append(2, edge_table(spark, []))
+    with pytest.raises(FileNotFoundError):
+        table.read(2)
+
+
+@pytest.mark.parametrize("keys", [0, 3, 300])
+def test_an_indexed_table_is_searched_without_being_shuffled(spark, tmp_path, keys):
+    table = IndexedTable(spark, str(tmp_path), "src bigint, dst bigint", ["src"])
+    edges, wanted = table.append(0, large_graph(spark)), store(spark.range(keys).toDF("src"))
+    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as searching:
+        found = table.matching(wanted).drop("version")
+        rows = rows_of(found)
+    assert rows == rows_of(edges.where(f"src < {keys}"))
+    assert searching.bytes < 50_000
+    assert keys != 3 or "EqualTo(slot," in plan_of(found)
+
+
 def test_later_rows_replace_earlier_ones(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "src bigint, dst bigint", newest_by("src"))
     table.append(0, edge_table(spark, [(1, 9), (2, 9)]))
@@ -110,3 +163,45 @@ def test_distance_table(spark, tmp_path, events):
     new = brute_force.distances(brute_force.apply_events(CLEAN_GRAPH, events), 1)
     assert mapping_of(changed) == {id_: (old.get(id_), new.get(id_)) for id_, _ in old.items() ^ new.items()}
     assert mapping_of(table.read()) == new
+
+
+def test_a_late_event_does_not_undo_a_newer_one_in_the_distances(spark, tmp_path):
+    graph, table = EdgeTable(spark, f"{tmp_path}/edges"), DistanceTable(spark, f"{tmp_path}/distances")
+    graph.create(edge_table(spark, [(1, 2), (2, 3)]))
+    table.create(graph.read(), source=1)
+    for batch, changed in ((event(1, 2, 3, 10, "unfollow"), {3: (2, None)}), (event(2, 2, 3, 5), {})):
+        assert mapping_of(table.refresh(graph.read(), event_table(spark, [batch]))) == changed
+        graph.merge(event_table(spark, [batch]))
+    assert mapping_of(table.read()) == {1: 0, 2: 1}
+
+
+def test_a_batch_of_counts_does_not_shuffle_the_stored_graph(spark, tmp_path):
+    table = FollowerCountTable(spark, str(tmp_path))
+    with shuffled(spark) as creating:
+        table.create(large_graph(spark))
+    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as updating:
+        table.upsert(event_table(spark, [event(id_, -1, id_, 0) for id_ in range(200)]))
+    assert table.read().agg(F.sum("gained")).first() == (200,)
+    assert updating.bytes < creating.bytes / 30
+
+
+def test_periods_ignore_the_order_and_repetition_of_batches(spark, tmp_path, monkeypatch):
+    pairs, events, table = messy_graph(9), messy_events(9), FollowPeriodTable(spark, str(tmp_path))
+    table.create(edge_table(spark, pairs))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        crash_before_completing(patch, "/periods/")
+        table.apply(event_table(spark, [event(999, 7, 5, 999, "unfollow")]))
+    for batch in (events[90:], events[:90], events[90:]):
+        table.apply(event_table(spark, batch))
+    tables = {"follow_edges": pairs, "follow_events": events}
+    assert_matches_rows(table.read(), expected_reports.follow_periods_job(tables))
+    moment = START + timedelta(hours=60)
+    until_then = [row for row in events if row[4] and row[4] <= moment]
+    assert rows_of(table.as_of(moment)) == Counter(brute_force.apply_events(pairs, until_then).keys())
+
+
+def test_numbers_of_accounts_last(spark, tmp_path):
+    dictionary = AccountDictionary(spark, str(tmp_path))
+    for pairs in ([(9, 5), (None, 1)], [(5, -3), (0, 7)], [(5, -3), (0, 7)]):
+        dictionary.add(edge_table(spark, pairs))
+    assert mapping_of(dictionary.read()) == {5: 1, 9: 2, -3: 3, 0: 4, 7: 5}

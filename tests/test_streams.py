@@ -1,22 +1,40 @@
 """Streaming jobs give their batch result when events arrive in any order and the job crashes on the way."""
 
 from collections import Counter
+from datetime import timedelta
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from followgraph.plans import settings
 from followgraph.queries import streams
 from followgraph.sources import versioned
 from followgraph.sources.streams import event_stream, line_stream, replay_events
+from followgraph.streaming import event_log
 from followgraph.streaming.activity import EventIngestStream, FollowBackStream, HourlyGainStream, TrendingStream
 from followgraph.streaming.event_log import EventLog
+from followgraph.streaming.sprees import FollowSpreeStream
 from followgraph.streaming.totals import ClusterTotalStream, FollowerCountStream
 from followgraph.streaming.triangles import NewTriangleStream
-from tests.builders import CLEAN_GRAPH, edge_table, event, event_table, mapping_of, messy_events, plan_of, write_text
-from tests.comparison import assert_matches_sql
+from tests.builders import (
+    CLEAN_GRAPH,
+    SMALL_BROADCASTS,
+    START,
+    edge_table,
+    event,
+    event_table,
+    id_table,
+    large_graph,
+    mapping_of,
+    messy_events,
+    plan_of,
+    write_text,
+)
+from tests.comparison import assert_matches_rows, assert_matches_sql
 from tests.failures import count_calls
+from tests.measures import shuffled
 
 EVENTS = messy_events(5)
 
@@ -107,12 +125,39 @@ def test_new_triangles(spark, tmp_path, monkeypatch, shuffled_events, database):
     assert_matches_sql(run_with_a_crash(monkeypatch, job, shuffled_events), database, streams.STREAM_NEW_TRIANGLES_SQL)
 
 
+def test_a_batch_of_new_triangles_does_not_shuffle_the_stored_graph(spark, tmp_path):
+    job = NewTriangleStream(spark, str(tmp_path), large_graph(spark).union(spark.range(50_000).selectExpr("id", "7")))
+    with shuffled(spark) as first:
+        job.write_batch(job.prepare(event_table(spark, [event(0, 7, -1, 0)])), 0)
+    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as second:
+        job.write_batch(job.prepare(event_table(spark, [event(id_, -1, id_, 1) for id_ in range(10, 160)])), 1)
+    assert job.read().count() == 150
+    assert second.bytes < first.bytes / 30
+
+
+def test_a_late_follow_joins_two_sittings_into_a_spree(spark, tmp_path, monkeypatch):
+    # Minutes from midnight, and who is followed. Exactly ten minutes is no gap yet.
+    batches = [{-12: 1, -10: 2, 40: 1, 41: 1, 42: 2}, {10: 3, 11: 3, 12: 4, 13: 5, 24: 6}, {0: 7, 13: 5}]
+    for batch in batches:
+        events = [event(minute, 99, dst, minute / 60) for minute, dst in batch.items()]
+        event_table(spark, events).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    job = FollowSpreeStream(spark, f"{tmp_path}/job", min_accounts=3)
+    sprees = run_with_a_crash(monkeypatch, job, event_stream(spark, f"{tmp_path}/in", files_per_batch=1))
+    assert_matches_rows(sprees, [(99, START - timedelta(minutes=12), START + timedelta(minutes=13), 7, 6)])
+
+
 def test_event_log_reads_only_the_days_asked_for(spark, tmp_path):
     log = EventLog(spark, str(tmp_path))
     _, days = log.land(event_table(spark, [event(day, 1, 2, 24 * day) for day in range(5)]), batch_id=0)
-    near_the_first = log.read_days([min(days)], batch_id=0, margin=1)
+    near_the_first = log.read_days(days[:1], batch_id=0, margin=1)
     assert event_ids(near_the_first) == Counter([0, 1])
-    assert "PartitionFilters: [unix_date(event_day" in plan_of(near_the_first)
+    assert "PartitionFilters: [isnotnull(event_day" in plan_of(near_the_first)
+
+
+def test_scattered_days_are_covered_by_few_ranges(spark, monkeypatch):
+    monkeypatch.setattr(event_log, "MAX_DAY_RANGES", 3)
+    days = id_table(spark, [-9000, 5, 6, 8, 8, 11, 400, 402])
+    assert event_log.day_ranges(days, F.expr("date_from_unix_date(int(id))")) == [(-9000, -9000), (5, 11), (400, 402)]
 
 
 def test_replay_delivers_every_event_in_the_order_of_the_table(spark, tmp_path):

@@ -51,7 +51,7 @@ def test_points(spark):
 
 def test_states(spark):
     long_line = "9,U,10000," + ",".join(map(str, range(50_000)))
-    bad = ["4,a,0", "4,A", "4,A,0,", "4,A,0,1,,2", "4,A,-1", "4,A,10001", "4,A,4294967296", "4,A,0,x", "4,AV,0"]
+    bad = ["4,a,0", "4,A", "4,A,0,", "4,A,0,1,,2", "4,A,-1", "4,A,2147483648", "4,A,4294967296", "4,A,0,x", "4,AV,0"]
     states = text.parse_states(lines(spark, "1,A,0,3, 2,3", " 2 ,\tV,+007", long_line, *bad), on_bad="drop")
     assert sorted(states.collect()) == [(1, "A", 0, [3, 2, 3]), (2, "V", 7, []), (9, "U", 10000, list(range(50_000)))]
 
@@ -84,3 +84,8 @@ def test_failed_replacement_leaves_the_old_output(spark, tmp_path):
     with pytest.raises(PySparkException, match="bad edge line"):
         write_csv(text.parse_edges(lines(spark, "x")), f"{tmp_path}/out", replace=True)
     assert written_lines(tmp_path / "out") == ["1,2"]
+
+
+def test_only_the_start_of_a_file_may_have_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "marked.csv").write_text("\ufeff1,2\n\ufeff3,4\n5,6\n", encoding="utf-8")
+    assert sorted(text.read_edges(spark, str(tmp_path), on_bad="drop").collect()) == [(1, 2), (5, 6)]

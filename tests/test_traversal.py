@@ -33,25 +33,6 @@ def test_shortest_paths(spark, source, reached):
     assert mapping_of(traversal.shortest_paths(edge_table(spark, CLEAN_GRAPH), source)) == UNREACHED | reached
 
 
-def test_a_long_search_goes_on_in_what_is_left_of_the_graph(spark, either_plan, monkeypatch):
-    monkeypatch.setattr(traversal, "HOPS_BEFORE_PRUNING", 4)
-    graphs = count_calls(monkeypatch, traversal, "cached_graph")
-    pairs, starts = messy_graph(15) + chain([2, *range(700, 716), 7]), {1: 0, 706: 40, 712: 11, 9999: 3}
-    reached = [(id_, starts[at] + hops) for at in starts for id_, hops in brute_force.distances(pairs, at).items()]
-    found = traversal.distances(edge_table(spark, pairs), small_table(spark, starts.items(), "id bigint, dist int"))
-    assert mapping_of(found) == dict(sorted(reached, reverse=True))
-    assert len(graphs) == 3
-    assert graphs[-1][0].count() < len(pairs) / 5
-
-
-def test_a_long_search_keeps_a_graph_that_pruning_would_hardly_shrink(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "HOPS_BEFORE_PRUNING", 4)
-    graphs = count_calls(monkeypatch, traversal, "cached_graph")
-    edges = edge_table(spark, messy_graph(15) + chain(range(700, 710)))
-    assert mapping_of(traversal.distances(edges, traversal.start_at(spark, 700))) == {700 + n: n for n in range(10)}
-    assert len(graphs) == 1
-
-
 def test_bfs_state(spark):
     expected = dict.fromkeys([5, 6, 7], ("U", None)) | {2: ("V", 0), 3: ("V", 1), 1: ("A", 2), 4: ("A", 2)}
     assert mapping_of(traversal.bfs_state(edge_table(spark, CLEAN_GRAPH), hops=2)) == expected
@@ -114,8 +95,9 @@ def test_traversal_goes_on_from_its_last_saved_hop(spark, tmp_path, monkeypatch)
     assert sorted(written_lines(output)) == expected
 
 
-def test_traversal_of_other_input_starts_afresh_and_replaces_the_output(spark, tmp_path):
-    text, output = write_text(tmp_path / "in", ["2,3"]), f"{tmp_path}/out"
+@pytest.mark.parametrize("pattern", ["", "/*.csv"])
+def test_traversal_of_other_input_starts_afresh_and_replaces_the_output(spark, tmp_path, pattern):
+    text, output = write_text(tmp_path / "in", ["2,3"]) + pattern, f"{tmp_path}/out"
     jobs.traverse(spark, text, output)
     (tmp_path / "in" / "more.csv").write_text("3,4\n")
     jobs.traverse(spark, text, output)
@@ -124,6 +106,55 @@ def test_traversal_of_other_input_starts_afresh_and_replaces_the_output(spark, t
     assert sorted(written_lines(output)) == ["2,U,10000,3", "3,V,0,4", "4,V,1"]
 
 
+def test_a_stopped_traversal_is_not_continued_once_its_pattern_matches_more(spark, tmp_path, monkeypatch):
+    text, output = write_text(tmp_path / "in", ["2,3"]) + "/*.csv", f"{tmp_path}/out"
+    count_calls(monkeypatch, jobs, "next_hop", fail_at=2)
+    with pytest.raises(Interrupted):
+        jobs.traverse(spark, text, output)
+    (tmp_path / "in" / "more.csv").write_text("2,4\n")
+    assert mapping_of(jobs.traverse(spark, text, output).select("id", "dist")) == {2: 0, 3: 1, 4: 1}
+
+
+def test_a_finished_traversal_is_never_continued(spark, tmp_path, monkeypatch):
+    text, hops = write_text(tmp_path / "in", ["2,3"]), count_calls(monkeypatch, jobs, "next_hop")
+    for _ in range(2):
+        jobs.traverse(spark, text, f"{tmp_path}/out")
+    assert len(hops) == 4
+
+
+def test_traversal_writes_a_long_list_as_several_lines_and_returns_it_whole(spark, tmp_path, large_scale_plans):
+    followed = range(3, 100)
+    state = jobs.traverse(spark, write_text(tmp_path / "in", [f"2,{id_}" for id_ in followed]), f"{tmp_path}/out")
+    assert mapping_of(state)[2] == ("V", 0, ",".join(map(str, followed)))
+    lists = [line.split(",")[3:] for line in written_lines(tmp_path / "out") if line.startswith("2,V,0,")]
+    assert len(lists) > 1
+    assert sorted(int(id_) for listed in lists for id_ in listed) == list(followed)
+
+
+def test_great_distances_are_written_as_they_are_returned(spark, tmp_path):
+    lines = ["1,A,10000,2", "3,V,2147483646,4", "4,U,10000,5"]
+    state = jobs.resume_traversal(spark, write_text(tmp_path / "in", lines), f"{tmp_path}/out")
+    assert mapping_of(state.drop("status")) == {1: 10000, 2: 10001, 3: 2**31 - 2, 4: 2**31 - 1, 5: 2**31 - 1}
+    written = {tuple(line.split(",")[:3]) for line in written_lines(tmp_path / "out")}
+    assert written == {tuple(map(str, row)) for row in state.collect()}
+
+
+def test_traversal_from_sampled_sources(spark, tmp_path):
+    pairs = brute_force.complete(messy_graph(16))
+    text = write_text(tmp_path / "in", edge_lines(pairs))
+    folders = [f"{tmp_path}/{name}" for name in ("sources", "lists", "distances")]
+    found = mapping_of(jobs.traverse_from_sample(spark, text, *folders))
+    picks = Counter(map(int, written_lines(folders[0])))
+    assert picks.total() == 20
+    assert len(written_lines(folders[1])) == len(brute_force.accounts(pairs))
+    degrees, hops = Counter(src for src, _ in pairs), {id_: brute_force.distances(pairs, id_) for id_ in picks}
+    assert found == {
+        id_: (picks[id_], degrees[id_], len(own), max(own.values()), sum(own.values())) for id_, own in hops.items()
+    }
+    lines = [f"{source},{id_},{dist}" for source, own in hops.items() for id_, dist in own.items()]
+    assert sorted(written_lines(folders[2])) == sorted(lines)
+
+
 def test_resuming_from_a_finished_state_changes_nothing(spark, tmp_path):
     lines = ["1,A,5,2", "2,V,50,3", "2,U,10000,4", "1,V,7", "8,U,0,1", "20,A,9999,21", "21,U,10000,22", "22,U,10000,23"]
     first = jobs.resume_traversal(spark, write_text(tmp_path / "in", lines), f"{tmp_path}/first")
