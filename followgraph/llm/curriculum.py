@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from followgraph.functions.constants import double_array
 from followgraph.functions.draws import uniform_draw
 from followgraph.llm.expressions import let, text_or_empty, words_of
-from followgraph.llm.rows import attach, number_rows, row_key, unused_name
+from followgraph.llm.rows import attach, row_key, unused_name
 from followgraph.plans import settings
-from followgraph.plans.skew import lookup
+from followgraph.plans.skew import lookup, number_rows
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 Schedule = Sequence[float]
@@ -29,25 +29,26 @@ ScheduleRule = Callable[[Column, Column], Column]
 PIECES_PER_PARTITION = 4
 
 
-def _literal(schedule: Schedule) -> Column:
+def _literal(schedule: Schedule) -> str:
     if not schedule or not all(0 <= weight < math.inf for weight in schedule):
         raise ValueError("a schedule needs at least one weight, and none may be negative")
-    return F.expr(double_array(schedule if len(schedule) > 1 else [*schedule, *schedule]))
+    return double_array(schedule if len(schedule) > 1 else [*schedule, *schedule])
 
 
 def by_name(schedules: Mapping[str | None, Schedule], default: Schedule = (0,)) -> ScheduleRule:
     """Give the named sources their schedules, and all others the default."""
+    named, other = {name: _literal(schedule) for name, schedule in schedules.items()}, _literal(default)
 
     def rule(source: Column, _: Column) -> Column:
-        named = (F.when(source.eqNullSafe(name), _literal(schedule)) for name, schedule in schedules.items())
-        return F.coalesce(*named, _literal(default))
+        return F.coalesce(*(F.when(source.eqNullSafe(name), F.expr(own)) for name, own in named.items()), F.expr(other))
 
     return rule
 
 
 def in_turn(*schedules: Schedule) -> ScheduleRule:
     """Deal the schedules out, again and again, to the sources in order of their code points, null last."""
-    return lambda _, place: F.array(*map(_literal, schedules))[(place % len(schedules)).cast("int")]
+    listed = [_literal(schedule) for schedule in schedules]
+    return lambda _, place: F.array(*map(F.expr, listed))[(place % len(listed)).cast("int")]
 
 
 def _areas(weights: Column) -> Column:

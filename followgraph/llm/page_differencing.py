@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from followgraph.llm.batches import whole_groups
 from followgraph.llm.expressions import text_or_empty
 from followgraph.llm.html_lines import Element, Line, read_lines
-from followgraph.llm.rows import attach, number_rows, row_key, unused_name
+from followgraph.llm.rows import attach, row_key, unused_name
+from followgraph.plans.skew import number_rows
 from followgraph.plans.snapshot import Snapshot, store
 
 # The pages whose neighbors one task looks up together.
