@@ -83,6 +83,10 @@ class HotKeys:
         every_shard = "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
         return self._match(rows, "inner" if hot_only else "left").selectExpr("*", every_shard).drop("shards")
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a table that has few rows per key, with the hot keys split."""
+        return self.scatter(rows).join(self.replicate(table), self.join_keys, how).drop("shard")
+
     def ordered_pieces(self, rows: DataFrame, order: str) -> DataFrame:
         """Cut rows of hot keys into pieces of bounded size; within a key, ``piece`` rises with ``order``."""
         ranged = rows.repartitionByRange(min(MAX_SHARDS, sum(self._shards.values())), *self.keys, order)
@@ -99,8 +103,7 @@ def lookup(
     """
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    hot = HotKeys(rows if skew_of is None else skew_of, *keys)
-    return hot.scatter(rows).join(hot.replicate(table.frame), hot.join_keys, how).drop("shard")
+    return HotKeys(rows if skew_of is None else skew_of, *keys).join(rows, table.frame, how)
 
 
 def attach_to_ends(
