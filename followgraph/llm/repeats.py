@@ -27,7 +27,7 @@ from followgraph.llm.bwt import common_prefixes, transform
 from followgraph.llm.expressions import let, text_or_empty
 from followgraph.llm.rows import KEY_TYPE, attach, document_key
 from followgraph.llm.segments import cut_segments
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 SEGMENT_SCHEMA = f"key {KEY_TYPE}, start int, length int, anchor bigint"
 FINDING_SCHEMA = f"key {KEY_TYPE}, start int, end int, undecided binary"
@@ -164,8 +164,10 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
     segments = texts.mapInArrow(partial(_list_segments, window=window, anchor_bytes=anchor_bytes), SEGMENT_SCHEMA)
     listed = F.collect_set(F.struct("start", "length", "cell", "spread")).alias("segments")
     wanted = store(_place_in_cells(segments, block_bytes).groupBy("key").agg(listed))
-    levels = [_search_cells(_with_bytes(wanted.frame, texts), window, block_bytes)]
-    wanted.discard()
+    # Neighboring segments overlap and compress well, and storing them frees the shuffled texts.
+    candidates = store_instead(wanted, _with_bytes(wanted.frame, texts))
+    levels = [_search_cells(candidates.frame, window, block_bytes)]
+    candidates.discard()
     while not (rivals := _single_windows(levels[-1].frame, window)).isEmpty():
         levels.append(_search_cells(_place_in_cells(rivals, block_bytes), window, block_bytes))
 
