@@ -7,7 +7,7 @@ So the texts are cut into segments such that equal strings lie in segments with
 2. The other segments are shuffled by anchor and packed into small blocks. In each block, interval expansion on the
    Burrows-Wheeler transform finds the suffixes that share the minimum length; all but the earliest are repeats.
 3. An anchor with more segments than fit a block is spread over several. The strings that are earliest in one of those
-   go through the steps again, each as a segment of its own, until no anchor is spread.
+   go through the steps again, with longer anchors that tell more of them apart, until no anchor is spread.
 
 Hashes only decide where a segment goes. Whether two strings are equal is always decided on their bytes.
 """
@@ -29,6 +29,7 @@ from followgraph.llm.rows import KEY_TYPE, attach, document_key
 from followgraph.llm.segments import cut_segments
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
+SEGMENT_COLUMNS = ["key", "start", "length", "anchor"]
 SEGMENT_SCHEMA = f"key {KEY_TYPE}, start int, length int, anchor bigint"
 FINDING_SCHEMA = f"key {KEY_TYPE}, start int, end int, undecided binary"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -39,7 +40,18 @@ def _list_segments(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes:
     for batch in batches:
         texts, starts, lengths, anchors = cut_segments(*byte_view(batch["data"]), window, anchor_bytes)
         columns = [batch["key"].take(texts), starts.astype(np.int32), lengths.astype(np.int32), anchors]
-        yield pa.record_batch(columns, names=["key", "start", "length", "anchor"])
+        yield pa.record_batch(columns, names=SEGMENT_COLUMNS)
+
+
+def _cut_again(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The segments, with their bytes, of undecided stretches."""
+    for batch in batches:
+        data, offsets = byte_view(batch["undecided"])
+        rows, shifts, lengths, anchors = cut_segments(data, offsets, window, anchor_bytes)
+        starts = batch["start"].to_numpy()[rows] + shifts
+        pieces = [data[at:][:length].tobytes() for at, length in zip(offsets[rows] + shifts, lengths, strict=True)]
+        columns = [batch["key"].take(rows), starts.astype(np.int32), lengths.astype(np.int32), anchors]
+        yield pa.record_batch([*columns, pa.array(pieces, pa.binary())], names=[*SEGMENT_COLUMNS, "data"])
 
 
 def _place_in_cells(segments: DataFrame, block_bytes: int) -> DataFrame:
@@ -131,7 +143,8 @@ def _search_blocks(batches: Iterable[pa.RecordBatch], window: int, block_bytes:
 
 def _search_cells(segments: DataFrame, window: int, block_bytes: int) -> Snapshot:
     by_cell = segments.select("cell", "spread", "key", "start", "data").repartition("cell").sortWithinPartitions("cell")
-    return store(by_cell.mapInArrow(partial(_search_blocks, window=window, block_bytes=block_bytes), FINDING_SCHEMA))
+    search = partial(_search_blocks, window=window, block_bytes=block_bytes)
+    return store(by_cell.mapInArrow(search, FINDING_SCHEMA), undecided="count(undecided)")
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -143,15 +156,6 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["key"]).join(wanted, "key").select("key", F.inline(let(F.col("data"), cut)))
 
 
-def _single_windows(findings: DataFrame, window: int) -> DataFrame:
-    """Each undecided window as a segment whose anchor is the hash of all its bytes."""
-    shifted = findings.where("undecided IS NOT NULL").selectExpr(
-        "*", f"explode(sequence(0, end - start - {window})) AS shift"
-    )
-    windows = shifted.selectExpr("key", "start + shift AS start", f"substr(undecided, shift + 1, {window}) AS data")
-    return windows.withColumns({"length": F.lit(window), "anchor": F.xxhash64("data")})
-
-
 def _merge_spans(spans: Column) -> Column:
     """The maximal runs that sorted spans cover, none of which contains another."""
     opening = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1)["end"] < span["start"]))
@@ -168,7 +172,10 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
     candidates = store_instead(wanted, _with_bytes(wanted.frame, texts))
     levels = [_search_cells(candidates.frame, window, block_bytes)]
     candidates.discard()
-    while not (rivals := _single_windows(levels[-1].frame, window)).isEmpty():
+    while levels[-1].metrics["undecided"]:
+        anchor_bytes = window - (window - anchor_bytes) // 4
+        cut = partial(_cut_again, window=window, anchor_bytes=anchor_bytes)
+        rivals = levels[-1].frame.where("undecided IS NOT NULL").mapInArrow(cut, f"{SEGMENT_SCHEMA}, data binary")
         levels.append(_search_cells(_place_in_cells(rivals, block_bytes), window, block_bytes))
 
     repeats = reduce(DataFrame.union, (level.frame for level in levels)).where("undecided IS NULL")
