@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from followgraph.functions.named import named
 from followgraph.functions.times import DAY_MICROS, utc_day
 from followgraph.operators.degrees import follower_counts
-from followgraph.operators.edges import complete_edges
 from followgraph.operators.events import CHANGE_SCHEMA, apply_changes, last_changes, latest_per_pair, original_changes
 from followgraph.operators.traversal import distances, refresh_distances, start_at
 from followgraph.plans.indexed import IndexedTable

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from followgraph.operators.edges import simple_edges
 from followgraph.operators.traversal import SEARCH_METRICS, first_state, start_at, unfinished_edges

@@ -6,9 +6,9 @@ key that goes unnoticed is merely processed by one task.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -205,9 +205,10 @@ def number_rows(rows: DataFrame, *order: Column | str) -> Snapshot:
     """Add ``place``, from 0, in an order without ties. The rows are sorted by ranges, never in one task."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     pieces = store(ranged.withColumns({"piece": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
-    sizes = sorted(pieces.frame.groupBy("piece").agg(F.min("place"), F.count("*")).collect())
-    rows_before = accumulate((size for _, _, size in sizes), initial=0)
-    shifts = [(piece, before - first) for (piece, first, _), before in zip(sizes, rows_before, strict=False)]
+    shifts, rows_before = [], 0
     # One row per partition.
-    shifted = pieces.frame.join(F.broadcast(small_table(rows.sparkSession, shifts, "piece int, shift bigint")), "piece")
-    return pieces.derive(shifted.select(*rows.columns, F.expr("place + shift AS place")))
+    for piece, first, size in sorted(pieces.frame.groupBy("piece").agg(F.min("place"), F.count("*")).collect()):
+        shifts += [rows_before - first] * (piece + 1 - len(shifts))
+        rows_before += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("piece")]
+    return pieces.derive(pieces.frame.select(*rows.columns, (F.col("place") + shift).alias("place")))

@@ -8,7 +8,6 @@ from followgraph.functions.bits import bit_mask
 from followgraph.jobs import traversal as jobs
 from followgraph.operators import brokers, multi_source, traversal
 from followgraph.plans import settings
-from followgraph.sources.tables import small_table
 from tests import brute_force
 from tests.builders import (
     CLEAN_GRAPH,
