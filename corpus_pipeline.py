@@ -8,6 +8,8 @@ table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,10 @@ from followgraph.llm.nbsvm import drop_low_quality
 from followgraph.llm.queries import MIN_QUALITY_SCORE, MIX, NEAR_DUPLICATES, quality_model
 from followgraph.llm.simhash import drop_near_duplicates
 from followgraph.llm.tables import read_text_table
+from followgraph.plans.scratch import scratch_scope
 from followgraph.plans.snapshot import store_instead
+from followgraph.session import get_session
+from followgraph.sources.files import require_absent
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = store_instead(written, stage(spark, docs, sf_dir))
         docs = written.frame
     return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and mix documents for training.")
+    parser.add_argument("data_dir", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the mix, whose files are in training order")
+    arguments, spark = parser.parse_args(), get_session("corpus pipeline")
+    require_absent(spark, arguments.output_dir)
+    with scratch_scope(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
