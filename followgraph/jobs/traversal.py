@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from followgraph.operators.traversal import (
     unfinished_edges,
     with_unreached,
 )
+from followgraph.plans import settings
 from followgraph.plans.propagation import STEPS_PER_CHECKPOINT, cached_graph
 from followgraph.plans.pruning import FRONTIER_METRICS, ShrinkingGraph
 from followgraph.plans.skew import HotKeys
-from followgraph.plans.snapshot import measured, store, store_instead
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 from followgraph.sources import files
 from followgraph.sources.sinks import write_csv, write_records
 from followgraph.sources.text import UNVISITED, UNVISITED_DIST, VISITED, read_edges, read_integers, read_states
@@ -67,22 +69,30 @@ def _write_state(state: DataFrame, output_dir: str, replace: bool) -> None:
     write_csv(lines, output_dir, replace)
 
 
+def _save_hop(progress: VersionedTable, hop: int, state: Snapshot) -> None:
+    frontier = state.metrics["frontier"]
+    progress.append(hop, state.frame.where("active").repartition(settings.partitions_for(progress.spark, frontier)))
+    log.info("hop %d: %d accounts reached", hop, frontier)
+
+
 def _search_and_save(edges: DataFrame, start: DataFrame, progress: VersionedTable) -> None:
-    """Go on with a search until it ends. Version n of ``progress`` adds the accounts that hop n reaches."""
-    hop = max(progress.latest_version(), 0)
-    with cached_graph(edges) as whole, ShrinkingGraph(whole, unfinished_edges) as part:
+    """Go on with a search until it ends.
+
+    Version n of ``progress`` adds the accounts that hop n reaches. It is written while the next hop is computed.
+    """
+    hop, saving = max(progress.latest_version(), 0), None
+    with cached_graph(edges) as whole, ShrinkingGraph(whole, unfinished_edges) as part, ThreadPoolExecutor(1) as writer:
         known = start.union(progress.read()).selectExpr("*", f"dist = {hop} AS active")
-        saved = whole.advance(known.repartition("id"), **FRONTIER_METRICS)
-        state, frontier = saved.frame, saved.metrics["frontier"]
-        while frontier:
-            hop += 1
-            arriving, counted = measured(next_hop(part.graph, state).where("active"))
-            arrived = progress.append(hop, arriving).selectExpr("*", "true AS active")
-            state = state.selectExpr("id", "dist", "false AS active").union(part.graph.keep(arrived.repartition("id")))
-            frontier = counted()["rows"]
-            log.info("hop %d: %d accounts reached", hop, frontier)
-            if frontier and hop % STEPS_PER_CHECKPOINT == 0:
-                state = part.prune(part.graph.advance(state, **SEARCH_METRICS))
+        state = whole.save(known.repartition("id"), **FRONTIER_METRICS, **SEARCH_METRICS)
+        while state.metrics["frontier"]:
+            remaining = part.prune(state) if hop and hop % STEPS_PER_CHECKPOINT == 0 else state.frame
+            advanced = part.graph.save(next_hop(part.graph, remaining), **FRONTIER_METRICS, **SEARCH_METRICS)
+            if saving:
+                saving.result()
+            state.discard()
+            hop, state = hop + 1, advanced
+            saving = writer.submit(_save_hop, progress, hop, state) if state.metrics["frontier"] else None
+        state.discard()
 
 
 def traverse(spark: SparkSession, input_dir: str, output_dir: str, source: int = 2, on_bad: str = "fail") -> DataFrame:
