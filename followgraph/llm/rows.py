@@ -39,9 +39,11 @@ def attach(
 
     ``columns`` gets the matching row as a struct, which is null if there is none.
     """
-    work = unused_name(rows)
-    joined = rows.join(outcomes.select(F.struct("*").alias(work)), key == F.col(work)["key"], "left")
-    return joined.withColumns(dict(columns(F.col(work)))).drop(work)
+    # With the key as a column, a text that nobody reads afterwards is dropped before the join's shuffle.
+    keyed = rows.withColumn(own_key := unused_name(rows), key)
+    match = unused_name(keyed)
+    joined = keyed.join(outcomes.select(F.struct("*").alias(match)), F.col(own_key) == F.col(match)["key"], "left")
+    return joined.withColumns(dict(columns(F.col(match)))).drop(own_key, match)
 
 
 def filter_by_key(rows: DataFrame, key: Column, listed: DataFrame, keep: bool) -> DataFrame:
