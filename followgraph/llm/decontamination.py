@@ -230,7 +230,7 @@ def find_leaks(
 def mark_leaks(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
     """Add ``leaks`` as :func:`find_leaks` lists them; the list is empty for a clean, empty or null text."""
     leaks, none = find_leaks(documents, benchmark, **thresholds), F.array().cast(LEAKS_TYPE)
-    return attach(documents, document_key(), leaks.join_side(), lambda it: {"leaks": F.coalesce(it["leaks"], none)})
+    return attach(documents, document_key(), leaks.frame, lambda found: {"leaks": F.coalesce(found["leaks"], none)})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:

@@ -42,7 +42,9 @@ def attach(
     # With the key as a column, a text that nobody reads afterwards is dropped before the join's shuffle.
     keyed = rows.withColumn(own_key := unused_name(rows), key)
     match = unused_name(keyed)
-    joined = keyed.join(outcomes.select(F.struct("*").alias(match)), F.col(own_key) == F.col(match)["key"], "left")
+    # Outcomes grow with the corpus, so a trial on a small one takes the plan that a large one needs.
+    matches = outcomes.select(F.struct("*").alias(match)).hint("merge")
+    joined = keyed.join(matches, F.col(own_key) == F.col(match)["key"], "left")
     return joined.withColumns(dict(columns(F.col(match)))).drop(own_key, match)
 
 
