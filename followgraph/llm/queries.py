@@ -140,7 +140,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document does the training mix take, and when is it first used?"""
     scheduled = schedule_documents(_documents(spark, data_dir), **MIX)
     columns = ["doc_id", "size", "source_size", "target", "size * size(positions) AS taken"]
-    return scheduled.selectExpr(*columns, "get(positions, 0) AS position").orderBy(F.asc_nulls_last("position"))
+    first_uses = scheduled.selectExpr(*columns, "get(positions, 0) AS position")
+    return first_uses.orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
