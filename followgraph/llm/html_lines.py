@@ -35,6 +35,8 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply search share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+# Words in a class that mark the element around an article.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""", re.DOTALL
@@ -42,9 +44,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|hidden|id\b|itemprop|role|style", re.IGNORECASE)
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A class such as has-sidebar or tag-social describes the page, not the element, and yields no word.
-_NAME_WORDS = re.compile(r"(?:category|has|no|tag|with)[-_]\S*|([a-z]+)")
+# No word comes of a generated name, nor of one like has-sidebar or tag-social, which describes the page.
+_NAME_WORDS = re.compile(r"(?:category|has|no|tag|with)[-_]\S*|([a-z]+)[0-9]{0,2}(?![a-z0-9])|[a-z0-9]+")
 # Eight digits are beyond Unicode already, and Python refuses to read several thousand.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -98,10 +101,14 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", html[done:]
 
 
+def _decode(content: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", content) if "&#" in content else content)
+
+
 def _read_attributes(element: Element, source: str) -> None:
-    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
+    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(_HUMP.sub("-", source).lower())}
     element.classes, role = attributes.get("class", ""), attributes.get("role", "")
-    if role in ("article", "main") or attributes.get("itemprop") == "articlebody":
+    if role in ("article", "main") or attributes.get("itemprop") == "article-body":
         element.name = role if role == "main" else "article"
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(attributes.get("style", "")):
         element.furniture = True
@@ -125,6 +132,11 @@ class _Reader:
     def _depth(self, names: tuple[str, ...]) -> int:
         return max([0, *[self._depths[name][-1] for name in names if self._depths[name]]])
 
+    def _is_page_level(self) -> bool:
+        """Whether a header here would be the page's and not the article's."""
+        parent = self._open[-1][1]
+        return not parent.article and ARTICLE_WORDS.isdisjoint(_NAME_WORDS.findall(parent.classes))
+
     def end_line(self) -> None:
         if not self._pieces:
             return
@@ -138,7 +150,7 @@ class _Reader:
         element = self._open[-1][1]
         if element.furniture and not element.block.furniture:
             return
-        decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", content) if "&#" in content else content)
+        decoded = _decode(content)
         self._pieces.append(decoded)
         if element.in_link:
             self._link_chars += sum(map(len, decoded.split()))
@@ -173,7 +185,7 @@ class _Reader:
 
         parent = self._open[-1][1]
         element = Element(name, parent, len(self.elements), in_link=parent.in_link or name == "a")
-        element.furniture = parent.furniture or name in FURNITURE or (name == "header" and not parent.article)
+        element.furniture = parent.furniture or name in FURNITURE or (name == "header" and self._is_page_level())
         element.suspect = name == "form"
         if attributes and _TELLING_ATTRIBUTE.search(attributes):
             _read_attributes(element, attributes)
@@ -212,7 +224,7 @@ def read_lines(html: str) -> tuple[str, list[Line]]:
         elif kind == "end":
             reader.end(name)
         elif name == "title":
-            title = title or content
+            title = title or " ".join(_decode(content).split())
     reader.end_line()
     _judge_suspects(reader.elements)
     return title, reader.lines

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -22,23 +21,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followgraph.llm.article import article_text
 from followgraph.llm.batches import whole_groups
 from followgraph.llm.expressions import text_or_empty
-from followgraph.llm.html_lines import Element, Line, read_lines
+from followgraph.llm.html_lines import read_lines
 from followgraph.llm.rows import attach, row_key, unused_name
 from followgraph.plans.skew import number_rows
 from followgraph.plans.snapshot import Snapshot, store
 
 # The pages whose neighbors one task looks up together.
 TILE_PAGES = 64
-MAX_LINK_SHARE = 0.8
-HEADLINE_BONUS = 8
-# Inside an element that is marked as the article, fewer pages than this can't prove that a paragraph is template.
-LEAST_WITNESSES = 4
-
-PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-# Elements that structure an article from within.
-WITHIN_ARTICLE = frozenset("blockquote dd dl figure header hgroup li ol ul".split())
 
 OUTLINE_TYPE = "struct<title: bigint, lines: array<bigint>, sizes: array<int>>"
 _ARROW_OUTLINE = pa.struct({"title": pa.int64(), "lines": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())})
@@ -157,69 +149,7 @@ def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
     return shared
 
 
-def _container(block: Element, lines_in: Counter) -> Element:
-    """The element that would be the article if this block were part of it."""
-    if block.article:
-        return block.article
-    holds_paragraphs = block.name in ("td", "body", "") or (lines_in[block] > 1 and block.name == "div")
-    container = block if holds_paragraphs else block.parent.block
-    while container.name in WITHIN_ARTICLE:
-        container = container.parent.block
-    return container
-
-
-def _main_lines(lines: Sequence[Line], own_shares: Sequence[float]) -> list[int]:
-    """The lines of the container with the most text of the page's own near its headline, and that headline."""
-    headlines = [at for at, line in enumerate(lines) if line.block.name == "h1" and line.link_share < MAX_LINK_SHARE]
-    headline = max(headlines, key=lambda at: (lines[at].block.article is not None, own_shares[at]), default=None)
-    lines_in = Counter(line.block for line in lines)
-    members: dict[object, list[int]] = {}
-    containers: dict[object, set[Element]] = {}
-    for at, line in enumerate(lines):
-        container = _container(line.block, lines_in)
-        # Some sites wrap each part in an element of its own; sections, or siblings of one class, count as one.
-        in_parts = (container.classes or container.name == "section") and not container.article
-        group = (container.parent, container.slot) if in_parts else container
-        members.setdefault(group, []).append(at)
-        containers.setdefault(group, set()).add(container)
-
-    def merit(group: object) -> tuple[bool, float]:
-        held = members[group]
-        own = sum(len(lines[at].text) * (1 - lines[at].link_share) * own_shares[at] for at in held if at != headline)
-        marked = lines[held[0]].block.article is not None
-        if headline is None or headline in held:
-            return marked and (held != [headline] or lines[headline].block.article.name != "main"), own * HEADLINE_BONUS
-        distance = held[0] - headline if held[0] > headline else len(lines)
-        return False, own * (HEADLINE_BONUS if marked else 1) / distance
-
-    chosen = containers[max(members, key=merit)]
-    first, last = min(element.number for element in chosen), max(element.last for element in chosen)
-    return [at for at, line in enumerate(lines) if first <= line.block.number <= last or at == headline]
-
-
-def _main_text(html: str, witnesses: int, votes: Sequence[int] | None) -> str:
-    all_lines = read_lines(html)[1]
-    voted = zip(all_lines, votes or [0] * len(all_lines), strict=True)
-    candidates = [(line, count) for line, count in voted if not line.block.furniture]
-    if not candidates:
-        return ""
-    lines, votes = zip(*candidates, strict=True)
-    main = _main_lines(lines, [1 - count / max(witnesses, 1) for count in votes])
-    own_slots = {lines[at].block.slot for at in main if not votes[at]}
-
-    def stays(line: Line, count: int) -> bool:
-        block = line.block
-        if block.name not in PROSE and line.link_share >= MAX_LINK_SHARE:
-            return False
-        # A line that stands where the article's paragraphs stand may be a sentence that other articles have too.
-        like_prose = block.slot in own_slots or block.name == "h1" or (block.name in PROSE and not block.classes)
-        in_doubt = count < witnesses or (block.article is not None and witnesses < LEAST_WITNESSES)
-        return not count or (like_prose and in_doubt)
-
-    return " ".join(lines[at].text for at in main if stays(lines[at], votes[at]))
-
-
-def extract_main_text(pages: DataFrame, neighbors: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, neighbors: int = 8) -> DataFrame:
     """Replace the ``html`` of ``pages (page_id, url, html)`` by ``text``: the article's blocks, joined by spaces.
 
     A page is compared with the ``neighbors`` other pages of its host whose paths share the longest beginning with its
@@ -239,7 +169,7 @@ def extract_main_text(pages: DataFrame, neighbors: int = 5) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(packed: pa.Array, witnesses: pa.Array, votes: pa.Array) -> pa.Array:
         htmls = (zlib.decompress(page.as_buffer()).decode() for page in packed)
-        return pa.array(list(map(_main_text, htmls, witnesses.fill_null(0).tolist(), votes.to_pylist())), pa.string())
+        return pa.array(list(map(article_text, htmls, witnesses.fill_null(0).tolist(), votes.tolist())), pa.string())
 
     key, html = row_key("page_id", "url", "html"), F.make_valid_utf8(text_or_empty("html"))
     shared = _shared_lines(pages.select(key, F.make_valid_utf8("url"), html).toDF("key", "url", "html"), neighbors)

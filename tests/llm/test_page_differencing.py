@@ -25,6 +25,10 @@ LAYOUTS = {
         </div><div class=c3><div class=d4><p>{noise}</p></div><div class=d4><p>{noise}!</p></div></div>""",
     "table": "<table><tr><td><a href=/>Home</a><br>{noise}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>",
     "in_a_form": "<form><div>Welcome</div><div><h1>{title}</h1></div><div>{body}</div><div>Goodbye</div></form>",
+    "lesser_headline": """<div><h1>Site</h1></div><div class=story><header><h2>{title}</h2></header>{body}
+        <div class=adBox>{noise}</div></div><div><p>{noise}<p>{noise}<p>{noise}</div>""",
+    "wrapped_paragraphs": """<div><h1>Site</h1><br>Hello</div><div class=c7ad91><h3>{title}</h3>{wrapped}</div>
+        <div><b>Elsewhere</b><p>{noise}</div>""",
     "flat": "<p>Welcome to the site.</p><h1>{title}</h1>{body}<p>Write to us.</p>",
     "notice_in_article": "<article><h1>{title}</h1><p>This story is free to read.</p>{body}</article>",
 }
@@ -38,7 +42,8 @@ def page(layout, seed, extra=()):
     """A page's markup and its main text."""
     title, paragraphs = prose(f"title{seed}", 4), [*(prose(f"{seed}/{part}", 20) for part in range(3)), *extra]
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    html = LAYOUTS[layout].format(title=title, body=body, noise=prose(f"noise{seed}", 50))
+    wrapped = "".join(f"<div><p>{paragraph}</p></div>" for paragraph in paragraphs)
+    html = LAYOUTS[layout].format(title=title, body=body, wrapped=wrapped, noise=prose(f"noise{seed}", 50))
     return f"<html><head><title>{title}</title></head><body>{html}</body></html>", " ".join([title, *paragraphs])
 
 
@@ -81,7 +86,7 @@ def test_every_layout_yields_its_article(spark, monkeypatch):
 def test_pages_are_compared_with_their_own_part_of_the_site(spark):
     sections = {"news": "flat", "shop": "notice_in_article"}
     hosts = ["http://site.test", "https://SITE.test:8080"]
-    pages = [(f"{hosts[n % 2]}/{path}/{n}#top", page(name, n)) for path, name in sections.items() for n in range(6)]
+    pages = [(f"{hosts[n % 2]}/{path}/{n}#top", page(name, n)) for path, name in sections.items() for n in range(9)]
     assert_extracts(spark, pages)
 
 
