@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from followgraph.llm.covering import spanning_links
 from followgraph.llm.rows import document_key, filter_by_key, unused_name
 from followgraph.operators.components import component_labels
-from followgraph.plans.skew import lookup
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.plans.skew import HotKeys, lookup
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 2**15
@@ -49,8 +49,8 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     return fingerprint(text.cast("binary"))
 
 
-def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[Snapshot, Snapshot]:
-    """``(key, fingerprint)`` for each row, and ``(fingerprint, first)`` with the least key of each one's group."""
+def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> Snapshot:
+    """``(fingerprint, key, first)`` for each row, where ``first`` is the least key in its group."""
     rows = store(documents.select(document_key(), simhash(F.col("text"), shingle_words)).toDF("key", "fingerprint"))
     # However many copies a text has, they are one row from here on.
     least_key = F.min(F.struct(F.isnull("key.id").alias("unnamed"), "key")).alias("first")
@@ -61,9 +61,11 @@ def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple
     firsts = store(linked.frame.groupBy("label").agg(F.min("first").alias("first")))
     lowered = lookup(linked.frame.drop("first"), firsts, "label").select("fingerprint", "first")
     groups = store(distinct.frame.union(lowered).groupBy("fingerprint").agg(F.min("first")["key"].alias("first")))
-    for used in (distinct, links, linked, firsts):
+    # The groups are about as many as the documents, so they are shuffled and not broadcast.
+    grouped = store(HotKeys(rows.frame, "fingerprint").join(rows.frame, groups.frame))
+    for used in (rows, distinct, links, linked, firsts, groups):
         used.discard()
-    return rows, groups
+    return grouped
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -73,9 +75,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     missed. ``component_id`` is the least id that a chain of links reaches, null only if all those ids are null.
     Null and empty texts have fingerprint 0 and link like any other.
     """
-    rows, groups = _group(documents, shingle_words, max_distance)
-    named = lookup(rows.frame, groups, "fingerprint")
-    return named.selectExpr("key.id AS doc_id", "fingerprint", "first.id AS component_id")
+    grouped = _group(documents, shingle_words, max_distance)
+    return grouped.frame.selectExpr("key.id AS doc_id", "fingerprint", "first.id AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -83,12 +84,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     It is the row with the least id, null last, and among those the least hash of the text.
     """
-    rows, groups = _group(documents, shingle_words, max_distance)
-    firsts = lookup(rows.frame, groups, "fingerprint").where("key = first")
-    kept = store(firsts.groupBy("key").count(), repeated="count_if(count > 1)")
-    rows.discard()
-    groups.discard()
-    single = filter_by_key(documents, document_key(), kept.frame.where("count = 1"), keep=True)
+    grouped = _group(documents, shingle_words, max_distance)
+    firsts = grouped.frame.where("key = first").groupBy("key").count()
+    kept = store_instead(grouped, firsts, repeated="count_if(count > 1)")
+    single = filter_by_key(documents, document_key(), kept.frame.where("count = 1").hint("merge"), keep=True)
     if not kept.metrics["repeated"]:
         return single
     repeated = filter_by_key(documents, document_key(), kept.frame.where("count > 1"), keep=True)
