@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.draws import seeded_hash
 from followgraph.llm.batches import run_starts, scramble
 from followgraph.llm.expressions import text_or_empty
-from followgraph.llm.rows import KEY_TYPE, document_key
+from followgraph.llm.rows import KEY_TYPE, document_key, random_rows
 from followgraph.llm.words import Words, buckets, byte_set, ngrams, split_words
+from followgraph.plans.snapshot import store
 from followgraph.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
@@ -177,12 +177,12 @@ def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, floa
 
 def _sample(labelled: DataFrame, max_examples: int, max_bytes: int, seed: int) -> list[tuple]:
     """``(key, label)`` for documents in the order of a seeded hash, as far as the two bounds allow."""
-    drawn = labelled.orderBy(seeded_hash(seed, "key"), "key").limit(max_examples).select("key", "label", "bytes")
-    chosen = []
-    for key, label, size in drawn.collect():
+    stored, chosen = store(labelled.select("key", "label", "bytes")), []
+    for key, label, size in random_rows(stored.frame, stored.rows, max_examples, seed).collect():
         if size <= max_bytes:
             chosen.append((tuple(key), label))
             max_bytes -= size
+    stored.discard()
     return chosen
 
 

@@ -173,7 +173,7 @@ def extract_main_text(pages: DataFrame, neighbors: int = 8) -> DataFrame:
 
     key, html = row_key("page_id", "url", "html"), F.make_valid_utf8(text_or_empty("html"))
     shared = _shared_lines(pages.select(key, F.make_valid_utf8("url"), html).toDF("key", "url", "html"), neighbors)
-    # Markup shrinks far more this way than under Spark's own compression, and the join may have to shuffle it.
+    # Markup shrinks far more this way than under Spark's own compression, and the join has to shuffle it.
     stored_key = unused_name(pages)
     packed = pages.withColumns({stored_key: key, "html": deflate(html)})
     extracted = attach(

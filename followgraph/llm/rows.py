@@ -12,6 +12,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followgraph.functions.draws import uniform_draw
+
 KEY_TYPE = "struct<id: bigint, digest: bigint>"
 
 
@@ -37,7 +39,8 @@ def attach(
 ) -> DataFrame:
     """Add columns that are computed from each row's match in a table with a unique ``key``.
 
-    ``columns`` gets the matching row as a struct, which is null if there is none.
+    ``columns`` gets the matching row as a struct, which is null if there is none. A key is hot only if very many rows
+    are copies of one, and adaptive execution splits those.
     """
     # With the key as a column, a text that nobody reads afterwards is dropped before the join's shuffle.
     keyed = rows.withColumn(own_key := unused_name(rows), key)
@@ -52,3 +55,12 @@ def filter_by_key(rows: DataFrame, key: Column, listed: DataFrame, keep: bool) -
     """Keep only, or drop, the rows whose key is a ``key`` of ``listed``."""
     work = unused_name(rows)
     return rows.join(listed.select(F.col("key").alias(work)), key == F.col(work), "left_semi" if keep else "left_anti")
+
+
+def random_rows(rows: DataFrame, total: int, wanted: int, seed: int) -> DataFrame:
+    """A repeatable random sample, in random order, of ``wanted`` out of about ``total`` distinct rows.
+
+    They are thinned first, because each task would otherwise send that many rows of its own to be chosen from.
+    """
+    draw = uniform_draw(seed, *rows.columns)
+    return rows.where(draw < (2 * wanted + 100) / max(total, 1)).orderBy(draw).limit(wanted)

@@ -21,8 +21,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.draws import seeded_hash
-from followgraph.plans.snapshot import store
+from followgraph.llm.rows import random_rows
+from followgraph.plans.snapshot import store, store_instead
 
 CONTEXT_CHARS = 48
 SHORTEST_WORD, LONGEST_WORD = 4, 16
@@ -190,13 +190,14 @@ def fit_secret_model(
     are empty, and labels other than 0 and 1 are ignored.
     """
     labelled = findings.where(F.col("label").isin(0, 1)).select(*FINDING_COLUMNS, F.col("label").cast("double"))
-    drawn = labelled.distinct().withColumn("draw", seeded_hash(seed, *labelled.columns))
-    sample = store(drawn.orderBy("draw").limit(max_examples), labels="size(collect_set(label))")
+    distinct = store(labelled.distinct())
+    drawn = random_rows(distinct.frame, distinct.rows, max_examples, seed)
+    sample = store_instead(distinct, drawn, labels="size(collect_set(label))")
     if sample.metrics["labels"] < 2:
         raise ValueError("the findings must include credentials and false alarms")
     dictionary = _learn_dictionary(sample.frame, dictionary_size)
     # Each tree draws its rows partition by partition, so their layout is fixed to make the forest repeatable.
-    laid_out = sample.frame.repartition(TRAINING_PARTITIONS).sortWithinPartitions("draw")
+    laid_out = sample.frame.repartition(TRAINING_PARTITIONS).sortWithinPartitions(sample.frame.columns)
     # On labels 0 and 1, variance splits as the Gini index does, and the mean of the leaves is a probability.
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed)
     fitted = forest.fit(laid_out.select(_features(dictionary).alias("features"), "label"))

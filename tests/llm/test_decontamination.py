@@ -1,6 +1,7 @@
 """Leaks of benchmark items. The items are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -66,6 +67,7 @@ def test_odd_rows(spark):
     leaky = [(1, f"{prose(1, 50_000)} {ITEMS[0]}"), (None, ITEMS[1]), (None, ITEMS[1]), (-6, "Just three words!")]
     documents = with_clashes(document_table(spark, odd_rows() + leaky))
     marked = mark_leaks(documents, with_clashes(item_table(spark, items))).collect()
-    found = [[leak.item_id for leak in row.leaks] for row in marked]
-    assert found == [[]] * len(odd_rows()) + [[0], [None], [None], [5]]
+    found = Counter((row.doc_id, row.text, *(leak.item_id for leak in row.leaks)) for row in marked)
+    with_items = [(*row, item_id) for row, item_id in zip(leaky, (0, None, None, 5), strict=True)]
+    assert found == Counter([row[:2] for row in odd_rows()] + with_items)
     assert_clashes_survive(marked)
