@@ -26,7 +26,7 @@ Schedule = Sequence[float]
 # From the columns ``source`` and ``place``, a source's number in ascending order, to its schedule as an array.
 ScheduleRule = Callable[[Column, Column], Column]
 
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 2
 
 
 def _literal(schedule: Schedule) -> str:
