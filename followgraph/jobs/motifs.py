@@ -17,6 +17,9 @@ from followgraph.sources.text import read_edges, read_integers
 
 log = logging.getLogger(__name__)
 
+# With fewer paths per edge, broadcasting the edges costs more than shuffling the paths.
+MANY_PATHS_PER_EDGE = 20
+
 
 def list_two_hop_paths(
     spark: SparkSession, input_dir: str, output_dir: str, ids_below: int | None = None, on_bad: str = "fail"
@@ -57,7 +60,7 @@ def count_closing_edges(
     write_csv(paths, paths_dir)
 
     wanted = read_integers(spark, paths_dir, "src", "dst")
-    if edges.fits_broadcast:
+    if edges.fits_broadcast and written()["rows"] > MANY_PATHS_PER_EDGE * edges.rows:
         # Few paths are closed, and the others needn't be shuffled.
         wanted = wanted.join(edges.join_side(), ["src", "dst"], "left_semi")
     pairs = wanted.selectExpr("*", "true AS is_path").union(edges.frame.selectExpr("*", "false")).groupBy("src", "dst")

@@ -78,7 +78,8 @@ def _close_paths(ranked: Snapshot, down: DataFrame, up: DataFrame, closing: Data
     """Join ``down (a, b, a_degree)`` and ``up (b, c, c_degree)``, and then ``closing (c, a, lesser_degree)``."""
     hinted, limit, cell = _join_hint(ranked, strategy), settings.rows_per_key(down.sparkSession), []
     # Only in a dense block can the paths through a triangle's lowest account be more than a task should make.
-    if ((ranked.metrics["densest"] or 0) / 2) ** 2 > DENSE_BLOCK_KEYS * limit:
+    higher_neighbors = min(ranked.metrics["densest"] or 0, math.sqrt(2 * ranked.rows))
+    if (higher_neighbors / 2) ** 2 > DENSE_BLOCK_KEYS * limit:
         down, up, cell = spread_over_grid(down, up, ["b"], limit)
     paths = down.join(up.hint("merge") if cell else hinted(up), ["b", *cell]).where("a <> c")
 

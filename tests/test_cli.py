@@ -3,6 +3,7 @@
 import pytest
 
 from followgraph.cli import COMMANDS, main
+from followgraph.jobs import motifs
 from followgraph.jobs.maintenance import EdgeTable
 from followgraph.streaming.totals import FollowerCountStream
 from tests.builders import (
@@ -81,7 +82,9 @@ def test_steps_of_the_sampled_traversal_replace_their_output(edges, tmp_path, co
     assert not (tmp_path / "out" / "input-0.csv").exists()
 
 
-def test_closing_edges_writes_both_stages(edges, tmp_path):
+@pytest.mark.parametrize("many_paths", [0, motifs.MANY_PATHS_PER_EDGE])
+def test_closing_edges_writes_both_stages(edges, tmp_path, monkeypatch, many_paths):
+    monkeypatch.setattr(motifs, "MANY_PATHS_PER_EDGE", many_paths)
     assert main(["closing-edges", edges, f"{tmp_path}/paths", f"{tmp_path}/out", "--max-id", "3"]) == 0
     assert sorted(written_lines(tmp_path / "paths")) == ["1,2", "2,3", "3,1"]
     assert written_lines(tmp_path / "out") == ["3,3,1"]
