@@ -27,8 +27,8 @@ SAMPLED_ROWS_PER_SHARD = 100
 SAMPLED_ROWS_PER_CELL = 10_000
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    return F.xxhash64(F.lit("shard"), *rows.columns)
+def _shard_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit("shard"), *columns)
 
 
 def _with_key_info(rows: DataFrame, keys: Sequence[str], info: DataFrame, how: str = "left") -> DataFrame:
@@ -36,17 +36,27 @@ def _with_key_info(rows: DataFrame, keys: Sequence[str], info: DataFrame, how: s
 
 
 class HotKeys:
-    """The keys that have too many rows for one task, estimated from a sample. False if there are none."""
-
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
-        limit = settings.rows_per_key(rows.sparkSession)
-        fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / limit)
-        counts = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).rollup("key_hash").count()
-        largest = counts.where(f"key_hash IS NULL OR count > {limit * fraction}").orderBy(F.desc("count"))
-        sizes = {key: sampled / fraction for key, sampled in largest.limit(MAX_HOT_KEYS + 1).collect()}
+    """The keys that have too many rows for one task, estimated from a sample. False if there are none.
+
+    If the keys are counted already, pass one row per key and name the column of the counts in ``counted``.
+    ``spread_by`` names the columns that decide a row's shard; by default all do.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, counted: str | None = None, spread_by: Sequence[str] = ()) -> None:
+        limit, key_hash = settings.rows_per_key(rows.sparkSession), F.xxhash64(*keys).alias("key_hash")
+        if counted:
+            counts = rows.select(key_hash, F.col(counted).alias("size"))
+        else:
+            fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / limit)
+            sample = rows.select(key_hash).sample(fraction, seed=0)
+            counts = sample.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
+        largest = counts.where(f"key_hash IS NULL OR size > {limit}").orderBy(F.desc("size"))
+        sizes = dict(largest.limit(MAX_HOT_KEYS + 1).collect())
         self.keys = list(keys)
+        # Known only from a sample.
         self.estimated_rows = int(sizes.pop(None, 0))
         self._spark = rows.sparkSession
+        self._spread_by = spread_by
         self._shards = {key: min(MAX_SHARDS, math.ceil(size / limit)) for key, size in sizes.items()}
 
     def __bool__(self) -> bool:
@@ -73,7 +83,7 @@ class HotKeys:
         """Put every row into one shard of its key. Equal rows stay together, so collapse repeats first."""
         if not self:
             return rows
-        shard = F.pmod(_row_hash(rows), F.coalesce("shards", F.lit(1))).cast("int")
+        shard = F.pmod(_shard_hash(self._spread_by or rows.columns), F.coalesce("shards", F.lit(1))).cast("int")
         return self._match(rows, "left").withColumn("shard", shard).drop("shards")
 
     def replicate(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
@@ -95,15 +105,21 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: Snapshot, *keys: str, how: str = "inner", skew_of: DataFrame | None = None
+    rows: DataFrame,
+    table: Snapshot,
+    *keys: str,
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows to a table that has few rows per key: by broadcast if it is small, else with hot keys split.
 
-    ``skew_of`` may name a DataFrame that is cheaper to scan than ``rows`` and has the same hot keys.
+    ``skew_of`` may name a DataFrame that is cheaper to scan than ``rows`` and has the same hot keys. ``spread_by``
+    is as in :class:`HotKeys`.
     """
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(keys), how)
-    return HotKeys(rows if skew_of is None else skew_of, *keys).join(rows, table.frame, how)
+    return HotKeys(rows if skew_of is None else skew_of, *keys, spread_by=spread_by).join(rows, table.frame, how)
 
 
 def attach_to_ends(
@@ -166,7 +182,7 @@ def spread_over_grid(
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         return _with_key_info(rows, keys, grids).select(
             *rows.columns,
-            F.pmod(_row_hash(rows), F.coalesce(f"{own}_shards", F.lit(1))).cast("int").alias(f"{own}_shard"),
+            F.pmod(_shard_hash(rows.columns), F.coalesce(f"{own}_shards", F.lit(1))).cast("int").alias(f"{own}_shard"),
             F.expr(f"explode(sequence(0, coalesce({other}_shards, 1) - 1)) AS {other}_shard"),
         )
 

@@ -6,6 +6,7 @@ from followgraph.plans import settings
 from followgraph.plans.scratch import scratch_scope
 from followgraph.session import local_session
 from tests.builders import LARGE_SCALE_OPTIONS
+from tests.measures import FIXED_PARTITIONS
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -34,6 +35,12 @@ def large_scale_plans(spark):
         yield
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    with settings.session_options(spark, FIXED_PARTITIONS):
+        yield
+
+
 @pytest.fixture(params=["small_scale", "large_scale"])
 def either_plan(request):
     if request.param == "large_scale":

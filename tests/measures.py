@@ -3,6 +3,17 @@
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
+# With these, Spark neither merges small partitions nor splits large ones.
+FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+
+
+def largest_share(frame):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
 
 def _shuffled_bytes(spark):
     context = spark.sparkContext._jsc.sc()
