@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from followgraph.llm.rows import KEY_TYPE, attach, document_key, filter_by_key, row_key
 from followgraph.llm.words import Words, buckets, byte_set, ngrams, split_words
 from followgraph.plans.skew import lookup
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 SHORTEST_SEED, LONGEST_SEED = 2, 4
 
-# An n-gram of more items than this is their template, and tells little about any one of them.
+# An n-gram of more different items than this is their template, and tells little about any one of them.
 ITEMS_PER_SEED = 20
 # Every item keeps this many of its rarest n-grams as seeds, however common they are.
 LEAST_SEEDS = 3
@@ -126,11 +126,14 @@ def _rare_seeds(items: DataFrame, surprisals: np.ndarray, min_bits: float) -> Sn
     cut = partial(_item_grams, surprisals=items.sparkSession.sparkContext.broadcast(surprisals))
     grams = items.mapInArrow(cut, f"key {KEY_TYPE}, word bigint, seed bigint, bits double")
     grams = grams.groupBy("seed", "key").agg(F.min("word").alias("word"), F.max("bits").alias("bits"))
-    grams = grams.join(grams.groupBy("seed").agg(F.count("*").alias("items")), "seed")
-    rarest_first = Window.partitionBy("key").orderBy(F.greatest("items", F.lit(ITEMS_PER_SEED)), F.desc("bits"), "seed")
-    rare = (F.col("bits") >= min_bits) & (F.col("items") <= ITEMS_PER_SEED)
+    # An item that is listed under many ids is no template, so items are counted by their texts.
+    holders = grams.groupBy("seed").agg(F.count_distinct("key.digest").alias("items"))
+    templates = store(holders.where(F.col("items") > ITEMS_PER_SEED))
+    grams = lookup(grams, templates, "seed", how="left")
+    rarest_first = Window.partitionBy("key").orderBy(F.asc_nulls_first("items"), F.desc("bits"), "seed")
+    rare = (F.col("bits") >= min_bits) & F.isnull("items")
     seeds = grams.withColumn("place", F.row_number().over(rarest_first)).where(rare | (F.col("place") <= LEAST_SEEDS))
-    return store(seeds.selectExpr("seed", "key AS item", "word AS item_word"))
+    return store_instead(templates, seeds.selectExpr("seed", "key AS item", "word AS item_word"))
 
 
 def _sieve(seeds: Snapshot) -> np.ndarray:

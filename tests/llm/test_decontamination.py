@@ -55,13 +55,21 @@ def test_an_item_that_is_nearly_everywhere_is_still_found(spark):
     assert [row.doc_id for row in drop_contaminated(documents, item_table(spark, enumerate(ITEMS))).collect()] == [0]
 
 
-def test_a_template_of_many_items_is_no_leak(spark):
+def test_a_template_of_many_items_is_no_leak(spark, either_plan):
     template = prose("template", 15)
     items = item_table(spark, [(id_, f"{template} {prose(id_, 30)}") for id_ in range(30)])
     documents = document_table(spark, [(1, template), (2, f"{template} {prose(7, 30)}")])
     assert mapping_of(mark_leaks(documents, items).select("doc_id", "leaks.item_id")) == {1: [], 2: [7]}
 
 
+def test_an_item_under_many_ids_is_no_template(spark):
+    words = prose("listed often", 200).split()
+    items = item_table(spark, [(id_, " ".join(words)) for id_ in range(30)])
+    documents = document_table(spark, [(at, " ".join(words[at : at + 20])) for at in range(0, 200, 20)])
+    found = mapping_of(mark_leaks(documents, items).select("doc_id", "leaks.item_id"))
+    assert found == {at: list(range(30)) for at in range(0, 200, 20)}
+
+
 def test_odd_rows(spark):
     items = [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, ""), (4, "baba"), (5, "just three words")]
     leaky = [(1, f"{prose(1, 50_000)} {ITEMS[0]}"), (None, ITEMS[1]), (None, ITEMS[1]), (-6, "Just three words!")]
