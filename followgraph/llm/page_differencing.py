@@ -26,7 +26,7 @@ from followgraph.llm.batches import whole_groups
 from followgraph.llm.expressions import text_or_empty
 from followgraph.llm.html_lines import read_lines
 from followgraph.llm.rows import attach, row_key, unused_name
-from followgraph.plans.skew import number_rows
+from followgraph.plans.skew import HotKeys, number_rows
 from followgraph.plans.snapshot import Snapshot, store
 
 # The pages whose neighbors one task looks up together.
@@ -143,7 +143,7 @@ def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
     compare = partial(_compare_in_tiles, neighbors=neighbors)
     votes = tiles.sortWithinPartitions("tile", "place").mapInArrow(compare, VOTE_SCHEMA)
     copies = outlines.frame.select("key", "host", "content").distinct()
-    shared = store(copies.join(votes, ["host", "content"]).select("key", "witnesses", "votes"))
+    shared = store(HotKeys(outlines.frame, "host", "content").join(copies, votes).select("key", "witnesses", "votes"))
     outlines.discard()
     ordered.discard()
     return shared

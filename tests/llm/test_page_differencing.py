@@ -102,6 +102,10 @@ def test_a_sentence_that_some_articles_share_stays(spark):
     assert_extracts(spark, pages)
 
 
+def test_a_page_with_very_many_copies(spark, large_scale_plans):
+    assert_extracts(spark, [(f"https://a.test/{n}", page("flat", min(n, 5))) for n in range(40)])
+
+
 def test_odd_pages(spark):
     long, (html, text) = [prose(line, 5) for line in range(20_000)], page("semantic", 1)
     rows = [(1, "https://a.test/", None), (2, "", ""), (None, None, html), *[(3, "https://a.test/", html)] * 2]
