@@ -1,14 +1,20 @@
-"""Removal of the lines that a site repeats on many of its pages."""
+"""Removal of the lines that a site repeats on many of its pages.
+
+Lines are counted as hashes. Each site's boilerplate then becomes one list, which is joined to the site's pages. While
+all lists together are small enough to broadcast, no text is shuffled; beyond that, large sites are split over tasks.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.llm.expressions import let
-from followgraph.llm.rows import attach, row_key
+from followgraph.llm.expressions import let, sorted_contains
+from followgraph.llm.rows import content_hash, document_key
 from followgraph.plans.skew import lookup
-from followgraph.plans.snapshot import store
+from followgraph.plans.snapshot import Snapshot, store
 
 PADDING = " \t\r"
 
@@ -19,9 +25,22 @@ def _line_hash(line: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.xxhash64(trimmed))
 
 
-def _without(numbers: Column, lines: Column) -> Column:
-    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
+def _boilerplate_lists(documents: DataFrame, site: str, max_ratio: float, min_pages: int) -> Snapshot:
+    """``(site, boilerplate)``: the hash of each site that has boilerplate, and the ascending hashes of those lines.
+
+    However many pages a site has, its list is shorter than their mean number of lines divided by ``max_ratio``.
+    """
+    lines = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_hash)))
+    hashed = documents.select(content_hash(site), content_hash("text"), lines).toDF("site", "page", "lines")
+    pages = store(hashed.dropDuplicates(["site", "page"]).drop("page"))
+    totals = store(pages.frame.groupBy("site").agg(F.count("*").alias("site_pages")))
+    held = pages.frame.selectExpr("site", "explode(lines) AS line")
+    frequent = store(held.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
+    common = lookup(frequent.frame, totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
+    lists = store(common.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
+    for used in (pages, totals, frequent):
+        used.discard()
+    return lists
 
 
 def remove_boilerplate(
@@ -32,33 +51,22 @@ def remove_boilerplate(
     ``site`` names the column that holds the host; null is a site like any other. A site's pages are its distinct
     texts, null and empty ones included, so copies and repeated rows count once and can't turn an article into
     boilerplate. A line must also be on ``min_pages`` pages, which spares small sites. Lines end at line feeds and are
-    compared, by a 64-bit hash, without the spaces, tabs and carriage returns around them. Blank lines stay.
+    compared, by a 64-bit hash, without the spaces, tabs and carriage returns around them. Blank lines stay, and so
+    does a line whose share is exactly ``max_ratio``.
 
-    Every row is returned, with ``n_lines_removed``; a text may become empty, and a null text stays null.
+    Every row is returned, with ``n_lines_removed``, which replaces a column of that name. Texts of any length are read
+    whole; a text may become empty, a null text stays null, and an empty table stays empty.
     """
-    lines = F.split("text", "\n")
-    # With the site in the place of the id, a key names a page.
-    page = row_key("doc_id", site, "text").withField("id", F.xxhash64(site, F.isnull(site)))
-    hashed = documents.select(page.alias("key"), F.transform(lines, _line_hash).alias("lines"))
-    pages = store(hashed.dropDuplicates(["key"]))
-
-    totals = store(pages.frame.groupBy(F.col("key.id").alias("site")).agg(F.count("*").alias("site_pages")))
-    held = pages.frame.selectExpr("key.id AS site", "explode(array_distinct(array_compact(lines))) AS line")
-    frequent = store(held.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
-    shares = lookup(frequent.frame, totals, "site")
-    boilerplate = store(shares.where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line"))
-
-    numbered = pages.frame.selectExpr("key", "key.id AS site", "posexplode(lines) AS (number, line)")
-    hits = lookup(numbered.where("line IS NOT NULL"), boilerplate, "site", "line")
-    removals = store(hits.groupBy("key").agg(F.collect_list("number").alias("numbers")))
-    for used in (pages, totals, frequent, boilerplate):
-        used.discard()
-
-    def outcome(found: Column) -> dict[str, Column]:
-        cleaned = let(lines, lambda split: _without(found["numbers"], split))
-        return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(cleaned),
-            "n_lines_removed": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("bigint"),
-        }
-
-    return attach(documents, page, removals.frame, outcome)
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be positive")
+    lists = _boilerplate_lists(documents, site, max_ratio, min_pages)
+    # Inside a struct, the caller's columns can't clash with working ones.
+    rows = documents.select(F.struct("*"), content_hash(site), document_key()).toDF("row", "site", "key")
+    listed = lookup(rows, lists, "site", how="left", spread_by=["key"]).withColumn("lines", F.split("row.text", "\n"))
+    is_boilerplate = partial(sorted_contains, F.col("boilerplate"))
+    sifted = listed.withColumn("kept", F.filter("lines", lambda line: ~let(_line_hash(line), is_boilerplate)))
+
+    removed = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("bigint")
+    text = F.when(removed > 0, F.array_join("kept", "\n")).otherwise(F.col("row.text"))
+    cleaned = F.col("row").withField("text", text).withField("n_lines_removed", removed)
+    return sifted.select(cleaned.alias("row")).select("row.*")

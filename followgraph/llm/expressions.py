@@ -27,3 +27,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     on a long text quadratic. A lambda's own argument is only looked up.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def sorted_contains(ascending: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search; false if either is null."""
+
+    def advance(at: Column, power: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+
+    powers = F.sequence(F.log2(F.array_size(ascending) + 1).cast("int"), F.lit(0))
+    return F.coalesce(F.get(ascending, F.aggregate(powers, F.lit(0), advance)) == value, F.lit(False))

@@ -17,10 +17,14 @@ from followgraph.functions.draws import uniform_draw
 KEY_TYPE = "struct<id: bigint, digest: bigint>"
 
 
+def content_hash(*content: str) -> Column:
+    """A 64-bit hash of some columns, in which a null counts like any other value."""
+    return F.xxhash64(*(part for name in content for part in (F.col(name), F.isnull(name))))
+
+
 def row_key(id_column: str, *content: str) -> Column:
     """``(id, digest)``: never null, and equal for two rows only if they agree in id and content."""
-    parts = [part for name in content for part in (F.col(name), F.isnull(name))]
-    return F.struct(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(*parts).alias("digest"))
+    return F.struct(F.col(id_column).cast("bigint").alias("id"), content_hash(*content).alias("digest"))
 
 
 def document_key() -> Column:

@@ -2,9 +2,15 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from followgraph.llm.boilerplate import remove_boilerplate
-from tests.builders import mapping_of
+from followgraph.llm.expressions import sorted_contains
+from followgraph.sources.tables import small_table
+from tests.builders import mapping_of, plan_of
 from tests.llm.builders import assert_clashes_survive, document_table, odd_rows, with_clashes
+from tests.measures import largest_share
 
 
 def test_a_line_is_judged_by_its_share_of_its_own_site(spark, either_plan):
@@ -19,9 +25,39 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark, either_plan):
     assert mapping_of(cleaned.select("doc_id", "text", "n_lines_removed")) == expected
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_plan):
     pages = [(n, "\n".join(["Menu", f"own {n}"] * (30_000 if n == 0 else 1))) for n in range(5)]
     found = remove_boilerplate(with_clashes(document_table(spark, odd_rows() + pages * 2))).collect()
     expected = [row[:2] for row in odd_rows()] + [(n, text.replace("Menu\n", "")) for n, text in pages] * 2
     assert Counter((row.doc_id, row.text) for row in found) == Counter(expected)
     assert_clashes_survive(found)
+
+
+def test_long_pages_that_are_nearly_all_boilerplate(spark):
+    template = [f"entry {number}" for number in range(50_000)]
+    pages = [(n, "\n".join([*template[:n], f"own {n}", *template[n:]])) for n in range(5)]
+    cleaned = remove_boilerplate(document_table(spark, pages).withColumn("N_Lines_Removed", F.lit("old")))
+    assert mapping_of(cleaned.select("doc_id", "text", "n_lines_removed")) == {n: (f"own {n}", 50_000) for n in range(5)}
+    assert "Exchange hashpartitioning" not in plan_of(cleaned)
+
+
+def test_a_large_group_of_copies_is_spread_over_tasks(spark, large_scale_plans, fixed_partitions):
+    cleaned = remove_boilerplate(document_table(spark, [(n, f"Menu\nown {min(n, 10)}") for n in range(400)]))
+    assert largest_share(cleaned.where("n_lines_removed = 1")) < 0.25
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert remove_boilerplate(document_table(spark, [])).collect() == []
+
+
+def test_a_ratio_of_zero_is_refused(spark):
+    with pytest.raises(ValueError, match="max_ratio"):
+        remove_boilerplate(document_table(spark, []), max_ratio=0)
+
+
+def test_binary_search_finds_exactly_the_members(spark):
+    lists = [None, *(list(range(0, 2 * size, 2)) for size in range(18))]
+    cases = [(members, value) for members in lists for value in (None, *range(-1, 36))]
+    table = small_table(spark, cases, "members array<bigint>, value bigint")
+    found = table.withColumn("held", sorted_contains(F.col("members"), F.col("value"))).collect()
+    assert [row.held for row in found] == [row.value in (row.members or []) for row in found]
