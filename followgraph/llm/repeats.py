@@ -27,6 +27,7 @@ from followgraph.llm.bwt import common_prefixes, transform
 from followgraph.llm.expressions import let, text_or_empty
 from followgraph.llm.rows import KEY_TYPE, attach, document_key
 from followgraph.llm.segments import cut_segments
+from followgraph.plans.skew import HotKeys
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 SEGMENT_COLUMNS = ["key", "start", "length", "anchor"]
@@ -54,16 +55,18 @@ def _cut_again(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int
         yield pa.record_batch([*columns, pa.array(pieces, pa.binary())], names=[*SEGMENT_COLUMNS, "data"])
 
 
-def _place_in_cells(segments: DataFrame, block_bytes: int) -> DataFrame:
+def _shared_anchors(segments: DataFrame, block_bytes: int) -> Snapshot:
+    """``(anchor, segments, cells)`` for the anchors of several segments."""
+    sizes = F.count("*").alias("segments"), F.ceil(F.sum("length") / block_bytes).alias("cells")
+    return store(segments.groupBy("anchor").agg(*sizes).where("segments > 1"))
+
+
+def _place_in_cells(segments: DataFrame, shared: Snapshot) -> DataFrame:
     """The segments whose anchor is shared, each with its ``cell`` and whether its anchor is ``spread`` over several."""
-    shared = (
-        segments.groupBy("anchor")
-        .agg(F.count("*").alias("segments"), F.ceil(F.sum("length") / block_bytes).alias("cells"))
-        .where("segments > 1")
-    )
+    # The anchors of a passage that very many texts hold are hot keys. All anchors together are too many to broadcast.
+    joined = HotKeys(shared.frame, "anchor", counted="segments").join(segments, shared.frame.hint("merge"))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), F.col("cells")))
-    placed = segments.join(shared, "anchor").withColumns({"cell": cell, "spread": F.col("cells") > 1})
-    return placed.drop("anchor", "segments", "cells")
+    return joined.withColumns({"cell": cell, "spread": F.col("cells") > 1}).drop("anchor", "segments", "cells")
 
 
 def _document_ranks(keys: pa.StructArray) -> np.ndarray:
@@ -167,7 +170,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
     """``(key, spans)`` for the texts that hold a repeat."""
     segments = texts.mapInArrow(partial(_list_segments, window=window, anchor_bytes=anchor_bytes), SEGMENT_SCHEMA)
     listed = F.collect_set(F.struct("start", "length", "cell", "spread")).alias("segments")
-    wanted = store(_place_in_cells(segments, block_bytes).groupBy("key").agg(listed))
+    shared = _shared_anchors(segments, block_bytes)
+    wanted = store_instead(shared, _place_in_cells(segments, shared).groupBy("key").agg(listed))
     # Neighboring segments overlap and compress well, and storing them frees the shuffled texts.
     candidates = store_instead(wanted, _with_bytes(wanted.frame, texts))
     levels = [_search_cells(candidates.frame, window, block_bytes)]
@@ -176,7 +180,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, block_byte
         anchor_bytes = window - (window - anchor_bytes) // 4
         cut = partial(_cut_again, window=window, anchor_bytes=anchor_bytes)
         rivals = levels[-1].frame.where("undecided IS NOT NULL").mapInArrow(cut, f"{SEGMENT_SCHEMA}, data binary")
-        levels.append(_search_cells(_place_in_cells(rivals, block_bytes), window, block_bytes))
+        shared = _shared_anchors(rivals, block_bytes)
+        levels.append(_search_cells(_place_in_cells(rivals, shared), window, block_bytes))
+        shared.discard()
 
     repeats = reduce(DataFrame.union, (level.frame for level in levels)).where("undecided IS NULL")
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))

@@ -15,6 +15,7 @@ from tests.builders import mapping_of
 from tests.failures import count_calls
 from tests.llm import brute_force
 from tests.llm.builders import assert_clashes_survive, document_table, odd_rows, prose, with_clashes
+from tests.measures import largest_share
 
 
 @pytest.mark.parametrize("limit", [1, 4, 100])
@@ -60,6 +61,19 @@ def test_repeats_match_brute_force(spark, monkeypatch, min_bytes, block_bytes):
     assert (len(passes) > 1) == (block_bytes < 2**17)
 
 
+def test_a_passage_in_most_texts_is_spread_over_tasks(spark, monkeypatch, large_scale_plans, fixed_partitions):
+    def place_in_cells(segments, shared, original=repeats._place_in_cells):
+        shares.append(largest_share(placed := original(segments, shared)))
+        return placed
+
+    shares, texts = [], [prose("passage")[:100]] * 300 + [prose(1)]
+    monkeypatch.setattr(repeats, "_place_in_cells", place_in_cells)
+    found = repeats.remove_repeats(document_table(spark, enumerate(texts)))
+    expected = dict(enumerate(brute_force.removed_runs(texts, 100)))
+    assert mapping_of(found.select("doc_id", "removed", "kept_bytes")) == expected
+    assert max(shares) < 0.25
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (5, prose("nameless")), (6, prose("cut") + "é"), (7, prose("cut") + "è"), (8, "x" * 100)]
     found = repeats.remove_repeats(with_clashes(document_table(spark, [*rows, (8, "y" + "x" * 100)]))).collect()
