@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from followgraph.llm.batches import ranges
+from followgraph.llm.batches import ranges, run_starts
 
 
 def _symbols(data: np.ndarray) -> np.ndarray:
@@ -16,36 +16,41 @@ def _symbols(data: np.ndarray) -> np.ndarray:
     return np.append(numbers.take(data), np.uint16(0))
 
 
+def _sort_by_heads(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The suffixes in order of as many symbols as fit one number beside a position; those numbers; and how many."""
+    size = len(symbols)
+    position_bits, symbol_bits = size.bit_length(), max(1, int(symbols.max()).bit_length())
+    width = (63 - position_bits) // symbol_bits
+    keys = symbols.astype(np.int64)
+    for shift in range(1, width):
+        keys <<= symbol_bits
+        keys[:-shift] |= symbols[shift:]
+    keys <<= position_bits
+    keys |= np.arange(size)
+    keys.sort()
+    return keys & (2**position_bits - 1), keys >> position_bits, width
+
+
 def _sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes in order of at least their first ``depth`` symbols.
 
-    Each pass packs the ranks of as many consecutive pieces as fit, and the position, into one number and sorts those.
+    Each pass doubles the sorted depth, but only for the suffixes that are still tied (Larsson and Sadakane, 2007).
+    A suffix's rank is the first row of its tie.
     """
-    size = len(symbols)
-    position_bits = size.bit_length()
-    positions = np.arange(size, dtype=np.uint64)
-    ranks, rank_bits, ranked = symbols.astype(np.uint64), max(1, int(symbols.max()).bit_length()), 1
-    while True:
-        pieces = max(2, (64 - position_bits) // rank_bits)
-        keys = ranks.copy()
-        for piece in range(1, pieces):
-            keys <<= np.uint64(rank_bits)
-            keys[: -piece * ranked] |= ranks[piece * ranked :]
-        if pieces * rank_bits + position_bits <= 64:
-            keys <<= np.uint64(position_bits)
-            keys |= positions
-            keys.sort()
-            order = (keys & np.uint64(2**position_bits - 1)).view(np.int64)
-            keys >>= np.uint64(position_bits)
-        else:
-            order = np.argsort(keys)
-            keys = keys[order]
-        ranked *= pieces
-        if ranked >= min(depth, size):
-            return order
-        later_ranks = np.cumsum(keys[1:] != keys[:-1], dtype=np.uint64)
-        ranks[order[1:]] = later_ranks
-        rank_bits = int(later_ranks[-1]).bit_length()
+    order, keys, sorted_depth = _sort_by_heads(symbols)
+    rows, suffixes, ranks = np.arange(len(order)), order, np.empty_like(order)
+    while sorted_depth < depth and len(rows):
+        opens = run_starts(keys)
+        ranks[suffixes] = own_ranks = np.maximum.accumulate(rows * opens)
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        rows, suffixes = rows.take(tied), suffixes.take(tied)
+        keys = own_ranks.take(tied) * len(order) + ranks[sorted_depth:].take(suffixes)
+        # The keys are nearly in order already, which the stable sort makes use of.
+        by_key = np.argsort(keys, kind="stable")
+        keys, suffixes = keys.take(by_key), suffixes.take(by_key)
+        order[rows] = suffixes
+        sorted_depth *= 2
+    return order
 
 
 def transform(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

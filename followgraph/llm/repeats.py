@@ -79,13 +79,18 @@ def _document_ranks(keys: pa.StructArray) -> np.ndarray:
     return ranks
 
 
-def _least_places(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
-    """For each position of a block, the least of the places of all positions at which its window starts."""
+def _least_places(segments: pa.Array, window_places: np.ndarray, window: int) -> np.ndarray:
+    """For each window of each segment, given their places in the corpus, the least place of an equal window."""
+    data, offsets = byte_view(segments)
+    starts = ranges(offsets[:-1], np.diff(offsets) - window + 1)
+    # A string that runs from one segment into the next is in no text.
+    places = np.full(len(data) + 1, NOWHERE)
+    places[starts] = window_places
     suffixes, transformed = transform(data, window)
     groups = np.flatnonzero(common_prefixes(transformed, window) < window)
     least = np.empty_like(places)
     least[suffixes] = np.repeat(np.minimum.reduceat(places.take(suffixes), groups), np.diff(groups, append=len(places)))
-    return least
+    return least.take(starts)
 
 
 def _occurs_earlier(block: pa.RecordBatch, window: int) -> np.ndarray:
@@ -96,13 +101,16 @@ def _occurs_earlier(block: pa.RecordBatch, window: int) -> np.ndarray:
     first_places = np.full(len(distinct), NOWHERE)
     np.minimum.at(first_places, copy_of, own_places)
 
-    data, offsets = byte_view(block["data"].take(distinct))
-    windows = np.diff(offsets) - window + 1
-    # A string that runs from one segment into the next is in no text.
-    places = np.full(len(data) + 1, NOWHERE)
-    places[ranges(offsets[:-1], windows)] = ranges(first_places, windows)
-    least = _least_places(data, places, window).take(ranges(offsets[copy_of], windows[copy_of]))
-    return least < ranges(own_places, windows[copy_of])
+    segments = block.select(["cell", "spread", "data"]).take(distinct)
+    windows = np.diff(byte_view(segments["data"])[1]) - window + 1
+    least = ranges(first_places, windows)
+    # As in the first step, a segment that shares its anchor with no different one has nothing to be compared with.
+    _, cell_of, cell_sizes = np.unique(segments["cell"].to_numpy(), return_inverse=True, return_counts=True)
+    has_rivals = (cell_sizes[cell_of] > 1) | np.asarray(segments["spread"])
+    contested = np.repeat(has_rivals, windows)
+    least[contested] = _least_places(segments["data"].filter(has_rivals), least[contested], window)
+    first_windows = np.cumsum(windows) - windows
+    return least.take(ranges(first_windows[copy_of], windows[copy_of])) < ranges(own_places, windows[copy_of])
 
 
 def _search_block(block: pa.RecordBatch, window: int) -> pa.RecordBatch:

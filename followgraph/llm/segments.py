@@ -51,7 +51,7 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byte
     """``[text, start, length, anchor]`` of segments that hold every window of the texts exactly once.
 
     A stretch in which the anchor's string comes again is cut in at least two. So if a window occurs twice, even
-    overlapping itself, then two segments have its anchor.
+    overlapping itself, then two segments have its anchor, and one that holds it twice differs from another.
     """
     if len(data) < window:
         return [np.empty(0, np.int64)] * 4

@@ -48,6 +48,13 @@ def test_equal_windows_lie_in_segments_with_one_shared_anchor(monkeypatch, windo
             assert len(set(anchors)) == 1
             assert len(anchors) == 1 or list(columns[3]).count(anchors[0]) > 1
 
+        contents_of = defaultdict(set)
+        for text, start, length, anchor in zip(*columns, strict=True):
+            contents_of[anchor].add(texts[text][start : start + length])
+        for content, *rivals in contents_of.values():
+            windows = [content[at : at + window] for at in range(len(content) - window + 1)]
+            assert rivals or len(set(windows)) == len(windows)
+
 
 @pytest.mark.parametrize(("min_bytes", "block_bytes"), [(100, 2**17), (100, 2000), (9, 600)])
 def test_repeats_match_brute_force(spark, monkeypatch, min_bytes, block_bytes):
