@@ -37,7 +37,8 @@ def test_long_pages_that_are_nearly_all_boilerplate(spark):
     template = [f"entry {number}" for number in range(50_000)]
     pages = [(n, "\n".join([*template[:n], f"own {n}", *template[n:]])) for n in range(5)]
     cleaned = remove_boilerplate(document_table(spark, pages).withColumn("N_Lines_Removed", F.lit("old")))
-    assert mapping_of(cleaned.select("doc_id", "text", "n_lines_removed")) == {n: (f"own {n}", 50_000) for n in range(5)}
+    expected = {n: (f"own {n}", 50_000) for n in range(5)}
+    assert mapping_of(cleaned.select("doc_id", "text", "n_lines_removed")) == expected
     assert "Exchange hashpartitioning" not in plan_of(cleaned)
 
 
