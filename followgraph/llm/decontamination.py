@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,17 @@ from pyspark.sql import functions as F
 
 from followgraph.llm.rows import KEY_TYPE, attach, document_key, filter_by_key, row_key
 from followgraph.llm.words import Words, buckets, byte_set, ngrams, split_words
-from followgraph.plans.skew import lookup
+from followgraph.plans.skew import join_many, lookup
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 SHORTEST_SEED, LONGEST_SEED = 2, 4
 
-# An n-gram of more different items than this is their template, and tells little about any one of them.
-ITEMS_PER_SEED = 20
-# Every item keeps this many of its rarest n-grams as seeds, however common they are.
+# An n-gram of more different items than this is shared. A stretch of shared ones is a template if it has at most
+# TEMPLATE_WORDS words, like an instruction; a longer one is content, like a passage with many questions.
+TEMPLATE_ITEMS = 20
+TEMPLATE_WORDS = 30
+# Every item keeps this many of its rarest shared and of its rarest other n-grams as seeds, however common they are.
 LEAST_SEEDS = 3
 
 COUNT_BITS = 18
@@ -118,22 +121,34 @@ def _item_grams(batches: Iterable[pa.RecordBatch], surprisals: Broadcast) -> Ite
             for length, grams, whole in _seed_candidates(words, hashes):
                 at = np.flatnonzero(whole)
                 rarity = sum(bits[at + shift] for shift in range(length))
-                yield pa.record_batch({**_gram_rows(batch["key"][some], words, grams, at), "bits": rarity})
+                rows = _gram_rows(batch["key"][some], words, grams, at)
+                yield pa.record_batch({**rows, "bits": rarity, "length": np.full(len(at), length)})
 
 
-def _rare_seeds(items: DataFrame, surprisals: np.ndarray, min_bits: float) -> Snapshot:
-    """``(seed, item, item_word)``: the rare n-grams of each item, and where in it they start."""
+def _marked_grams(items: DataFrame, surprisals: np.ndarray) -> Snapshot:
+    """``(seed, key, word, bits, length, shared)`` for every n-gram of every item."""
     cut = partial(_item_grams, surprisals=items.sparkSession.sparkContext.broadcast(surprisals))
-    grams = items.mapInArrow(cut, f"key {KEY_TYPE}, word bigint, seed bigint, bits double")
-    grams = grams.groupBy("seed", "key").agg(F.min("word").alias("word"), F.max("bits").alias("bits"))
+    grams = items.mapInArrow(cut, f"key {KEY_TYPE}, word bigint, seed bigint, bits double, length bigint")
     # An item that is listed under many ids is no template, so items are counted by their texts.
     holders = grams.groupBy("seed").agg(F.count_distinct("key.digest").alias("items"))
-    templates = store(holders.where(F.col("items") > ITEMS_PER_SEED))
-    grams = lookup(grams, templates, "seed", how="left")
-    rarest_first = Window.partitionBy("key").orderBy(F.asc_nulls_first("items"), F.desc("bits"), "seed")
-    rare = (F.col("bits") >= min_bits) & F.isnull("items")
-    seeds = grams.withColumn("place", F.row_number().over(rarest_first)).where(rare | (F.col("place") <= LEAST_SEEDS))
-    return store_instead(templates, seeds.selectExpr("seed", "key AS item", "word AS item_word"))
+    shared = store(holders.where(F.col("items") > TEMPLATE_ITEMS))
+    marked = lookup(grams, shared, "seed", how="left").withColumn("shared", F.isnotnull("items"))
+    return store_instead(shared, marked.drop("items"))
+
+
+def _rare_seeds(grams: DataFrame, min_bits: float) -> Snapshot:
+    """``(seed, item, item_word, shared)``: the rare n-grams of each item, and where in it they start."""
+    grams = grams.groupBy("seed", "key", "shared").agg(F.min("word").alias("word"), F.max("bits").alias("bits"))
+    place = F.row_number().over(Window.partitionBy("key", "shared").orderBy(F.desc("bits"), "seed"))
+    seeds = grams.withColumn("place", place).where((F.col("bits") >= min_bits) | (F.col("place") <= LEAST_SEEDS))
+    return store(seeds.selectExpr("seed", "key AS item", "word AS item_word", "shared"))
+
+
+def _with_shared_starts(items: DataFrame, grams: DataFrame) -> DataFrame:
+    """``(item, item_text, shared_starts)``: each item, and where its shared n-grams of the greatest length start."""
+    longest = grams.where(F.col("shared") & (F.col("length") == LONGEST_SEED))
+    starts = longest.groupBy("key").agg(F.sort_array(F.collect_list("word")).alias("shared_starts"))
+    return items.join(starts, "key", "left").selectExpr("key AS item", "text AS item_text", "shared_starts")
 
 
 def _sieve(seeds: Snapshot) -> np.ndarray:
@@ -177,13 +192,35 @@ def _align(text: np.ndarray, item: np.ndarray, origins: Sequence[int]) -> tuple[
     return score, score / (MATCH * len(item)), shift + first, shift + end
 
 
-def _align_suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _template(shared_starts: Sequence[int], item_words: int) -> np.ndarray:
+    """Marks the words of an item's templates. A few words that differ, such as a name, don't end a stretch."""
+    marked = np.zeros(item_words, bool)
+    for starts in np.split(shared_starts, np.flatnonzero(np.diff(shared_starts) > 2 * LONGEST_SEED) + 1):
+        if starts[-1] + LONGEST_SEED - starts[0] <= TEMPLATE_WORDS:
+            marked[np.add.outer(starts, np.arange(LONGEST_SEED))] = True
+    return marked
+
+
+def _only_template(text: np.ndarray, item: np.ndarray, suspect: dict, min_words: int) -> bool:
+    """Whether neither a seed nor an alignment finds more of the item in the text than its templates."""
+    if suspect["own_seed"] or not suspect["shared_starts"]:
+        return False
+    template = _template(suspect["shared_starts"], len(item))
+    enough = MATCH * min(min_words, np.count_nonzero(~template))
+    # No word has the hash 0.
+    return template.any() and _align(text, np.where(template, 0, item), suspect["origins"])[0] < enough
+
+
+def _align_suspects(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         suspects = batch["suspects"].flatten()
-        item_ids, origins = suspects.field("item_id").to_pylist(), suspects.field("origins").to_pylist()
-        pairs = zip(item_ids, _word_lists(suspects.field("item_text")), origins, strict=True)
+        pairs = zip((suspect.as_py() for suspect in suspects), _word_lists(suspects.field("item_text")), strict=True)
         leaks = [
-            [(item_id, *_align(text, item, at)) for item_id, item, at in (next(pairs) for _ in range(count))]
+            [
+                (suspect["item_id"], *_align(text, item, suspect["origins"]))
+                for suspect, item in islice(pairs, count)
+                if not _only_template(text, item, suspect, min_words)
+            ]
             for text, count in zip(_word_lists(batch["text"]), batch["suspects"].value_lengths().tolist(), strict=True)
         ]
         yield pa.record_batch({"key": batch["key"], "leaks": pa.array(leaks, pa.list_(_ARROW_LEAK))})
@@ -204,20 +241,28 @@ def find_leaks(
     the whole item would and as much as ``min_words`` equal words; a shorter item must be there whole. An item of fewer
     than two words, such as a null one, never matches. A seed is an n-gram that independent words would form once in
     ``2**min_seed_bits`` places. Each leak is ``(item_id, score, similarity, first_word, end_word)``, by item id.
+
+    A seed counts however many items hold it. A stretch of at most ``TEMPLATE_WORDS`` words that is in more than
+    ``TEMPLATE_ITEMS`` different items is their template, and no leak by itself: the text must also hold a seed that
+    fewer items have, or align with the rest of the item as well as ``min_words`` equal words do, or all of them.
     """
     spark, valid_text = documents.sparkSession, F.make_valid_utf8("text").alias("text")
     texts = documents.select(document_key().alias("key"), valid_text)
     items = store(benchmark.select(row_key("item_id", "text").alias("key"), valid_text).distinct())
-    seeds = _rare_seeds(items.frame, _word_surprisals(texts), min_seed_bits)
+    item_grams = _marked_grams(items.frame, _word_surprisals(texts))
+    items = store_instead(items, _with_shared_starts(items.frame, item_grams.frame))
+    seeds = _rare_seeds(item_grams.frame, min_seed_bits)
     sift = partial(_sifted_grams, sieve=spark.sparkContext.broadcast(_sieve(seeds)))
     grams = store(texts.mapInArrow(sift, f"key {KEY_TYPE}, word bigint, seed bigint"))
 
-    hits = lookup(grams.frame, seeds, "seed")
-    pairs = store(hits.groupBy("key", "item").agg(F.expr("collect_set(word - item_word) AS origins")))
-    described = lookup(pairs.frame, items.select("key AS item", "text AS item_text"), "item")
-    listed = F.expr("collect_list(struct(item.id AS item_id, item_text, origins)) AS suspects")
-    suspects = store(described.groupBy("key").agg(listed))
-    aligned = texts.join(suspects.join_side(), "key").mapInArrow(_align_suspects, f"key {KEY_TYPE}, leaks {LEAKS_TYPE}")
+    # A seed may be in many items as well as in many documents.
+    hits = lookup(grams.frame, seeds, "seed") if seeds.fits_broadcast else join_many(grams.frame, seeds.frame, "seed")
+    evidence = F.expr("collect_set(word - item_word) AS origins"), F.expr("bool_or(NOT shared) AS own_seed")
+    pairs = store(hits.groupBy("key", "item").agg(*evidence))
+    listed = F.expr("collect_list(struct(item.id AS item_id, item_text, shared_starts, origins, own_seed)) AS suspects")
+    suspects = store(lookup(pairs.frame, items, "item").groupBy("key").agg(listed))
+    align = partial(_align_suspects, min_words=min_words)
+    aligned = texts.join(suspects.join_side(), "key").mapInArrow(align, f"key {KEY_TYPE}, leaks {LEAKS_TYPE}")
 
     def is_leak(found: Column) -> Column:
         most = (found["similarity"] >= min_similarity) & (found["score"] >= MATCH * min_words)
@@ -225,7 +270,7 @@ def find_leaks(
 
     confirmed = aligned.withColumn("leaks", F.sort_array(F.filter("leaks", is_leak))).where("size(leaks) > 0")
     leaks = store(confirmed.dropDuplicates(["key"]))
-    for used in (items, seeds, grams, pairs, suspects):
+    for used in (items, item_grams, seeds, grams, pairs, suspects):
         used.discard()
     return leaks
 

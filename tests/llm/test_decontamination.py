@@ -62,6 +62,22 @@ def test_a_template_of_many_items_is_no_leak(spark, either_plan):
     assert mapping_of(mark_leaks(documents, items).select("doc_id", "leaks.item_id")) == {1: [], 2: [7]}
 
 
+def test_a_long_passage_of_many_items_is_a_leak_of_each(spark, either_plan):
+    passage = prose("passage", 200)
+    items = item_table(spark, [(id_, f"{passage} {prose(id_, 10)}") for id_ in range(30)])
+    texts = [passage, edited(passage, 5), " ".join(passage.split()[50:70]), prose("clean")]
+    leaks = mapping_of(mark_leaks(document_table(spark, enumerate(texts)), items).select("doc_id", "leaks"))
+    assert [[leak.item_id for leak in leaks[id_]] for id_ in range(4)] == [list(range(30))] * 3 + [[]]
+    assert leaks[0][0] == (0, 400, 200 / 210, 0, 200)
+
+
+def test_a_template_leads_to_an_item_whose_own_seeds_are_edited_away(spark):
+    template = prose("template", 15)
+    items = item_table(spark, [(id_, f"{template} {prose(id_, 60)}") for id_ in range(30)])
+    documents = document_table(spark, [(1, f"{template} now {edited(prose(7, 60), 2)}")])
+    assert mapping_of(mark_leaks(documents, items).select("doc_id", "leaks.item_id")) == {1: [7]}
+
+
 def test_an_item_under_many_ids_is_no_template(spark):
     words = prose("listed often", 200).split()
     items = item_table(spark, [(id_, " ".join(words)) for id_ in range(30)])
