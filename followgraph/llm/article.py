@@ -86,12 +86,14 @@ def _main_lines(title: str, lines: Sequence[_Candidate]) -> list[_Candidate]:
 
 
 def article_text(html: str, witnesses: int, votes: Sequence[int] | None) -> str:
-    """The article's lines, joined by spaces. Of ``witnesses`` neighbors, ``votes[i]`` share the page's line ``i``."""
+    """The article's lines, joined by spaces.
+
+    Of ``witnesses`` neighbors, ``votes[i]`` share line ``i`` of the page's lines that aren't furniture.
+    """
     title, lines = read_lines(html)
     candidates = [
         _Candidate(line.text, line.block, line.link_share, votes[at] / witnesses if votes else 0.0)
-        for at, line in enumerate(lines)
-        if not line.block.furniture
+        for at, line in enumerate(line for line in lines if not line.block.furniture)
     ]
     main = _main_lines(title, candidates) if candidates else []
     own_slots = {line.block.slot for line in main if not line.shared}

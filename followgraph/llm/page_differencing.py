@@ -5,7 +5,8 @@ nearest pages by longest common subsequence, and the shared lines are deleted. A
 page to page and survive that; they go if their markup names them or if they lie outside the element that holds the
 page's own text.
 
-The pairing works on hashes of lines and sorts by ranges, so a host of any size is spread over all tasks.
+The pairing works on hashes of lines and sorts by ranges, so a host of any size is spread over all tasks. A page
+that is surrounded by versions of itself searches on beyond them, until it has its neighbors or its host has no more.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.llm.article import article_text
@@ -26,18 +27,28 @@ from followgraph.llm.batches import whole_groups
 from followgraph.llm.expressions import text_or_empty
 from followgraph.llm.html_lines import read_lines
 from followgraph.llm.rows import attach, row_key, unused_name
-from followgraph.plans.skew import HotKeys, number_rows
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.plans.skew import HotKeys, lookup, number_rows
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 # The pages whose neighbors one task looks up together.
 TILE_PAGES = 64
 
 OUTLINE_TYPE = "struct<title: bigint, lines: array<bigint>, sizes: array<int>>"
 _ARROW_OUTLINE = pa.struct({"title": pa.int64(), "lines": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())})
-VOTE_SCHEMA = "host string, content bigint, witnesses int, votes array<int>"
+VOTE_SCHEMA = "host string, content bigint, place bigint, witnesses int, votes array<int>, short boolean, leads boolean"
 _ARROW_VOTES = pa.schema(
-    {"host": pa.string(), "content": pa.int64(), "witnesses": pa.int32(), "votes": pa.list_(pa.int32())}
+    {
+        "host": pa.string(),
+        "content": pa.int64(),
+        "place": pa.int64(),
+        "witnesses": pa.int32(),
+        "votes": pa.list_(pa.int32()),
+        "short": pa.bool_(),
+        "leads": pa.bool_(),
+    }
 )
+HEARING_TYPE = "struct<prefix: int, votes: array<int>>"
+_ARROW_HEARING = pa.struct({"prefix": pa.int32(), "votes": pa.list_(pa.int32())})
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?([^#]*)"
 
@@ -92,22 +103,40 @@ def _outline(html: str) -> tuple[int, list[int], list[int]]:
     return zlib.crc32(title.encode()), hashes, [0 if line.block.furniture else len(line.text) for line in lines]
 
 
+def _votes(page: dict, other: dict) -> list[int] | None:
+    """For each line that isn't furniture, 1 if the other page shares it. None if that is a version of the page."""
+    shared, size = set(common_subsequence(page["lines"], other["lines"])), sum(page["sizes"])
+    own = size - sum(page["sizes"][index] for index in shared)
+    if not own or (page["title"] and page["title"] == other["title"] and 4 * own < size):
+        return None
+    return [int(index in shared) for index, chars in enumerate(page["sizes"]) if chars]
+
+
+def _common_prefix(page: dict, other: dict) -> int:
+    return len(os.path.commonprefix([page["path"], other["path"]]))
+
+
 def _compare(page: dict, others: Sequence[dict], neighbors: int) -> dict:
-    """How many neighbors were heard, and how many of them share each line. Versions of the page itself are not."""
-    votes, witnesses, size = [0] * len(page["lines"]), 0, sum(page["sizes"])
+    """How many neighbors were heard, and how many of them share each line. Versions of the page itself are not.
+
+    The page is ``short`` if a neighbor may lie beyond ``others``. It ``leads`` a run of versions unless it and the
+    page before it are versions of each other.
+    """
+    heard, short, leads = [], False, True
 
     def remoteness(other: dict) -> tuple[int, int]:
-        return -len(os.path.commonprefix([page["path"], other["path"]])), abs(other["place"] - page["place"])
+        return -_common_prefix(page, other), abs(other["place"] - page["place"])
 
     for other in sorted(others, key=remoteness):
-        shared = common_subsequence(page["lines"], other["lines"])
-        own = size - sum(page["sizes"][index] for index in shared)
-        if own and not (page["title"] and page["title"] == other["title"] and 4 * own < size):
-            for index in shared:
-                votes[index] += 1
-            if (witnesses := witnesses + 1) == neighbors:
+        if votes := _votes(page, other):
+            heard.append(votes)
+            if len(heard) == neighbors:
                 break
-    return {"host": page["host"], "content": page["content"], "witnesses": witnesses, "votes": votes}
+        short |= abs(other["place"] - page["place"]) == neighbors and any(page["sizes"])
+    if before := next((other for other in others if other["place"] == page["place"] - 1), None):
+        leads = bool(_votes(page, before) or _votes(before, page))
+    votes = [sum(line) for line in zip(*heard, strict=True)]
+    return {**page, "witnesses": len(heard), "votes": votes, "short": short, "leads": leads}
 
 
 def _compare_in_tiles(batches: Iterable[pa.RecordBatch], neighbors: int) -> Iterator[pa.RecordBatch]:
@@ -120,7 +149,66 @@ def _compare_in_tiles(batches: Iterable[pa.RecordBatch], neighbors: int) -> Iter
                 if page["place"] // TILE_PAGES == page["tile"]:
                     around = pages[max(0, at - neighbors) : at] + pages[at + 1 : at + 1 + neighbors]
                     compared.append(_compare(page, [it for it in around if it["host"] == page["host"]], neighbors))
-        yield pa.RecordBatch.from_pylist([page for page in compared if any(page["votes"])], _ARROW_VOTES)
+        yield pa.RecordBatch.from_pylist(compared, _ARROW_VOTES)
+
+
+def _number_runs(ordered: DataFrame, compared: Snapshot) -> Snapshot:
+    """``(host, content, page, short, leads, run)``, where ``run`` numbers the runs of versions in path order."""
+    marks = number_rows(compared.frame.selectExpr("place AS at", "short", "leads"), F.desc("leads"), "at")
+    # The leaders are numbered first. Any other page's new number tells how many pages up to it lead no run.
+    run = f"if(leads, place, at - (place - {compared.metrics['runs']} + 1)) AS run"
+    numbered = ordered.join(marks.frame.selectExpr("at", "short", "leads", run), F.col("place") == F.col("at"))
+    page = "struct(path, title, lines, sizes) AS page"
+    return store_instead(marks, numbered.selectExpr("host", "content", page, "short", "leads", "run"))
+
+
+def _search_on(pages: Snapshot, neighbors: int) -> Snapshot:
+    """``(host, content, witnesses, votes)`` for the short pages, from the leaders of the nearest other runs.
+
+    Each page searches to either side in growing steps, until that side has given enough witnesses or the host ends.
+    """
+
+    @F.arrow_udf(HEARING_TYPE)
+    def hear(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        pairs = ((page.as_py(), other.as_py()) for page, other in zip(ours, theirs, strict=True))
+        return pa.array([(_common_prefix(*pair), _votes(*pair)) for pair in pairs], _ARROW_HEARING)
+
+    search, leaders = ["host", "content", "side"], pages.where("leads").select("host", "run", "page AS other")
+    sides = "explode(array(-1, 1)) AS side", f"{neighbors}L AS wanted"
+    searches = store(pages.frame.where("short").selectExpr("host", "content", "page", "run", *sides))
+    hearings, near, far = [], 1, neighbors
+    while searches.rows:
+        steps = searches.frame.withColumn("step", F.expr(f"explode(sequence({near}, {far}))"))
+        asked = steps.withColumn("run", F.expr("run + side * step"))
+        pairs = lookup(asked, leaders, "host", "run", spread_by=["content"])
+        hearings.append(store(pairs.withColumn("heard", hear("page", "other")).select(*search, "step", "heard.*")))
+        progress = hearings[-1].frame.groupBy(*search).agg(F.count("votes").alias("found"), F.max("step").alias("last"))
+        unfinished = searches.frame.join(progress, search).where(f"found < wanted AND last = {far}")
+        remaining = unfinished.withColumn("wanted", F.expr("wanted - found")).drop("found", "last")
+        searches, near, far = store_instead(searches, remaining), far + 1, 4 * far
+
+    witnesses = reduce(DataFrame.union, (heard.frame for heard in hearings)).where("votes IS NOT NULL")
+    rank = F.row_number().over(Window.partitionBy("host", "content").orderBy(F.desc("prefix"), "step", "side"))
+    nearest = witnesses.withColumn("rank", rank).where(F.col("rank") <= neighbors)
+    listed = nearest.groupBy("host", "content").agg(F.collect_list("votes").alias("heard"))
+    total = "transform(heard[0], (vote, line) -> aggregate(heard, 0, (total, one) -> total + one[line])) AS votes"
+    found = store(listed.selectExpr("host", "content", "size(heard) AS witnesses", total))
+    for used in (searches, *hearings):
+        used.discard()
+    return found
+
+
+def _complete_votes(ordered: DataFrame, compared: Snapshot, neighbors: int) -> Snapshot:
+    """Give the short pages the votes of a search over their whole host, unless they had more witnesses already."""
+    pages = _number_runs(ordered, compared)
+    further = _search_on(pages, neighbors)
+    found = further.frame.selectExpr("host", "content", "struct(witnesses, votes) AS further")
+    best = "if(further.witnesses >= witnesses, further, struct(witnesses, votes)) AS best"
+    chosen = compared.frame.join(found, ["host", "content"], "left").selectExpr("host", "content", best)
+    completed = store_instead(compared, chosen.select("host", "content", "best.*"))
+    pages.discard()
+    further.discard()
+    return completed
 
 
 def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
@@ -132,8 +220,9 @@ def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
 
     hosted = pages.withColumns({"host": url_host(F.col("url")), "path": F.regexp_extract("url", _URL, 2)})
     outlined = hosted.where("host IS NOT NULL").withColumn("outline", outline("html"))
-    outlines = store(outlined.selectExpr("key", "host", "path", "xxhash64(outline) AS content", "outline.*"))
-    # Copies of a page are paired once, under their least path, and never with each other.
+    content = "xxhash64(outline.title, filter(outline.lines, (line, at) -> outline.sizes[at] > 0)) AS content"
+    outlines = store(outlined.selectExpr("key", "host", "path", content, "outline.*"))
+    # Copies of a page, whatever their furniture, are paired once, under their least path, and never with each other.
     first_copy = F.min(F.struct("path", "title", "lines", "sizes")).alias("copy")
     distinct = outlines.frame.groupBy("host", "content").agg(first_copy).select("host", "content", "copy.*")
     ordered = number_rows(distinct, "host", "path", "content")
@@ -141,11 +230,15 @@ def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
     reach = f"sequence(greatest(place - {neighbors}, 0) div {TILE_PAGES}, (place + {neighbors}) div {TILE_PAGES})"
     tiles = ordered.frame.selectExpr("*", f"explode({reach}) AS tile").repartition("tile")
     compare = partial(_compare_in_tiles, neighbors=neighbors)
-    votes = tiles.sortWithinPartitions("tile", "place").mapInArrow(compare, VOTE_SCHEMA)
+    near = tiles.sortWithinPartitions("tile", "place").mapInArrow(compare, VOTE_SCHEMA)
+    compared = store(near, short_pages="count_if(short)", runs="count_if(leads)")
+    if compared.metrics["short_pages"]:
+        compared = _complete_votes(ordered.frame, compared, neighbors)
+    votes = compared.frame.where("array_max(votes) > 0").select("host", "content", "witnesses", "votes").hint("merge")
     copies = outlines.frame.select("key", "host", "content").distinct()
     shared = store(HotKeys(outlines.frame, "host", "content").join(copies, votes).select("key", "witnesses", "votes"))
-    outlines.discard()
-    ordered.discard()
+    for used in (outlines, ordered, compared):
+        used.discard()
     return shared
 
 
@@ -156,6 +249,8 @@ def extract_main_text(pages: DataFrame, neighbors: int = 8) -> DataFrame:
     own; ties go to the nearer and then the earlier one in the order of paths. A line is deleted if one of them has it
     too, but a paragraph among the article's own only if all do. Copies and slightly changed versions of a page, and
     so repeated rows, are not its neighbors. A page without any, as with a null URL, is judged by its markup alone.
+    However many versions surround a page, the search goes on beyond them, if need be over the whole host. There, a run
+    of pages that are each a version of the one before counts as one page.
 
     Pages of any size are read whole, and the text of a null, empty or articleless one is empty.
     """

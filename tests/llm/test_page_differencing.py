@@ -106,6 +106,30 @@ def test_a_page_with_very_many_copies(spark, large_scale_plans):
     assert_extracts(spark, [(f"https://a.test/{n}", page("flat", min(n, 5))) for n in range(40)])
 
 
+def fetches(url, seed, count, advert):
+    """Versions of one page, which differ in an advert that lies outside the article."""
+    html, text = page("flat", seed)
+    html = html.replace("<body>", "<body><div>").replace("</body>", f"</div>{advert}</body>")
+    return [(f"{url}?session={n:03d}", (html.format(n), text)) for n in range(count)]
+
+
+@pytest.mark.parametrize("advert", ["<aside>Offer {}</aside>", "<div><p>Offer {}</p></div>"], ids=["named", "unnamed"])
+def test_many_versions_of_a_page_are_compared_with_other_pages(spark, either_plan, advert):
+    others = [(f"https://a.test/{name}", page("flat", name)) for name in "bcd"]
+    assert_extracts(spark, fetches("https://a.test/a", 1, 70, advert) + others)
+
+
+def test_the_search_for_neighbors_ends_only_with_the_host(spark):
+    # Each of the long pages holds all of the short one, and so can't tell its template from its text.
+    holders = [(f"https://a.test/{n:02d}", page("flat", 1, [prose(n, 60)])[0]) for n in range(1, 40)]
+    html, text = page("flat", 1)
+    lone = [(url, html) for url, (html, _) in fetches("https://b.test/", 1, 20, "<div><p>Offer {}</p></div>")]
+    rows = [("https://a.test/00", html), *holders, ("https://a.test/99", page("flat", 2)[0]), *lone]
+    found = mapping_of(extract_main_text(page_table(spark, [(0, *row) for row in rows])).select("url", "text"))
+    assert found["https://a.test/00"] == text
+    assert {found[url] for url, _ in lone} == {f"Welcome to the site. {text} Write to us."}
+
+
 def test_odd_pages(spark):
     long, (html, text) = [prose(line, 5) for line in range(20_000)], page("semantic", 1)
     rows = [(1, "https://a.test/", None), (2, "", ""), (None, None, html), *[(3, "https://a.test/", html)] * 2]
