@@ -44,15 +44,15 @@ def _boilerplate_lists(documents: DataFrame, site: str, max_ratio: float, min_pa
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 5
+    documents: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 2
 ) -> DataFrame:
     """Drop from ``text`` every line that is on more than ``max_ratio`` of the pages of its site.
 
     ``site`` names the column that holds the host; null is a site like any other. A site's pages are its distinct
     texts, null and empty ones included, so copies and repeated rows count once and can't turn an article into
-    boilerplate. A line must also be on ``min_pages`` pages, which spares small sites. Lines end at line feeds and are
-    compared, by a 64-bit hash, without the spaces, tabs and carriage returns around them. Blank lines stay, and so
-    does a line whose share is exactly ``max_ratio``.
+    boilerplate. A line must also be on ``min_pages`` pages, which by default spares only lines that don't recur. Lines
+    end at line feeds and are compared, by a 64-bit hash, without the spaces, tabs and carriage returns around them.
+    Blank lines stay, and so does a line whose share is exactly ``max_ratio``.
 
     Every row is returned, with ``n_lines_removed``, which replaces a column of that name. Texts of any length are read
     whole; a text may become empty, a null text stays null, and an empty table stays empty.

@@ -65,7 +65,7 @@ counts AS (SELECT source, line, count(*) AS pages FROM held WHERE line <> '' GRO
 boilerplate AS (
     SELECT counts.source, list(line) AS lines
     FROM counts JOIN totals ON counts.source IS NOT DISTINCT FROM totals.source
-    WHERE pages >= 5 AND pages / site_pages > 0.01
+    WHERE pages >= 2 AND pages / site_pages > 0.01
     GROUP BY counts.source
 ),
 split AS (

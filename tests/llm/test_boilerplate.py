@@ -25,6 +25,17 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark, either_plan):
     assert mapping_of(cleaned.select("doc_id", "text", "n_lines_removed")) == expected
 
 
+def test_the_ratio_holds_on_small_sites_too(spark):
+    pages_with_menu = {1: 1, 2: 2, 4: 4, 100: 3, 200: 2}
+    rows = [
+        (n, f"Menu\nown {n}" if n < menus else f"own {n}", str(pages))
+        for pages, menus in pages_with_menu.items()
+        for n in range(pages)
+    ]
+    removed = remove_boilerplate(document_table(spark, rows)).groupBy("source").sum("n_lines_removed")
+    assert mapping_of(removed) == {"1": 0, "2": 2, "4": 4, "100": 3, "200": 0}
+
+
 def test_odd_rows(spark, either_plan):
     pages = [(n, "\n".join(["Menu", f"own {n}"] * (30_000 if n == 0 else 1))) for n in range(5)]
     found = remove_boilerplate(with_clashes(document_table(spark, odd_rows() + pages * 2))).collect()
