@@ -44,6 +44,11 @@ RULES = {
     "assigned": re.compile(r"""[:=][ \t]*["']([^\s"']{8,})["']"""),
     "named": re.compile(r"""(?:password|passwd|secret|token)[ \t]*[:=][ \t]*([^\s"',;]{8,})""", re.IGNORECASE),
 }
+# A value under any secret name ends at the next such value or query parameter, and so can't hide it.
+_SECRET_NAME = rf"(?:{'|'.join(SECRET_WORDS)})[ \t]*[:=][ \t]*"
+_UNQUOTED = r"""[^\s"',;]"""
+_NEXT_VALUE = rf"&\w+=|\W?\b\w*{_SECRET_NAME}{_UNQUOTED}{{8}}"
+_ANY_NAMED = re.compile(rf"{_SECRET_NAME}((?:(?!{_NEXT_VALUE}){_UNQUOTED}){{8,}})", re.IGNORECASE)
 # Long runs of the characters that keys are written in are found on a copy of the text in which those are all "x".
 _KEY_CHARS = (string.ascii_letters + string.digits + "+/_-").encode()
 _MASK = bytes(ord("x" if value in _KEY_CHARS else " ") for value in range(256))
@@ -78,6 +83,9 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for run in _LONG_RUN.finditer(text.encode("ascii", "replace").translate(_MASK)):
         if _LOOKS_RANDOM.search(text[run.start() : run.end()]):
             yield "long_token", *run.span()
+    # Names like "key" and "auth" also head URLs and nested settings, so a more exact candidate within those wins.
+    if ":" in text or "=" in text:
+        yield from (("named", *match.span(1)) for match in _ANY_NAMED.finditer(text))
 
 
 def _candidates(text: str) -> list[tuple]:

@@ -5,7 +5,7 @@ import string
 
 import pytest
 
-from followgraph.llm.secret_scan import fit_secret_model, propose_findings, scan_secrets, score_findings
+from followgraph.llm.secret_scan import SECRET_WORDS, fit_secret_model, propose_findings, scan_secrets, score_findings
 from followgraph.sources.tables import small_table
 from tests.llm.builders import VOCABULARY, assert_clashes_survive, document_table, odd_rows, prose, with_clashes
 
@@ -48,6 +48,22 @@ def test_each_rule_proposes_its_candidates(spark):
     ]
 
 
+def test_a_short_unquoted_value_is_proposed_under_every_secret_name(spark):
+    key = random_key(2, 16)
+    texts = [f"{name}={key}" for name in (*SECRET_WORDS, "api_key", "DB_PWD", "credentials: password")]
+    texts += [f"auth: password: {key}", f"/?api_key={key}&access_token={key}"]
+    found = propose_findings(document_table(spark, enumerate([*texts, f"colour={key}"])), "source").collect()
+    expected = [(id_, key) for id_, text in enumerate(texts) for _ in range(text.count(key))]
+    assert sorted((row.doc_id, row.candidate) for row in found) == expected
+
+
+def test_a_general_name_neither_hides_nor_shortens_another_candidate(spark):
+    key = random_key(3)
+    texts = [f"key=https://host.invalid/?x={key}", f"password=monkey={key}"]
+    found = propose_findings(document_table(spark, enumerate(texts)), "source").collect()
+    assert sorted((row.doc_id, row.candidate) for row in found) == [(0, key), (1, f"monkey={key}")]
+
+
 def test_the_forest_is_right_on_held_out_findings(spark, model):
     held_out = with_clashes(small_table(spark, findings(range(1000, 1100)), FINDING_SCHEMA.replace("label", "truth")))
     scored = score_findings(held_out, model).collect()
