@@ -20,6 +20,12 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with each run of ASCII white space as one space."""
+    # A lone space, by far the most common run, needs no replacing.
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
 

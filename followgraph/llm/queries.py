@@ -5,20 +5,27 @@ Where SQL can state a report's result, a DuckDB statement stands beside it, and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.llm.boilerplate import remove_boilerplate
 from followgraph.llm.curriculum import in_turn, schedule_documents
 from followgraph.llm.decontamination import mark_leaks
-from followgraph.llm.expressions import text_or_empty
+from followgraph.llm.exact_dedup import exact_duplicate_groups
+from followgraph.llm.expressions import single_spaced, text_or_empty
 from followgraph.llm.nbsvm import QualityModel, fit_quality_model, score_quality
 from followgraph.llm.page_differencing import extract_main_text
+from followgraph.llm.periodic_runs import collapse_runs
 from followgraph.llm.pii import find_personal_data
 from followgraph.llm.quality_rules import judge_quality
 from followgraph.llm.repeats import remove_repeats
 from followgraph.llm.simhash import near_duplicate_groups
 from followgraph.llm.tables import read_text_table
+from followgraph.llm.vector_codes import encode_vectors, fit_codebooks
+from followgraph.plans.skew import lookup
+from followgraph.plans.snapshot import store
 
 MIN_QUALITY_SCORE = 0.3
 NEAR_DUPLICATES = {"shingle_words": 4, "max_distance": 4}
@@ -148,3 +155,55 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are too short, too repetitive, or unlike the others of their language and source?"""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are equal but for their white space, and which one of each group stays?"""
+    digested = _documents(spark, data_dir).withColumn("text_sha256", F.sha2(single_spaced(text_or_empty()), 256))
+    groups = exact_duplicate_groups(digested.select("doc_id", "text", "text_sha256"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+EXACT_DUPLICATES_SQL = r"""
+WITH spaced AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    row_number() OVER (equal ORDER BY doc_id) = 1 AS kept, sha256(text) AS text_sha256
+FROM spaced
+WINDOW equal AS (PARTITION BY text)
+"""
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """How many runs of 12 or more words does each document have, which is the longest, and what is left without them?
+
+    Of equally long runs, the one that starts first counts, and then the one with the shorter period.
+    """
+    longest = "array_min(transform(runs, it -> struct(-it.length AS shortness, it.start, it.period, it.length)))"
+    listing = r"array_join(transform(runs, it -> concat(it.start, ',', it.length, ',', it.period, '\n')), '')"
+    return (
+        collapse_runs(documents.select("doc_id", "text"), min_words=12)
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.start",
+            "longest.length",
+            "longest.period",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2({listing}, 256) AS runs_sha256",
+            "sha2(collapsed_text, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is each embedding's code of eight bytes, and how much is lost, of the vector and of all with its label?"""
+    embeddings = read_text_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings, parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    # Inside a struct, null is a key like any other.
+    codes = store(encode_vectors(embeddings, codebooks).withColumn("label", F.struct("label"))).frame
+    by_label = store(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(codes, by_label, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -1,9 +1,12 @@
 """Slow and plain statements of what the text operators compute."""
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import numpy as np
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,3 +112,52 @@ def grouped(rows, key):
     """Rows by the value of a column, null last."""
     ordered = sorted(rows, key=lambda row: (row[key] is None, row[key]))
     return {value: list(members) for value, members in groupby(ordered, lambda row: row[key])}
+
+
+def periodic_runs(items, min_length):
+    """``(start, length, period)`` by start and period, from a comparison of the items at every distance."""
+    numbers, periods = np.unique(items, return_inverse=True)[1], {}
+    for period in range(1, len(items) // 2 + 1):
+        equal = (numbers[period:] == numbers[:-period]).tobytes()
+        for stretch in re.finditer(b"\1+", equal) if b"\1" * period in equal else ():
+            if len(stretch[0]) + period >= max(min_length, 2 * period):
+                periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_runs(items, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [item for at, item in enumerate(items) if at not in dropped]
+
+
+def run_summary(items):
+    """A row of the report on periodic runs, without the id."""
+    runs = periodic_runs(items, 12)
+    start, length, period = min(runs, key=lambda run: -run[1], default=(None, None, None))
+    texts = "".join(",".join(map(str, run)) + "\n" for run in runs), " ".join(without_runs(items, runs))
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+    return len(runs), start, length, period, period and 1000 * length // period, *digests
+
+
+def nearest_entry(point, entries):
+    """``(squared distance, index)``."""
+    return min((sum((a - b) ** 2 for a, b in zip(point, entry, strict=True)), at) for at, entry in enumerate(entries))
+
+
+def product_codes(vectors, parts=8, entries=16, rounds=6, scale=4096):
+    """For equally long vectors in the order of their ids: the codebooks, and each vector's code and error."""
+    width = len(vectors[0]) // parts
+    codebooks, assigned = [], []
+    for first in range(0, parts * width, width):
+        points = [[math.floor(scale * x) for x in vector[first : first + width]] for vector in vectors]
+        codebook = points[:entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for point in points:
+                members[nearest_entry(point, codebook)[1]].append(point)
+            for at, own in members.items():
+                codebook[at] = [sum(column) // len(own) for column in zip(*own, strict=True)]
+        codebooks.append(codebook)
+        assigned.append([nearest_entry(point, codebook) for point in points])
+    by_vector = zip(*assigned, strict=True)
+    return codebooks, [(bytes(at for _, at in own), sum(error for error, _ in own)) for own in by_vector]

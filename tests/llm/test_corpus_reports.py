@@ -124,6 +124,32 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir, texts):
     assert sum(right) >= 0.99 * len(right)
 
 
+def test_exact_duplicates(spark, data_dir):
+    database = duckdb.connect()
+    database.read_parquet(table_path(data_dir, "documents")).create_view("documents")
+    groups = queries.exact_duplicates(spark, data_dir)
+    assert_matches_sql(groups, database, queries.EXACT_DUPLICATES_SQL)
+    assert not groups.where("NOT kept").isEmpty()
+
+
+def test_run_summaries(spark, data_dir, texts):
+    found = mapping_of(queries.run_summaries(read_text_table(spark, data_dir, "documents")))
+    assert found == {id_: brute_force.run_summary(brute_force.words(text)) for id_, text in texts.items()}
+
+
+def test_vector_codes(spark, data_dir, tmp_path):
+    rows = sorted((it["vec_id"], it["embedding"], it["label"] or None) for it in sample_rows(data_dir, "embeddings"))
+    codebooks, codes = brute_force.product_codes([vector for _, vector, _ in rows])
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for entry in book for x in entry).encode())
+    by_label = Counter()
+    for (_, _, label), (_, error) in zip(rows, codes, strict=True):
+        by_label[label] += error
+    assert mapping_of(queries.vector_codes(spark, write_tables(spark, tmp_path, embeddings=rows))) == {
+        id_: (code.hex(), error, by_label[label], digest.hexdigest())
+        for (id_, _, label), (code, error) in zip(rows, codes, strict=True)
+    }
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty"))
@@ -138,7 +164,10 @@ def empty_dir(spark, tmp_path_factory):
         queries.near_duplicates,
         queries.quality_scores,
         queries.benchmark_leaks,
+        queries.source_mix,
         queries.quality_verdicts,
+        queries.exact_duplicates,
+        queries.vector_codes,
         corpus_pipeline.run,
     ],
 )
