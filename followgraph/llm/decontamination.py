@@ -1,154 +1,55 @@
 """Benchmark items that have leaked into training texts, verbatim or edited.
 
-Seed and extend, as in the search of gene banks: short word n-grams of the items that are too rare to occur by chance
-are joined to the n-grams of the corpus, and the passage around each hit is aligned with its item by Smith-Waterman.
+Seed and extend, as in the search of gene banks: word n-grams of the items that are too rare to occur by chance are
+joined to the n-grams of the corpus, and the passage around each hit is aligned by Smith-Waterman.
 
-How rare an n-gram is follows from the frequencies of its words in the whole corpus, not from its own count. An item
-that has leaked a million times is therefore found as surely as one that has leaked once.
+Words that items share are aligned once, as one of their :func:`item_patterns`, and the match is then mapped to those
+items that it is enough for. An item is aligned whole only where one of its own seeds hits, or where matches of several
+of its shared patterns lie together and could add up to a leak. So the work on a text grows with the items that it holds,
+and not with those that merely share an instruction with it.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm.rows import KEY_TYPE, attach, document_key, filter_by_key, row_key
-from followgraph.llm.words import Words, buckets, byte_set, ngrams, split_words
+from followgraph.functions.named import named
+from followgraph.llm.alignment import MATCH, align_around, plain_words, word_lists
+from followgraph.llm.item_patterns import LeakRules, item_patterns, seed_candidates, word_surprisals
+from followgraph.llm.rows import KEY_TYPE, attach, document_key, filter_by_key
+from followgraph.llm.words import buckets
 from followgraph.plans.skew import join_many, lookup
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
-MATCH, MISMATCH, GAP = 2, -1, -1
-SHORTEST_SEED, LONGEST_SEED = 2, 4
-
-# An n-gram of more different items than this is shared. A stretch of shared ones is a template if it has at most
-# TEMPLATE_WORDS words, like an instruction; a longer one is content, like a passage with many questions.
-TEMPLATE_ITEMS = 20
-TEMPLATE_WORDS = 30
-# Every item keeps this many of its rarest shared and of its rarest other n-grams as seeds, however common they are.
-LEAST_SEEDS = 3
-
-COUNT_BITS = 18
 MAX_SIEVE_BITS = 29
 
 LEAKS_TYPE = "array<struct<item_id: bigint, score: int, similarity: double, first_word: int, end_word: int>>"
-_ARROW_LEAK = pa.struct(
-    {
-        "item_id": pa.int64(),
-        "score": pa.int32(),
-        "similarity": pa.float64(),
-        "first_word": pa.int32(),
-        "end_word": pa.int32(),
-    }
-)
-
-_WORD_BYTES = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
-# The punctuation and spaces of Latin-1, of the General Punctuation block, and of Chinese and Japanese.
-_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
-
-
-def _plain_words(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
-    """Words without case and punctuation."""
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _WORD_BYTES)
-
-
-def _word_lists(texts: pa.Array) -> Iterator[np.ndarray]:
-    for _, words in _plain_words(texts):
-        yield from np.split(words.hashes(), words.offsets[1:-1])
-
-
-def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and where it ends in the item and in the passage."""
-    gaps = GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for done, word in enumerate(item, 1):
-        row[1:] = np.maximum(row[:-1] + np.where(passage == word, MATCH, MISMATCH), np.maximum(row[1:] + GAP, 0))
-        # With a linear gap cost, the steps along a row are a running maximum.
-        row = np.maximum.accumulate(row - gaps) + gaps
-        if row[end := int(row.argmax())] > best[0]:
-            best = int(row[end]), done, end
-    return best
-
-
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and its first and end word in the passage; in linear memory."""
-    score, item_end, end = _best_end(item, passage)
-    _, _, length = _best_end(item[:item_end][::-1], passage[:end][::-1])
-    return score, end - length, end
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2**COUNT_BITS, np.int64)
-    for batch in batches:
-        for _, words in _plain_words(batch["text"]):
-            np.add.at(counts, buckets(words.hashes(), COUNT_BITS), 1)
-    yield pa.record_batch({"bucket": np.flatnonzero(counts), "words": counts[counts > 0]})
+_PAIR = ("key", "item", "item_words", "strong")
+_MATCH = ("score", "first_word", "end_word")
 
 
-def _word_surprisals(texts: DataFrame) -> np.ndarray:
-    """Per hash bucket, of which there is a fixed number, the bits of surprise at one of its words in the corpus."""
-    partial_counts = texts.select("text").mapInArrow(_count_words, "bucket bigint, words bigint")
-    totals = partial_counts.groupBy("bucket").agg(F.sum("words").alias("words")).toArrow()
-    counts = np.ones(2**COUNT_BITS)
-    counts[totals["bucket"].to_numpy()] += totals["words"].to_numpy()
-    return np.log2(counts.sum() / counts)
+def _join(rows: DataFrame, table: Snapshot, *keys: str) -> DataFrame:
+    """A join in which a key may have many rows on both sides."""
+    return lookup(rows, table, *keys) if table.fits_broadcast else join_many(rows, table.frame, *keys)
 
 
-def _seed_candidates(words: Words, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for length, (grams, whole) in enumerate(ngrams(hashes, words.texts(), LONGEST_SEED), 1):
-        if length >= SHORTEST_SEED:
-            yield length, grams, whole
+def _read_items(benchmark: DataFrame) -> Snapshot:
+    """``(item_id, words, item)``, where ``item`` is the same for ids with equal words."""
 
+    @F.arrow_udf("binary")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.tobytes() for hashes in word_lists(texts)], pa.binary())
 
-def _gram_rows(keys: pa.Array, words: Words, grams: np.ndarray, at: np.ndarray) -> dict:
-    texts = np.searchsorted(words.offsets, at, "right") - 1
-    return {"key": keys.take(texts), "word": at - words.offsets[texts], "seed": grams[at].view(np.int64)}
-
-
-def _item_grams(batches: Iterable[pa.RecordBatch], surprisals: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for some, words in _plain_words(batch["text"]):
-            hashes = words.hashes()
-            bits = surprisals.value[buckets(hashes, COUNT_BITS)]
-            for length, grams, whole in _seed_candidates(words, hashes):
-                at = np.flatnonzero(whole)
-                rarity = sum(bits[at + shift] for shift in range(length))
-                rows = _gram_rows(batch["key"][some], words, grams, at)
-                yield pa.record_batch({**rows, "bits": rarity, "length": np.full(len(at), length)})
-
-
-def _marked_grams(items: DataFrame, surprisals: np.ndarray) -> Snapshot:
-    """``(seed, key, word, bits, length, shared)`` for every n-gram of every item."""
-    cut = partial(_item_grams, surprisals=items.sparkSession.sparkContext.broadcast(surprisals))
-    grams = items.mapInArrow(cut, f"key {KEY_TYPE}, word bigint, seed bigint, bits double, length bigint")
-    # An item that is listed under many ids is no template, so items are counted by their texts.
-    holders = grams.groupBy("seed").agg(F.count_distinct("key.digest").alias("items"))
-    shared = store(holders.where(F.col("items") > TEMPLATE_ITEMS))
-    marked = lookup(grams, shared, "seed", how="left").withColumn("shared", F.isnotnull("items"))
-    return store_instead(shared, marked.drop("items"))
-
-
-def _rare_seeds(grams: DataFrame, min_bits: float) -> Snapshot:
-    """``(seed, item, item_word, shared)``: the rare n-grams of each item, and where in it they start."""
-    grams = grams.groupBy("seed", "key", "shared").agg(F.min("word").alias("word"), F.max("bits").alias("bits"))
-    place = F.row_number().over(Window.partitionBy("key", "shared").orderBy(F.desc("bits"), "seed"))
-    seeds = grams.withColumn("place", place).where((F.col("bits") >= min_bits) | (F.col("place") <= LEAST_SEEDS))
-    return store(seeds.selectExpr("seed", "key AS item", "word AS item_word", "shared"))
-
-
-def _with_shared_starts(items: DataFrame, grams: DataFrame) -> DataFrame:
-    """``(item, item_text, shared_starts)``: each item, and where its shared n-grams of the greatest length start."""
-    longest = grams.where(F.col("shared") & (F.col("length") == LONGEST_SEED))
-    starts = longest.groupBy("key").agg(F.sort_array(F.collect_list("word")).alias("shared_starts"))
-    return items.join(starts, "key", "left").selectExpr("key AS item", "text AS item_text", "shared_starts")
+    items = benchmark.select(F.col("item_id").cast("bigint"), words(F.make_valid_utf8("text")).alias("words"))
+    return store(items.distinct().withColumn("item", F.xxhash64("words"))).where("length(words) div 8 >= 2")
 
 
 def _sieve(seeds: Snapshot) -> np.ndarray:
@@ -166,122 +67,130 @@ def _sifted_grams(batches: Iterable[pa.RecordBatch], sieve: Broadcast) -> Iterat
     byte_bits = len(bitmap).bit_length() - 1
     for batch in batches:
         sifted = []
-        for some, words in _plain_words(batch["text"]):
-            for _, grams, whole in _seed_candidates(words, words.hashes()):
+        for some, words in plain_words(batch["text"]):
+            texts = words.texts()
+            for grams, whole in seed_candidates(words.hashes(), texts):
                 filled = bitmap.take(buckets(grams, byte_bits))
                 at = np.flatnonzero((filled > 0) & whole)
                 at = at[filled[at] >> (buckets(grams[at], byte_bits + 3) & 7) & 1 > 0]
-                sifted.append(pa.record_batch(_gram_rows(batch["key"][some], words, grams, at)))
+                keys, places = batch["key"][some].take(texts[at]), at - words.offsets[texts[at]]
+                sifted.append(pa.record_batch({"key": keys, "word": places, "seed": grams[at].view(np.int64)}))
         yield pa.concat_batches(sifted)
 
 
-def _passages(origins: Sequence[int], item_words: int) -> Iterator[slice]:
-    """The stretches of a text that reach an item's length beyond where the seeds put the item."""
-    first = last = origins[0]
-    for origin in origins[1:]:
-        if origin - last > 3 * item_words:
-            yield slice(max(0, first - item_words), last + 2 * item_words)
-            first = origin
-        last = origin
-    yield slice(max(0, first - item_words), last + 2 * item_words)
-
-
-def _align(text: np.ndarray, item: np.ndarray, origins: Sequence[int]) -> tuple[int, float, int, int]:
-    aligned = ((smith_waterman(item, text[part]), part.start) for part in _passages(sorted(origins), len(item)))
-    (score, first, end), shift = max(aligned, key=lambda found: found[0][0])
-    return score, score / (MATCH * len(item)), shift + first, shift + end
-
+def _match_seeded(texts: DataFrame, holdings: DataFrame, patterns: Snapshot) -> Snapshot:
+    """The matches of each pattern around the hits of its seeds."""
+    seeds = store(holdings.selectExpr("explode(seeds) AS seed", "pattern", "length(words) div 8 AS size").distinct())
+    sift = partial(_sifted_grams, sieve=texts.sparkSession.sparkContext.broadcast(_sieve(seeds)))
+    grams = store(texts.mapInArrow(sift, f"key {KEY_TYPE}, word bigint, seed bigint"))
+    matches = align_around(texts, _join(grams.frame, seeds, "seed"), patterns)
+    seeds.discard()
+    grams.discard()
+    return matches
 
-def _template(shared_starts: Sequence[int], item_words: int) -> np.ndarray:
-    """Marks the words of an item's templates. A few words that differ, such as a name, don't end a stretch."""
-    marked = np.zeros(item_words, bool)
-    for starts in np.split(shared_starts, np.flatnonzero(np.diff(shared_starts) > 2 * LONGEST_SEED) + 1):
-        if starts[-1] + LONGEST_SEED - starts[0] <= TEMPLATE_WORDS:
-            marked[np.add.outer(starts, np.arange(LONGEST_SEED))] = True
-    return marked
 
+def _with_reach(matches: DataFrame, widest_gap: int) -> DataFrame:
+    """Add ``reach``, the most that the chain of nearby matches which a match belongs to could score together."""
+    in_order = Window.partitionBy("key", "shared").orderBy("first_word", "end_word", "pattern")
+    before = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parted = matches.withColumn("parted", F.col("first_word") - before > widest_gap)
+    chain = Window.partitionBy("key", "shared", "chain")
+    span = F.max("end_word").over(chain) - F.min("first_word").over(chain)
+    chained = parted.withColumn("chain", F.count_if("parted").over(in_order))
+    return chained.select("key", "pattern", *_MATCH, F.least(F.sum("score").over(chain), MATCH * span).alias("reach"))
 
-def _only_template(text: np.ndarray, item: np.ndarray, suspect: dict, min_words: int) -> bool:
-    """Whether neither a seed nor an alignment finds more of the item in the text than its templates."""
-    if suspect["own_seed"] or not suspect["shared_starts"]:
-        return False
-    template = _template(suspect["shared_starts"], len(item))
-    enough = MATCH * min(min_words, np.count_nonzero(~template))
-    # No word has the hash 0.
-    return template.any() and _align(text, np.where(template, 0, item), suspect["origins"])[0] < enough
 
+def _map_to_items(matches: DataFrame, holdings: Snapshot, rules: LeakRules) -> Snapshot:
+    """Each match beside the items that it is ``enough`` for, or may be with its chain.
 
-def _align_suspects(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        suspects = batch["suspects"].flatten()
-        pairs = zip((suspect.as_py() for suspect in suspects), _word_lists(suspects.field("item_text")), strict=True)
-        leaks = [
-            [
-                (suspect["item_id"], *_align(text, item, suspect["origins"]))
-                for suspect, item in islice(pairs, count)
-                if not _only_template(text, item, suspect, min_words)
-            ]
-            for text, count in zip(_word_lists(batch["text"]), batch["suspects"].value_lengths().tolist(), strict=True)
-        ]
-        yield pa.record_batch({"key": batch["key"], "leaks": pa.array(leaks, pa.list_(_ARROW_LEAK))})
-
-
-def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    min_similarity: float = 0.4,
-    min_words: int = 8,
-    passage_words: int = 13,
-    min_seed_bits: float = 28.0,
-) -> Snapshot:
-    """``(key, leaks)`` for the documents that hold an item of ``benchmark (item_id, text)``.
-
-    Case and punctuation are ignored. An equal word scores 2, and a changed, added or missing one -1. An item has
-    leaked if its best alignment scores as much as ``passage_words`` equal words, or else ``min_similarity`` of what
-    the whole item would and as much as ``min_words`` equal words; a shorter item must be there whole. An item of fewer
-    than two words, such as a null one, never matches. A seed is an n-gram that independent words would form once in
-    ``2**min_seed_bits`` places. Each leak is ``(item_id, score, similarity, first_word, end_word)``, by item id.
-
-    A seed counts however many items hold it. A stretch of at most ``TEMPLATE_WORDS`` words that is in more than
-    ``TEMPLATE_ITEMS`` different items is their template, and no leak by itself: the text must also hold a seed that
-    fewer items have, or align with the rest of the item as well as ``min_words`` equal words do, or all of them.
+    The items of a pattern are graded by the scores that they need, so a match never meets those that it can't decide.
     """
-    spark, valid_text = documents.sparkSession, F.make_valid_utf8("text").alias("text")
-    texts = documents.select(document_key().alias("key"), valid_text)
-    items = store(benchmark.select(row_key("item_id", "text").alias("key"), valid_text).distinct())
-    item_grams = _marked_grams(items.frame, _word_surprisals(texts))
-    items = store_instead(items, _with_shared_starts(items.frame, item_grams.frame))
-    seeds = _rare_seeds(item_grams.frame, min_seed_bits)
-    sift = partial(_sifted_grams, sieve=spark.sparkContext.broadcast(_sieve(seeds)))
-    grams = store(texts.mapInArrow(sift, f"key {KEY_TYPE}, word bigint, seed bigint"))
-
-    # A seed may be in many items as well as in many documents.
-    hits = lookup(grams.frame, seeds, "seed") if seeds.fits_broadcast else join_many(grams.frame, seeds.frame, "seed")
-    evidence = F.expr("collect_set(word - item_word) AS origins"), F.expr("bool_or(NOT shared) AS own_seed")
-    pairs = store(hits.groupBy("key", "item").agg(*evidence))
-    listed = F.expr("collect_list(struct(item.id AS item_id, item_text, shared_starts, origins, own_seed)) AS suspects")
-    suspects = store(lookup(pairs.frame, items, "item").groupBy("key").agg(listed))
-    align = partial(_align_suspects, min_words=min_words)
-    aligned = texts.join(suspects.join_side(), "key").mapInArrow(align, f"key {KEY_TYPE}, leaks {LEAKS_TYPE}")
-
-    def is_leak(found: Column) -> Column:
-        most = (found["similarity"] >= min_similarity) & (found["score"] >= MATCH * min_words)
-        return most | (found["similarity"] == 1) | (found["score"] >= MATCH * passage_words)
-
-    confirmed = aligned.withColumn("leaks", F.sort_array(F.filter("leaks", is_leak))).where("size(leaks) > 0")
-    leaks = store(confirmed.dropDuplicates(["key"]))
-    for used in (items, item_grams, seeds, grams, pairs, suspects):
+    grade = ["pattern", "need", "goal"]
+    chained = store(_with_reach(matches, widest_gap=MATCH * rules.passage_words))
+    graded = lookup(chained.frame, holdings.derive(holdings.frame.select(grade).distinct()), "pattern")
+    telling = store_instead(chained, graded.where("score >= need AND reach >= goal"))
+    pairs = _join(telling.frame, holdings, *grade).selectExpr(*_PAIR, *_MATCH, "score >= goal AS enough")
+    return store_instead(telling, pairs, undecided="count_if(NOT enough)")
+
+
+def _extend(texts: DataFrame, pairs: DataFrame, patterns: Snapshot) -> Snapshot:
+    """The matches of the whole items that no single pattern is enough for."""
+    undecided = pairs.join(pairs.where("enough").select("key", "item").hint("merge"), ["key", "item"], "left_anti")
+    places = undecided.selectExpr("key", "first_word AS word", "item AS pattern", "item_words AS size")
+    return align_around(texts, places, patterns)
+
+
+def _flag_templates(leaks: DataFrame, matches: DataFrame, holdings: Snapshot, rules: LeakRules) -> DataFrame:
+    """Add the matches of templates, each once, in place of the weak leaks that hardly reach beyond one of them."""
+    shortest = F.min(F.struct("item_words", "item", "strong")).alias("shortest")
+    templates = holdings.derive(holdings.frame.where("template").groupBy("pattern").agg(shortest))
+    long_enough = matches.where(f"shared AND score >= {MATCH * rules.passage_words}")
+    templated = lookup(long_enough, templates, "pattern").select("key", "shortest.*", *_MATCH)
+    spans = templated.selectExpr("key AS holder", "first_word AS opens", "end_word AS closes").hint("merge")
+    beyond = f"score - {MATCH} * greatest(0, least(end_word, closes) - greatest(first_word, opens))"
+    explained = F.expr(f"key = holder AND score < strong AND {beyond} < least(score, {MATCH * rules.min_words})")
+    others = leaks.join(spans, explained, "left_anti").withColumn("template", F.lit(False))
+    return others.unionByName(templated.withColumn("template", F.lit(True)))
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> Snapshot:
+    """``(key, item_id, score, similarity, first_word, end_word, template)`` for each document and item that it holds.
+
+    ``benchmark`` has ``item_id`` and ``text``, and ``thresholds`` are fields of :class:`LeakRules`. Case and punctuation
+    are ignored. No rule depends on how many items share some words. A match of a template is flagged and listed once,
+    under the shortest item that has it; where it is strong enough for an item, it is that item's leak all the same. A
+    leak that is found by shared words alone has their score. Of equal scores, the earliest place is given.
+
+    Texts and items of any length are read whole. Null and empty texts hold nothing, an item of fewer than two words
+    never matches, and repeated rows count once. The metric ``alignments`` tells how many were computed.
+    """
+    rules = LeakRules(**thresholds)
+    texts = documents.select(document_key().alias("key"), F.make_valid_utf8("text").alias("text"))
+    items = _read_items(benchmark)
+    cut = item_patterns(items.frame.drop("item_id").distinct(), word_surprisals(texts), rules)
+    patterns = store(cut.frame.groupBy("pattern").agg(*named(words="first(words)", shared="bool_or(shared)")))
+    aligned = [_match_seeded(texts, cut.frame, patterns)]
+    holdings = store_instead(cut, cut.frame.drop("words", "seeds"))
+
+    pairs = _map_to_items(aligned[0].frame, holdings, rules)
+    leaks = pairs.frame.where("enough").drop("enough")
+    if pairs.metrics["undecided"]:
+        aligned.append(_extend(texts, pairs.frame, patterns))
+        extended = lookup(aligned[1].frame.drop("shared"), holdings.where("NOT shared"), "pattern")
+        leaks = leaks.union(extended.where("score >= goal").select(leaks.columns))
+
+    best = F.expr("min(struct(template, -score AS loss, first_word, end_word, score)) AS best")
+    found = _flag_templates(leaks, aligned[0].frame, holdings, rules).groupBy(*_PAIR).agg(best).select(*_PAIR, "best.*")
+    columns = "key", "item_id", "score", f"score / ({MATCH} * item_words) AS similarity", "first_word", "end_word"
+    listed = store(_join(found, items.select("item", "item_id"), "item").selectExpr(*columns, "template"))
+    for used in (items, patterns, holdings, pairs, *aligned):
         used.discard()
-    return leaks
+    return replace(listed, metrics={**listed.metrics, "alignments": sum(matches.rows for matches in aligned)})
+
 
+def _counts(count_templates: bool) -> Column:
+    return F.lit(count_templates) | ~F.col("template")
 
-def mark_leaks(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
-    """Add ``leaks`` as :func:`find_leaks` lists them; the list is empty for a clean, empty or null text."""
-    leaks, none = find_leaks(documents, benchmark, **thresholds), F.array().cast(LEAKS_TYPE)
-    return attach(documents, document_key(), leaks.frame, lambda found: {"leaks": F.coalesce(found["leaks"], none)})
 
+def mark_leaks(
+    documents: DataFrame, benchmark: DataFrame, count_templates: bool = False, **thresholds: float
+) -> DataFrame:
+    """Add two lists of what :func:`find_leaks` finds, by item id: ``leaks``, and the flagged ``template_matches``.
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(documents, benchmark, **thresholds)
-    return filter_by_key(documents, document_key(), leaks.join_side(), keep=False)
+    With ``count_templates``, the latter are among the leaks too.
+    """
+    match = F.struct("item_id", "score", "similarity", "first_word", "end_word")
+    kinds = {"leaks": _counts(count_templates), "template_matches": F.col("template")}
+    lists = (F.sort_array(F.collect_list(F.when(chosen, match))).alias(name) for name, chosen in kinds.items())
+    found, none = find_leaks(documents, benchmark, **thresholds).frame, F.array().cast(LEAKS_TYPE)
+    by_text = found.groupBy("key").agg(*lists)
+    return attach(documents, document_key(), by_text, lambda own: {name: F.coalesce(own[name], none) for name in kinds})
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, count_templates: bool = False, **thresholds: float
+) -> DataFrame:
+    """The rows, unchanged, for which :func:`mark_leaks` lists no leak."""
+    found = find_leaks(documents, benchmark, **thresholds)
+    contaminated = store_instead(found, found.frame.where(_counts(count_templates)).select("key").distinct())
+    return filter_by_key(documents, document_key(), contaminated.join_side(), keep=False)

@@ -140,6 +140,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(leaks)) AS n_items",
         "array_join(leaks.item_id, ',') AS item_ids",
         "coalesce(array_max(leaks.similarity), 0D) AS similarity",
+        "bigint(size(template_matches)) AS n_templates",
     )
 
 

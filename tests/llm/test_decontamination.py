@@ -1,16 +1,20 @@
 """Leaks of benchmark items. The items are made up for the tests."""
 
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 
-from followgraph.llm.decontamination import drop_contaminated, mark_leaks, smith_waterman
+from followgraph.llm.alignment import smith_waterman
+from followgraph.llm.decontamination import drop_contaminated, find_leaks, mark_leaks
 from followgraph.llm.tables import SCHEMAS
 from followgraph.sources.tables import small_table
 from tests.builders import mapping_of
 from tests.llm import brute_force
 from tests.llm.builders import assert_clashes_survive, document_table, edited, odd_rows, prose, with_clashes
+from tests.measures import largest_share
 
 ITEMS = [prose(f"item{number}", 40) for number in range(8)]
 
@@ -62,6 +66,81 @@ def test_a_template_of_many_items_is_no_leak(spark, either_plan):
     assert mapping_of(mark_leaks(documents, items).select("doc_id", "leaks.item_id")) == {1: [], 2: [7]}
 
 
+def test_a_template_is_reported_once_and_counts_on_request(spark):
+    template = prose("template", 15)
+    items = item_table(spark, [(id_, f"{template} {prose(id_, 60 - id_)}") for id_ in range(2)])
+    # The second text goes on with the first of an item's own words, as some always will among many items.
+    documents = document_table(spark, [(1, template), (2, f"{template} {prose(0, 1)} and so on")])
+    marked = mark_leaks(documents, items).select("doc_id", "leaks", "template_matches")
+    assert mapping_of(marked) == dict.fromkeys((1, 2), ([], [(1, 30, 15 / 74, 0, 15)]))
+    assert drop_contaminated(documents, items, count_templates=True).isEmpty()
+
+
+def test_shared_words_are_aligned_once_and_judged_alike_for_any_number_of_items(spark):
+    passage, template, alignments = prose("passage", 28), prose("template", 15), []
+    texts = [f"Read this: {passage} The end.", f"{template} The end.", " ".join(passage.split()[:10])]
+    for count in (20, 21, 1000):
+        items = [(id_, f"{passage} {prose(id_, 5)}") for id_ in range(count)]
+        items += [(count + id_, f"{template} {prose(-id_, 30)}") for id_ in range(count)]
+        found = find_leaks(document_table(spark, enumerate(texts)), item_table(spark, items))
+        leaks = found.frame.where("NOT template").select("item_id", "key.id", "similarity")
+        assert mapping_of(leaks) == dict.fromkeys(range(count), (0, 28 / 33))
+        alignments.append(found.metrics["alignments"])
+    assert max(alignments) <= 2 * len(texts)
+
+
+def test_shared_words_add_up_to_a_leak_in_whatever_pieces_they_come(spark, either_plan):
+    form, base = prose("form", 40).split(), prose("base", 40).split()
+
+    def filled(words, blanks, mark):
+        return " ".join(f"{mark}x{at}" if at in blanks else word for at, word in enumerate(words))
+
+    items = [filled(form, range(3, 40, 4), id_) for id_ in range(30)]
+    items += [filled(base, random.Random(id_).sample(range(40), 6), id_) for id_ in range(30, 60)]
+    items += [f"what is {left} plus {right}" for left, right in product(range(5), repeat=2)] + ["what is 4 plus"]
+    texts = [filled(form, range(3, 40, 4), "other"), " ".join(base), "So what is 1 plus 2?", "what is 4 plus nine"]
+    found = mark_leaks(document_table(spark, enumerate(texts)), item_table(spark, enumerate(items)))
+    expected = {0: list(range(30)), 1: list(range(30, 60)), 2: [67], 3: [85]}
+    assert mapping_of(found.select("doc_id", "leaks.item_id")) == expected
+
+
+def randomly_edited(text, rate, draw):
+    """Each word is replaced, dropped or followed by another with that chance."""
+    for word in text.split():
+        other = prose(draw.random(), 1)
+        yield from draw.choice([[other], [], [word, other]]) if draw.random() < rate else [word]
+
+
+def test_recall_against_the_alignment_of_all_pairs(spark):
+    draw = random.Random(2)
+    items = [f"{prose(f'passage{id_ // 4}', 35 * (id_ < 16))} {prose(id_, draw.randint(10, 50))}" for id_ in range(40)]
+    copies = (" ".join(randomly_edited(draw.choice(items), id_ % 6 / 10 + 0.1, draw)) for id_ in range(300))
+    texts = [f"{prose(draw.random(), 20)} {copy} {prose(draw.random(), 20)}" for copy in copies]
+    # With this text every word is so common that it takes three to make a seed.
+    documents = document_table(spark, [*enumerate(texts), (-1, " ".join(sorted(prose("filler", 600_000).split())))])
+    found = find_leaks(documents, item_table(spark, enumerate(items))).frame
+    scores = {(id_, item_id): score for id_, item_id, score in found.select("key.id", "item_id", "score").collect()}
+
+    def numbered(some):
+        return enumerate(np.array([hash(word) for word in re.findall(r"\w+", text.lower())]) for text in some)
+
+    expected = {
+        (id_, item_id): score
+        for (id_, text), (item_id, item) in product(numbered(texts), numbered(items))
+        if (score := smith_waterman(item, text)[0]) >= min(26, max(16, 4 * len(item) / 5))
+    }
+    print(f"found {len(scores)} of {len(expected)} leaks")
+    assert all(score <= expected[pair] for pair, score in scores.items())
+    assert len(scores) >= 0.97 * len(expected) > 400
+
+
+def test_a_page_with_the_whole_benchmark_is_spread_over_tasks(spark, fixed_partitions):
+    items = [prose(id_, 20) for id_ in range(200)]
+    found = find_leaks(document_table(spark, [(1, " ".join(items))]), item_table(spark, enumerate(items))).frame
+    assert mapping_of(found.select("item_id", "first_word")) == {id_: 20 * id_ for id_ in range(200)}
+    assert largest_share(found) < 0.5
+
+
 def test_a_long_passage_of_many_items_is_a_leak_of_each(spark, either_plan):
     passage = prose("passage", 200)
     items = item_table(spark, [(id_, f"{passage} {prose(id_, 10)}") for id_ in range(30)])
