@@ -39,11 +39,15 @@ class HotKeys:
     """The keys that have too many rows for one task, estimated from a sample. False if there are none.
 
     If the keys are counted already, pass one row per key and name the column of the counts in ``counted``.
-    ``spread_by`` names the columns that decide a row's shard; by default all do.
+    ``spread_by`` names the columns that decide a row's shard; by default all do. ``load`` tells how many times more
+    work than a narrow row each joined row is, and lowers the limit accordingly.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, counted: str | None = None, spread_by: Sequence[str] = ()) -> None:
-        limit, key_hash = settings.rows_per_key(rows.sparkSession), F.xxhash64(*keys).alias("key_hash")
+    def __init__(
+        self, rows: DataFrame, *keys: str, counted: str | None = None, spread_by: Sequence[str] = (), load: int = 1
+    ) -> None:
+        limit = math.ceil(settings.rows_per_key(rows.sparkSession) / load)
+        key_hash = F.xxhash64(*keys).alias("key_hash")
         if counted:
             counts = rows.select(key_hash, F.col(counted).alias("size"))
         else:
