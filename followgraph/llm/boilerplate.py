@@ -2,6 +2,10 @@
 
 Lines are counted as hashes. Each site's boilerplate then becomes one list, which is joined to the site's pages. While
 all lists together are small enough to broadcast, no text is shuffled; beyond that, large sites are split over tasks.
+
+An article that a site has twice isn't boilerplate, so copies and near copies aren't counted. Only those that share a
+line matter, and so no pairs are searched: of the pages with a line, the one with the least hash *leads*, and each of the
+others is compared with it. Sketches rule out most, and only the texts of the rest are brought together.
 """
 
 from __future__ import annotations
@@ -12,54 +16,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.llm.expressions import let, sorted_contains
-from followgraph.llm.rows import content_hash, document_key
-from followgraph.plans.skew import lookup
-from followgraph.plans.snapshot import Snapshot, store
+from followgraph.llm.resemblance import SKETCH_MARGIN, estimated_resemblance, resemblance, sketch
+from followgraph.llm.rows import SKETCH_LOAD, TEXT_LOAD, content_hash, document_key
+from followgraph.plans.skew import HotKeys, lookup
+from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 PADDING = " \t\r"
+# A line with fewer bytes is an entry of a menu rather than a sentence.
+SENTENCE_BYTES = 24
+
+_PAGE = ["site", "page"]
 
 
 def _line_hash(line: Column) -> Column:
-    """Null for a blank line."""
+    """Null for a blank line, and odd for one that is as long as a sentence."""
     trimmed = F.btrim(line.cast("binary"), F.lit(PADDING.encode()))
-    return F.when(F.length(trimmed) > 0, F.xxhash64(trimmed))
+    is_sentence = (F.length(trimmed) >= SENTENCE_BYTES).cast("int")
+    return F.when(F.length(trimmed) > 0, F.shiftleft(F.xxhash64(trimmed), 1) + is_sentence)
+
+
+def _lines_by_site(pages: DataFrame, min_pages: int) -> Snapshot:
+    """``(site, line, pages, lead, site_pages)`` for the lines on at least that many ``pages (site, page, lines)``."""
+    totals = store(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+    held = pages.selectExpr(*_PAGE, "explode(lines) AS line").groupBy("site", "line")
+    counts = store(held.agg(F.count("*").alias("pages"), F.min("page").alias("lead")).where(F.col("pages") >= min_pages))
+    lines = store_instead(counts, lookup(counts.frame, totals, "site"))
+    totals.discard()
+    return lines
+
+
+def _alike(pairs: Snapshot, pages: DataFrame, alike: Column, load: int) -> Snapshot:
+    """The ``pairs (site, page, lead)`` that meet a condition on their ``value`` in ``pages``, and the lead's."""
+    leads = pages.selectExpr("site", "page AS lead", "value AS lead_value").hint("merge")
+    hot = HotKeys(pairs.frame, "site", "lead", spread_by=["page"], load=load)
+    both = hot.join(pairs.frame.join(pages.hint("merge"), _PAGE), leads)
+    return store_instead(pairs, both.where(alike).select(*_PAGE, "lead"))
+
+
+def _near_copies(texts: DataFrame, pages: DataFrame, min_resemblance: float) -> Snapshot:
+    """``(site, page, lead)`` for each page and each lead of its lines that it resembles."""
+    recurring = _lines_by_site(pages, min_pages=2)
+    telling = recurring.frame.where("pages < site_pages OR line % 2 <> 0")
+    held = pages.selectExpr(*_PAGE, "explode(lines) AS line")
+    led = HotKeys(telling, "site", "line", counted="pages").join(held, telling.hint("merge"))
+    pairs = store_instead(recurring, led.where("page <> lead").select(*_PAGE, "lead").distinct())
+    if pairs.rows:
+        likely = estimated_resemblance("value", "lead_value") >= min_resemblance - SKETCH_MARGIN
+        pairs = _alike(pairs, pages.selectExpr(*_PAGE, "sketch AS value"), likely, SKETCH_LOAD)
+    if pairs.rows:
+        wanted = pairs.derive(pairs.frame.selectExpr("site", "explode(array(page, lead)) AS page").distinct())
+        fetched = store(texts.join(wanted.join_side(), _PAGE, "left_semi").dropDuplicates(_PAGE))
+        certain = resemblance("value", "lead_value") >= min_resemblance
+        pairs = _alike(pairs, fetched.frame.withColumnRenamed("text", "value"), certain, TEXT_LOAD)
+        fetched.discard()
+    return pairs
+
+
+def _counted_pages(documents: DataFrame, site: str, min_resemblance: float) -> Snapshot:
+    """``(site, page, lines)``, all as hashes, for each site's texts without their copies and near copies."""
+    page = F.conv(F.substring(F.md5("text"), 1, 15), 16, 10).cast("bigint")
+    texts = documents.select(content_hash(site).alias("site"), page.alias("page"), "text")
+    lines = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_hash)))
+    pages = store(texts.select(*_PAGE, lines.alias("lines"), sketch("text").alias("sketch")).dropDuplicates(_PAGE))
+    copies = _near_copies(texts, pages.frame, min_resemblance)
+    counted = store_instead(pages, pages.frame.drop("sketch").join(copies.join_side(), _PAGE, "left_anti"))
+    copies.discard()
+    return counted
 
 
-def _boilerplate_lists(documents: DataFrame, site: str, max_ratio: float, min_pages: int) -> Snapshot:
-    """``(site, boilerplate)``: the hash of each site that has boilerplate, and the ascending hashes of those lines.
+def _boilerplate_lists(pages: Snapshot, max_ratio: float, min_pages: int) -> Snapshot:
+    """``(site, boilerplate)``: each site that has boilerplate, and the ascending hashes of those lines.
 
     However many pages a site has, its list is shorter than their mean number of lines divided by ``max_ratio``.
     """
-    lines = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), _line_hash)))
-    hashed = documents.select(content_hash(site), content_hash("text"), lines).toDF("site", "page", "lines")
-    pages = store(hashed.dropDuplicates(["site", "page"]).drop("page"))
-    totals = store(pages.frame.groupBy("site").agg(F.count("*").alias("site_pages")))
-    held = pages.frame.selectExpr("site", "explode(lines) AS line")
-    frequent = store(held.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
-    common = lookup(frequent.frame, totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
-    lists = store(common.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
-    for used in (pages, totals, frequent):
-        used.discard()
-    return lists
+    lines = _lines_by_site(pages.frame, min_pages)
+    pages.discard()
+    common = lines.frame.where(F.col("pages") / F.col("site_pages") > max_ratio)
+    return store_instead(lines, common.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 2
+    documents: DataFrame,
+    site: str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 2,
+    min_resemblance: float = 0.8,
 ) -> DataFrame:
     """Drop from ``text`` every line that is on more than ``max_ratio`` of the pages of its site.
 
-    ``site`` names the column that holds the host; null is a site like any other. A site's pages are its distinct
-    texts, null and empty ones included, so copies and repeated rows count once and can't turn an article into
-    boilerplate. A line must also be on ``min_pages`` pages, which by default spares only lines that don't recur. Lines
-    end at line feeds and are compared, by a 64-bit hash, without the spaces, tabs and carriage returns around them.
-    Blank lines stay, and so does a line whose share is exactly ``max_ratio``.
+    ``site`` names the column that holds the host; null is a site like any other. A line must also be on ``min_pages``
+    pages, which by default spares only lines that don't recur. Lines end at line feeds and are compared, by a hash,
+    without the spaces, tabs and carriage returns around them. Blank lines stay, and so does a line whose share is
+    exactly ``max_ratio``.
+
+    A site's pages are its distinct texts, null and empty ones included, so copies and repeated rows count once. A page
+    doesn't count at all if its :func:`resemblance` to the lead of one of its lines is ``min_resemblance`` or more. An
+    entry of a menu that is on every page of the site is no sign of copying, and has no lead.
 
     Every row is returned, with ``n_lines_removed``, which replaces a column of that name. Texts of any length are read
     whole; a text may become empty, a null text stays null, and an empty table stays empty.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
-    lists = _boilerplate_lists(documents, site, max_ratio, min_pages)
+    lists = _boilerplate_lists(_counted_pages(documents, site, min_resemblance), max_ratio, min_pages)
     # Inside a struct, the caller's columns can't clash with working ones.
     rows = documents.select(F.struct("*"), content_hash(site), document_key()).toDF("row", "site", "key")
     listed = lookup(rows, lists, "site", how="left", spread_by=["key"]).withColumn("lines", F.split("row.text", "\n"))

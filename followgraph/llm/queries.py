@@ -62,19 +62,43 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines_removed")
 
 
-TEXTS_WITHOUT_BOILERPLATE_SQL = """
-WITH pages AS (SELECT DISTINCT source, text FROM documents),
-totals AS (SELECT source, count(*) AS site_pages FROM pages GROUP BY source),
+TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
+WITH pages AS (
+    SELECT *, md5(text) AS page, count(*) OVER (PARTITION BY source) AS site_pages
+    FROM (SELECT DISTINCT source, text FROM documents)
+),
+listed AS (
+    SELECT DISTINCT source, page, site_pages,
+        trim(unnest(string_split(text, chr(10))), ' ' || chr(9) || chr(13)) AS line
+    FROM pages
+),
 held AS (
-    SELECT DISTINCT source, text, trim(unnest(string_split(text, chr(10))), ' ' || chr(9) || chr(13)) AS line FROM pages
+    SELECT *, min(page) OVER holders AS lead, count(*) OVER holders AS pages
+    FROM listed WHERE line <> ''
+    WINDOW holders AS (PARTITION BY source, line)
+),
+shingled AS (
+    SELECT page, list_distinct([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS own
+    FROM (SELECT DISTINCT page, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM pages)
+),
+near_copies AS (
+    SELECT pairs.source, pairs.page
+    FROM (SELECT DISTINCT source, page, lead FROM held WHERE pages < site_pages OR strlen(line) >= 24) AS pairs
+    JOIN shingled AS ours ON ours.page = pairs.page AND pairs.page <> lead
+    JOIN shingled AS theirs ON theirs.page = lead
+    WHERE len(list_intersect(ours.own, theirs.own)) / greatest(1, len(list_distinct(ours.own || theirs.own))) >= 0.8
+),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY source) AS site_pages
+    FROM (SELECT source, page FROM pages EXCEPT SELECT * FROM near_copies)
 ),
-counts AS (SELECT source, line, count(*) AS pages FROM held WHERE line <> '' GROUP BY source, line),
-boilerplate AS (
-    SELECT counts.source, list(line) AS lines
-    FROM counts JOIN totals ON counts.source IS NOT DISTINCT FROM totals.source
-    WHERE pages >= 2 AND pages / site_pages > 0.01
-    GROUP BY counts.source
+common AS (
+    SELECT held.source, line
+    FROM held JOIN counted ON held.source IS NOT DISTINCT FROM counted.source AND held.page = counted.page
+    GROUP BY held.source, line
+    HAVING count(*) >= 2 AND count(*) / min(counted.site_pages) > 0.01
 ),
+boilerplate AS (SELECT source, list(line) AS lines FROM common GROUP BY source),
 split AS (
     SELECT doc_id, documents.source, string_split(text, chr(10)) AS every_line,
         list_filter(

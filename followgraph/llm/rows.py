@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from followgraph.functions.draws import uniform_draw
 
 KEY_TYPE = "struct<id: bigint, digest: bigint>"
+# How many narrow rows a row weighs in a join if it carries a sketch or outline of a text, and if it carries the text.
+SKETCH_LOAD, TEXT_LOAD = 50, 500
 
 
 def content_hash(*content: str) -> Column:

@@ -4,11 +4,14 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import groupby
 
 import numpy as np
 import xxhash
 
+from followgraph.llm.mcd import chi_squared_quantile, chi_squared_share
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -161,3 +164,68 @@ def product_codes(vectors, parts=8, entries=16, rounds=6, scale=4096):
         assigned.append([nearest_entry(point, codebook) for point in points])
     by_vector = zip(*assigned, strict=True)
     return codebooks, [(bytes(at for _, at in own), sum(error for error, _ in own)) for own in by_vector]
+
+
+def resemblance(text, other):
+    """The share of their five-word shingles that two texts both have."""
+    ours, theirs = ({tuple(own[at : at + 5]) for at in range(len(own) - 4)} for own in (words(text), words(other)))
+    return len(ours & theirs) / max(1, len(ours | theirs))
+
+
+def boilerplate(texts, max_ratio):
+    """The lines that too many of one site's pages have."""
+    by_hash = sorted(texts, key=lambda text: hashlib.md5(text.encode()).digest())
+    pages = {text: set(text.split("\n")) - {""} for text in by_hash}
+    counted = set(pages)
+    for line in set().union(*pages.values()):
+        lead, *others = (text for text, lines in pages.items() if line in lines)
+        if 1 + len(others) < len(pages) or len(line.encode()) >= 24:
+            counted -= {text for text in others if resemblance(text, lead) >= 0.8}
+    counts = Counter(line for text in counted for line in pages[text])
+    return {line for line, count in counts.items() if count > 1 and count / len(counted) > max_ratio}
+
+
+def mahalanobis(vectors, weights, center, covariance):
+    """Squared distances."""
+    return weights * np.sum((vectors - center) @ np.linalg.inv(covariance) * (vectors - center), axis=1)
+
+
+def robust_estimate(vectors, weights, floors, support):
+    """``(center, covariance, trust)`` by concentration steps that sort all the rows."""
+    rows, size = vectors.shape
+    octiles, shrinkage = np.quantile(vectors, np.arange(9) / 8, axis=0), 1 / (1 + (rows / 2 / size) ** 2)
+    variances = (np.min(octiles[4:] - octiles[:5], axis=0) / 1.349) ** 2
+
+    def fitted(parts, share):
+        center = np.average(vectors, axis=0, weights=parts * weights)
+        scatter = parts * weights * (vectors - center).T @ (vectors - center) / parts.sum()
+        scatter *= share / chi_squared_share(chi_squared_quantile(share, size), size + 2)
+        return center, (1 - shrinkage) * scatter + np.diag(np.where(variances, shrinkage * variances, floors**2))
+
+    estimate, logs = (octiles[4], np.diag(np.where(variances, variances, floors**2))), [math.inf]
+    while len(logs) == 1 or logs[-2] - logs[-1] > 0.01:
+        ranks = mahalanobis(vectors, weights, *estimate).argsort().argsort()
+        estimate = fitted(np.clip(support * rows - ranks, 0, 1), support)
+        logs.append(np.linalg.slogdet(estimate[1])[1])
+    return *fitted(mahalanobis(vectors, weights, *estimate) <= chi_squared_quantile(0.975, size), 0.975), 1 - shrinkage
+
+
+def quality_distances(rows):
+    """The distance of each row of counts, with its ``lang`` and ``source``, that hasn't failed the base rules."""
+    names = "n_words n_symbols n_capitals n_exclamations n_dup_lines n_repeat_words".split()
+    lengths = np.array([[row["word_chars"]] * 4 + [row["n_words"]] * 2 for row in rows])
+    vectors, typical = np.sqrt([[row[name] for name in names] for row in rows] / lengths), np.log(lengths).mean(axis=0)
+    weights, floors = 1 / (1 + np.exp(typical[-1]) / lengths[:, -1]), np.sqrt([1, 1, 1, 1, 1, 16] / np.exp(typical)) / 2
+    groups = [(row["lang"], row["source"]) for row in rows]
+    distinct = {(group, *vectors[at], weights[at]): at for at, group in enumerate(groups)}.values()
+
+    @cache
+    def estimate(group):
+        members = [at for at in distinct if groups[at][: len(group)] == group]
+        center, covariance, trust = robust_estimate(vectors[members], weights[members], floors, 0.6)
+        if not group:
+            return center, covariance / trust**2
+        shift, wider = center - estimate(group[:-1])[0], estimate(group[:-1])[1]
+        return center - (1 - trust) * shift, trust * covariance + (1 - trust) * (wider + trust * np.outer(shift, shift))
+
+    return np.sqrt([mahalanobis(vectors[[at]], weights[at], *estimate(group))[0] for at, group in enumerate(groups)])

@@ -1,5 +1,6 @@
 """Lines that are frequent within their site."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,8 @@ from followgraph.llm.boilerplate import remove_boilerplate
 from followgraph.llm.expressions import sorted_contains
 from followgraph.sources.tables import small_table
 from tests.builders import mapping_of, plan_of
-from tests.llm.builders import assert_clashes_survive, document_table, odd_rows, with_clashes
+from tests.llm import brute_force
+from tests.llm.builders import assert_clashes_survive, document_table, edited, odd_rows, prose, with_clashes
 from tests.measures import largest_share
 
 
@@ -36,6 +38,39 @@ def test_the_ratio_holds_on_small_sites_too(spark):
     assert mapping_of(removed) == {"1": 0, "2": 2, "4": 4, "100": 3, "200": 0}
 
 
+def test_near_copies_keep_their_article_and_lose_their_menu(spark, either_plan):
+    menu, article = "Home | News | Shop | About us | Contact", [prose(f"paragraph{n}", 50) for n in range(6)]
+    poem, corrected = [prose(n, 2) for n in range(30)], [edited(line, 30) for line in article[:4]] + article[4:]
+    unrelated = [[prose(n, 12)] for n in range(100)]
+    sites = {
+        "large": [article, [*article, "Updated."], corrected, poem, [*poem, "Updated."], *unrelated],
+        "nothing_else": [[*article, "On Monday."], [*article, "On Tuesday."]],
+        "small": [[menu, *lines] for lines in unrelated[:4]],
+        "small_with_copies": [[menu, *lines] for lines in (article, corrected, unrelated[0])],
+    }
+    pages = [("\n".join(lines), site) for site, own in sites.items() for lines in own]
+    cleaned = remove_boilerplate(document_table(spark, [(id_, *page) for id_, page in enumerate(pages)]))
+    expected = {id_: text.removeprefix(f"{menu}\n") for id_, (text, _) in enumerate(pages)}
+    assert mapping_of(cleaned.select("doc_id", "text")) == expected
+
+
+def test_random_sites_match_a_plain_count(spark):
+    draw, rows, expected = random.Random(1), [], {}
+    for site in range(40):
+        furniture = {prose(draw.random(), draw.choice([1, 2, 9])): draw.choice([0.1, 0.3, 1]) for _ in range(3)}
+        articles = [[prose(draw.random(), draw.randrange(60)) for _ in range(8)] for _ in range(draw.randint(1, 12))]
+        texts = []
+        for article in draw.choices(articles, k=draw.randint(1, 15)):
+            lines = [edited(line, 12) if draw.random() < 0.15 else line for line in article]
+            texts.append("\n".join(lines + [line for line, share in furniture.items() if draw.random() < share]))
+        dropped = brute_force.boilerplate(texts, 0.2)
+        for text in texts:
+            expected[len(rows)] = "\n".join(line for line in text.split("\n") if line not in dropped)
+            rows.append((len(rows), text, str(site)))
+    cleaned = remove_boilerplate(document_table(spark, rows), max_ratio=0.2)
+    assert mapping_of(cleaned.select("doc_id", "text")) == expected
+
+
 def test_odd_rows(spark, either_plan):
     pages = [(n, "\n".join(["Menu", f"own {n}"] * (30_000 if n == 0 else 1))) for n in range(5)]
     found = remove_boilerplate(with_clashes(document_table(spark, odd_rows() + pages * 2))).collect()

@@ -192,3 +192,11 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert kept[2] - kept[3] == Counter([62])
     assert kept[4].keys() == kept[3].keys() - {-3}
     assert docs.where("text LIKE 'Sign up%' OR n_chars <> length(text)").isEmpty()
+
+
+def test_one_whole_copy_of_a_near_copied_article_reaches_the_mix(spark, tmp_path):
+    article = "\n".join(prose(f"paragraph{number}", 80) for number in range(6))
+    texts = [article, f"{article}\nUpdated.", *map(prose, range(100))]
+    folder = write_tables(spark, tmp_path, documents=document_table(spark, enumerate(texts)).collect())
+    mixed = corpus_pipeline.run(spark, folder).where("doc_id < 2")
+    assert {(row.doc_id, row.text) for row in mixed.collect()} == {(0, article)}
