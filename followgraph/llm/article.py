@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,8 +12,6 @@ from followgraph.llm.html_lines import Element, read_lines
 MAX_LINK_SHARE = 0.8
 HEADLINE_BONUS = 8
 PARAGRAPH_CHARS = 40
-# Inside an element that is marked as the article, fewer pages than this can't prove that a paragraph is template.
-LEAST_WITNESSES = 4
 
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 # Elements that structure an article from within.
@@ -23,6 +21,7 @@ WITHIN_ARTICLE = frozenset("blockquote dd dl figure header hgroup li ol ul".spli
 class _Candidate(NamedTuple):
     """A line that isn't marked as furniture, and the share of the neighbors that have it too."""
 
+    number: int
     text: str
     block: Element
     link_share: float
@@ -30,7 +29,7 @@ class _Candidate(NamedTuple):
 
     @property
     def own_chars(self) -> float:
-        return len(self.text) * (1 - self.link_share) * (1 - self.shared)
+        return 0.0 if self.block.doubtful else len(self.text) * (1 - self.link_share) * (1 - self.shared)
 
 
 def _headline(title: str, lines: Sequence[_Candidate]) -> int | None:
@@ -58,8 +57,8 @@ def _container(block: Element, lines: int) -> Element:
     return container
 
 
-def _main_lines(title: str, lines: Sequence[_Candidate]) -> list[_Candidate]:
-    """The headline, and the lines of the container near it that has the most text of the page's own."""
+def _main_lines(title: str, lines: Sequence[_Candidate]) -> tuple[Element, list[_Candidate]]:
+    """The container near the headline that has the most text of the page's own, and its lines with the headline."""
     headline = _headline(title, lines)
     containers = {block: _container(block, count) for block, count in Counter(line.block for line in lines).items()}
     groups = defaultdict(list)
@@ -80,31 +79,57 @@ def _main_lines(title: str, lines: Sequence[_Candidate]) -> list[_Candidate]:
         between = paragraphs_before[held[0]] - paragraphs_before[headline + 1] if held[0] > headline else len(lines)
         return False, own * (HEADLINE_BONUS if article else 1) / (1 + between)
 
-    chosen = {containers[lines[at].block] for at in max(groups.values(), key=merit)}
+    chosen = [containers[lines[at].block] for at in max(groups.values(), key=merit)]
     first, last = min(element.number for element in chosen), max(element.last for element in chosen)
-    return [line for at, line in enumerate(lines) if first <= line.block.number <= last or at == headline]
+    return chosen[0], [line for at, line in enumerate(lines) if first <= line.block.number <= last or at == headline]
 
 
-def article_text(html: str, witnesses: int, votes: Sequence[int] | None) -> str:
-    """The article's lines, joined by spaces.
+def _menu_lines(container: Element, lines: Sequence[_Candidate]) -> Iterator[_Candidate]:
+    """The linked lines of a container that holds little else.
 
-    Of ``witnesses`` neighbors, ``votes[i]`` share line ``i`` of the page's lines that aren't furniture.
+    A doubtful element is judged by itself, and so is each part of a body that has no container for its article.
     """
-    title, lines = read_lines(html)
-    candidates = [
-        _Candidate(line.text, line.block, line.link_share, votes[at] / witnesses if votes else 0.0)
-        for at, line in enumerate(line for line in lines if not line.block.furniture)
-    ]
-    main = _main_lines(title, candidates) if candidates else []
+    parts, part = defaultdict(list), container
+    for line in lines:
+        if container.name in ("body", "") and (part is container or not part.number <= line.block.number <= part.last):
+            part = line.block
+            while part is not container and part.parent not in (container, None):
+                part = part.parent
+        parts[line.block.doubtful or part].append(line)
+    for own in parts.values():
+        if sum(len(line.text) * (line.link_share - MAX_LINK_SHARE) for line in own) >= 0:
+            yield from (line for line in own if line.block.name not in PROSE and line.link_share >= MAX_LINK_SHARE)
+
+
+def _article_lines(title: str, candidates: Sequence[_Candidate]) -> dict[int, str]:
+    container, main = _main_lines(title, candidates)
+    menus = set(_menu_lines(container, main))
     own_slots = {line.block.slot for line in main if not line.shared}
+    # A doubtful name is believed once the element has a line that all neighbors have too.
+    proven = {line.block.doubtful for line in main if line.block.doubtful and line.shared == 1}
 
     def stays(line: _Candidate) -> bool:
         block = line.block
-        if block.name not in PROSE and line.link_share >= MAX_LINK_SHARE:
+        if line in menus or block.doubtful in proven:
             return False
         # A line that stands where the article's paragraphs stand may be a sentence that other articles have too.
-        like_prose = block.slot in own_slots or block.name == "h1" or (block.name in PROSE and not block.classes)
-        in_doubt = line.shared < 1 or (block.article is not None and witnesses < LEAST_WITNESSES)
-        return not line.shared or (like_prose and in_doubt)
+        marked = block.name == "h1" or (block.article is not None and block.article.name == "article")
+        like_prose = marked or block.slot in own_slots or (block.name in PROSE and not block.classes)
+        return not line.shared or (like_prose and line.shared < 1)
+
+    return {line.number: line.text for line in main if stays(line)}
+
 
-    return " ".join(line.text for line in main if stays(line))
+def article_text(html: str, witnesses: int = 0, votes: Sequence[int] | None = None) -> tuple[str, int]:
+    """The article's lines, joined by spaces, and how many that the markup alone would keep have gone by the votes.
+
+    Of ``witnesses`` neighbors, ``votes[i]`` share line ``i`` of the page's lines that aren't furniture.
+    """
+    title, lines = read_lines(html)
+    unmarked = (line for line in lines if not line.block.furniture)
+    if not (candidates := [_Candidate(at, it.text, it.block, it.link_share, 0.0) for at, it in enumerate(unmarked)]):
+        return "", 0
+    kept = by_markup = _article_lines(title, candidates)
+    if votes:
+        kept = _article_lines(title, [line._replace(shared=votes[line.number] / witnesses) for line in candidates])
+    return " ".join(kept.values()), len(by_markup.keys() - kept.keys())

@@ -16,6 +16,8 @@ BLOCKS = frozenset(
     tfoot th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FOREIGN = frozenset(("math", "svg"))
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 # An element with an optional end tag: the open elements that it ends, and those that shield them from it.
@@ -35,6 +37,12 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply search share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+# Words in a name that tell what sort of box it is for, and nothing of the content.
+BOX_WORDS = frozenset(
+    """actions area article articles author bar block body bottom box button buttons card container content count entry
+    form header icons inline item items left link links list main meta page panel post posts reader right section signup
+    site slot stories text thread title tools top unit user wrap wrapper""".split()
+)
 # Words in a class that mark the element around an article.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
@@ -66,6 +74,10 @@ class Element:
     block: Element | None = None
     # The outermost article around here, or else the main part.
     article: Element | None = None
+    # The innermost element around here that is marked or named like an article.
+    story: Element | None = None
+    # The outermost block around here, within a story, whose class has a furniture word among others.
+    doubtful: Element | None = None
     in_link: bool = False
     furniture: bool = False
     # A form, or named like furniture: sites also wrap whole pages in such elements.
@@ -86,13 +98,17 @@ class Line:
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """``(kind, name, content)``, where the kind is text, start, end, or raw for an element that holds no markup."""
-    done = 0
+    done = foreign = 0
     while tag := _MARKUP.search(html, done):
         if tag.start() > done:
             yield "text", "", html[done : tag.start()]
         done = tag.end()
         slash, name, attributes = tag.groups("")
-        if (name := name.lower()) in RAW_TEXT and not slash:
+        name, empty = name.lower(), attributes.endswith("/")
+        if name in FOREIGN and not empty:
+            foreign = max(0, foreign - 1) if slash else foreign + 1
+        # Only in SVG and MathML does a slash end an element such as a title where it starts.
+        if name in RAW_TEXT and not slash and not (foreign and empty):
             end = _RAW_TEXT_ENDS[name].search(html, done)
             yield "raw", name, html[done : end.start()]
             done = end.end()
@@ -105,16 +121,31 @@ def _decode(content: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", content) if "&#" in content else content)
 
 
+def _furniture_names(names: str) -> Iterator[bool]:
+    """For each name that has a furniture word, whether it means nothing else, as ad-slot does and share-price not."""
+    for name in names.split():
+        if not FURNITURE_WORDS.isdisjoint(words := _NAME_WORDS.findall(name)):
+            yield all(word in FURNITURE_WORDS or word in BOX_WORDS for word in words if word)
+
+
 def _read_attributes(element: Element, source: str) -> None:
     attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(_HUMP.sub("-", source).lower())}
     element.classes, role = attributes.get("class", ""), attributes.get("role", "")
+    # A heading's id is made from its words, for links to point at.
+    identifier = "" if element.name in HEADINGS else attributes.get("id", "")
+    within_line = element.name in HEADINGS or element.name not in BLOCKS
     if role in ("article", "main") or attributes.get("itemprop") == "article-body":
         element.name = role if role == "main" else "article"
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(attributes.get("style", "")):
         element.furniture = True
-    if element.name not in ("html", "body", "main"):
-        names = _NAME_WORDS.findall(f"{element.classes} {attributes.get('id', '')} {role}")
-        element.suspect |= not FURNITURE_WORDS.isdisjoint(names)
+    if element.name in ("html", "body", "main"):
+        return
+    if element.name == "article" or not ARTICLE_WORDS.isdisjoint(_NAME_WORDS.findall(element.classes)):
+        element.story = element
+    if names := list(_furniture_names(f"{element.classes} {identifier} {role}")):
+        element.suspect |= any(names) or not (element.story or within_line)
+        if not within_line and element.parent.story and list(_furniture_names(element.classes)):
+            element.doubtful = element
 
 
 class _Reader:
@@ -184,7 +215,7 @@ class _Reader:
             return
 
         parent = self._open[-1][1]
-        element = Element(name, parent, len(self.elements), in_link=parent.in_link or name == "a")
+        element = Element(name, parent, len(self.elements), story=parent.story, in_link=parent.in_link or name == "a")
         element.furniture = parent.furniture or name in FURNITURE or (name == "header" and self._is_page_level())
         element.suspect = name == "form"
         if attributes and _TELLING_ATTRIBUTE.search(attributes):
@@ -195,13 +226,18 @@ class _Reader:
         element.slot = zlib.crc32(f"{name}.{element.classes}".encode(), parent.slot) if name in BLOCKS else parent.slot
         outermost = not parent.article or parent.article.name == "main"
         element.article = element if outermost and element.name in ("article", "main") else parent.article
+        if element.name in ("article", "main"):
+            element.story = element
         self._depths[name].append(len(self._open))
         self._open.append((name, element))
         self.elements.append(element)
 
 
 def _judge_suspects(elements: list[Element]) -> None:
-    """Make furniture of the suspect elements, unless they wrap the headline and the article or most of the text."""
+    """Make furniture of the suspect elements, unless they wrap the headline and the article or most of the text.
+
+    Likewise, nothing is doubtful about an element that wraps most of its story.
+    """
     for element in reversed(elements[1:]):
         element.has_headline |= element.name == "h1"
         element.has_article |= element.name == "main" or (element.name == "article" and element.has_headline)
@@ -211,6 +247,8 @@ def _judge_suspects(elements: list[Element]) -> None:
     for element in elements[1:]:
         wraps_page = element.has_article or (element.has_headline and 2 * element.chars > elements[0].chars)
         element.furniture |= element.parent.furniture or (element.suspect and not wraps_page)
+        if element.parent.doubtful or (element.doubtful and 2 * element.chars > element.parent.story.chars):
+            element.doubtful = element.parent.doubtful
 
 
 def read_lines(html: str) -> tuple[str, list[Line]]:

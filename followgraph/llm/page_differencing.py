@@ -5,29 +5,31 @@ nearest pages by longest common subsequence, and the shared lines are deleted. A
 page to page and survive that; they go if their markup names them or if they lie outside the element that holds the
 page's own text.
 
-The pairing works on hashes of lines and sorts by ranges, so a host of any size is spread over all tasks. A page
-that is surrounded by versions of itself searches on beyond them, until it has its neighbors or its host has no more.
+The pairing works on hashes of lines and sorts by ranges, so a host of any size is spread over all tasks. Versions of one
+page form a run in that order, and a page among them steps over the whole run at once. So the comparisons grow in
+proportion to the pages, whatever these hold.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.llm.article import article_text
 from followgraph.llm.batches import whole_groups
 from followgraph.llm.expressions import text_or_empty
 from followgraph.llm.html_lines import read_lines
-from followgraph.llm.rows import attach, row_key, unused_name
-from followgraph.plans.skew import HotKeys, lookup, number_rows
+from followgraph.llm.rows import SKETCH_LOAD, attach, row_key, unused_name
+from followgraph.plans.skew import HotKeys, number_rows
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 # The pages whose neighbors one task looks up together.
@@ -35,7 +37,9 @@ TILE_PAGES = 64
 
 OUTLINE_TYPE = "struct<title: bigint, lines: array<bigint>, sizes: array<int>>"
 _ARROW_OUTLINE = pa.struct({"title": pa.int64(), "lines": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())})
-VOTE_SCHEMA = "host string, content bigint, place bigint, witnesses int, votes array<int>, short boolean, leads boolean"
+VOTE_SCHEMA = (
+    "host string, content bigint, place bigint, witnesses int, votes array<int>, short boolean, leads array<boolean>"
+)
 _ARROW_VOTES = pa.schema(
     {
         "host": pa.string(),
@@ -44,11 +48,9 @@ _ARROW_VOTES = pa.schema(
         "witnesses": pa.int32(),
         "votes": pa.list_(pa.int32()),
         "short": pa.bool_(),
-        "leads": pa.bool_(),
+        "leads": pa.list_(pa.bool_()),
     }
 )
-HEARING_TYPE = "struct<prefix: int, votes: array<int>>"
-_ARROW_HEARING = pa.struct({"prefix": pa.int32(), "votes": pa.list_(pa.int32())})
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?([^#]*)"
 
@@ -107,107 +109,88 @@ def _votes(page: dict, other: dict) -> list[int] | None:
     """For each line that isn't furniture, 1 if the other page shares it. None if that is a version of the page."""
     shared, size = set(common_subsequence(page["lines"], other["lines"])), sum(page["sizes"])
     own = size - sum(page["sizes"][index] for index in shared)
-    if not own or (page["title"] and page["title"] == other["title"] and 4 * own < size):
+    if page["title"] == other["title"] and (not own or (page["title"] and 4 * own < size)):
         return None
     return [int(index in shared) for index, chars in enumerate(page["sizes"]) if chars]
 
 
-def _common_prefix(page: dict, other: dict) -> int:
-    return len(os.path.commonprefix([page["path"], other["path"]]))
+def _hear(page: dict, others: Iterable[dict], neighbors: int) -> tuple[int, dict]:
+    """How many of the nearest others that aren't its versions were found, and the page with what they say of it."""
 
+    def remoteness(other: dict) -> tuple[int, int, int]:
+        prefix = len(os.path.commonprefix([page["path"], other["path"]]))
+        return -prefix, abs(other["place"] - page["place"]), other["place"]
 
-def _compare(page: dict, others: Sequence[dict], neighbors: int) -> dict:
-    """How many neighbors were heard, and how many of them share each line. Versions of the page itself are not.
+    asked = ((other["title"], _votes(page, other)) for other in sorted(others, key=remoteness))
+    found = list(islice(((title, votes) for title, votes in asked if votes is not None), neighbors))
+    # A page that has every line of this one may be quoting it. If most do, under different titles, it is all template.
+    holders = [title for title, votes in found if all(votes)]
+    all_template = len(set(holders)) > 1 and 2 * len(holders) > len(found)
+    heard = [votes for _, votes in found if all_template or not all(votes)]
+    return len(found), {**page, "witnesses": len(heard), "votes": [sum(line) for line in zip(*heard, strict=True)]}
 
-    The page is ``short`` if a neighbor may lie beyond ``others``. It ``leads`` a run of versions unless it and the
-    page before it are versions of each other.
-    """
-    heard, short, leads = [], False, True
-
-    def remoteness(other: dict) -> tuple[int, int]:
-        return -_common_prefix(page, other), abs(other["place"] - page["place"])
-
-    for other in sorted(others, key=remoteness):
-        if votes := _votes(page, other):
-            heard.append(votes)
-            if len(heard) == neighbors:
-                break
-        short |= abs(other["place"] - page["place"]) == neighbors and any(page["sizes"])
-    if before := next((other for other in others if other["place"] == page["place"] - 1), None):
-        leads = bool(_votes(page, before) or _votes(before, page))
-    votes = [sum(line) for line in zip(*heard, strict=True)]
-    return {**page, "witnesses": len(heard), "votes": votes, "short": short, "leads": leads}
-
-
-def _compare_in_tiles(batches: Iterable[pa.RecordBatch], neighbors: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "tile"):
-        _, firsts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
-        compared = []
-        for first, size in zip(firsts, sizes, strict=True):
-            pages = batch.slice(first, size).to_pylist()
-            for at, page in enumerate(pages):
-                if page["place"] // TILE_PAGES == page["tile"]:
-                    around = pages[max(0, at - neighbors) : at] + pages[at + 1 : at + 1 + neighbors]
-                    compared.append(_compare(page, [it for it in around if it["host"] == page["host"]], neighbors))
-        yield pa.RecordBatch.from_pylist(compared, _ARROW_VOTES)
-
-
-def _number_runs(ordered: DataFrame, compared: Snapshot) -> Snapshot:
-    """``(host, content, page, short, leads, run)``, where ``run`` numbers the runs of versions in path order."""
-    marks = number_rows(compared.frame.selectExpr("place AS at", "short", "leads"), F.desc("leads"), "at")
-    # The leaders are numbered first. Any other page's new number tells how many pages up to it lead no run.
-    run = f"if(leads, place, at - (place - {compared.metrics['runs']} + 1)) AS run"
-    numbered = ordered.join(marks.frame.selectExpr("at", "short", "leads", run), F.col("place") == F.col("at"))
-    page = "struct(path, title, lines, sizes) AS page"
-    return store_instead(marks, numbered.selectExpr("host", "content", page, "short", "leads", "run"))
-
-
-def _search_on(pages: Snapshot, neighbors: int) -> Snapshot:
-    """``(host, content, witnesses, votes)`` for the short pages, from the leaders of the nearest other runs.
-
-    Each page searches to either side in growing steps, until that side has given enough witnesses or the host ends.
-    """
 
-    @F.arrow_udf(HEARING_TYPE)
-    def hear(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = ((page.as_py(), other.as_py()) for page, other in zip(ours, theirs, strict=True))
-        return pa.array([(_common_prefix(*pair), _votes(*pair)) for pair in pairs], _ARROW_HEARING)
-
-    search, leaders = ["host", "content", "side"], pages.where("leads").select("host", "run", "page AS other")
-    sides = "explode(array(-1, 1)) AS side", f"{neighbors}L AS wanted"
-    searches = store(pages.frame.where("short").selectExpr("host", "content", "page", "run", *sides))
-    hearings, near, far = [], 1, neighbors
-    while searches.rows:
-        steps = searches.frame.withColumn("step", F.expr(f"explode(sequence({near}, {far}))"))
-        asked = steps.withColumn("run", F.expr("run + side * step"))
-        pairs = lookup(asked, leaders, "host", "run", spread_by=["content"])
-        hearings.append(store(pairs.withColumn("heard", hear("page", "other")).select(*search, "step", "heard.*")))
-        progress = hearings[-1].frame.groupBy(*search).agg(F.count("votes").alias("found"), F.max("step").alias("last"))
-        unfinished = searches.frame.join(progress, search).where(f"found < wanted AND last = {far}")
-        remaining = unfinished.withColumn("wanted", F.expr("wanted - found")).drop("found", "last")
-        searches, near, far = store_instead(searches, remaining), far + 1, 4 * far
-
-    witnesses = reduce(DataFrame.union, (heard.frame for heard in hearings)).where("votes IS NOT NULL")
-    rank = F.row_number().over(Window.partitionBy("host", "content").orderBy(F.desc("prefix"), "step", "side"))
-    nearest = witnesses.withColumn("rank", rank).where(F.col("rank") <= neighbors)
-    listed = nearest.groupBy("host", "content").agg(F.collect_list("votes").alias("heard"))
-    total = "transform(heard[0], (vote, line) -> aggregate(heard, 0, (total, one) -> total + one[line])) AS votes"
-    found = store(listed.selectExpr("host", "content", "size(heard) AS witnesses", total))
-    for used in (searches, *hearings):
+def _hear_adjacent(pages: Sequence[dict], neighbors: int) -> Iterator[dict]:
+    """Compare a tile's pages with those beside them. A page is ``short`` if versions of it leave too few neighbors.
+
+    ``leads`` tells whether it starts a run of pages that are versions of each other, and one of pages with one title.
+    """
+    for at, page in enumerate(pages):
+        if page["place"] // TILE_PAGES != page["tile"]:
+            continue
+        earlier = [other for other in pages[max(0, at - neighbors) : at] if other["host"] == page["host"]]
+        later = [other for other in pages[at + 1 : at + 1 + neighbors] if other["host"] == page["host"]]
+        found, heard = _hear(page, earlier + later, neighbors)
+        retitled = not earlier or earlier[-1]["title"] != page["title"]
+        changed = retitled or _votes(page, earlier[-1]) is not None or _votes(earlier[-1], page) is not None
+        yield {**heard, "short": found < neighbors == max(len(earlier), len(later)), "leads": [changed, retitled]}
+
+
+def _hear_runs(rows: Sequence[dict], neighbors: int) -> Iterator[dict]:
+    """Compare a tile's short pages with the pages that head the runs around those that they lie in."""
+    heads = {run: page for page in rows for run in page["heads"]}
+    for page in rows:
+        if page["lies_in"]:
+            runs = (own + step for own in page["lies_in"] for step in range(-neighbors, neighbors + 1) if step)
+            others = {heads[run]["place"]: heads[run] for run in runs if run in heads}.values()
+            yield _hear(page, (other for other in others if other["host"] == page["host"]), neighbors)[1]
+
+
+def _by_tile(rows: DataFrame, hear: Callable[[list[dict]], Iterable[dict]]) -> DataFrame:
+    """Apply a function to the pages of each ``tile``, in the order of their places."""
+
+    def hear_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            _, firsts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+            tiles = (batch.slice(first, size).to_pylist() for first, size in zip(firsts, sizes, strict=True))
+            yield pa.concat_batches([pa.RecordBatch.from_pylist(list(hear(tile)), _ARROW_VOTES) for tile in tiles])
+
+    return rows.repartition("tile").sortWithinPartitions("tile", "place").mapInArrow(hear_tiles, VOTE_SCHEMA)
+
+
+def _number_runs(compared: Snapshot, neighbors: int) -> Snapshot:
+    """``(place, short, leads, run)`` for each page and each of the two kinds of runs, which are numbered in order."""
+    kinds = compared.frame.selectExpr("place AS page", "short", "posexplode(leads) AS (kind, leads)")
+    marks = number_rows(kinds.withColumn("at", F.expr(f"kind * {compared.rows}L + page")), F.desc("leads"), "at")
+    # The leaders are numbered first. Any other row's number tells how many rows up to it lead no run.
+    run = f"if(leads, place, at - (place - {compared.metrics['runs']} + 1))"
+    # A gap keeps the runs of one kind out of reach of the other's.
+    return marks.select("page AS place", "short", "leads", f"{run} + kind * {neighbors} AS run")
+
+
+def _look_beyond_versions(ordered: DataFrame, compared: Snapshot, neighbors: int) -> Snapshot:
+    """Give the short pages the votes of the nearest pages among those that head the runs on either side of theirs."""
+    runs = _number_runs(compared, neighbors)
+    short = runs.frame.where("short").selectExpr(f"place div {TILE_PAGES} AS tile", "place", "run AS own")
+    asked = store(short.selectExpr("tile", f"explode(sequence(own - {neighbors}, own + {neighbors})) AS run").distinct())
+    heads = HotKeys(asked.frame, "run").join(asked.frame, runs.frame.where("leads").select("run", "place").hint("merge"))
+    roles = F.collect_list("own").alias("lies_in"), F.collect_list("run").alias("heads")
+    wanted = store(short.unionByName(heads, allowMissingColumns=True).groupBy("tile", "place").agg(*roles))
+    hot = HotKeys(wanted.frame, "place", spread_by=["tile"], load=SKETCH_LOAD)
+    further = _by_tile(hot.join(wanted.frame, ordered.hint("merge")), partial(_hear_runs, neighbors=neighbors))
+    completed = store(compared.frame.where("NOT short").union(further))
+    for used in (runs, asked, wanted, compared):
         used.discard()
-    return found
-
-
-def _complete_votes(ordered: DataFrame, compared: Snapshot, neighbors: int) -> Snapshot:
-    """Give the short pages the votes of a search over their whole host, unless they had more witnesses already."""
-    pages = _number_runs(ordered, compared)
-    further = _search_on(pages, neighbors)
-    found = further.frame.selectExpr("host", "content", "struct(witnesses, votes) AS further")
-    best = "if(further.witnesses >= witnesses, further, struct(witnesses, votes)) AS best"
-    chosen = compared.frame.join(found, ["host", "content"], "left").selectExpr("host", "content", best)
-    completed = store_instead(compared, chosen.select("host", "content", "best.*"))
-    pages.discard()
-    further.discard()
     return completed
 
 
@@ -220,20 +203,19 @@ def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
 
     hosted = pages.withColumns({"host": url_host(F.col("url")), "path": F.regexp_extract("url", _URL, 2)})
     outlined = hosted.where("host IS NOT NULL").withColumn("outline", outline("html"))
-    content = "xxhash64(outline.title, filter(outline.lines, (line, at) -> outline.sizes[at] > 0)) AS content"
+    content = "xxhash64(filter(outline.lines, (line, at) -> outline.sizes[at] > 0)) AS content"
     outlines = store(outlined.selectExpr("key", "host", "path", content, "outline.*"))
-    # Copies of a page, whatever their furniture, are paired once, under their least path, and never with each other.
+    # Copies, whatever their titles and furniture, are paired once, under their least path, and never with each other.
     first_copy = F.min(F.struct("path", "title", "lines", "sizes")).alias("copy")
     distinct = outlines.frame.groupBy("host", "content").agg(first_copy).select("host", "content", "copy.*")
     ordered = number_rows(distinct, "host", "path", "content")
 
     reach = f"sequence(greatest(place - {neighbors}, 0) div {TILE_PAGES}, (place + {neighbors}) div {TILE_PAGES})"
-    tiles = ordered.frame.selectExpr("*", f"explode({reach}) AS tile").repartition("tile")
-    compare = partial(_compare_in_tiles, neighbors=neighbors)
-    near = tiles.sortWithinPartitions("tile", "place").mapInArrow(compare, VOTE_SCHEMA)
-    compared = store(near, short_pages="count_if(short)", runs="count_if(leads)")
+    tiles = ordered.frame.selectExpr("*", f"explode({reach}) AS tile")
+    near = _by_tile(tiles, partial(_hear_adjacent, neighbors=neighbors))
+    compared = store(near, short_pages="count_if(short)", runs="count_if(leads[0]) + count_if(leads[1])")
     if compared.metrics["short_pages"]:
-        compared = _complete_votes(ordered.frame, compared, neighbors)
+        compared = _look_beyond_versions(ordered.frame, compared, neighbors)
     votes = compared.frame.where("array_max(votes) > 0").select("host", "content", "witnesses", "votes").hint("merge")
     copies = outlines.frame.select("key", "host", "content").distinct()
     shared = store(HotKeys(outlines.frame, "host", "content").join(copies, votes).select("key", "witnesses", "votes"))
@@ -245,14 +227,18 @@ def _shared_lines(pages: DataFrame, neighbors: int) -> Snapshot:
 def extract_main_text(pages: DataFrame, neighbors: int = 8) -> DataFrame:
     """Replace the ``html`` of ``pages (page_id, url, html)`` by ``text``: the article's blocks, joined by spaces.
 
-    A page is compared with the ``neighbors`` other pages of its host whose paths share the longest beginning with its
-    own; ties go to the nearer and then the earlier one in the order of paths. A line is deleted if one of them has it
-    too, but a paragraph among the article's own only if all do. Copies and slightly changed versions of a page, and
-    so repeated rows, are not its neighbors. A page without any, as with a null URL, is judged by its markup alone.
-    However many versions surround a page, the search goes on beyond them, if need be over the whole host. There, a run
-    of pages that are each a version of the one before counts as one page.
+    A host's pages are put in the order of their paths. Among the ``neighbors`` pages on either side, a page is compared
+    with the ``neighbors`` whose paths share the longest beginning with its own; ties go to the nearer and then the
+    earlier one. A line is deleted if one of them has it too, but a paragraph among the article's own only if all do, on
+    a host of any size. ``n_lines_deleted`` counts the lines that went so, and that the markup alone would have kept.
+
+    Copies of a page, and so repeated rows, are not its neighbors, nor are its versions: pages with its title and over
+    three quarters of its text. If they leave too few, it chooses among the first pages of the ``neighbors`` runs of
+    versions, and of as many runs of equal titles, on either side of its own, however long those are. A page without
+    any neighbor, as with a null URL, is judged by its markup alone.
 
-    Pages of any size are read whole, and the text of a null, empty or articleless one is empty.
+    Pages of any size are read whole. The text of a null, empty or articleless one is empty, and so is that of a page
+    whose every line is on most of its neighbors.
     """
     if neighbors < 1:
         raise ValueError("neighbors must be positive")
@@ -261,20 +247,19 @@ def extract_main_text(pages: DataFrame, neighbors: int = 8) -> DataFrame:
     def deflate(htmls: pa.Array) -> pa.Array:
         return pa.array([zlib.compress(html.as_buffer()) for html in htmls], pa.binary())
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<text: string, n_lines_deleted: bigint>")
     def main_text(packed: pa.Array, witnesses: pa.Array, votes: pa.Array) -> pa.Array:
         htmls = (zlib.decompress(page.as_buffer()).decode() for page in packed)
-        return pa.array(list(map(article_text, htmls, witnesses.fill_null(0).tolist(), votes.tolist())), pa.string())
+        articles = map(article_text, htmls, witnesses.fill_null(0).tolist(), votes.tolist())
+        return pa.array(list(articles), pa.struct({"text": pa.string(), "n_lines_deleted": pa.int64()}))
+
+    def extract(found: Column) -> dict[str, Column]:
+        article = main_text("html", found["witnesses"], found["votes"])
+        return {name: article[name] for name in ("text", "n_lines_deleted")}
 
     key, html = row_key("page_id", "url", "html"), F.make_valid_utf8(text_or_empty("html"))
     shared = _shared_lines(pages.select(key, F.make_valid_utf8("url"), html).toDF("key", "url", "html"), neighbors)
     # Markup shrinks far more this way than under Spark's own compression, and the join has to shuffle it.
     stored_key = unused_name(pages)
     packed = pages.withColumns({stored_key: key, "html": deflate(html)})
-    extracted = attach(
-        packed,
-        F.col(stored_key),
-        shared.frame,
-        lambda found: {"text": main_text("html", found["witnesses"], found["votes"])},
-    )
-    return extracted.drop(stored_key, "html")
+    return attach(packed, F.col(stored_key), shared.frame, extract).drop(stored_key, "html")

@@ -41,7 +41,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is the article on each web page?"""
     extracted = extract_main_text(read_text_table(spark, data_dir, "pages"))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_lines_deleted")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_page_texts(spark, data_dir):
     for page in sample_rows(data_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected[page["page_id"]] = (page["url"], text, len(text))
+        expected[page["page_id"]] = (page["url"], text, len(text), 0)
     assert mapping_of(queries.page_texts(spark, data_dir)) == expected
 
 

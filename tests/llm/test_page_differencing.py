@@ -1,11 +1,14 @@
 """Main text of web pages. All pages are made up for the tests."""
 
+import os
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 
 from followgraph.llm import page_differencing
+from followgraph.llm.article import article_text
 from followgraph.llm.html_lines import read_lines
 from followgraph.llm.page_differencing import common_subsequence, extract_main_text
 from followgraph.llm.tables import SCHEMAS
@@ -31,6 +34,9 @@ LAYOUTS = {
         <div><b>Elsewhere</b><p>{noise}</div>""",
     "flat": "<p>Welcome to the site.</p><h1>{title}</h1>{body}<p>Write to us.</p>",
     "notice_in_article": "<article><h1>{title}</h1><p>This story is free to read.</p>{body}</article>",
+    "doubtful_name": """<article class="post comments-open"><h1>{title}</h1><div class="share-enabled">{body}</div>
+        <div class="promo-carousel"><h4>Read on</h4><p>{noise}</p></div></article>""",
+    "bare_links": "<ul><li><a href=/>{noise}</a></ul><h1>{title}</h1>{body}",
 }
 
 
@@ -78,6 +84,37 @@ def test_lines(html, lines):
     assert [line.text for line in read_lines(html)[1]] == lines
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>"])
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<section id="binary-search"><p>Halve it.</p></section><h2 id="related-work">Others</h2>', "Halve it. Others"),
+        ('<h2 id="search">Search</h2><div class="search-algorithm"><p>Look.</p></div>', "Search Look."),
+        ('<p>It rose by <span class="share-price">5%</span> today.</p>', "It rose by 5% today."),
+        ("<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul><table><td><a href=/c>Three</a></table>", "One Two Three"),
+        ("<svg><title/><style/></svg><p>After an icon.</p>", "After an icon."),
+        ('<div class="share-buttons">Like</div><div id=comment-12>First!</div><p>End.<span class=ad>Buy</span>', "End."),
+    ],
+    ids=["ids", "anchor_and_class", "inline", "links", "self_closing", "whole_names"],
+)
+def test_only_names_that_mean_furniture_delete_an_articles_text(around, html, text):
+    article = around.format(f"<h1>Title</h1><p>{prose(1)}</p>{html}")
+    assert article_text(f"<svg><title/></svg><div class=cookie-law>Agree</div>{article}")[0] == f"Title {prose(1)} {text}"
+
+
+def test_an_article_may_have_a_furniture_word_in_its_class():
+    assert article_text('<h1>T</h1><article class="post comments-open"><p>The text.</p></article>') == ("T The text.", 0)
+
+
+def test_one_rule_serves_hosts_of_every_size(spark):
+    sizes = [size for size in (1, 2, 4, 5, 12) for _ in range(size)]
+    pages = [page("notice_in_article", id_) for id_ in range(len(sizes))]
+    table = page_table(spark, [(id_, f"https://{size}.test/{id_}", pages[id_][0]) for id_, size in enumerate(sizes)])
+    found = mapping_of(extract_main_text(table).drop("url"))
+    assert "free to read" in found[0][0]
+    assert found == {id_: (text, 1) for id_, (_, text) in enumerate(pages)} | {0: (found[0][0], 0)}
+
+
 def test_every_layout_yields_its_article(spark, monkeypatch):
     monkeypatch.setattr(page_differencing, "TILE_PAGES", 4)
     assert_extracts(spark, [(f"https://{name}.test/{seed}", page(name, seed)) for name in LAYOUTS for seed in range(7)])
@@ -130,6 +167,88 @@ def test_the_search_for_neighbors_ends_only_with_the_host(spark):
     assert {found[url] for url, _ in lone} == {f"Welcome to the site. {text} Write to us."}
 
 
+def flat_page(title, lines):
+    return f"<title>{title}</title>" + "".join(f"<p>{line}</p>" for line in lines)
+
+
+@pytest.mark.parametrize("title", ["Page {}", "One title for all"])
+def test_comparisons_grow_in_proportion_to_the_pages(spark, monkeypatch, title):
+    comparisons, template, counts = spark.sparkContext.accumulator(0), [f"Menu entry {n}" for n in range(10)], []
+
+    def counted(left, right):
+        comparisons.add(1)
+        return common_subsequence(left, right)
+
+    def lines(number):
+        """Every other page, like one with just a photo, has no text of its own. They differ in their menus."""
+        some_entries = [line for bit, line in enumerate(template) if number >> bit & 1]
+        return some_entries if number % 2 else [*template, prose(number)]
+
+    monkeypatch.setattr(page_differencing, "common_subsequence", counted)
+    for size in (200, 400):
+        rows = [(n, f"https://a.test/{n:03d}", flat_page(title.format(n), lines(n))) for n in range(size)]
+        found = mapping_of(extract_main_text(page_table(spark, rows)).select("page_id", "text"))
+        assert all(found[n].endswith(prose(n)) for n in range(0, size, 2))
+        counts.append(comparisons.value - sum(counts))
+    assert 0 < counts[1] < min(2.2 * counts[0], 50 * 400)
+
+
+def test_a_page_of_nothing_but_template_has_no_text(spark):
+    template, quoted = ["Welcome to the site.", "Write to us."], prose("quoted")
+    pages = [("a", f"Photo {n}", template, "") for n in range(30)]
+    pages += [("a", f"Story {n}", [*template, prose(n)], prose(n)) for n in range(3)]
+    pages += [("b", "Story", [quoted], quoted), ("b", "Story, to print", [quoted], quoted)]
+    pages += [("b", "Index", [quoted, "More."], "More.")]
+    urls = (f"https://{host}.test/{title}" for host, title, _, _ in pages)
+    assert_extracts(spark, [(url, (flat_page(*own[1:3]), own[3])) for url, own in zip(urls, pages, strict=True)])
+
+
+def plain_texts(pages, neighbors):
+    """The texts of one host's different ``(path, title, lines)``, whose lines all come in one order."""
+
+    def is_version(other, own):
+        return other[1] == own[1] and 4 * len("".join(set(own[2]) - set(other[2]))) < len("".join(own[2]))
+
+    leads = [
+        [True, *(not (is_version(before, own) and is_version(own, before)) for before, own in pairwise(pages))],
+        [True, *(before[1] != own[1] for before, own in pairwise(pages))],
+    ]
+    for at, own in enumerate(pages):
+
+        def nearest(places, at=at, own=own):
+            ranked = sorted((-len(os.path.commonprefix([own[0], pages[n][0]])), abs(n - at), n) for n in places)
+            return [pages[n] for _, _, n in ranked if not is_version(pages[n], own)][:neighbors]
+
+        found = nearest(n for n in range(len(pages)) if abs(n - at) <= neighbors)
+        if len(found) < neighbors <= max(at, len(pages) - 1 - at):
+            runs = [(kind, list(accumulate(kind))) for kind in leads]
+            heads = ((n, run[n] - run[at]) for kind, run in runs for n in range(len(pages)) if kind[n])
+            found = nearest({n for n, steps in heads if 0 < abs(steps) <= neighbors})
+        holders = [other for other in found if set(own[2]) <= set(other[2])]
+        if len({title for _, title, _ in holders}) < 2 or 2 * len(holders) <= len(found):
+            found = [other for other in found if other not in holders]
+        yield " ".join(line for line in own[2] if not (found and all(line in other[2] for other in found)))
+
+
+def test_random_sites_match_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(page_differencing, "TILE_PAGES", 8)
+    draw, pages = random.Random(3), []
+    for host in range(30):
+        site = {}
+        for story in range(draw.randint(1, 12)):
+            section, title = draw.choice("abc"), draw.choice(["Site", f"Story {story}"])
+            shared = [line for line in ("Menu", f"Section {section}", "A saying.") if draw.random() < 0.85]
+            for version in range(draw.choice([1, 1, 2, 9, 20])):
+                own = [prose(story % 9, 12), prose(f"{story}/{version}", draw.choice([1, 1, 1, 12]))]
+                lines = ("Welcome", *shared, *own[: draw.choice([0, 1, 2, 2, 2, 2, 2])])
+                site[lines] = (f"/{section}/{story}?v={version}", title, lines)
+        site = sorted(site.values())
+        for (path, title, lines), text in zip(site, plain_texts(site, 3), strict=True):
+            pages.append((f"https://{host}.test{path}", flat_page(title, lines), text))
+    found = extract_main_text(page_table(spark, [(0, url, html) for url, html, _ in pages]), neighbors=3)
+    assert mapping_of(found.select("url", "text")) == {url: text for url, _, text in pages}
+
+
 def test_odd_pages(spark):
     long, (html, text) = [prose(line, 5) for line in range(20_000)], page("semantic", 1)
     rows = [(1, "https://a.test/", None), (2, "", ""), (None, None, html), *[(3, "https://a.test/", html)] * 2]
