@@ -21,11 +21,15 @@ from followgraph.llm.periodic_runs import collapse_runs
 from followgraph.llm.pii import find_personal_data
 from followgraph.llm.quality_rules import judge_quality
 from followgraph.llm.repeats import remove_repeats
+from followgraph.llm.secret_scan import fit_secret_model, scan_secrets
 from followgraph.llm.simhash import near_duplicate_groups
+from followgraph.llm.starter_findings import starter_findings
 from followgraph.llm.tables import read_text_table
 from followgraph.llm.vector_codes import encode_vectors, fit_codebooks
 from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import store
+from followgraph.sources import files
+from followgraph.sources.tables import table_path
 
 MIN_QUALITY_SCORE = 0.3
 NEAR_DUPLICATES = {"shingle_words": 4, "max_distance": 4}
@@ -137,6 +141,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do the documents hold credentials? Each is reported by its hash, not in the clear.
+
+    The forest learns from the library's starter findings, and from the folder's table ``findings`` if it has one.
+    """
+    findings = starter_findings(spark).drop("kind")
+    if files.exists(spark, table_path(data_dir, "findings")):
+        findings = findings.unionByName(read_text_table(spark, data_dir, "findings"))
+    found = scan_secrets(_documents(spark, data_dir), fit_secret_model(findings), path="source")
+    return found.select("doc_id", "rule", "start", "end", F.sha2("candidate", 256).alias("secret_sha256"), "score")
+
+
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 

@@ -11,6 +11,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "findings": "path string, before string, candidate string, after string, label int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

@@ -6,11 +6,34 @@ import string
 import pytest
 
 from followgraph.llm.secret_scan import SECRET_WORDS, fit_secret_model, propose_findings, scan_secrets, score_findings
+from followgraph.llm.starter_findings import findings_of_kinds, starter_findings
 from followgraph.sources.tables import small_table
 from tests.llm.builders import VOCABULARY, assert_clashes_survive, document_table, odd_rows, prose, with_clashes
 
 FINDING_SCHEMA = "path string, before string, candidate string, after string, label int"
 
+# Formats of which the starter findings have no example.
+UNSEEN_CREDENTIALS = {
+    "web_token": ['session_token: "«eyJ{base62:33-33}.eyJ{base62:60-90}.{base62:43-43}»"'],
+    "forge_token": ["PRIVATE-TOKEN: «glpat-{base62:20-20}»"],
+    "registry_token": ["//registry.invalid/:_authToken=«npm_{base62:36-36}»"],
+    "connection_string": ["AccountName={word};AccountKey=«{base64:86-86}==»;"],
+    "mail_key": ["MAIL_API_KEY='«SG.{base62:22-22}.{base62:43-43}»'"],
+    "command_option": ["mysql --user={word} --password=«{base62:10-18}»"],
+    "basic_header": ["Authorization: Basic «{base64:28-44}»"],
+    "bare_model_token": ["«hf_{base62:34-34}»"],
+}
+UNSEEN_LOOK_ALIKES = {
+    "image_digest": ["image: {word}@sha256:«{hex:64-64}»"],
+    "resource_integrity": ['<script integrity="«sha384-{base64:64-64}»">'],
+    "trace_header": ["traceparent: «00-{hex:32-32}-{hex:16-16}-01»"],
+    "variable_reference": ["password = «settings.{word}.{word}_{word}»"],
+    "message_key": ['key: "«{word}.{word}.{word}»"'],
+    "asset_name": ['src="«/static/{word}.{hex:8-20}.js»"'],
+    "timestamp": ['token_expires: "«20{digits:2-2}-01-1{digits:1-1}T10:3{digits:1-1}:00Z»"'],
+    "inline_image": ["url(data:image/png;base64,«iVBORw0KGgo{base64:60-200}»)"],
+}
+
 
 def random_key(seed, length=32):
     return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
@@ -71,6 +94,22 @@ def test_the_forest_is_right_on_held_out_findings(spark, model):
     assert_clashes_survive(scored)
 
 
+def test_the_forest_removes_false_alarms_of_kinds_that_it_never_saw(spark):
+    unseen = [*findings_of_kinds(UNSEEN_CREDENTIALS, 1, 50), *findings_of_kinds(UNSEEN_LOOK_ALIKES, 0, 50)]
+    documents = document_table(spark, [(id_, "".join(row[1:4]), row[0]) for id_, row in enumerate(unseen)])
+    credentials = {id_ for id_, row in enumerate(unseen) if row[4]}
+
+    def precision_and_recall(reported):
+        ids = {row.doc_id for row in reported.collect()}
+        return len(ids & credentials) / len(ids), len(ids & credentials) / len(credentials)
+
+    proposed = precision_and_recall(propose_findings(documents, "source"))
+    accepted = precision_and_recall(scan_secrets(documents, fit_secret_model(starter_findings(spark)), "source"))
+    print(f"precision and recall: {proposed} of the patterns, {accepted} with the forest")
+    assert accepted[0] > proposed[0] + 0.2
+    assert accepted[1] > 0.9
+
+
 def test_training_needs_both_labels(spark):
     with pytest.raises(ValueError, match="false alarms"):
         fit_secret_model(small_table(spark, findings([1]), FINDING_SCHEMA).where("label = 1"))
