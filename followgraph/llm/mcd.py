@@ -5,28 +5,38 @@ covariance of the rows that are nearest to it, which lowers the determinant. A s
 groups that are still improving: moments are summed per narrow band of distances, and the nearest bands are added up,
 the last one in part. So no group is ever sorted or gathered in one task.
 
-The identity matrix is added to each covariance, as in the regularized estimator (Boudt and others, 2020), because a
-coordinate may be constant on most rows. Scale the coordinates so that a difference of 1 is unremarkable.
+As in the regularized estimator (Boudt and others, 2020), each covariance is shrunk towards the group's own robust scales:
+much if it has few rows, and otherwise just enough to keep it well conditioned. So the coordinates may have any units.
+A row may have a ``weight``, which says that it varies ``1 / weight`` times as much as the estimate does.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followgraph.functions.named import named
+from followgraph.llm.expressions import let
 from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
-# The bands of squared distances are about 3% wide.
-BANDS_PER_LOG = 32
+# The bands of squared distances are about 0.4% wide.
+BANDS_PER_LOG = 256
 # A group has settled when a step lowers the log of its determinant by less than this.
 TOLERANCE = 0.01
 REWEIGHTING_LEVEL = 0.975
+LEAST_SHRINKAGE = 1e-6
+# The width of the innermost half of a normal distribution, in standard deviations.
+NORMAL_HALF = 1.349
+# Quantiles are taken of values with this many significant bits, which bounds how many different ones are counted.
+QUANTILE_BITS = 11
+
+_FIXED = ("group", "trust", "shrinkage", "ridge")
 
 
 def chi_squared_share(value: float, degrees: int) -> float:
@@ -49,51 +59,116 @@ def _total(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms) or '0D'})"
 
 
+def _array(size: int, entry: Callable[[int], str]) -> str:
+    return f"array({', '.join(map(entry, range(size)))})"
+
+
+def _triangle(size: int, entry: Callable[[int, int], str]) -> str:
+    """A matrix as its rows up to the diagonal."""
+    return _array(size, lambda i: _array(i + 1, partial(entry, i)))
+
+
 def squared_distance(size: int) -> Column:
-    """The squared Mahalanobis distance of a row's ``vector`` from the estimate in its ``center`` and ``whitening``."""
+    """The squared Mahalanobis distance of a ``vector`` with a ``weight`` from a ``center`` with a ``whitening``."""
     rows = (_total(f"whitening[{i}][{j}] * (vector[{j}] - center[{j}])" for j in range(i + 1)) for i in range(size))
-    return F.expr(_total(f"pow({row}, 2)" for row in rows))
+    return F.expr(f"weight * {_total(f'pow({row}, 2)' for row in rows)}")
 
 
-def _moments(size: int) -> dict[str, str]:
-    products = {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for j, i in combinations_with_replacement(range(size), 2)}
-    return {"n": "1D", **{f"m{i}": f"vector[{i}]" for i in range(size)}, **products}
+def _dot(left: Column, right: Column) -> Column:
+    """A missing or null entry counts as 0."""
+    return F.aggregate(F.array_compact(F.zip_with(left, right, lambda a, b: a * b)), F.lit(0.0), lambda a, b: a + b)
 
 
-def _estimates(moments: DataFrame, size: int, share: float) -> DataFrame:
-    """Add ``center``, ``whitening`` and ``log_determinant``, given the moments of a group's innermost ``share``.
+def _add_whitening_row(rows: Column, covariances: Column) -> Column:
+    """Take from the next coordinate what the earlier ones explain of it, and scale the rest to a variance of 1."""
 
-    The whitening is the inverse of the covariance's Cholesky factor, and each entry of both is one column.
-    """
+    def row(explained: Column) -> Column:
+        slopes = F.transform(rows, lambda _, i: -_dot(explained, F.transform(rows, lambda earlier: F.get(earlier, i))))
+        rest = F.sqrt(F.element_at(covariances, -1) - _dot(explained, explained))
+        return F.transform(F.array_append(slopes, 1.0), lambda slope: slope / rest)
+
+    return F.array_append(rows, let(F.transform(rows, lambda earlier: _dot(earlier, covariances)), row))
+
+
+def whitening() -> Column:
+    """The inverse of the Cholesky factor of a ``covariance``."""
+    return F.aggregate("covariance", F.array().cast("array<array<double>>"), _add_whitening_row)
+
+
+def _map_entries(matrix: Column, entry: Callable[[Column, Column, Column], Column]) -> Column:
+    return F.transform(matrix, lambda row, i: F.transform(row, lambda value, j: entry(value, i, j)))
+
+
+def blend(wider: Column, own: Column) -> Column:
+    """``(center, covariance)`` of a mixture of two estimates, in which the second has the share of its ``trust``."""
+    trust, shift = own["trust"], F.zip_with(own["center"], wider["center"], lambda ours, theirs: ours - theirs)
+
+    def mixed(value: Column, i: Column, j: Column) -> Column:
+        return trust * value + (1 - trust) * (wider["covariance"][i][j] + trust * shift[i] * shift[j])
+
+    center = F.zip_with(wider["center"], shift, lambda start, step: start + trust * step)
+    return F.struct(center.alias("center"), _map_entries(own["covariance"], mixed).alias("covariance"))
+
+
+def widen(own: Column) -> Column:
+    """``(center, covariance)`` of an estimate with no other to lean on: its spread grows as its ``trust`` falls."""
+    covariance = _map_entries(own["covariance"], lambda value, i, j: value / own["trust"] ** 2)
+    return F.struct(own["center"].alias("center"), covariance.alias("covariance"))
+
+
+def _moments(size: int) -> dict[str, str]:
+    pairs = combinations_with_replacement(range(size), 2)
+    products = {f"m{i}_{j}": f"weight * vector[{i}] * vector[{j}]" for j, i in pairs}
+    return {"n": "1D", "mass": "weight", **{f"m{i}": f"weight * vector[{i}]" for i in range(size)}, **products}
+
+
+def _estimates(moments: DataFrame, current: Snapshot, size: int, share: float) -> DataFrame:
+    """The next estimates, given the moments of each group's innermost ``share``; ``before`` is the last determinant."""
     # The innermost rows of a normal distribution vary less than all of them, by this factor.
     inflation = share / chi_squared_share(chi_squared_quantile(share, size), size + 2)
-    for j in range(size):
-        rest = {
-            i: f"{inflation}D * (m{i}_{j} - m{i} * m{j} / n) / n - {_total(f'l{i}_{k} * l{j}_{k}' for k in range(j))}"
-            for i in range(j, size)
-        }
-        moments = moments.selectExpr("*", f"sqrt(1 + {rest.pop(j)}) AS l{j}_{j}")
-        below = [f"({entry}) / l{j}_{j} AS l{i}_{j}" for i, entry in rest.items()]
-        inverse_row = [
-            f"({int(i == j)} - {_total(f'l{j}_{k} * w{k}_{i}' for k in range(i, j))}) / l{j}_{j} AS w{j}_{i}"
-            for i in range(j + 1)
-        ]
-        moments = moments.selectExpr("*", *below, *inverse_row)
-    return moments.withColumns(
-        {
-            "center": F.array(*(F.expr(f"m{i} / n") for i in range(size))),
-            "whitening": F.array(*(F.array(*(f"w{i}_{j}" for j in range(i + 1))) for i in range(size))),
-            "log_determinant": F.expr(_total(f"2 * ln(l{i}_{i})" for i in range(size))),
-        }
-    )
 
+    def covariance(i: int, j: int) -> str:
+        scatter = f"{inflation}D * (m{i}_{j} - m{i} * m{j} / mass) / n"
+        return f"(1 - shrinkage) * {scatter} + {f'ridge[{i}]' if i == j else 0}"
+
+    known = lookup(moments, current.select(*_FIXED, "log_determinant AS before"), "group")
+    fitted = named(center=_array(size, "m{} / mass".format), covariance=_triangle(size, covariance))
+    whitened = known.select(*_FIXED, "before", *fitted).withColumn("whitening", whitening())
+    log_determinant = "aggregate(whitening, 0D, (total, row) -> total - 2 * ln(element_at(row, -1)))"
+    return whitened.withColumn("log_determinant", F.expr(log_determinant))
 
-def _medians(vectors: DataFrame, size: int) -> DataFrame:
-    """The first estimates. Rounding bounds the distinct values that an exact median has to count."""
-    center = F.array(*(F.expr(f"median(rint(vector[{i}] * 4)) / 4") for i in range(size)))
-    identity = F.array(*(F.lit([float(i == j) for j in range(i + 1)]) for i in range(size)))
-    first = {"whitening": identity, "log_determinant": F.lit(math.inf), "improving": F.lit(True)}
-    return vectors.groupBy("group").agg(center.alias("center")).withColumns(first)
+
+def _first_estimates(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Each group's medians and scales, its ``trust``, and the ``ridge`` that shrinking adds to its variances.
+
+    A scale is the width of the shortest half of the values, which half of them can't inflate however far off they are.
+    """
+    size = len(floors)
+
+    def octiles(i: int) -> str:
+        step = f"coalesce(pow(2, floor(log2(abs(vector[{i}]))) - {QUANTILE_BITS}), 1)"
+        return f"percentile(rint(vector[{i}] / {step}) * {step}, {_array(9, '{} / 8'.format)})"
+
+    def variance(i: int) -> str:
+        halves = _array(5, lambda k: f"octiles[{i}][{k + 4}] - octiles[{i}][{k}]")
+        return f"nullif(pow(array_min({halves}) / {NORMAL_HALF}D, 2), 0)"
+
+    def floored(i: int, share: str) -> str:
+        return f"coalesce({share} * variances[{i}], {floors[i] ** 2}D)"
+
+    by_rows = {
+        "trust": f"1 / (1 + pow({2 * size} / count(1), 3))",
+        "shrinkage": f"greatest(1 / (1 + pow(count(1) / {2 * size}, 2)), {LEAST_SHRINKAGE}D)",
+    }
+    quantiles = vectors.groupBy("group").agg(*named(octiles=_array(size, octiles), **by_rows))
+    first = named(
+        ridge=_array(size, partial(floored, share="shrinkage")),
+        center=_array(size, "octiles[{}][4]".format),
+        whitening=_triangle(size, lambda i, j: f"1 / sqrt({floored(i, '1')})" if i == j else "0D"),
+        log_determinant="double('infinity')",
+        improving="true",
+    )
+    return quantiles.withColumn("variances", F.expr(_array(size, variance))).select("group", *by_rows, *first)
 
 
 def _concentrate(vectors: DataFrame, current: Snapshot, size: int, support: float) -> DataFrame:
@@ -102,31 +177,40 @@ def _concentrate(vectors: DataFrame, current: Snapshot, size: int, support: floa
     band = F.floor(F.log1p(squared_distance(size)) * BANDS_PER_LOG).alias("band")
     bands = (
         lookup(vectors, current.where("improving"), "group")
-        .groupBy("group", F.col("log_determinant").alias("before"), band)
+        .groupBy("group", band)
         .agg(*named(**{name: f"sum({value})" for name, value in moments.items()}))
     )
     group = Window.partitionBy("group")
     missing = support * F.sum("n").over(group) - (F.sum("n").over(group.orderBy("band")) - F.col("n"))
     nearest = bands.withColumn("part", F.least(missing / F.col("n"), F.lit(1.0))).where("part > 0")
-    summed = nearest.groupBy("group", "before").agg(*named(**{name: f"sum(part * {name})" for name in moments}))
-    stepped = _estimates(summed, size, support).withColumn("improving", F.expr("before - log_determinant") > TOLERANCE)
+    summed = nearest.groupBy("group").agg(*named(**{name: f"sum(part * {name})" for name in moments}))
+    improving = F.expr("before - log_determinant") > TOLERANCE
+    stepped = _estimates(summed, current, size, support).withColumn("improving", improving)
     return stepped.select(current.frame.columns).union(current.frame.where("NOT improving"))
 
 
-def fit_robust_estimates(vectors: DataFrame, size: int, support: float = 0.75) -> Snapshot:
-    """``(group, center, whitening)`` for ``vectors (group, vector)``, whose arrays hold ``size`` finite numbers.
+def fit_robust_estimates(
+    vectors: DataFrame, size: int, support: float = 0.75, floors: Sequence[float] | None = None
+) -> Snapshot:
+    """``(group, center, whitening, covariance, trust)`` for ``vectors (group, vector)`` of ``size`` finite numbers.
 
     Up to ``1 - support`` of a group's rows may be outliers without moving its estimate. In the end, the estimate is
     made again from all rows that aren't outliers, which makes it more precise.
+
+    ``trust`` rises from 0 to 1 with a group's rows, and is a half at two rows per coordinate. A coordinate that is
+    constant on half of a group's rows has no scale, and takes its entry of ``floors``, or else 1.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
+    if "weight" not in vectors.columns:
+        vectors = vectors.withColumn("weight", F.lit(1.0))
     progress = {"improving": "count_if(improving)"}
-    current = store(_medians(vectors, size), **progress)
+    current = store(_first_estimates(vectors, floors or [1.0] * size), **progress)
     while current.metrics["improving"]:
         current = store_instead(current, _concentrate(vectors, current, size, support), **progress)
 
     near = squared_distance(size) <= chi_squared_quantile(REWEIGHTING_LEVEL, size)
     sums = named(**{name: f"sum({value})" for name, value in _moments(size).items()})
     inliers = lookup(vectors, current, "group").where(near).groupBy("group").agg(*sums)
-    return store_instead(current, _estimates(inliers, size, REWEIGHTING_LEVEL).select("group", "center", "whitening"))
+    final = _estimates(inliers, current, size, REWEIGHTING_LEVEL)
+    return store_instead(current, final.select("group", "center", "whitening", "covariance", "trust"))

@@ -5,27 +5,30 @@ Only DataFrame expressions are used. The texts are read once, and all later pass
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from followgraph.llm import mcd
 from followgraph.llm.expressions import text_or_empty
-from followgraph.llm.mcd import chi_squared_quantile, fit_robust_estimates, squared_distance
 from followgraph.llm.rows import filter_by_key, row_key
-from followgraph.llm.text_statistics import text_statistics
+from followgraph.llm.text_statistics import REPEAT_WINDOW, text_statistics
 from followgraph.plans.skew import lookup
-from followgraph.plans.snapshot import Snapshot, store
-
-# Each statistic under a transform that steadies its variance, and the difference in it that is still unremarkable.
-STATISTICS = {
-    "ln(word_chars / n_words)": 0.1,
-    "sqrt(n_symbols / word_chars)": 0.035,
-    "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_exclamations / word_chars)": 0.04,
-    "sqrt(n_dup_lines / n_words)": 0.06,
-    "sqrt(n_repeat_words / n_words)": 0.15,
-}
+from followgraph.plans.snapshot import Snapshot, store, store_instead
+
+# The statistics are rates: a count, the measure of length that it is divided by, and the least step of the count. Their
+# square roots are taken, which vary by chance about equally whether a rate is low or high.
+RATES = (
+    ("n_words", "word_chars", 1),
+    ("n_symbols", "word_chars", 1),
+    ("n_capitals", "word_chars", 1),
+    ("n_exclamations", "word_chars", 1),
+    ("n_dup_lines", "n_words", 1),
+    ("n_repeat_words", "n_words", 2 * REPEAT_WINDOW),
+)
+SIZE = len(RATES)
 
 # A text is in three groups: the whole corpus (level 0), its language (1), and its language and source (2).
 _EACH_GROUP = """explode(array(
@@ -46,8 +49,6 @@ class Rules:
     support: float = 0.6
     # A text is an outlier beyond the distance that this share of normally distributed vectors stays within.
     level: float = 0.9999
-    # A group with fewer texts gets no estimate.
-    min_group_size: int = 50
 
 
 DEFAULT_RULES = Rules()
@@ -57,48 +58,52 @@ def _key() -> Column:
     return row_key("doc_id", "lang", "source", "text")
 
 
-def _judges(passed: DataFrame, min_group_size: int) -> Snapshot:
-    """``(own, group)``: for each language and source, the narrowest group around it that is large enough, if any."""
-    sizes = store(passed.groupBy("own").count())
-    members = sizes.frame.selectExpr("*", _EACH_GROUP)
-    large = store(members.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_group_size))
-    judges = store(lookup(members, large, "group").groupBy("own").agg(F.max("group").alias("group")))
-    sizes.discard()
-    large.discard()
-    return judges
+def _shrunk_estimates(passed: DataFrame, floors: list[float], support: float) -> Snapshot:
+    """``(own, center, whitening)``: each source's estimate, blended with its language's and that with the corpus's."""
+    # Copies tell nothing new, and very many of one text would pass for the norm.
+    distinct = store(passed.select("own", "key.digest", "vector", "weight").distinct().drop("digest"))
+    fitted = mcd.fit_robust_estimates(distinct.frame.selectExpr(_EACH_GROUP, "vector", "weight"), SIZE, support, floors)
+    around = lookup(distinct.frame.select("own").distinct().selectExpr("own", _EACH_GROUP), fitted, "group")
+    widest_first = F.expr("sort_array(collect_list(struct(group.level, center, covariance, trust))) AS levels")
+    shrunk = F.aggregate(F.slice("levels", 2, 2), mcd.widen(F.col("levels")[0]), mcd.blend).alias("shrunk")
+    blended = around.groupBy("own").agg(widest_first).select("own", shrunk).select("own", "shrunk.*")
+    whitened = blended.select("own", "center", mcd.whitening().alias("whitening"))
+    estimates = store_instead(fitted, whitened)
+    distinct.discard()
+    return estimates
 
 
 def _judge(documents: DataFrame, rules: Rules) -> DataFrame:
     own = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     counted = documents.select(_key().alias("key"), own.alias("own"), text_statistics(text_or_empty()).alias("counts"))
-    short = F.col("n_words") < max(1, rules.min_words)
-    failed = short | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    vector = F.array(*(F.expr(statistic) / unit for statistic, unit in STATISTICS.items()))
-    rows = store(counted.select("key", "own", "counts.*")).frame
-    rows = rows.withColumns({"base_failed": failed, "vector": F.when(~failed, vector)})
+    failed = f"n_words < {max(1, rules.min_words)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    mean_logs = {length: f"coalesce(avg(if(base_failed, NULL, ln({length}))), 0)" for _, length, _ in RATES}
+    stored = store(counted.select("key", "own", "counts.*").withColumn("base_failed", F.expr(failed)), **mean_logs)
+    typical = {length: round(math.exp(stored.metrics[length])) for length in mean_logs}
 
-    passed = rows.where(~failed)
-    judges = _judges(passed, rules.min_group_size)
-    in_use = judges.derive(judges.frame.select("group").distinct())
-    vectors = store(lookup(passed.selectExpr(_EACH_GROUP, "vector"), in_use, "group"))
-    estimates = fit_robust_estimates(vectors.frame, len(STATISTICS), rules.support)
-    vectors.discard()
+    vector = F.array(*(F.sqrt(F.try_divide(count, length)) for count, length, _ in RATES))
+    # In a text of typical length, half of the variation is taken to be chance, and in a shorter one more.
+    weight = F.expr(f"if(base_failed, NULL, 2 * n_words / (n_words + {typical['n_words']}))")
+    rows = stored.frame.withColumns({"vector": vector, "weight": weight})
+    # The root of a count of rare events has a variance of a quarter, which the weights at most double.
+    floors = [math.sqrt(step / typical[length] / 2) for _, length, step in RATES]
+    estimates = _shrunk_estimates(rows.where("NOT base_failed"), floors, rules.support)
 
-    judged = lookup(lookup(rows, judges, "own", how="left"), estimates, "group", how="left")
-    judged = judged.withColumn("distance", F.sqrt(squared_distance(len(STATISTICS))))
-    outlier = F.coalesce(F.col("distance") > chi_squared_quantile(rules.level, len(STATISTICS)) ** 0.5, F.lit(False))
-    return judged.withColumn("kept", ~failed & ~outlier).drop("own", "group", "vector", "center", "whitening")
+    judged = lookup(rows, estimates, "own", how="left").withColumn("distance", F.sqrt(mcd.squared_distance(SIZE)))
+    outlier = F.coalesce(F.col("distance") > math.sqrt(mcd.chi_squared_quantile(rules.level, SIZE)), F.lit(False))
+    return judged.select(*stored.frame.drop("own").columns, "distance", (~F.col("base_failed") & ~outlier).alias("kept"))
 
 
 def judge_quality(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``doc_id``, the :func:`text_statistics`, ``base_failed``, ``distance`` and ``kept`` for each row.
 
     Texts that are too short, as null and empty ones are, or too repetitive fail outright. The others are ``kept``
-    unless the Mahalanobis ``distance`` of their ``STATISTICS`` makes them outliers.
+    unless the Mahalanobis ``distance`` of their ``RATES`` makes them outliers; a tie with the limit is kept. Texts of
+    any length are counted whole, and the shorter a text is, the further its rates may stray.
 
     The distance is from the robust estimate of the texts that didn't fail and have the same ``lang`` and ``source``;
-    null is a value like any other, and repeated rows all count. If those texts are too few, the whole language stands
-    in for them, or else the whole corpus. If even that is too small, the distance is null and the text is kept.
+    null is a value like any other, and copies and repeated rows count once. The fewer those texts are, the more their
+    estimate leans on their language's, and that on the corpus's. A corpus of a handful of texts has hardly any outliers.
     """
     judged = _judge(documents, rules)
     return judged.select(F.col("key.id").alias("doc_id"), *judged.drop("key").columns)

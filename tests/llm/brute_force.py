@@ -207,17 +207,18 @@ def robust_estimate(vectors, weights, floors, support):
         ranks = mahalanobis(vectors, weights, *estimate).argsort().argsort()
         estimate = fitted(np.clip(support * rows - ranks, 0, 1), support)
         logs.append(np.linalg.slogdet(estimate[1])[1])
-    return *fitted(mahalanobis(vectors, weights, *estimate) <= chi_squared_quantile(0.975, size), 0.975), 1 - shrinkage
+    inliers = mahalanobis(vectors, weights, *estimate) <= chi_squared_quantile(0.975, size)
+    return *fitted(inliers, 0.975), rows**3 / (rows**3 + (2 * size) ** 3)
 
 
 def quality_distances(rows):
-    """The distance of each row of counts, with its ``lang`` and ``source``, that hasn't failed the base rules."""
+    """The distance of each row of counts, with its document's columns, that hasn't failed the base rules."""
     names = "n_words n_symbols n_capitals n_exclamations n_dup_lines n_repeat_words".split()
     lengths = np.array([[row["word_chars"]] * 4 + [row["n_words"]] * 2 for row in rows])
     vectors, typical = np.sqrt([[row[name] for name in names] for row in rows] / lengths), np.log(lengths).mean(axis=0)
-    weights, floors = 1 / (1 + np.exp(typical[-1]) / lengths[:, -1]), np.sqrt([1, 1, 1, 1, 1, 16] / np.exp(typical)) / 2
+    weights, floors = 2 / (1 + np.exp(typical[-1]) / lengths[:, -1]), np.sqrt([1, 1, 1, 1, 1, 16] / np.exp(typical) / 2)
     groups = [(row["lang"], row["source"]) for row in rows]
-    distinct = {(group, *vectors[at], weights[at]): at for at, group in enumerate(groups)}.values()
+    distinct = {(group, rows[at]["text"]): at for at, group in enumerate(groups)}.values()
 
     @cache
     def estimate(group):

@@ -7,11 +7,13 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from followgraph.llm import queries
+from followgraph.llm.quality_rules import judge_quality
 from followgraph.llm.tables import SCHEMAS, read_text_table
 from followgraph.plans.snapshot import store
 from followgraph.sources.tables import small_table, table_path
@@ -124,6 +126,29 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir, texts):
     assert sum(right) >= 0.99 * len(right)
 
 
+def test_distances_of_the_sample_texts_match_a_plain_estimator(spark, data_dir):
+    documents = read_text_table(spark, data_dir, "documents")
+    rows = judge_quality(documents).where("NOT base_failed").join(documents, "doc_id").collect()
+    errors = abs(np.array([row.distance for row in rows]) / brute_force.quality_distances(rows) - 1)
+    # A small source may settle on other rows where two are nearly as far.
+    assert np.median(errors) < 0.01
+    assert np.mean(errors < 0.05) > 0.95
+
+
+def test_document_secrets(spark, data_dir, texts):
+    tokens = [(id_, *it.span(1)) for id_, text in texts.items() for it in re.finditer(r'(?i)token = "(\w+)"', text)]
+    assert sorted(queries.document_secrets(spark, data_dir).select("doc_id", "start", "end").collect()) == tokens != []
+
+
+def test_a_folders_own_findings_teach_the_secret_scan(spark, tmp_path):
+    # These keys are made up for the test.
+    keys = [hashlib.sha1(bytes(number)).hexdigest() for number in range(601)]
+    findings = [("fixtures", 'token = "', key, '"', 0) for key in keys[1:]]
+    documents = [(id_, f'token = "{keys[0]}"', None, source, None) for id_, source in enumerate(["fixtures", "deploy"])]
+    found = queries.document_secrets(spark, write_tables(spark, tmp_path, documents=documents, findings=findings))
+    assert [row.doc_id for row in found.collect()] == [1]
+
+
 def test_exact_duplicates(spark, data_dir):
     database = duckdb.connect()
     database.read_parquet(table_path(data_dir, "documents")).create_view("documents")
@@ -162,6 +187,7 @@ def empty_dir(spark, tmp_path_factory):
         queries.repeated_passages,
         queries.personal_data,
         queries.near_duplicates,
+        queries.document_secrets,
         queries.quality_scores,
         queries.benchmark_leaks,
         queries.source_mix,

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from followgraph.llm.mcd import chi_squared_quantile, fit_robust_estimates
+from followgraph.llm.mcd import chi_squared_quantile, fit_robust_estimates, squared_distance
 from followgraph.llm.quality_rules import drop_outliers, judge_quality
 from followgraph.llm.text_statistics import text_statistics
 from followgraph.sources.tables import small_table
@@ -40,7 +40,7 @@ def test_estimates_ignore_a_third_of_outliers(spark):
         for number in range(6000)
     ]
     vectors = small_table(spark, [*rows, *[("flat", [1.0, 2.0, 3.0])] * 9], "group string, vector array<double>")
-    estimates = mapping_of(fit_robust_estimates(vectors, 3, support=0.6).frame)
+    estimates = mapping_of(fit_robust_estimates(vectors, 3, support=0.6).select("group", "center", "whitening").frame)
     assert estimates["flat"] == ([1, 2, 3], [[1], [0, 1], [0, 0, 1]])
     for group, center in centers.items():
         whitening = np.array([np.pad(row, (0, 3 - len(row))) for row in estimates[group][1]])
@@ -48,6 +48,42 @@ def test_estimates_ignore_a_third_of_outliers(spark):
         assert whitening @ mixing == pytest.approx(np.eye(3), abs=0.1)
 
 
+def test_a_tight_correlation_is_found_in_any_units(spark):
+    draw, mixing = np.random.default_rng(2), np.array([[1, 0], [1, 0.03]])
+    units = {"small": [1e-3, 1e-3], "plain": [1, 1], "mixed": [1e4, 1e-2]}
+    rows = [(name, (unit * (mixing @ draw.normal(size=2))).tolist()) for name, unit in units.items() for _ in range(3000)]
+    schema = "group string, vector array<double>"
+    estimates = fit_robust_estimates(small_table(spark, rows, schema), 2).frame
+    across = small_table(spark, [(name, [float(x), -float(y)]) for name, (x, y) in units.items()], schema)
+    found = across.join(estimates, "group").withColumn("weight", F.lit(1)).select("group", F.sqrt(squared_distance(2)))
+    assert mapping_of(found) == pytest.approx(dict.fromkeys(units, 2 / 0.03), rel=0.07)
+
+
+def test_a_text_that_breaks_only_a_correlation_is_rejected(spark):
+    def marked(seed, hashes, exclamations):
+        words = enumerate(prose(seed, 200).split())
+        return " ".join(word + "#" * (at < hashes) + "!" * (at < exclamations) for at, word in words)
+
+    rows = [(id_, marked(id_, 20 + id_ // 2, 20 + id_ // 2 + id_ % 3)) for id_ in range(200)]
+    # Either count is common, but only beside a like one.
+    rows += [(-1, marked(-1, 45, 95)), (-2, marked(-2, 95, 45))]
+    judged = judge_quality(document_table(spark, rows))
+    assert {row.doc_id for row in judged.where("NOT kept").collect()} == {-1, -2}
+
+
+def test_a_source_is_trusted_by_degrees_and_not_for_its_copies(spark):
+    sizes, shouted = [1, 2, 3, 6, 12, 24, 49, 50, 51], prose("shouted").upper()
+    rows = [(0, prose(id_, 40 + id_ % 50)) for id_ in range(900)]
+    for size in sizes:
+        rows += [(size, shouted, str(size)), *((0, prose(n, 40 + n).upper(), str(size)) for n in range(1, size))]
+    judged = judge_quality(document_table(spark, rows + [(-1, shouted, "copies")] * 500))
+    found = mapping_of(judged.where("doc_id <> 0").select("doc_id", "distance", "kept").distinct())
+    assert found[-1] == pytest.approx(found[1])
+    assert [found[size][1] for size in (1, 6, 12, 24, 51)] == [False, True, True, True, True]
+    assert found[1][0] > found[2][0] > found[3][0] > found[6][0]
+    assert found[49][0] == pytest.approx(found[50][0], abs=0.1) == found[51][0]
+
+
 def test_texts_are_judged_among_their_own_kind(spark, either_plan):
     def table_row(seed):
         return " | ".join(prose(seed).split())
