@@ -29,29 +29,48 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Without any usable label, all rows stay."""
+    """Drop the rows that the quality classifier rejects. Without any usable label, all rows stay.
+
+    Texts of any length are scored whole, and null ones like empty ones. A score that ties with the limit stays, and
+    repeated rows stay or go together.
+    """
     return drop_low_quality(docs.select(COLUMNS), quality_model(spark, sf_dir, docs), MIN_QUALITY_SCORE)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Every row stays, and one that loses a line is measured anew."""
+    """Remove each source's boilerplate lines. Every row stays, and one that loses a line is measured anew.
+
+    Copies, near copies and repeated rows don't make a line more frequent, so their articles reach the next stage whole.
+    A line whose share ties with the limit stays. Texts of any length are read whole, and null and empty ones unchanged.
+    """
     cleaned = remove_boilerplate(docs.select(COLUMNS), site="source")
     n_chars = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near duplicates. Null and empty texts are in one group."""
+    """Keep the row with the least id of each group of near duplicates. Null and empty texts are in one group.
+
+    Texts of any length are read whole. Null ids come last, a tie in the id goes to the lesser hash of the text, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(COLUMNS), **NEAR_DUPLICATES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the rows that hold a benchmark item. Null and empty texts hold none.
+
+    Texts of any length are searched whole. A match that ties with a limit is a leak, and repeated rows go together.
+    """
     return drop_contaminated(docs.select(COLUMNS), read_text_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document, with its ``epoch``, sorted by ``position``. Texts without words go."""
+    """One row for each use of a document, with its ``epoch``, sorted by ``position``. Texts without words go.
+
+    A text of any length is used whole or not at all, repeated rows are used together, and a null source is a source of
+    its own. Ties in the position are ordered by source and id.
+    """
     return training_order(schedule_documents(docs.select(COLUMNS), **MIX)).select(*COLUMNS, "epoch", "position")
 
 
