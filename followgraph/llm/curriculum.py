@@ -135,7 +135,8 @@ def schedule_documents(
     or partitioning of the rows.
 
     A null source is a source of its own. A null or empty text has size 0 and no positions. Rows that agree in id,
-    source and text all count, and are taken or left together.
+    source and text all count, and are taken or left together. A text of any length is counted and taken whole, if the
+    target reaches beyond its middle word; on a tie it is left.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and max_epochs must be positive")

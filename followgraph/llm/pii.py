@@ -22,10 +22,37 @@ SUPPORT, DOUBT = 0.35, -0.2
 # Words that suggest that a number identifies a thing, not a person.
 DOUBT_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
 
+# The countries whose bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 _LETTERS = re.compile(r"[^\W\d_]+")
-_ANY_TRIGGER = re.compile(r"[0-9@]")
+_ANY_TRIGGER = re.compile(r"[0-9@:]")
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# An account number ends at its country's length, so it never takes in the word after it. That of any other country ends
+# where its groups of four do.
+_IBAN = r"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{}|{})\b".format(
+    "|".join(f"(?:{codes.replace(' ', '|')})..(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items()),
+    "....(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z]?[0-9]{1,3})?)",
+)
 
 Span = tuple[int, int]
 Finding = tuple[str, int, int, float]
@@ -109,13 +136,7 @@ RECOGNIZERS = (
     Recognizer("ip", proposed_by(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ipv4, 0.75, "address client host ip server"),
     Recognizer("card", proposed_by(r"[0-9](?:[ -]?[0-9])+"), _is_card, 0.8, "card carte credit karte tarjeta visa"),
     Recognizer("phone", proposed_by(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.75, _PHONE_WORDS),
-    Recognizer(
-        "iban",
-        proposed_by(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z]?[0-9]{1,3})?)\b"),
-        passes_mod97,
-        0.8,
-        "account bank compte cuenta iban konto",
-    ),
+    Recognizer("iban", proposed_by(_IBAN), passes_mod97, 0.8, "account bank compte cuenta iban konto"),
     Recognizer(
         "ipv6",
         proposed_by(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
@@ -177,7 +198,7 @@ def personal_data_spans(
 
     Positions count code points, the end is exclusive, and spans are ordered by start and then like the recognizers.
     Spans of different kinds may overlap. A proposal that fails its validator is dropped and not tried again in part.
-    Texts of any length are scanned whole; one without a digit or ``@``, such as a null or empty one, has no spans.
+    Texts of any length are scanned whole; one without a digit, ``@`` or colon, like a null or empty one, has no spans.
     """
 
     @F.arrow_udf(SPANS_TYPE)

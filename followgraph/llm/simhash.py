@@ -73,7 +73,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
     Documents are linked if their :func:`simhash` fingerprints differ in at most ``max_distance`` bits, and no link is
     missed. ``component_id`` is the least id that a chain of links reaches, null only if all those ids are null.
-    Null and empty texts have fingerprint 0 and link like any other.
+    Null and empty texts have fingerprint 0 and link like any other. Texts of any length are read whole, and a bit on
+    which the shingles tie is 0.
     """
     grouped = _group(documents, shingle_words, max_distance)
     return grouped.frame.selectExpr("key.id AS doc_id", "fingerprint", "first.id AS component_id")

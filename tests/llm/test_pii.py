@@ -19,6 +19,8 @@ REDACTIONS = {
     "GB82 WEST 1234 5698 7654 32 and DE89370400440532013000": "<IBAN> and <IBAN>",
     "account GB83 WEST 1234 5698 7654 32": None,
     "at 2001:db8::1 by 10:30:15": "at <IPV6> by 10:30:15",
+    "ip fdab::beef": "ip <IPV6>",
+    "IBAN BE68 5390 0754 7034 EURO, BE68 5390 0754 7034 250": "IBAN <IBAN> EURO, <IBAN> 250",
     "SSN: 078-05-1120": "SSN: <SSN>",
     "part 078-05-1120": None,
     "call (202) 555-0100": "call <LOCAL_PHONE>",
