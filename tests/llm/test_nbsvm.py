@@ -1,5 +1,10 @@
 """The quality classifier. The junk is deliberately corrupted text that is made up for the tests."""
 
+import math
+import re
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +36,42 @@ def labels(spark):
     return label_table(spark, [(id_, int(id_ % 4 > 0)) for id_ in range(300)])
 
 
+def plain_features(text):
+    def looks(byte):
+        for members, sign in ((b"[a-z]", b"a"), (b"[A-Z]", b"A"), (b"[0-9]", b"0"), (b"[\x80-\xff]", b"\x80")):
+            byte = re.sub(members, sign, byte)
+        return byte
+
+    words = text.encode().split()
+    shapes = [
+        (looks(word[:1]), looks(word[-1:]), min(len(word) // 4, 4), word == before)
+        for word, before in zip(words, [None, *words], strict=False)
+    ]
+    sizes = [(words, 1), (words, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+    return {tuple(items[at : at + size]) for items, size in sizes for at in range(len(items) - size + 1)}
+
+
+def test_features_ratios_and_scores_match_a_plain_version(spark, monkeypatch):
+    # The plain version has no hashes, so none may collide.
+    monkeypatch.setattr(nbsvm, "FEATURE_BITS", 23)
+    vocabulary = ["ab", "cd", "Ab", "né!", "42", "a-very-long-word-indeed", "a-very-long-word-indeeD"]
+    texts = ["\t ".join(np.random.default_rng(id_).choice(vocabulary[id_ % 2 * 2 :], id_ % 9)) for id_ in range(60)]
+    documents, plain = document_table(spark, enumerate(texts)), list(map(plain_features, texts))
+    hashed = {id_: set(own) for id_, own in documents.select("doc_id", nbsvm.ngram_features(F.col("text"))).collect()}
+    assert all(len(hashed[a] & hashed[b]) == len(plain[a] & plain[b]) for a, b in product(hashed, repeat=2))
+
+    model = nbsvm.fit_quality_model(documents, label_table(spark, [(id_, id_ % 2) for id_ in range(40)]))
+    bad, good = (Counter(feature for id_ in range(label, 40, 2) for feature in plain[id_]) for label in (0, 1))
+    smoothing, separator = 1 / min(bad.total(), good.total()), model.separator
+    for id_, score in nbsvm.score_quality(documents, model).select("doc_id", "score").collect():
+        ratios = [(good[it] / good.total() + smoothing) / (bad[it] / bad.total() + smoothing) for it in plain[id_]]
+        scaled = {feature: float(separator.ratios[feature]) for feature in hashed[id_]}
+        assert sorted(scaled.values()) == pytest.approx(sorted(map(math.log, ratios)), abs=1e-5)
+        margin = sum(separator.weights[it] * value for it, value in scaled.items()) / (math.hypot(*scaled.values()) or 1)
+        odds = math.exp(model.slope * (margin + separator.bias) + model.intercept)
+        assert score == pytest.approx(odds / (1 + odds), abs=1e-5)
+
+
 def test_coordinate_descent_reaches_the_least_hinge_loss(monkeypatch):
     monkeypatch.setattr(nbsvm, "TOLERANCE", 1e-3)
     draw = np.random.default_rng(1)
