@@ -4,8 +4,8 @@ Lines are counted as hashes. Each site's boilerplate then becomes one list, whic
 all lists together are small enough to broadcast, no text is shuffled; beyond that, large sites are split over tasks.
 
 An article that a site has twice isn't boilerplate, so copies and near copies aren't counted. Only those that share a
-line matter, and so no pairs are searched: of the pages with a line, the one with the least hash *leads*, and each of the
-others is compared with it. Sketches rule out most, and only the texts of the rest are brought together.
+line matter, and so no pairs are searched: of the pages with a line, the one with the least hash *leads*, and each of
+the others is compared with it. Sketches rule out most, and only the texts of the rest are brought together.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _lines_by_site(pages: DataFrame, min_pages: int) -> Snapshot:
     """``(site, line, pages, lead, site_pages)`` for the lines on at least that many ``pages (site, page, lines)``."""
     totals = store(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
     held = pages.selectExpr(*_PAGE, "explode(lines) AS line").groupBy("site", "line")
-    counts = store(held.agg(F.count("*").alias("pages"), F.min("page").alias("lead")).where(F.col("pages") >= min_pages))
+    counts = store(held.agg(F.count("*").alias("pages"), F.min("page").alias("lead")).where(f"pages >= {min_pages}"))
     lines = store_instead(counts, lookup(counts.frame, totals, "site"))
     totals.discard()
     return lines

@@ -5,8 +5,8 @@ joined to the n-grams of the corpus, and the passage around each hit is aligned
 
 Words that items share are aligned once, as one of their :func:`item_patterns`, and the match is then mapped to those
 items that it is enough for. An item is aligned whole only where one of its own seeds hits, or where matches of several
-of its shared patterns lie together and could add up to a leak. So the work on a text grows with the items that it holds,
-and not with those that merely share an instruction with it.
+of its shared patterns lie together and could add up to a leak. So the work on a text grows with the items that it
+holds, and not with those that merely share an instruction with it.
 """
 
 from __future__ import annotations
@@ -136,10 +136,10 @@ def _flag_templates(leaks: DataFrame, matches: DataFrame, holdings: Snapshot, ru
 def find_leaks(documents: DataFrame, benchmark: DataFrame, **thresholds: float) -> Snapshot:
     """``(key, item_id, score, similarity, first_word, end_word, template)`` for each document and item that it holds.
 
-    ``benchmark`` has ``item_id`` and ``text``, and ``thresholds`` are fields of :class:`LeakRules`. Case and punctuation
-    are ignored. No rule depends on how many items share some words. A match of a template is flagged and listed once,
-    under the shortest item that has it; where it is strong enough for an item, it is that item's leak all the same. A
-    leak that is found by shared words alone has their score. Of equal scores, the earliest place is given.
+    ``benchmark`` has ``item_id`` and ``text``, and ``thresholds`` are fields of :class:`LeakRules`. Case and
+    punctuation are ignored. No rule depends on how many items share some words. A match of a template is flagged and
+    listed once, under the shortest item that has it; where it is strong enough for an item, it is that item's leak all
+    the same. A leak that is found by shared words alone has their score. Of equal scores, the earliest place is given.
 
     Texts and items of any length are read whole. Null and empty texts hold nothing, an item of fewer than two words
     never matches, and repeated rows count once. The metric ``alignments`` tells how many were computed.

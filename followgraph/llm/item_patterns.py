@@ -35,7 +35,7 @@ from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 # The words of an n-gram, counted from its first. The last shape still hits where every other word is changed.
 SHAPES = ((0, 1), (0, 1, 2), (0, 1, 2, 3), (0, 2, 4))
-# An item, and a pattern that is long enough to be a leak, keeps this many of its rarest n-grams however common they are.
+# An item, or a pattern that is long enough to be a leak, keeps this many of its rarest n-grams however common they are.
 LEAST_SEEDS = 3
 COUNT_BITS = 18
 
@@ -119,7 +119,8 @@ def _item_grams(words: np.ndarray) -> Iterator[tuple[int, list[int]]]:
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [Counter(seed for seed, _ in _item_grams(np.frombuffer(it.as_py(), np.uint64))) for it in batch["words"]]
+        word_lists = (np.frombuffer(words.as_py(), np.uint64) for words in batch["words"])
+        counts = [Counter(seed for seed, _ in _item_grams(words)) for words in word_lists]
         rows = np.array([row for own in counts for row in own.items()], np.int64).reshape(-1, 2)
         items = np.repeat(batch["item"].to_numpy(), list(map(len, counts)))
         yield pa.record_batch({"item": items, "seed": rows[:, 0], "times": rows[:, 1]})
@@ -157,18 +158,20 @@ def _patterns(words: np.ndarray, grams: Sequence[_Gram], rules: LeakRules) -> It
             template = len(covered) <= rules.template_words
             goal = strong if template else weak
             # What the patterns so far could add to this one, if together they can reach the goal at all.
-            help_ = (MATCH - MISMATCH) * (len(covered) - len(places)) if MATCH * len(covered) >= goal else 0
+            boost = (MATCH - MISMATCH) * (len(covered) - len(places)) if MATCH * len(covered) >= goal else 0
             # No word has the hash 0, so it serves as the blank.
             pattern = np.zeros(places[-1] + 1 - places[0], np.uint64)
             pattern[np.subtract(places, places[0])] = words[places]
-            yield strong, pattern.tobytes(), seeds, True, template, goal, goal - help_
+            yield strong, pattern.tobytes(), seeds, True, template, goal, goal - boost
     # An item that is made of shared n-grams alone must still be found where it stands whole.
     fewest = min(gram.holders for gram in grams)
     seeds = _rarest((gram for gram in grams if gram.holders == fewest), LEAST_SEEDS, rules)
     yield strong, words.tobytes(), seeds if fewest == 1 else seeds[:LEAST_SEEDS], False, False, weak, weak
 
 
-def _cut_patterns(batches: Iterable[pa.RecordBatch], surprisals: Broadcast, rules: LeakRules) -> Iterator[pa.RecordBatch]:
+def _cut_patterns(
+    batches: Iterable[pa.RecordBatch], surprisals: Broadcast, rules: LeakRules
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, held, shared in zip(batch["item"].to_pylist(), batch["words"], batch["shared"], strict=True):
             words = np.frombuffer(held.as_py(), np.uint64)

@@ -5,9 +5,9 @@ covariance of the rows that are nearest to it, which lowers the determinant. A s
 groups that are still improving: moments are summed per narrow band of distances, and the nearest bands are added up,
 the last one in part. So no group is ever sorted or gathered in one task.
 
-As in the regularized estimator (Boudt and others, 2020), each covariance is shrunk towards the group's own robust scales:
-much if it has few rows, and otherwise just enough to keep it well conditioned. So the coordinates may have any units.
-A row may have a ``weight``, which says that it varies ``1 / weight`` times as much as the estimate does.
+As in the regularized estimator (Boudt and others, 2020), each covariance is shrunk towards the group's own robust
+scales: much if it has few rows, and otherwise just enough to keep it well conditioned. So the coordinates may have any
+units. A row may have a ``weight``, which says that it varies ``1 / weight`` times as much as the estimate does.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ nearest pages by longest common subsequence, and the shared lines are deleted. A
 page to page and survive that; they go if their markup names them or if they lie outside the element that holds the
 page's own text.
 
-The pairing works on hashes of lines and sorts by ranges, so a host of any size is spread over all tasks. Versions of one
-page form a run in that order, and a page among them steps over the whole run at once. So the comparisons grow in
+The pairing works on hashes of lines and sorts by ranges, so a host of any size is spread over all tasks. Versions of
+one page form a run in that order, and a page among them steps over the whole run at once. So the comparisons grow in
 proportion to the pages, whatever these hold.
 """
 
@@ -182,8 +182,9 @@ def _look_beyond_versions(ordered: DataFrame, compared: Snapshot, neighbors: int
     """Give the short pages the votes of the nearest pages among those that head the runs on either side of theirs."""
     runs = _number_runs(compared, neighbors)
     short = runs.frame.where("short").selectExpr(f"place div {TILE_PAGES} AS tile", "place", "run AS own")
-    asked = store(short.selectExpr("tile", f"explode(sequence(own - {neighbors}, own + {neighbors})) AS run").distinct())
-    heads = HotKeys(asked.frame, "run").join(asked.frame, runs.frame.where("leads").select("run", "place").hint("merge"))
+    each_run = f"explode(sequence(own - {neighbors}, own + {neighbors})) AS run"
+    asked, leaders = store(short.selectExpr("tile", each_run).distinct()), runs.frame.where("leads")
+    heads = HotKeys(asked.frame, "run").join(asked.frame, leaders.select("run", "place").hint("merge"))
     roles = F.collect_list("own").alias("lies_in"), F.collect_list("run").alias("heads")
     wanted = store(short.unionByName(heads, allowMissingColumns=True).groupBy("tile", "place").agg(*roles))
     hot = HotKeys(wanted.frame, "place", spread_by=["tile"], load=SKETCH_LOAD)

@@ -91,7 +91,8 @@ def _judge(documents: DataFrame, rules: Rules) -> DataFrame:
 
     judged = lookup(rows, estimates, "own", how="left").withColumn("distance", F.sqrt(mcd.squared_distance(SIZE)))
     outlier = F.coalesce(F.col("distance") > math.sqrt(mcd.chi_squared_quantile(rules.level, SIZE)), F.lit(False))
-    return judged.select(*stored.frame.drop("own").columns, "distance", (~F.col("base_failed") & ~outlier).alias("kept"))
+    kept = ~F.col("base_failed") & ~outlier
+    return judged.select(*stored.frame.drop("own").columns, "distance", kept.alias("kept"))
 
 
 def judge_quality(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -103,7 +104,8 @@ def judge_quality(documents: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     The distance is from the robust estimate of the texts that didn't fail and have the same ``lang`` and ``source``;
     null is a value like any other, and copies and repeated rows count once. The fewer those texts are, the more their
-    estimate leans on their language's, and that on the corpus's. A corpus of a handful of texts has hardly any outliers.
+    estimate leans on their language's, and that on the corpus's. A corpus of a handful of texts has hardly any
+    outliers.
     """
     judged = _judge(documents, rules)
     return judged.select(F.col("key.id").alias("doc_id"), *judged.drop("key").columns)

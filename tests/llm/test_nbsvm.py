@@ -67,7 +67,7 @@ def test_features_ratios_and_scores_match_a_plain_version(spark, monkeypatch):
         ratios = [(good[it] / good.total() + smoothing) / (bad[it] / bad.total() + smoothing) for it in plain[id_]]
         scaled = {feature: float(separator.ratios[feature]) for feature in hashed[id_]}
         assert sorted(scaled.values()) == pytest.approx(sorted(map(math.log, ratios)), abs=1e-5)
-        margin = sum(separator.weights[it] * value for it, value in scaled.items()) / (math.hypot(*scaled.values()) or 1)
+        margin = sum(separator.weights[it] * scaled[it] for it in scaled) / (math.hypot(*scaled.values()) or 1)
         odds = math.exp(model.slope * (margin + separator.bias) + model.intercept)
         assert score == pytest.approx(odds / (1 + odds), abs=1e-5)
 

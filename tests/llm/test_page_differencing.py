@@ -91,19 +91,20 @@ def test_lines(html, lines):
         ('<section id="binary-search"><p>Halve it.</p></section><h2 id="related-work">Others</h2>', "Halve it. Others"),
         ('<h2 id="search">Search</h2><div class="search-algorithm"><p>Look.</p></div>', "Search Look."),
         ('<p>It rose by <span class="share-price">5%</span> today.</p>', "It rose by 5% today."),
-        ("<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul><table><td><a href=/c>Three</a></table>", "One Two Three"),
+        ("<ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul><table><td><a href=/c>Six</a></table>", "One Two Six"),
         ("<svg><title/><style/></svg><p>After an icon.</p>", "After an icon."),
-        ('<div class="share-buttons">Like</div><div id=comment-12>First!</div><p>End.<span class=ad>Buy</span>', "End."),
+        ('<div class="share-buttons">Like</div><div id=comment-12>Wow</div><p>End.<span class=ad>Buy</span>', "End."),
     ],
     ids=["ids", "anchor_and_class", "inline", "links", "self_closing", "whole_names"],
 )
 def test_only_names_that_mean_furniture_delete_an_articles_text(around, html, text):
     article = around.format(f"<h1>Title</h1><p>{prose(1)}</p>{html}")
-    assert article_text(f"<svg><title/></svg><div class=cookie-law>Agree</div>{article}")[0] == f"Title {prose(1)} {text}"
+    found, _ = article_text(f"<svg><title/></svg><div class=cookie-law>Agree</div>{article}")
+    assert found == f"Title {prose(1)} {text}"
 
 
 def test_an_article_may_have_a_furniture_word_in_its_class():
-    assert article_text('<h1>T</h1><article class="post comments-open"><p>The text.</p></article>') == ("T The text.", 0)
+    assert article_text('<h1>T</h1><article class="post comments-open"><p>Text.</p></article>') == ("T Text.", 0)
 
 
 def test_one_rule_serves_hosts_of_every_size(spark):

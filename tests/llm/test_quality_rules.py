@@ -51,7 +51,7 @@ def test_estimates_ignore_a_third_of_outliers(spark):
 def test_a_tight_correlation_is_found_in_any_units(spark):
     draw, mixing = np.random.default_rng(2), np.array([[1, 0], [1, 0.03]])
     units = {"small": [1e-3, 1e-3], "plain": [1, 1], "mixed": [1e4, 1e-2]}
-    rows = [(name, (unit * (mixing @ draw.normal(size=2))).tolist()) for name, unit in units.items() for _ in range(3000)]
+    rows = [(name, (units[name] * (mixing @ draw.normal(size=2))).tolist()) for name in units for _ in range(3000)]
     schema = "group string, vector array<double>"
     estimates = fit_robust_estimates(small_table(spark, rows, schema), 2).frame
     across = small_table(spark, [(name, [float(x), -float(y)]) for name, (x, y) in units.items()], schema)
