@@ -16,7 +16,7 @@ from followgraph.functions.times import DAY_MICROS, utc_day
 from followgraph.operators.degrees import follower_counts
 from followgraph.operators.events import CHANGE_SCHEMA, apply_changes, last_changes, latest_per_pair, original_changes
 from followgraph.operators.traversal import distances, refresh_distances, start_at
-from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.buckets import hash_bucket, rows_with_keys
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import read_edge_table, read_event_table
 from followgraph.sources.versioned import VersionedTable, newest_by
@@ -41,8 +41,8 @@ def _current_pairs(rows: DataFrame) -> DataFrame:
     return changed.unionByName(untouched.selectExpr("*", "true AS present"), allowMissingColumns=True)
 
 
-def _pair_states(spark: SparkSession, folder: str) -> IndexedTable:
-    return IndexedTable(spark, folder, CHANGE_SCHEMA, ("src", "dst"), _current_pairs)
+def _pair_states(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, CHANGE_SCHEMA, _current_pairs, bucket=hash_bucket("src", "dst"))
 
 
 class EdgeTable:
@@ -73,8 +73,8 @@ class FollowerCountTable:
     """Each account's distinct followers, with the numbers ``gained`` and ``lost`` since the table was created.
 
     The state of every pair is kept beside the counts, because a follow of a present pair must not count. A batch
-    looks up its own pairs and accounts, shuffles neither table, and rewrites only the accounts whose followers it
-    changes. Its counts are written last, and it takes effect then.
+    looks up its own pairs and accounts, and rewrites only the accounts whose followers it changes. Its counts are
+    written last, and it takes effect then.
     """
 
     COUNTS = ("followers", "gained", "lost")
@@ -82,7 +82,7 @@ class FollowerCountTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._pairs = _pair_states(spark, f"{folder}/pairs")
         schema = "id bigint, followers bigint, gained bigint, lost bigint"
-        self._counts = IndexedTable(spark, f"{folder}/counts", schema, ("id",), newest_by("id"))
+        self._counts = VersionedTable(spark, f"{folder}/counts", schema, newest_by("id"), bucket=hash_bucket("id"))
 
     def create(self, edges: DataFrame) -> None:
         """Store the counts of the graph as it was before any event."""
@@ -100,7 +100,7 @@ class FollowerCountTable:
             lost_step="sum(if(original, -step, 0))",
         )
         steps = store(self._flips(changes, version).groupBy(F.col("dst").alias("id")).agg(*sums))
-        before = newest_by("id")(self._counts.matching(steps, version - 1))
+        before = newest_by("id")(rows_with_keys(self._counts.read_unmerged(version - 1), steps, "id"))
         updated = steps.frame.join(before, "id", "left").selectExpr(
             "id", *(f"coalesce({name}, 0) + {name}_step AS {name}" for name in self.COUNTS)
         )
@@ -115,7 +115,8 @@ class FollowerCountTable:
         """``(dst, step, original)`` for each pair that the changes add (step 1) or remove (step -1)."""
         # Only the rows of version 0 lack a time, and that version is never folded into a later one.
         past = named(was="max((changed_at, event_id, present))", original="max(changed_at IS NULL)")
-        before = self._pairs.matching(changes, version - 1).groupBy("src", "dst").agg(*past)
+        known = rows_with_keys(self._pairs.read_unmerged(version - 1), changes, "src", "dst")
+        before = known.groupBy("src", "dst").agg(*past)
         return (
             changes.frame.join(before, ["src", "dst"], "left")
             .where("was.changed_at IS NULL OR (changed_at, event_id) > (was.changed_at, was.event_id)")
@@ -146,7 +147,7 @@ class DistanceTable:
         """
         version, old = self._table.next_version(), self.read()
         arrived = store(last_changes(events))
-        past = self._pairs.matching(arrived, version - 1).drop("version")
+        past = rows_with_keys(self._pairs.read_unmerged(version - 1), arrived, "src", "dst").drop("version")
         changes = self._pairs.append(version, store(latest_per_pair(arrived.frame.unionByName(past))).frame)
         new = self._table.replace(version, refresh_distances(store(apply_changes(edges, changes)).frame, old, changes))
         both = old.toDF("id", "old_dist").join(new.toDF("id", "new_dist"), "id", "full")

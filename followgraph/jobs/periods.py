@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.operators.events import CHANGE_SCHEMA, as_changes, follow_periods, original_changes
-from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.buckets import hash_bucket, rows_with_keys
 from followgraph.plans.snapshot import store
 from followgraph.sources.tables import read_edge_table, read_event_table
 from followgraph.sources.versioned import VersionedTable, newest_by
@@ -24,7 +24,7 @@ class FollowPeriodTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._changes = IndexedTable(spark, f"{folder}/changes", CHANGE_SCHEMA, ("src", "dst"))
+        self._changes = VersionedTable(spark, f"{folder}/changes", CHANGE_SCHEMA, bucket=hash_bucket("src", "dst"))
         self._periods = VersionedTable(spark, f"{folder}/periods", PERIOD_SCHEMA, newest_by("src", "dst", "period_no"))
 
     def create(self, edges: DataFrame) -> None:
@@ -38,7 +38,8 @@ class FollowPeriodTable:
         """Apply a batch of events. It takes effect when its periods are written, and a second time changes nothing."""
         version = self._periods.next_version()
         arrived = store(as_changes(events).distinct())
-        past = store(self._changes.matching(arrived, version - 1).drop("version")).frame
+        known = self._changes.read_unmerged(version - 1).drop("version")
+        past = store(rows_with_keys(known, arrived, "src", "dst")).frame
         fresh = self._changes.append(version, arrived.frame.join(past, "event_id", "left_anti"))
         self._periods.append(version, follow_periods(past.unionByName(fresh)))
 

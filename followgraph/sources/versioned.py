@@ -14,7 +14,7 @@ from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,8 @@ class VersionedTable:
     it sees an extra ``version`` column. Without it the layers are simply united. Every eighth version folds the
     last 8 versions into one layer, every 64th the last 64, and so on, so a reader opens few folders. Version 0, which
     usually holds the bulk of the rows, is never written again.
+
+    A layer's files are partitioned by the column ``partition_by``, or by ``bucket``, an integer expression.
     """
 
     def __init__(
@@ -70,13 +72,15 @@ class VersionedTable:
         schema: str,
         merge: Merge | None = None,
         partition_by: str | None = None,
+        bucket: Column | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self._schema = schema
+        self._schema = schema if bucket is None else f"{schema}, bucket int"
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
-        self._partition_by = partition_by
+        self._derived = {} if bucket is None else {"bucket": bucket}
+        self._partition_by = partition_by if bucket is None else "bucket"
 
     def latest_version(self) -> int:
         """The number of the last complete version, or -1 if there is none."""
@@ -100,9 +104,9 @@ class VersionedTable:
         """The table's rows as of a version, by default the latest."""
         return self._combine(self._layers(version))
 
-    def read_unmerged(self, version: int | None = None, where: str = "true") -> DataFrame:
-        """Like :meth:`read`, but before merging, for a reader that first narrows the rows down."""
-        return self._unite(self._layers(version)).where(where).select(*self._columns, "version")
+    def read_unmerged(self, version: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but before merging and with ``version`` and any ``bucket``, to be narrowed down."""
+        return self._unite(self._layers(version))
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table as of this version, and return them as read back."""
@@ -161,15 +165,12 @@ class VersionedTable:
         rows = self._unite(layers)
         return (self._merge(rows) if self._merge and len(layers) > 1 else rows).selectExpr(*self._columns)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay out the rows of a layer for writing."""
-        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
-
     def _write(self, first: int, last: int, rows: DataFrame) -> DataFrame:
         if last > 1 and not self._layer(last - 1):
             raise ValueError(f"version {last} of {self.folder} would leave a gap")
         layer = _Layer(first, last, 1 + max((attempt.serial for attempt in self._attempts(last)), default=0))
-        arranged = self._arrange(rows.selectExpr(*self._columns))
+        rows = rows.selectExpr(*self._columns).withColumns(self._derived)
+        arranged = rows.hint("rebalance", self._partition_by) if self._partition_by else rows
         arranged.write.parquet(f"{self.folder}/{layer.name}", partitionBy=self._partition_by)
         files.create_marker(self.spark, self._marker(layer))
         return self._scan(layer).selectExpr(*self._columns)

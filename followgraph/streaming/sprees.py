@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from followgraph.functions.times import SECOND_MICROS, micros_between, utc_day
 from followgraph.operators.events import is_follow
-from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.buckets import hash_bucket, rows_with_keys
 from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import store
+from followgraph.sources.versioned import VersionedTable
 from followgraph.streaming.base import StreamJob
 from followgraph.streaming.event_log import EventLog, day_ranges
 
@@ -29,7 +30,9 @@ class FollowSpreeStream(StreamJob):
         self._min_accounts = min_accounts
         self._log = EventLog(spark, f"{folder}/follows")
         # Sittings only grow, so joining the rows of all batches leaves just the latest ones.
-        self._sittings = IndexedTable(spark, f"{folder}/sittings", SITTING_SCHEMA, ("id",), self._join_spans)
+        self._sittings = VersionedTable(
+            spark, f"{folder}/sittings", SITTING_SCHEMA, self._join_spans, bucket=hash_bucket("id")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_follow())
@@ -38,8 +41,9 @@ class FollowSpreeStream(StreamJob):
         fresh = self._log.land(batch, batch_id).events.groupBy(F.col("src").alias("id"), self._tick("event_time"))
         arrived = store(fresh.agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at")))
         span = ("id", "started_at", "ended_at")
-        known = self._sittings.matching(arrived, batch_id - 1).selectExpr(*span, "false AS touched")
-        touched = self._join_spans(known.union(arrived.frame.selectExpr(*span, "true"))).where("touched")
+        known = rows_with_keys(self._sittings.read_unmerged(batch_id - 1), arrived, "id")
+        spans = known.selectExpr(*span, "false AS touched").union(arrived.frame.selectExpr(*span, "true"))
+        touched = self._join_spans(spans).where("touched")
         each_tick = F.explode(F.sequence(self._tick("started_at"), self._tick("ended_at"), F.lit(self._gap)))
         ticks = store(touched.select(*span, each_tick.alias("tick")))
 
@@ -50,7 +54,8 @@ class FollowSpreeStream(StreamJob):
         self._sittings.append(batch_id, within.groupBy(*span).agg(*counts))
 
     def read(self) -> DataFrame:
-        return self._join_spans(self._sittings.read_unmerged(where=f"accounts >= {self._min_accounts}").drop("version"))
+        sittings = self._sittings.read_unmerged().drop("version", "bucket")
+        return self._join_spans(sittings.where(F.col("accounts") >= self._min_accounts))
 
     def _tick(self, time: str) -> Column:
         """The start, in microseconds, of a gap-long stretch of time. An account's follows in it are one sitting."""

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from followgraph.operators.edges import simple_edges
 from followgraph.operators.events import is_follow
 from followgraph.operators.triangles import lowest_first
-from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.buckets import hash_bucket, rows_with_keys
 from followgraph.plans.skew import join_many, lookup
 from followgraph.plans.snapshot import Snapshot, store
-from followgraph.sources.versioned import Merge
+from followgraph.sources.versioned import Merge, VersionedTable
 from followgraph.streaming.base import StreamJob
 
 # An account has two lists of neighbors: those that it follows (outward), and its followers.
 LIST_KEYS = ("id", "outward")
+PAIR_KEYS = ("src", "dst")
 
 
 def _earliest(time: str, *keys: str) -> Merge:
@@ -37,9 +38,9 @@ class NewTriangleStream(StreamJob):
     A new edge dates from its earliest follow, and a triangle from its latest new edge. A late event can only move
     these times back, so the table keeps each triangle's earliest.
 
-    The first batch stores the distinct old edges, indexed by pair and by either end. From then on no batch shuffles
-    them: a new edge ``a -> b`` fetches the shorter of two lists, whom ``b`` follows or who follows ``a``, and looks up
-    the one edge that each account on it would need.
+    The first batch stores the distinct old edges, partitioned by pair and by either end. From then on, a new edge
+    ``a -> b`` fetches the shorter of two lists, whom ``b`` follows or who follows ``a``, and looks up the one edge that
+    each account on it would need.
     """
 
     def __init__(self, spark: SparkSession, folder: str, old_edges: DataFrame) -> None:
@@ -47,11 +48,11 @@ class NewTriangleStream(StreamJob):
         self._old_edges = old_edges
         # In these three, version 0 holds the old edges, with a null ``since``, and batch n writes version n + 1.
         schema = "src bigint, dst bigint, since timestamp"
-        self._pairs = IndexedTable(spark, f"{folder}/pairs", schema, ("src", "dst"), _first_follows)
+        self._pairs = VersionedTable(spark, f"{folder}/pairs", schema, _first_follows, bucket=hash_bucket(*PAIR_KEYS))
         schema = "id bigint, outward boolean, other bigint, since timestamp"
-        self._lists = IndexedTable(spark, f"{folder}/lists", schema, LIST_KEYS, _first_entries)
+        self._lists = VersionedTable(spark, f"{folder}/lists", schema, _first_entries, bucket=hash_bucket(*LIST_KEYS))
         schema = "id bigint, outward boolean, size bigint"
-        self._sizes = IndexedTable(spark, f"{folder}/sizes", schema, LIST_KEYS, _add_sizes)
+        self._sizes = VersionedTable(spark, f"{folder}/sizes", schema, _add_sizes, bucket=hash_bucket(*LIST_KEYS))
         self._triangles = self.table("triangles", "a bigint, b bigint, c bigint, closed_at timestamp", _first_closings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class NewTriangleStream(StreamJob):
         self._add_edges(batch_id + 1, fresh.frame)
 
         paths = self._paths_around(fresh, batch_id + 1)
-        closing = store(_first_follows(self._pairs.matching(paths, batch_id + 1)))
+        closing = store(_first_follows(rows_with_keys(self._pairs.read_unmerged(batch_id + 1), paths, *PAIR_KEYS)))
         closed = lookup(paths.frame, closing, "src", "dst").withColumn("closed_at", F.greatest("latest", "since"))
         self._triangles.append(batch_id, _first_closings(lowest_first(closed)))
 
@@ -79,8 +80,8 @@ class NewTriangleStream(StreamJob):
 
     def _new_or_earlier(self, arrived: Snapshot, version: int) -> Snapshot:
         """The follows that aren't old edges, nor known from the same or an earlier time."""
-        known = _first_follows(self._pairs.matching(arrived, version)).selectExpr("src", "dst", "struct(since) AS was")
-        compared = arrived.frame.join(known, ["src", "dst"], "left")
+        known = _first_follows(rows_with_keys(self._pairs.read_unmerged(version), arrived, *PAIR_KEYS))
+        compared = arrived.frame.join(known.selectExpr("src", "dst", "struct(since) AS was"), ["src", "dst"], "left")
         return store(compared.where("was IS NULL OR since < was.since").drop("was"))
 
     def _paths_around(self, fresh: Snapshot, version: int) -> Snapshot:
@@ -89,10 +90,11 @@ class NewTriangleStream(StreamJob):
             "src AS a", "dst AS b", "since AS ab", "stack(2, dst, true, src, false) AS (id, outward)"
         )
         options = store(ends)
-        sized = lookup(options.frame, store(_add_sizes(self._sizes.matching(options, version))), *LIST_KEYS)
+        sizes = store(_add_sizes(rows_with_keys(self._sizes.read_unmerged(version), options, *LIST_KEYS)))
+        sized = lookup(options.frame, sizes, *LIST_KEYS)
         shorter = sized.groupBy("a", "b", "ab").agg(F.expr("min((size, id, outward)) AS list"), F.count("*").alias("n"))
         chosen = store(shorter.where("n = 2").select("a", "b", "ab", "list.id", "list.outward"))
-        entries = store(_first_entries(self._lists.matching(chosen, version)))
+        entries = store(_first_entries(rows_with_keys(self._lists.read_unmerged(version), chosen, *LIST_KEYS)))
         paths = join_many(chosen.frame, entries.frame, *LIST_KEYS).selectExpr(
             "a",
             "b",

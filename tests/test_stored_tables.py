@@ -1,5 +1,6 @@
 """Versioned tables, and the tables that follow events keep current."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ from followgraph.jobs.maintenance import DistanceTable, EdgeTable, FollowerCount
 from followgraph.jobs.periods import FollowPeriodTable
 from followgraph.jobs.renumbering import AccountDictionary
 from followgraph.plans import settings
-from followgraph.plans.indexed import IndexedTable
+from followgraph.plans.buckets import hash_bucket, rows_with_keys
 from followgraph.plans.snapshot import store
 from followgraph.sources import files, versioned
 from followgraph.sources.versioned import VersionedTable, newest_by
@@ -80,16 +81,17 @@ def test_versions_leave_no_gaps(spark, tmp_path):
         table.read(2)
 
 
-@pytest.mark.parametrize("keys", [0, 3, 300])
-def test_an_indexed_table_is_searched_without_being_shuffled(spark, tmp_path, keys):
-    table = IndexedTable(spark, str(tmp_path), "src bigint, dst bigint", ["src"])
-    edges, wanted = table.append(0, large_graph(spark)), store(spark.range(keys).toDF("src"))
-    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as searching:
-        found = table.matching(wanted).drop("version")
-        rows = rows_of(found)
-    assert rows == rows_of(edges.where(f"src < {keys}"))
-    assert searching.bytes < 50_000
-    assert keys != 3 or "EqualTo(slot," in plan_of(found)
+def test_a_batch_reads_only_its_buckets_and_shuffles_them_only_if_it_is_large(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "src bigint, dst bigint", bucket=hash_bucket("src"))
+    edges = table.append(0, large_graph(spark))
+    for keys in (0, 3, 300):
+        wanted = store(spark.range(keys).toDF("src"))
+        with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as searching:
+            found = rows_with_keys(table.read_unmerged(), wanted, "src").drop("version")
+            rows = rows_of(found)
+        assert rows == rows_of(edges.where(f"src < {keys}"))
+        assert (searching.bytes < 50_000) == (keys < 300)
+        assert keys != 3 or re.search(r"PartitionFilters: \[bucket#\d+ IN \(\d+(,\d+){1,2}\)", plan_of(found))
 
 
 def test_later_rows_replace_earlier_ones(spark, tmp_path):
@@ -179,7 +181,7 @@ def test_a_batch_of_counts_does_not_shuffle_the_stored_graph(spark, tmp_path):
     table = FollowerCountTable(spark, str(tmp_path))
     with shuffled(spark) as creating:
         table.create(large_graph(spark))
-    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as updating:
+    with shuffled(spark) as updating:
         table.upsert(event_table(spark, [event(id_, -1, id_, 0) for id_ in range(200)]))
     assert table.read().agg(F.sum("gained")).first() == (200,)
     assert updating.bytes < creating.bytes / 30

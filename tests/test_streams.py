@@ -20,7 +20,6 @@ from followgraph.streaming.totals import ClusterTotalStream, FollowerCountStream
 from followgraph.streaming.triangles import NewTriangleStream
 from tests.builders import (
     CLEAN_GRAPH,
-    SMALL_BROADCASTS,
     START,
     edge_table,
     event,
@@ -129,7 +128,7 @@ def test_a_batch_of_new_triangles_does_not_shuffle_the_stored_graph(spark, tmp_p
     job = NewTriangleStream(spark, str(tmp_path), large_graph(spark).union(spark.range(50_000).selectExpr("id", "7")))
     with shuffled(spark) as first:
         job.write_batch(job.prepare(event_table(spark, [event(0, 7, -1, 0)])), 0)
-    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as second:
+    with shuffled(spark) as second:
         job.write_batch(job.prepare(event_table(spark, [event(id_, -1, id_, 1) for id_ in range(10, 160)])), 1)
     assert job.read().count() == 150
     assert second.bytes < first.bytes / 30
