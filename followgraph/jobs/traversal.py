@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from followgraph.functions.named import named
 from followgraph.jobs.edge_files import export_adjacency_lists, export_sampled_sources
 from followgraph.jobs.progress import mark_finished, progress_table
-from followgraph.operators.adjacency import adjacency_lists
+from followgraph.operators.adjacency import adjacency_lists, listed_edges
 from followgraph.operators.multi_source import distances_from_each
 from followgraph.operators.traversal import (
     SEARCH_METRICS,
@@ -147,8 +147,7 @@ def traverse_from_sample(
     edges = store(read_edges(spark, input_dir, on_bad))
     sources = export_sampled_sources(edges.frame, sources_dir, rate, size, seed)
     lists = export_adjacency_lists(edges.frame, lists_dir)
-    listed = lists.where("degree > 0").selectExpr("id AS src", "explode(split(neighbors, ',')) AS dst")
-    edges = store_instead(edges, listed.selectExpr("src", "bigint(dst) AS dst"))
+    edges = store_instead(edges, listed_edges(lists))
     write_csv(distances_from_each(edges.frame, sources).select("source", "id", "dist"), output_dir, replace=True)
 
     totals = named(reached="count(1)", max_dist="int(max(dist))", total_dist="sum(dist)")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from followgraph.operators.edges import complete_edges, edge_bundles, edge_copies, simple_edges
 from followgraph.plans.skew import HotKeys, number_within
 
+# A list is taken apart this many characters at a time.
+CHUNK_CHARS = 2**16
+
 
 def _ascending_ids(column: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(column)).cast("array<string>"), ",")
@@ -59,6 +62,16 @@ def adjacency_lists(edges: DataFrame, include_sinks: bool = True, split_long: bo
     return lists.withColumnRenamed("src", "id")
 
 
+def listed_edges(lists: DataFrame) -> DataFrame:
+    """``(src, dst)`` for each entry of ``lists (id, neighbors)``.
+
+    A list is first cut at commas into chunks, so that a hub's is never held as one array, nor parsed by one task.
+    """
+    chunks = f"explode(regexp_extract_all(neighbors, '(.{{1,{CHUNK_CHARS}}})(?:,|$)')) AS chunk"
+    spread = lists.selectExpr("id AS src", chunks).hint("rebalance")
+    return spread.selectExpr("src", "explode(CAST(split(chunk, ',') AS array<bigint>)) AS dst")
+
+
 def follower_pages(edges: DataFrame, page_size: int = 1000) -> DataFrame:
     """``(id, page, size, followers)``: each account's distinct followers, ascending, in pages numbered from 1."""
     numbered = number_within(simple_edges(edges), HotKeys(complete_edges(edges), "dst"), "src")
