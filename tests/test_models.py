@@ -10,9 +10,22 @@ import pytest
 
 from followgraph.learning import choose_k, communities, embeddings, follow_back, recommender, segments
 from followgraph.operators.events import is_follow
+from followgraph.plans import settings
 from followgraph.queries import inputs, models
 from tests import brute_force
-from tests.builders import START, edge_table, event, event_table, mapping_of, messy_events, messy_graph, point_table
+from tests.builders import (
+    SMALL_BROADCASTS,
+    START,
+    edge_table,
+    event,
+    event_table,
+    mapping_of,
+    messy_events,
+    messy_graph,
+    point_table,
+)
+from tests.failures import Interrupted
+from tests.measures import shuffled
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +142,25 @@ def test_communities_go_on_while_they_gain(spark, data_dir):
     assert brute_force.modularity(edges.collect(), found) > 0.42
 
 
+def test_a_late_move_shuffles_little_even_if_nothing_is_broadcast(spark, monkeypatch):
+    move, costs = communities._Level.move, []
+
+    def until_few_wish_to_move(level, state, moving_share, _):
+        wishing = state.nodes.rows
+        while wishing > state.nodes.rows / 100:
+            wishing = state.nodes.frame.where("gain > 0").count()
+            with shuffled(spark) as cost:
+                state = move(level, state, moving_share, len(costs))
+            costs.append(cost.bytes)
+        raise Interrupted
+
+    monkeypatch.setattr(communities._Level, "move", until_few_wish_to_move)
+    triangles = spark.range(60_000).selectExpr("id AS src", "id - id % 3 + (id + 1) % 3 AS dst")
+    with settings.session_options(spark, SMALL_BROADCASTS), pytest.raises(Interrupted):
+        communities.follow_communities(triangles)
+    assert costs[-1] < costs[0] / 30
+
+
 def test_modularity_is_never_negative(spark):
     pairs = list(combinations(range(7), 2))
     found = mapping_of(communities.follow_communities(edge_table(spark, pairs), min_gain=1).drop("size"))
