@@ -10,7 +10,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.functions.records import BRACKETS
-from followgraph.jobs import clustering, edge_files, maintenance, motifs, periods, ranking, renumbering, traversal
+from followgraph.jobs import (
+    clustering,
+    distance_index,
+    edge_files,
+    maintenance,
+    motifs,
+    periods,
+    ranking,
+    renumbering,
+    sharding,
+    traversal,
+)
 from followgraph.plans.scratch import scratch_scope
 from followgraph.queries.catalog import reports
 from followgraph.session import get_session
@@ -37,6 +48,7 @@ COMMANDS: dict[str, Job] = {
     "adjacency-lists": edge_files.write_adjacency_lists,
     "sample-sources": edge_files.write_sampled_sources,
     "renumber-accounts": renumbering.renumber_accounts,
+    "shard-graph": sharding.shard_graph,
     "two-hop-paths": motifs.list_two_hop_paths,
     "closing-edges": motifs.count_closing_edges,
     "closed-paths": motifs.count_closed_paths,
@@ -46,6 +58,8 @@ COMMANDS: dict[str, Job] = {
     "traverse": traversal.traverse,
     "resume-traversal": traversal.resume_traversal,
     "traverse-sample": traversal.traverse_from_sample,
+    "index-distances": distance_index.index_distances,
+    "pair-distances": distance_index.find_pair_distances,
     "kmeans": clustering.cluster_counts,
     "finish-kmeans": clustering.finish_clustering,
     "cluster-followers": clustering.cluster_followers,
@@ -62,6 +76,7 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "input_dir": {"help": "text file, or folder of text files, to read"},
     "output_dir": {"help": "folder to write the result to"},
     "table_dir": {"help": "folder of the stored table"},
+    "index_dir": {"help": "folder of the index of distances"},
     "quarantine_dir": {"help": "folder to write bad lines to"},
     "paths_dir": {"help": "folder to write the open two-hop paths to"},
     "counts_dir": {"help": "folder to write the follower counts to"},
@@ -71,6 +86,7 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "centroid_dir": {"help": "folder of centroid files"},
     "data_dir": {"help": "folder of the Parquet tables that reports read"},
     "edge_table": {"help": "Parquet table (src, dst)"},
+    "pair_table": {"help": "Parquet table (src, dst) of the pairs to look up"},
     "rank_table": {"help": "Parquet table (id, pr)"},
     "event_table": {"help": "Parquet table of follow events"},
     "prefix": {"help": "iteration i writes its centroids to the folder <prefix>i"},
@@ -81,6 +97,9 @@ ARGUMENTS: dict[str, dict[str, object]] = {
     "max_id": {"type": int, "help": "use only the edges whose ends are both at most this id"},
     "k": {"type": int, "help": "number and length of the chains"},
     "source": {"type": int, "help": "account to start from"},
+    "shards": {"type": int, "help": "number of shards"},
+    "landmarks": {"type": int, "help": "number of accounts, at most 64, whose distances from all others are stored"},
+    "exact_hops": {"type": int, "help": "distances up to this one are exact"},
     "rate": {"type": float, "help": "probability with which a line is drawn"},
     "size": {"type": int, "help": "number of drawn lines to keep"},
     "seed": {"type": int, "help": "equal seeds give equal samples"},

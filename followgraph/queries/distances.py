@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.jobs import traversal as jobs
+from followgraph.jobs.distance_index import DistanceIndex
 from followgraph.operators import brokers, multi_source, traversal
 from followgraph.queries import inputs, sql
 from followgraph.sources.text import MAX_DIST
@@ -147,3 +148,10 @@ def diameter_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lower bound on the graph's diameter, with two accounts that lie that far apart."""
     edges, sources = inputs.stored_edges(spark, data_dir), inputs.source_accounts(spark, data_dir)
     return multi_source.diameter_estimate(edges, sources)
+
+
+def pair_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart in the stored graph the two ends of each logged follow were; exact up to three hops."""
+    index = DistanceIndex(spark, inputs.output_folder(spark))
+    index.build(inputs.stored_edges(spark, data_dir))
+    return index.distances(inputs.follow_events(spark, data_dir).where("kind = 'follow' AND src <> dst"))
