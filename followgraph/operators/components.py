@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from followgraph.functions.draws import seeded_hash
 from followgraph.operators.degrees import edge_counts
-from followgraph.operators.edges import both_ways, complete_edges, edge_ends, links
+from followgraph.operators.edges import both_ways, complete_edges, links
 from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
 from followgraph.plans.pruning import settle
 from followgraph.plans.skew import attach_to_ends, lookup
@@ -85,21 +85,21 @@ def _lowering_edges(edges: DataFrame, state: Snapshot) -> DataFrame:
     return described.where(f"if(turned, {may_lower('descendant')}, {may_lower('ancestor')})")
 
 
-def _least_relatives(edges: DataFrame, pivot_only: bool) -> Snapshot:
-    """``(id, ancestor, descendant)``: the least priority that reaches an account, and the least that it reaches.
+def _least_relatives(edges: DataFrame, pivot_only: bool) -> tuple[Snapshot, Snapshot]:
+    """All accounts ``(id)``, and ``(id, ancestor, descendant)``: the least priorities that reach one and it reaches.
 
     A priority is a hash of the id, which no other id shares. Accounts that lack incoming or outgoing edges are on
     no cycle and get none. With ``pivot_only``, only the best connected account has one.
     """
     with cached_graph(both_ways(edges)) as graph:
-        through = graph.advance(
-            edge_counts(edges).where("in_edges > 0 AND out_edges > 0"), pivot="max_by(id, double(in_edges) * out_edges)"
-        )
+        accounts = graph.save(edge_counts(edges), pivot="max_by(id, double(in_edges) * out_edges)")
+        through = accounts.where("in_edges > 0 AND out_edges > 0")
         active = F.col("id") == through.metrics["pivot"] if pivot_only else F.lit(True)
         priority = F.when(active, F.xxhash64("id"))
         seeds = through.frame.select("id", priority, priority, active).toDF("id", "ancestor", "descendant", "active")
         least = {f"least_{kind}": f"min(if(active, {kind}, NULL))" for kind in ("ancestor", "descendant")}
-        return settle(graph, seeds, _pass_on_relatives, _lowering_edges, **least).select("id", "ancestor", "descendant")
+        relatives = settle(graph, seeds, _pass_on_relatives, _lowering_edges, **least)
+    return accounts.select("id"), relatives.select("id", "ancestor", "descendant")
 
 
 def _strong_labels(edges: DataFrame) -> DataFrame:
@@ -110,11 +110,15 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
     rest of the graph into ever smaller parts. The first pass is a cheap search from one pivot, which in a follower
     graph takes out the giant component.
     """
-    settled = edge_ends(edges).selectExpr("id", "bigint(NULL) AS label")
+    settled = edges.where("src = dst").selectExpr("src AS id", "bigint(NULL) AS label")
     kept: Snapshot | None = None
     while kept is None or kept.rows:
         remaining = kept.frame if kept else edges.where("src <> dst")
-        relatives = _least_relatives(remaining, pivot_only=kept is None)
+        accounts, relatives = _least_relatives(remaining, pivot_only=kept is None)
+        if kept is None:
+            settled = settled.union(accounts.frame.selectExpr("id", "NULL"))
+        else:
+            accounts.discard()
         settled = settled.union(relatives.frame.where("ancestor = descendant").select("id", "ancestor"))
         undecided = relatives.where("(ancestor = descendant) IS NOT true")
         agreeing = attach_to_ends(remaining, undecided, may_drop_repeats=True).where(
