@@ -75,24 +75,38 @@ def _save_hop(progress: VersionedTable, hop: int, state: Snapshot) -> None:
     log.info("hop %d: %d accounts reached", hop, frontier)
 
 
+def _discard_all(layers: list[Snapshot]) -> None:
+    while layers:
+        layers.pop().discard()
+
+
 def _search_and_save(edges: DataFrame, start: DataFrame, progress: VersionedTable) -> None:
     """Go on with a search until it ends.
 
     Version n of ``progress`` adds the accounts that hop n reaches. It is written while the next hop is computed.
+    The state is a checkpoint of all reached accounts, taken every few hops, and one of each frontier since then.
     """
-    hop, saving = max(progress.latest_version(), 0), None
+    hop, saving, metrics = max(progress.latest_version(), 0), None, FRONTIER_METRICS | SEARCH_METRICS
     with cached_graph(edges) as whole, ShrinkingGraph(whole, unfinished_edges) as part, ThreadPoolExecutor(1) as writer:
         known = start.union(progress.read()).selectExpr("*", f"dist = {hop} AS active")
-        state = whole.save(known.repartition("id"), **FRONTIER_METRICS, **SEARCH_METRICS)
-        while state.metrics["frontier"]:
-            remaining = part.prune(state) if hop and hop % STEPS_PER_CHECKPOINT == 0 else state.frame
-            advanced = part.graph.save(next_hop(part.graph, remaining), **FRONTIER_METRICS, **SEARCH_METRICS)
+        layers = [saved := whole.save(known.repartition("id"), **metrics)]
+        state = saved.frame
+        while saved.metrics["frontier"]:
+            if hop and hop % STEPS_PER_CHECKPOINT == 0:
+                state = part.prune(saved)
+            hop, advanced = hop + 1, next_hop(part.graph, state)
+            frontier_only = hop % STEPS_PER_CHECKPOINT > 0
+            saved = part.graph.save(advanced.where("active") if frontier_only else advanced, **metrics)
             if saving:
                 saving.result()
-            state.discard()
-            hop, state = hop + 1, advanced
-            saving = writer.submit(_save_hop, progress, hop, state) if state.metrics["frontier"] else None
-        state.discard()
+            if frontier_only:
+                state = state.withColumn("active", F.lit(False)).unionByName(saved.frame)
+            else:
+                state = saved.frame
+                _discard_all(layers)
+            layers.append(saved)
+            saving = writer.submit(_save_hop, progress, hop, saved) if saved.metrics["frontier"] else None
+        _discard_all(layers)
 
 
 def traverse(spark: SparkSession, input_dir: str, output_dir: str, source: int = 2, on_bad: str = "fail") -> DataFrame:

@@ -27,3 +27,15 @@ def shuffled(spark):
     measure, before = SimpleNamespace(), _shuffled_bytes(spark)
     yield measure
     measure.bytes = _shuffled_bytes(spark) - before
+
+
+def record_results(monkeypatch, owner, name):
+    """Record what a function returns in the returned list."""
+    original, results = getattr(owner, name), []
+
+    def recorded(*args, **kwargs):
+        results.append(original(*args, **kwargs))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, recorded)
+    return results

@@ -6,12 +6,13 @@ import pytest
 
 from followgraph.jobs.traversal import traverse
 from followgraph.operators import brokers, components, multi_source, traversal
-from followgraph.plans import pruning, settings
+from followgraph.plans import propagation, pruning, settings
 from followgraph.plans.propagation import CachedGraph
 from followgraph.sources.tables import small_table
 from tests import brute_force
 from tests.builders import chain, edge_lines, edge_table, id_table, mapping_of, messy_graph, write_text
 from tests.failures import count_calls
+from tests.measures import record_results
 
 # A dense core that account 1 reaches in two hops, and a long tail that hangs from it.
 CORE = [(src, dst) for src in range(60) for dst in random.Random(src).sample(range(60), 30)]
@@ -83,3 +84,12 @@ def test_the_traversal_job_leaves_the_core_behind_and_saves_each_account_once(sp
     assert core_scans() < 5
     [hop] = tmp_path.glob("out.progress/*/v00000010/*")
     assert spark.read.parquet(str(hop)).collect() == [(709, 10)]
+
+
+def test_the_traversal_job_checkpoints_its_whole_state_only_every_few_hops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "SCANS_PER_LOOK", 10**9)
+    saved = record_results(monkeypatch, propagation, "checkpoint")
+    star = [(1, leaf) for leaf in range(1000, 1100)]
+    text = write_text(tmp_path / "in", edge_lines(star + chain([1, *range(700, 709)])))
+    traverse(spark, text, f"{tmp_path}/out", source=1)
+    assert [state.rows for state in saved] == [1, 101, 1, 1, 105, 1, 1, 1, 109, 1, 0]
