@@ -1,6 +1,7 @@
 """What Spark's tasks have done, from the session's own records."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
@@ -29,6 +30,21 @@ def shuffled(spark):
     measure.bytes = _shuffled_bytes(spark) - before
 
 
+def _shuffle_files(spark):
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs():
+        for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def watch_shuffle_files(spark):
+    """Returns a function that tells how many bytes of the shuffles since this call lie on disk."""
+    before = _shuffle_files(spark)
+    return lambda: sum(size for path, size in _shuffle_files(spark).items() if path not in before)
+
+
 def record_results(monkeypatch, owner, name):
     """Record what a function returns in the returned list."""
     original, results = getattr(owner, name), []

@@ -10,7 +10,7 @@ import pytest
 
 from followgraph.learning import choose_k, communities, embeddings, follow_back, recommender, segments
 from followgraph.operators.events import is_follow
-from followgraph.plans import settings
+from followgraph.plans import scratch, settings
 from followgraph.queries import inputs, models
 from tests import brute_force
 from tests.builders import (
@@ -19,13 +19,14 @@ from tests.builders import (
     edge_table,
     event,
     event_table,
+    large_graph,
     mapping_of,
     messy_events,
     messy_graph,
     point_table,
 )
 from tests.failures import Interrupted
-from tests.measures import shuffled
+from tests.measures import shuffled, watch_shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -179,6 +180,24 @@ def test_embeddings_predict_held_out_links(spark, either_plan, circles):
     assert brute_force.area_under_roc(linked, unlinked) > 0.85
 
 
+def test_embeddings_of_a_large_graph_keep_only_a_slice_of_their_messages_on_disk(spark, monkeypatch):
+    edges, write, sizes = large_graph(spark, 5000), scratch.reliable_checkpoint, []
+    whole = mapping_of(embeddings.account_embeddings(edges, dimensions=16))
+    on_disk = watch_shuffle_files(spark)
+
+    def write_and_measure(rows):
+        written = write(rows)
+        sizes.append(on_disk())
+        return written
+
+    monkeypatch.setattr(scratch, "reliable_checkpoint", write_and_measure)
+    with settings.session_options(spark, {settings.ROWS_PER_KEY: "400"}), shuffled(spark) as total:
+        sliced = mapping_of(embeddings.account_embeddings(edges, dimensions=16))
+    assert max(sizes) < total.bytes / 3
+    assert sliced.keys() == whole.keys()
+    assert np.allclose([sliced[id_] for id_ in whole], list(whole.values()), rtol=0, atol=1e-6)
+
+
 def test_return_labels(spark, either_plan):
     follows = event_table(spark, messy_events(6)).where(is_follow()).distinct()
     labeled = follow_back.label_returns(follows).collect()
