@@ -162,6 +162,23 @@ def test_a_late_move_shuffles_little_even_if_nothing_is_broadcast(spark, monkeyp
     assert costs[-1] < costs[0] / 30
 
 
+def test_the_options_of_a_node_travel_as_narrow_rows(spark, monkeypatch):
+    start, costs = communities._Level.start, []
+
+    def only_start(level, singles):
+        with shuffled(spark) as cost:
+            start(level, singles)
+        costs.append(cost.bytes)
+        raise Interrupted
+
+    monkeypatch.setattr(communities._Level, "start", only_start)
+    monkeypatch.setattr(settings, "partitions_for", lambda spark, rows: 16)
+    edges = large_graph(spark, 20_000)
+    with settings.session_options(spark, SMALL_BROADCASTS), pytest.raises(Interrupted):
+        communities.follow_communities(edges)
+    assert costs[0] / edges.count() < 210
+
+
 def test_modularity_is_never_negative(spark):
     pairs = list(combinations(range(7), 2))
     found = mapping_of(communities.follow_communities(edge_table(spark, pairs), min_gain=1).drop("size"))
