@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.plans.skew import lookup
+from followgraph.plans.skew import likely_matches, lookup
 from followgraph.plans.snapshot import Snapshot
 
 BUCKETS = 16
@@ -19,8 +19,11 @@ def hash_bucket(*keys: str) -> Column:
 def rows_with_keys(stored: DataFrame, wanted: Snapshot, *keys: str) -> DataFrame:
     """The rows whose keys occur in ``wanted``, of a table that is partitioned by their :func:`hash_bucket`.
 
-    Only the partitions of those keys are read. They are shuffled only if the batch is too large to broadcast.
+    Only the partitions of those keys are read. If the batch is too large to broadcast, their likely matches are
+    shuffled, and otherwise nothing.
     """
     (buckets,) = wanted.frame.agg(F.collect_set(hash_bucket(*keys))).first()
     asked = wanted.derive(wanted.frame.select(*keys).distinct())
-    return lookup(stored.where(F.col("bucket").isin(buckets)).drop("bucket"), asked, *keys, how="left_semi")
+    rows = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
+    likely = rows if wanted.fits_broadcast else likely_matches(rows, wanted, *keys)
+    return lookup(likely, asked, *keys, how="left_semi", skew_of=rows)

@@ -20,6 +20,7 @@ from followgraph.streaming.totals import ClusterTotalStream, FollowerCountStream
 from followgraph.streaming.triangles import NewTriangleStream
 from tests.builders import (
     CLEAN_GRAPH,
+    SMALL_BROADCASTS,
     START,
     edge_table,
     event,
@@ -134,6 +135,16 @@ def test_a_batch_of_new_triangles_does_not_shuffle_the_stored_graph(spark, tmp_p
     assert second.bytes < first.bytes / 30
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_graph(spark, tmp_path):
+    job = NewTriangleStream(spark, str(tmp_path), large_graph(spark).union(spark.range(200).selectExpr("id", "7")))
+    with shuffled(spark) as first:
+        job.write_batch(job.prepare(event_table(spark, [event(0, 7, -1, 0)])), 0)
+    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as second:
+        job.write_batch(job.prepare(event_table(spark, [event(id_, -1, id_, 1) for id_ in range(10, 160)])), 1)
+    assert sorted(job.read().select("a", "b", "c").collect()) == [(-1, id_, 7) for id_ in range(10, 160)]
+    assert second.bytes < first.bytes / 15
+
+
 def test_a_late_follow_joins_two_sittings_into_a_spree(spark, tmp_path, monkeypatch):
     # Minutes from midnight, and who is followed. Exactly ten minutes is no gap yet.
     batches = [{-12: 1, -10: 2, 40: 1, 41: 1, 42: 2}, {10: 3, 11: 3, 12: 4, 13: 5, 24: 6}, {0: 7, 13: 5}]
