@@ -51,6 +51,13 @@ def large_graph(spark, accounts=100_000):
     return spark.range(2 * accounts).selectExpr("id div 2 AS src", f"pmod(xxhash64(id), {accounts}) AS dst")
 
 
+def ring_graph(spark, accounts=2000):
+    """Every account follows ten others, at the same distances around a ring, so a hundred paths start at it."""
+    return spark.range(10 * accounts).selectExpr(
+        "id div 10 AS src", f"(id div 10 + shiftleft(1, int(id % 10))) % {accounts} AS dst"
+    )
+
+
 def messy_graph(seed, accounts=30, edges=70):
     """A random graph with a hub on either side, many copies of one edge, self-loops, nulls and extreme ids."""
     draw = random.Random(seed)

@@ -41,6 +41,12 @@ def fixed_partitions(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """A task can group 5000 rows."""
+    monkeypatch.setattr(settings, "MAX_PARTITION_ROWS", 20_000)
+
+
 @pytest.fixture(params=["small_scale", "large_scale"])
 def either_plan(request):
     if request.param == "large_scale":

@@ -1,11 +1,14 @@
 """What Spark's tasks have done, from the session's own records."""
 
+import re
 from contextlib import contextmanager, suppress
 from pathlib import Path
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from tests.builders import plan_of
+
 # With these, Spark neither merges small partitions nor splits large ones.
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -16,6 +19,11 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
+def sized_partitions(frame):
+    """The numbers of partitions of those shuffles in a plan that don't leave it to the session."""
+    return [int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(frame))]
+
+
 def _shuffled_bytes(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()

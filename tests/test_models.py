@@ -24,9 +24,10 @@ from tests.builders import (
     messy_events,
     messy_graph,
     point_table,
+    ring_graph,
 )
 from tests.failures import Interrupted
-from tests.measures import shuffled, watch_shuffle_files
+from tests.measures import record_results, shuffled, sized_partitions, watch_shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -275,3 +276,9 @@ def test_recommendations_beat_the_most_followed_accounts(spark, data_dir):
         for dst in islice((id_ for id_ in popular if id_ != src and id_ not in followed), 10)
     )
     assert models.follow_recommender(spark, data_dir).where("hit").count() > 1.2 * baseline
+
+
+def test_candidates_are_grouped_in_as_many_tasks_as_their_paths_need(spark, monkeypatch, small_tasks):
+    candidates = record_results(monkeypatch, recommender, "_candidate_pairs")
+    assert recommender.recommend_follows(ring_graph(spark, 1000)).count() == 10_000
+    assert max(sized_partitions(candidates[0]), default=0) >= 20

@@ -8,10 +8,12 @@ import pytest
 
 from followgraph.operators import paths, triangles
 from followgraph.operators.edges import BUNDLE_SIZE
+from followgraph.plans import settings
+from followgraph.plans.snapshot import store
 from followgraph.queries.inputs import stored_edges
 from tests import brute_force
 from tests.builders import CLEAN_GRAPH, edge_table, messy_graph, rows_of
-from tests.measures import shuffled
+from tests.measures import largest_share, shuffled
 
 # Edges, then their numbers of paths, of open paths, and of triangles under each rule.
 CASES = {
@@ -84,3 +86,11 @@ def test_estimate_shuffles_a_fraction_of_what_the_exact_count_does(spark, data_r
         estimate = triangles.estimate_triangle_count(edges).first().triangles
     assert estimate == pytest.approx(exact, rel=0.05)
     assert roughly.bytes < exactly.bytes / 3
+
+
+def test_the_paths_of_an_account_that_follows_one_hub_are_spread(spark):
+    follows = store(edge_table(spark, [(0, 1), *((1, id_) for id_ in range(2, 2002))]))
+    with settings.session_options(spark, {settings.ROWS_PER_KEY: "50"}):
+        dealt = paths.deal_by_start(paths.join_on_middle(follows.frame), follows)
+    assert rows_of(dealt.drop("lot")) == Counter((0, 1, id_) for id_ in range(2, 2002))
+    assert largest_share(dealt) < 0.5
