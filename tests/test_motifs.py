@@ -12,8 +12,8 @@ from followgraph.plans import settings
 from followgraph.plans.snapshot import store
 from followgraph.queries.inputs import stored_edges
 from tests import brute_force
-from tests.builders import CLEAN_GRAPH, edge_table, messy_graph, rows_of
-from tests.measures import largest_share, shuffled
+from tests.builders import CLEAN_GRAPH, edge_table, messy_graph, ring_graph, rows_of
+from tests.measures import largest_share, shuffled, sized_partitions
 
 # Edges, then their numbers of paths, of open paths, and of triangles under each rule.
 CASES = {
@@ -94,3 +94,11 @@ def test_the_paths_of_an_account_that_follows_one_hub_are_spread(spark):
         dealt = paths.deal_by_start(paths.join_on_middle(follows.frame), follows)
     assert rows_of(dealt.drop("lot")) == Counter((0, 1, id_) for id_ in range(2, 2002))
     assert largest_share(dealt) < 0.5
+
+
+def test_suggestions_are_grouped_in_as_many_tasks_as_their_paths_need(spark, small_tasks):
+    suggested = paths.follow_suggestions(ring_graph(spark))
+    assert max(sized_partitions(suggested), default=0) >= 30
+    steps = list(enumerate([3, 5, 6, 9, 10], 1))
+    expected = Counter((id_, place, id_ + step, 2) for id_ in range(900) for place, step in steps)
+    assert rows_of(suggested.where("id < 900")) == expected
