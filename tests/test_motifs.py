@@ -102,3 +102,9 @@ def test_suggestions_are_grouped_in_as_many_tasks_as_their_paths_need(spark, sma
     steps = list(enumerate([3, 5, 6, 9, 10], 1))
     expected = Counter((id_, place, id_ + step, 2) for id_ in range(900) for place, step in steps)
     assert rows_of(suggested.where("id < 900")) == expected
+
+
+def test_audiences_are_counted_in_as_many_tasks_as_their_paths_need(spark, small_tasks):
+    audiences = paths.two_hop_audience(ring_graph(spark))
+    assert max(sized_partitions(audiences), default=0) >= 30
+    assert rows_of(audiences) == Counter((id_, 10, 46, 56) for id_ in range(2000))
