@@ -112,6 +112,13 @@ def test_segments_are_stable_and_explain_most_variance(spark, data_dir):
     assert ((positions - means[labels]) ** 2).sum() <= 0.4 * ((positions - positions.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_count_their_degrees_in_tasks_of_bounded_size(spark, monkeypatch, small_tasks):
+    counted = record_results(monkeypatch, segments, "account_degrees")
+    found = segments.account_segments(ring_graph(spark, 20_000))
+    assert max(sized_partitions(counted[0]), default=0) >= 25
+    assert mapping_of(found) == dict.fromkeys(range(20_000), (10, 10, 0, 0))
+
+
 def test_few_positions_each_get_a_segment(spark):
     found = mapping_of(segments.account_segments(edge_table(spark, [(1, 2), (1, 2), (3, 2), (4, 5), (5, 4), (6, 6)])))
     assert sorted(found) == [1, 2, 3, 4, 5]
