@@ -202,6 +202,16 @@ def test_periods_ignore_the_order_and_repetition_of_batches(spark, tmp_path, mon
     assert rows_of(table.as_of(moment)) == Counter(brute_force.apply_events(pairs, until_then).keys())
 
 
+def test_a_large_batch_of_periods_shuffles_only_its_own_pairs(spark, tmp_path):
+    table = FollowPeriodTable(spark, str(tmp_path))
+    with shuffled(spark) as whole:
+        table.create(spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst"))
+    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as batch:
+        table.apply(event_table(spark, [event(id_, id_, id_ + 1, 1, "unfollow") for id_ in range(150)]))
+    assert mapping_of(table.read().where("valid_to IS NOT NULL")["src", "dst"]) == {id_: id_ + 1 for id_ in range(150)}
+    assert batch.bytes < whole.bytes / 30
+
+
 def test_numbers_of_accounts_last(spark, tmp_path):
     dictionary = AccountDictionary(spark, str(tmp_path))
     for pairs in ([(9, 5), (None, 1)], [(5, -3), (0, 7)], [(5, -3), (0, 7)]):
