@@ -108,3 +108,9 @@ def test_audiences_are_counted_in_as_many_tasks_as_their_paths_need(spark, small
     audiences = paths.two_hop_audience(ring_graph(spark))
     assert max(sized_partitions(audiences), default=0) >= 30
     assert rows_of(audiences) == Counter((id_, 10, 46, 56) for id_ in range(2000))
+
+
+def test_the_load_groups_its_pairs_in_tasks_of_bounded_size(spark, small_tasks):
+    load = paths.two_hop_load(ring_graph(spark, 20_000))
+    assert max(sized_partitions(load), default=0) >= 25
+    assert rows_of(load) == Counter((id_, 10, 10, 100, 100) for id_ in range(20_000))
