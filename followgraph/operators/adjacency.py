@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.operators.edges import complete_edges, edge_bundles, edge_copies, simple_edges
-from followgraph.plans.skew import HotKeys, number_within
+from followgraph.operators.edges import complete_edges, edge_bundles, edge_copies
+from followgraph.plans import settings
+from followgraph.plans.skew import HotKeys, aggregate_rare_keys, number_within
 
 # A list is taken apart this many characters at a time.
 CHUNK_CHARS = 2**16
@@ -74,7 +75,10 @@ def listed_edges(lists: DataFrame) -> DataFrame:
 
 def follower_pages(edges: DataFrame, page_size: int = 1000) -> DataFrame:
     """``(id, page, size, followers)``: each account's distinct followers, ascending, in pages numbered from 1."""
-    numbered = number_within(simple_edges(edges), HotKeys(complete_edges(edges), "dst"), "src")
+    follows = aggregate_rare_keys(edges.where("src <> dst"), "src", "dst", copies="count(1)").drop("copies")
+    hubs = HotKeys(complete_edges(edges), "dst")
+    partitions = settings.grouping_partitions(edges.sparkSession, hubs.estimated_rows)
+    numbered = number_within(follows, hubs, "src", partitions)
     return numbered.groupBy(F.col("dst").alias("id"), F.expr(f"int((position - 1) div {page_size} + 1) AS page")).agg(
         F.count("*").cast("int").alias("size"), _ascending_ids("src").alias("followers")
     )
