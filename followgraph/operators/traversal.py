@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from followgraph.operators.edges import complete_edges, edge_ends, simple_edges
 from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
 from followgraph.plans.pruning import settle
-from followgraph.plans.skew import attach_to_ends, join_many, lookup
+from followgraph.plans.skew import attach_to_ends, join_many, likely_matches, lookup
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 from followgraph.sources.tables import small_table
 from followgraph.sources.text import ACTIVE, MAX_DIST, UNVISITED, VISITED
@@ -97,19 +97,25 @@ def shortest_path_routes(edges: DataFrame, source: int = 1) -> DataFrame:
 
     The parent is the lowest id that is one hop nearer, and ``route`` is the comma-joined chain of parents. Routes
     are built by doubling: each step puts in front of a partial route that of its ``anchor``, the account before it.
+    Finished routes stay where they are stored, and only those of anchors are fetched.
     """
     root = first_state(start_at(edges.sparkSession, source)).selectExpr("*", "bigint(NULL) AS parent")
     with cached_graph(complete_edges(edges)) as graph:
         tree = settle(graph, root, _grow_tree, unfinished_edges, **SEARCH_METRICS)
     last_steps = tree.frame.selectExpr("id", "dist", "parent", "string(id) AS route", "parent AS anchor")
     routes = store_instead(tree, last_steps, unfinished="count(anchor)")
+    finished = routes.frame.where("anchor IS NULL")
     while routes.metrics["unfinished"]:
-        before = routes.select("id AS anchor", "route AS route_before", "anchor AS anchor_before")
-        longer = lookup(routes.frame, before, "anchor", how="left").selectExpr(
+        growing = routes.where("anchor IS NOT NULL")
+        known = finished.union(growing.frame)
+        fronts = known.selectExpr("id AS anchor", "route AS route_before", "anchor AS anchor_before")
+        before = store(likely_matches(fronts, growing, "anchor"))
+        longer = lookup(growing.frame, before, "anchor").selectExpr(
             "id", "dist", "parent", "concat_ws(',', route_before, route) AS route", "anchor_before AS anchor"
         )
-        routes = store_instead(routes, longer, unfinished="count(anchor)")
-    return routes.frame.drop("anchor")
+        routes = store_instead(before, longer, unfinished="count(anchor)")
+        finished = finished.union(routes.frame.where("anchor IS NULL"))
+    return finished.drop("anchor")
 
 
 def ego_networks(edges: DataFrame, sources: DataFrame, hops: int = 2) -> DataFrame:

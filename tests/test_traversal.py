@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.builders import (
     CLEAN_GRAPH,
     LEAST_ID,
+    SMALL_BROADCASTS,
     chain,
     edge_lines,
     edge_table,
@@ -23,6 +24,7 @@ from tests.builders import (
     written_lines,
 )
 from tests.failures import Interrupted, count_calls
+from tests.measures import shuffled
 
 UNREACHED = dict.fromkeys(range(1, 8))
 
@@ -37,6 +39,15 @@ def test_bfs_state(spark):
     assert mapping_of(traversal.bfs_state(edge_table(spark, CLEAN_GRAPH), hops=2)) == expected
 
 
+def test_finished_routes_are_not_shuffled_again(spark):
+    pairs = [(0, id_) for id_ in range(100, 20_100)] + chain(range(9))
+    with settings.session_options(spark, SMALL_BROADCASTS), shuffled(spark) as cost:
+        routes = mapping_of(traversal.shortest_path_routes(edge_table(spark, pairs), source=0).select("id", "route"))
+    expected = {id_: ",".join(map(str, range(id_ + 1))) for id_ in range(9)}
+    assert routes == expected | {id_: f"0,{id_}" for id_ in range(100, 20_100)}
+    assert cost.bytes / len(pairs) < 30
+
+
 def test_routes_along_a_long_chain(spark):
     routes = mapping_of(traversal.shortest_path_routes(edge_table(spark, chain([*range(40), 0])), source=0))
     assert routes == {id_: (id_, id_ - 1 if id_ else None, ",".join(map(str, range(id_ + 1)))) for id_ in range(40)}
