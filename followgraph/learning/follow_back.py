@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from followgraph.functions.times import DAY_MICROS, micros_between, utc_day
 from followgraph.operators.degrees import account_degrees
 from followgraph.operators.events import is_follow
-from followgraph.plans.skew import attach_to_ends, lookup
+from followgraph.plans.skew import attach_to_ends, likely_matches, lookup
 from followgraph.plans.snapshot import store
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,8 @@ def describe_follows(edges: DataFrame, events: DataFrame) -> DataFrame:
     )
     if follows.fits_broadcast:
         opposite = opposite.join(follows.join_side(), ["src", "dst"], "left_semi")
+    else:
+        opposite = likely_matches(opposite, follows, "src", "dst")
     history = opposite.groupBy("src", "dst").agg(
         F.min("event_time").alias("back_since"), F.expr("max(event_time IS NULL) AS back_stored")
     )

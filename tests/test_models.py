@@ -239,6 +239,17 @@ def test_follow_back_scores_rank_and_are_calibrated_on_later_events(spark, data_
     assert np.mean(list(scores.values())) == pytest.approx(len(positive) / len(scores), abs=0.03)
 
 
+def test_a_large_log_keeps_the_history_of_its_own_pairs_only(spark, monkeypatch):
+    edges = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    events = event_table(spark, [event(id_, id_ + 1 + id_ % 2, id_, 1) for id_ in range(200)])
+    stored = record_results(monkeypatch, follow_back, "store")
+    with settings.session_options(spark, SMALL_BROADCASTS):
+        found = mapping_of(follow_back.describe_follows(edges, events).select("event_id", "already_followed_back"))
+    assert found == {id_: 1 - id_ % 2 for id_ in range(200)}
+    [history] = (table for table in stored if "back_since" in table.frame.columns)
+    assert history.rows < 1000
+
+
 def test_later_events_change_no_score(spark):
     events, edges = messy_events(7, count=400), edge_table(spark, messy_graph(7))
 
