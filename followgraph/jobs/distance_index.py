@@ -8,21 +8,24 @@ them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.functions.bits import WORD_BITS, bit_mask
-from followgraph.functions.named import named
+from followgraph.blocks.landmarks import describe_accounts
+from followgraph.functions.bits import WORD_BITS
 from followgraph.operators.degrees import edge_counts
-from followgraph.operators.edges import both_ways, complete_edges, simple_edges
-from followgraph.operators.multi_source import IN, OUT, distances_from_each
-from followgraph.plans.skew import HotKeys, attach_to_ends, join_many, lookup
+from followgraph.operators.edges import both_ways, complete_edges
+from followgraph.plans import settings
+from followgraph.plans.skew import HotKeys, aggregate_rare_keys, join_many
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 from followgraph.sources import files
 from followgraph.sources.sinks import write_table
 from followgraph.sources.tables import read_edge_table, small_table
 
 LANDMARKS = 32
+_SEARCHED = ("src", "dst", "dist", "turned")
 
 # A label lists, for each distance, the landmarks at it as bits.
 _THROUGH_LANDMARKS = """array_min(flatten(transform(
@@ -30,42 +33,30 @@ _THROUGH_LANDMARKS = """array_min(flatten(transform(
 )))"""
 
 
-def _labels(edges: DataFrame, landmarks: list[int]) -> DataFrame:
-    """``(id, leaving, arriving)``: each account's distances to the landmarks, and from them."""
-    rows = [(landmark, bit_mask([number])) for number, landmark in enumerate(landmarks)]
-    bits = small_table(edges.sparkSession, rows, "source bigint, bit bigint")
-    found = distances_from_each(edges, bits.selectExpr("source AS id"), both_directions=True)
-    rings = found.join(F.broadcast(bits), "source").groupBy("id", "direction", "dist").agg(*named(bits="bit_or(bit)"))
-    label = "collect_list(struct(dist, bits)) FILTER (WHERE direction = '{}')"
-    return rings.groupBy("id").agg(*named(leaving=label.format(IN), arriving=label.format(OUT)))
-
-
-def _search_costs(edges: DataFrame) -> DataFrame:
-    """``(id, paths_out, paths_in)``: the paths of one or two edges that start at each account, and that end there."""
-    degrees = attach_to_ends(edges, store(edge_counts(edges)))
-    ends = degrees.selectExpr("stack(2, src, 1 + dst_out_edges, 0L, dst, 0L, 1 + src_in_edges) AS (id, out, `in`)")
-    return ends.groupBy("id").agg(*named(paths_out="sum(out)", paths_in="sum(`in`)"))
-
-
 def _short_paths(edges: DataFrame, pairs: Snapshot, hops: int) -> DataFrame:
     """``(src, dst, dist)`` for the pairs that a path of at most ``hops`` edges joins, if it beats their ``dist``.
 
     Each pair is searched from its cheaper end, and the last edge is only looked up, never followed.
     """
-    steps, pair = both_ways(edges).toDF("here", "next", "turned"), ["src", "dst"]
-    closing = steps.withColumnRenamed("next", "goal")
-    ends = "if(turned, dst, src) AS here", "if(turned, src, dst) AS goal"
-    frontier, found = store(pairs.frame.where("turned IS NOT NULL").selectExpr("*", *ends)), pairs.frame.limit(0)
+    steps, gaps, stored = both_ways(edges).toDF("here", "next", "turned"), [], []
+    frontier = pairs.frame.where("turned IS NOT NULL").selectExpr(*_SEARCHED, "if(turned, dst, src) AS here")
     for length in range(1, hops + 1):
-        closed = frontier.frame.join(closing, closing.columns, "left_semi").select(pair).distinct()
-        met = store(closed.withColumn("dist", F.lit(length)))
-        found = met.frame.union(found.select(*pair, "dist"))
+        # The edge that would close the path names one end of the pair, so only the other travels with it.
+        missing = "if(turned, src, here) AS tail", "if(turned, here, dst) AS head", "if(turned, dst, src) AS start"
+        gaps.append(frontier.selectExpr(*missing, f"if(turned, -{length}, {length}) AS signed_dist"))
         if length < hops:
-            hopeful = frontier.frame.where(f"dist IS NULL OR dist > {length + 1}")
-            walked = join_many(lookup(hopeful, met, *pair, how="left_anti"), steps, "here", "turned")
-            frontier = store_instead(frontier, walked.drop("here").withColumnRenamed("next", "here").distinct())
-    frontier.discard()
-    return found
+            walked = join_many(frontier.where(f"dist IS NULL OR dist > {length + 1}"), steps, "here", "turned")
+            frontier = walked.where("next NOT IN (src, dst)").selectExpr(*_SEARCHED, "next AS here")
+        if length + 1 < hops:
+            stored.append(store(frontier.distinct() if length > 1 else frontier))
+            frontier = stored[-1].frame
+    closing = edges.toDF("tail", "head").hint("shuffle_hash")
+    closed = reduce(DataFrame.union, gaps).join(closing, closing.columns, "left_semi")
+    ends = "if(signed_dist < 0, tail, start) AS src", "if(signed_dist < 0, start, head) AS dst"
+    found = store(closed.selectExpr(*ends, "abs(signed_dist) AS dist").distinct())
+    for snapshot in stored:
+        snapshot.discard()
+    return found.frame
 
 
 class DistanceIndex:
@@ -80,13 +71,15 @@ class DistanceIndex:
         if not 0 <= landmarks <= WORD_BITS:
             raise ValueError(f"landmarks must be from 0 to {WORD_BITS}, not {landmarks}")
         files.require_absent(self._spark, self._folder)
-        graph = store(simple_edges(edges))
+        graph = store(aggregate_rare_keys(edges.where("src <> dst"), "src", "dst", copies="count(1)").drop("copies"))
         busiest = edge_counts(graph.frame).orderBy(F.expr("(in_edges + 1D) * (out_edges + 1)").desc(), "id")
         chosen = [row.id for row in busiest.limit(landmarks).collect()]
         avoiding = graph.frame.where(~F.col("src").isin(chosen) & ~F.col("dst").isin(chosen))
-        costs = _search_costs(write_table(avoiding, f"{self._folder}/edges"))
-        accounts = write_table(_labels(graph.frame, chosen).join(costs, "id", "full"), f"{self._folder}/accounts")
+        write_table(avoiding, f"{self._folder}/edges")
+        described = describe_accounts(graph.frame, chosen)
+        accounts = write_table(described.frame, f"{self._folder}/accounts")
         graph.discard()
+        described.discard()
         return accounts
 
     def distances(self, pairs: DataFrame, exact_hops: int = 3) -> DataFrame:
@@ -105,9 +98,13 @@ class DistanceIndex:
         bound = f"if(src = dst, 0, {_THROUGH_LANDMARKS}) AS dist"
         # Null if one end has no edge that avoids the landmarks, so that there is nothing to search.
         turned = "nullif(paths_in, 0) < nullif(paths_out, 0) AS turned"
-        bounded = store_instead(asked, labelled.selectExpr("src", "dst", bound, turned))
-        shorter = _short_paths(read_edge_table(self._spark, f"{self._folder}/edges"), bounded, exact_hops)
-        return shorter.union(bounded.frame.drop("turned")).groupBy("src", "dst").agg(F.min("dist").alias("dist"))
+        searched = labelled.selectExpr("src", "dst", bound, turned, "least(paths_in, paths_out) AS paths")
+        bounded = store_instead(asked, searched, paths="coalesce(sum(if(turned IS NULL, 0, paths)), 0)")
+        edges = read_edge_table(self._spark, f"{self._folder}/edges")
+        with settings.bounded_tasks(self._spark, 2 * edges.count() + bounded.metrics["paths"]):
+            shorter = _short_paths(edges, bounded, exact_hops)
+        known = shorter.union(bounded.frame.select("src", "dst", "dist"))
+        return known.groupBy("src", "dst").agg(F.min("dist").alias("dist"))
 
 
 def index_distances(spark: SparkSession, edge_table: str, index_dir: str, landmarks: int = LANDMARKS) -> DataFrame:
