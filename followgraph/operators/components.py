@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from followgraph.blocks.graph import is_large
+from followgraph.blocks.pivot import search_from_pivot
 from followgraph.functions.draws import seeded_hash
 from followgraph.operators.degrees import edge_counts
 from followgraph.operators.edges import both_ways, complete_edges, links
 from followgraph.plans.propagation import CachedGraph, cached_graph, keep_least, merge_messages
 from followgraph.plans.pruning import settle
-from followgraph.plans.skew import attach_to_ends, lookup
+from followgraph.plans.skew import attach_to_ends, likely_matches, lookup
 from followgraph.plans.snapshot import Snapshot, store, store_instead
 
 
@@ -91,6 +93,11 @@ def _least_relatives(edges: DataFrame, pivot_only: bool) -> tuple[Snapshot, Snap
     A priority is a hash of the id, which no other id shares. Accounts that lack incoming or outgoing edges are on
     no cycle and get none. With ``pivot_only``, only the best connected account has one.
     """
+    if pivot_only and is_large(edges):
+        pivot, found = search_from_pivot(edges)
+        ways = {"ancestor": "reached", "descendant": "reaching"}
+        priorities = (f"if({way}, xxhash64({pivot}L), NULL) AS {kind}" for kind, way in ways.items())
+        return found.select("id"), found.where("through OR reached OR reaching").select("id", *priorities)
     with cached_graph(both_ways(edges)) as graph:
         accounts = graph.save(edge_counts(edges), pivot="max_by(id, double(in_edges) * out_edges)")
         through = accounts.where("in_edges > 0 AND out_edges > 0")
@@ -102,8 +109,17 @@ def _least_relatives(edges: DataFrame, pivot_only: bool) -> tuple[Snapshot, Snap
     return accounts.select("id"), relatives.select("id", "ancestor", "descendant")
 
 
-def _strong_labels(edges: DataFrame) -> DataFrame:
-    """``(id, label)``, with equal labels for the accounts that reach each other.
+def _likely_at(edges: DataFrame, accounts: Snapshot, *ends: str) -> DataFrame:
+    """Leave out most edges whose given ends aren't among ``accounts (id)``, if a join would shuffle them."""
+    if accounts.fits_broadcast:
+        return edges
+    for end in ends:
+        edges = likely_matches(edges, accounts.select(f"id AS {end}"), end)
+    return edges
+
+
+def _strong_labels(edges: DataFrame) -> tuple[DataFrame, Row]:
+    """``(id, label)``, with equal labels for the accounts that reach each other, and the pivot's ``(label, leaks)``.
 
     An account whose least ancestor is also its least descendant is in that account's component, and an edge whose
     ends disagree on either lies on no cycle. Each pass settles the former and removes the latter, which splits the
@@ -117,16 +133,20 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
         accounts, relatives = _least_relatives(remaining, pivot_only=kept is None)
         if kept is None:
             settled = settled.union(accounts.frame.selectExpr("id", "NULL"))
+            leaks = "count_if(ancestor IS NOT NULL AND descendant IS NULL) > 0 AS leaks"
+            pivot = relatives.frame.selectExpr("max(ancestor) AS label", leaks).first()
         else:
             accounts.discard()
         settled = settled.union(relatives.frame.where("ancestor = descendant").select("id", "ancestor"))
-        undecided = relatives.where("(ancestor = descendant) IS NOT true")
-        agreeing = attach_to_ends(remaining, undecided, may_drop_repeats=True).where(
+        undecided = store(relatives.frame.where("(ancestor = descendant) IS NOT true"))
+        likely = _likely_at(remaining, undecided, "src", "dst")
+        agreeing = attach_to_ends(likely, undecided, may_drop_repeats=True).where(
             "src_ancestor <=> dst_ancestor AND src_descendant <=> dst_descendant"
         )
         kept = store_instead(kept, agreeing.select("src", "dst"))
+        undecided.discard()
     kept.discard()
-    return settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label"))
+    return settled.groupBy("id").agg(F.coalesce(F.max("label"), F.xxhash64("id")).alias("label")), pivot
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -134,16 +154,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its lowest id, and is ``closed`` if no edge leaves it.
     """
-    edges = complete_edges(edges)
-    labels = store(_strong_labels(edges))
-    leaving = attach_to_ends(edges, labels, may_drop_repeats=True).where("src_label <> dst_label")
+    edges = complete_edges(edges).selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
+    labelled, pivot = _strong_labels(edges)
+    labels, with_pivot = store(labelled), F.col("label").eqNullSafe(pivot.label)
+    # The search has told whether an edge leaves the pivot's component, so only the other accounts' edges are joined.
+    others = store(labels.frame.where(~with_pivot))
+    described = attach_to_ends(_likely_at(edges, others, "src"), others, "left", may_drop_repeats=True)
+    leaving = described.where("src_label IS NOT NULL AND src_label IS DISTINCT FROM dst_label")
     # Each leaving edge adds a row without an id to its component.
+    closed = F.when(with_pivot, not pivot.leaks).otherwise(F.expr("count(id) = count(1)"))
     groups = (
         labels.frame.union(leaving.selectExpr("NULL", "src_label"))
         .groupBy("label")
-        .agg(F.min("id").alias("component"), F.count("id").alias("size"), F.expr("count(id) = count(1) AS closed"))
+        .agg(F.min("id").alias("component"), F.count("id").alias("size"), closed.alias("closed"))
     )
-    return lookup(labels.frame, store(groups), "label").select("id", "component", "size", "closed")
+    return lookup(labels.frame, store_instead(others, groups), "label").select("id", "component", "size", "closed")
 
 
 def _peel(k: int, graph: CachedGraph, state: DataFrame) -> DataFrame:
