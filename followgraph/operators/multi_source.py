@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from followgraph.blocks.graph import block_graph
+from followgraph.blocks.sweeps import farthest
 from followgraph.functions.bits import WORD_BITS, bit_mask
 from followgraph.operators.edges import both_ways, complete_edges
 from followgraph.plans.propagation import STEPS_PER_CHECKPOINT, CachedGraph, cached_graph, merge_messages
 from followgraph.plans.pruning import ShrinkingGraph
-from followgraph.plans.scratch import scratch_scope
 from followgraph.plans.skew import lookup
 from followgraph.plans.snapshot import Snapshot, store
 from followgraph.sources.tables import small_table
@@ -165,12 +166,6 @@ def hop_histogram(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return counts.withColumn("reached", F.sum("accounts").over(nearer))
 
 
-def _farthest(graph: CachedGraph, searches: Sequence[Search]) -> tuple[int, int, str]:
-    """The greatest distance that any of the searches finds, with the account at it and the search's direction."""
-    found = _SharedSearches(graph, searches).run().select("dist", "id", "direction")
-    return tuple(found.orderBy(found.columns, ascending=False).first())
-
-
 def diameter_estimate(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(src, dst, dist)``: two accounts whose exact distance bounds the diameter from below; no row without edges.
 
@@ -182,10 +177,9 @@ def diameter_estimate(edges: DataFrame, sources: DataFrame) -> DataFrame:
     if lowest is None:
         return small_table(spark, [], schema)
     seeds = sources.select("id").union(small_table(spark, [(lowest,)], "id bigint"))
-    with scratch_scope(spark), cached_graph(both_ways(edges)) as graph:
-        sweeps = ([Search(source, direction) for source in page for direction in (OUT, IN)] for page in _pages(seeds))
-        dist, far, direction = max(_farthest(graph, searches) for searches in sweeps)
+    with block_graph(complete_edges(edges), distinct=True) as graph:
+        dist, far, forward = max(farthest(graph, page, forward=True, backward=True) for page in _pages(seeds))
         if dist == 0:
             return small_table(spark, [(lowest, lowest, 0)], schema)
-        dist, other, _ = _farthest(graph, [Search(far, IN if direction == OUT else OUT)])
-    return small_table(spark, [(other, far, dist) if direction == OUT else (far, other, dist)], schema)
+        dist, other, _ = farthest(graph, [far], forward=not forward, backward=forward)
+    return small_table(spark, [(other, far, dist) if forward else (far, other, dist)], schema)
