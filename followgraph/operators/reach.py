@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.bits import WORD_BITS, bit_mask
-from followgraph.functions.constants import double_literal, loop_constant
+from followgraph.blocks.graph import Block, BlockGraph, block_graph
+from followgraph.blocks.hop_counts import weighted_reach
+from followgraph.functions.bits import WORD_BITS
 from followgraph.functions.draws import uniform_draw
-from followgraph.operators.edges import reversed_edges, simple_edges, vertices
-from followgraph.plans.propagation import cached_graph, merge_messages
-from followgraph.plans.snapshot import store
+from followgraph.operators.edges import reversed_edges
+from followgraph.plans.propagation import cached_graph
+from followgraph.plans.scratch import scratch_scope
 from followgraph.sources.tables import small_table
 
 LEAST_PER_STRATUM = 16
@@ -39,27 +40,27 @@ def approximate_reach(edges: DataFrame, hops: int = 3, precision: int = 10) -> D
         return backward.advance(sketches.select("id", reach.alias("reach"))).frame
 
 
-def _strata(follows: DataFrame, max_hops: int) -> DataFrame:
+def _strata(graph: BlockGraph, max_hops: int) -> DataFrame:
     """``(id, importance, stratum)``: an account's summed shares of all walks of each length, and its magnitude.
 
     Walks are cheap to count, and they single out the few accounts that reach far more than the others.
     """
-    with cached_graph(reversed_edges(follows)) as backward:
-        first = vertices(backward.edges).selectExpr("id", "0D AS importance", "1D AS walks")
-        state = backward.advance(first, total="coalesce(sum(walks), 1)")
-        accounts, hops = state.rows, 0
-        while True:
-            share = f"walks / {loop_constant(state.metrics['total'], 'id')}"
-            scored = state.frame.selectExpr("id", f"importance + {share} AS importance")
-            if hops == max_hops or state.metrics["total"] >= accounts * accounts / 2:
-                return scored.selectExpr("*", "int(floor(log2(importance))) AS stratum")
-            longer = merge_messages(
-                scored,
-                backward.gather(state.frame, onward="sum(walks)"),
-                importance="max(importance)",
-                walks=f"least(1 + nvl(max(onward), 0), {accounts})",
-            )
-            state, hops = backward.advance(longer, total="sum(walks)"), hops + 1
+    state = graph.start(lambda ids: {"importance": 0.0, "walks": np.ones(len(ids))})
+    accounts = total = graph.accounts
+    for _ in range(max_hops):
+        if total >= accounts * accounts / 2:
+            break
+
+        def lengthen(block: Block, onward: np.ndarray, total: float = total) -> Block:
+            walks = np.minimum(np.ones_like(block["walks"]) + onward, accounts)
+            return {"importance": block["importance"] + block["walks"] / total, "walks": walks}
+
+        state = graph.step(state, lengthen, backward=lambda block: block["walks"])
+        total = sum(graph.save(state, lambda block: block["walks"].sum()))
+    scored = graph.store(
+        [state], "id bigint, importance double", lambda ids, block: [ids, block["importance"] + block["walks"] / total]
+    )
+    return scored.frame.selectExpr("*", "int(floor(log2(importance))) AS stratum")
 
 
 def _weighted_sample(accounts: DataFrame, size: int, seed: int) -> list[tuple[int, float]]:
@@ -73,35 +74,13 @@ def _weighted_sample(accounts: DataFrame, size: int, seed: int) -> list[tuple[in
     return [(row.id, members[row.stratum] / taken[row.stratum]) for row in drawn]
 
 
-def _weighted_bit_count(words: Sequence[str], weights: Sequence[float]) -> str:
-    """SQL for the total weight of the bits that are set in the columns ``words``, given each bit's weight."""
-    alike = defaultdict(list)
-    for lane, weight in enumerate(weights):
-        alike[words[lane // WORD_BITS], weight].append(lane)
-    terms = ["0D"]
-    for (word, weight), lanes in alike.items():
-        terms.append(f"bit_count({word} & {bit_mask(lanes)}L) * {double_literal(weight)}")
-    return " + ".join(terms)
-
-
 def approximate_hop_plot(edges: DataFrame, max_hops: int = 10, sample_size: int = 900, seed: int = 42) -> DataFrame:
     """``(hops, pairs)``: about how many ordered pairs of accounts lie within each number of hops, self-pairs included.
 
     Exact searches run over the whole graph from a stratified sample of accounts. Each search is one bit, so an
     account carries about 130 bytes, an eighth of what a counting sketch of similar accuracy would need.
     """
-    spark, follows = edges.sparkSession, store(simple_edges(edges)).frame
-    sample = _weighted_sample(_strata(follows, max_hops), sample_size, seed)
-    words = [f"word_{number}" for number in range(len(sample) // WORD_BITS + 1)]
-    pairs = f"coalesce(sum({_weighted_bit_count(words, [weight for _, weight in sample])}), 0)"
-
-    lanes = [(id_, lane // WORD_BITS, bit_mask([lane])) for lane, (id_, _) in enumerate(sample)]
-    bits = (f"if(word = {number}, bit, 0) AS {word}" for number, word in enumerate(words))
-    reached = small_table(spark, lanes, "id bigint, word int, bit bigint").selectExpr("id", *bits)
-    plot, united = [(0, 0.0)], {word: f"bit_or({word})" for word in words}
-    with cached_graph(follows, load=len(words) // 2 + 1) as graph:
-        for hops in range(1, max_hops + 1):
-            state = graph.advance(merge_messages(reached, graph.gather(reached, **united), **united), pairs=pairs)
-            reached = state.frame
-            plot.append((hops, max(plot[-1][1], state.metrics["pairs"])))
-    return small_table(spark, plot[1:], "hops int, pairs double")
+    spark, load = edges.sparkSession, sample_size // (4 * WORD_BITS) + 1
+    with scratch_scope(spark), block_graph(edges.where("src <> dst"), distinct=True, load=load) as graph:
+        pairs = weighted_reach(graph, _weighted_sample(_strata(graph, max_hops), sample_size, seed), max_hops)
+    return small_table(spark, enumerate(pairs, 1), "hops int, pairs double")
