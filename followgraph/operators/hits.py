@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
 
-from followgraph.functions.constants import double_literal, loop_constant
-from followgraph.operators.edges import reversed_edges, simple_edges
-from followgraph.plans.propagation import cached_graph, merge_messages
-from followgraph.plans.snapshot import store
+import numpy as np
+from pyspark.sql import DataFrame
 
-SCORES = ("hub", "authority")
+from followgraph.blocks.graph import block_graph
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -21,18 +19,23 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("iterations must be positive")
-    follows = store(simple_edges(edges))
-    with cached_graph(follows.frame) as forward, cached_graph(reversed_edges(follows.frame)) as backward:
-        hubs = forward.edges.selectExpr("src AS id").distinct().selectExpr("id", "1D AS hub")
+    with block_graph(edges.where("src <> dst"), distinct=True) as graph:
+        state, hubs = graph.start(lambda ids: {"hub": np.ones(len(ids))}), 1.0
         for _ in range(iterations):
-            authorities = forward.hold(forward.gather(hubs, authority="sum(hub)"))
-            both = merge_messages(
-                authorities,
-                backward.gather(authorities, hub="sum(authority)"),
-                **{score: f"coalesce(max({score}), 0)" for score in SCORES},
+            state = graph.step(
+                state,
+                lambda block, arrived: {"authority": np.zeros_like(block["hub"]) + arrived},
+                forward=lambda block, total=hubs: block["hub"] / total,
+            )
+            state = graph.step(
+                state,
+                lambda block, arrived: {**block, "hub": np.zeros_like(block["authority"]) + arrived},
+                backward=lambda block: block["authority"],
             )
-            state = forward.advance(both, **{score: f"coalesce(sum({score}), 1)" for score in SCORES})
-            hubs = state.frame.selectExpr("id", f"hub / {loop_constant(state.metrics['hub'], 'id')} AS hub")
-    follows.discard()
-    scaled = (f"{score} / {double_literal(state.metrics[score])} AS {score}" for score in SCORES)
-    return state.frame.selectExpr("id", *scaled)
+            totals = graph.save(state, lambda block: (block["hub"].sum(), block["authority"].sum()))
+            hubs, authorities = (math.fsum(parts) or 1.0 for parts in zip(*totals, strict=True))
+        return graph.store(
+            [state],
+            "id bigint, hub double, authority double",
+            lambda ids, block: [ids, block["hub"] / hubs, block["authority"] / authorities],
+        ).frame
