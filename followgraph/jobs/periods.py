@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from followgraph.operators.events import CHANGE_SCHEMA, as_changes, follow_periods, original_changes
 from followgraph.plans.buckets import hash_bucket, rows_with_keys
+from followgraph.plans.skew import without_keys
 from followgraph.plans.snapshot import store
 from followgraph.sources.tables import read_edge_table, read_event_table
 from followgraph.sources.versioned import VersionedTable, newest_by
 
 PERIOD_SCHEMA = "src bigint, dst bigint, period_no int, valid_from timestamp, valid_to timestamp"
+_newest_periods = newest_by("src", "dst", "period_no")
 
 
 class FollowPeriodTable:
@@ -25,7 +27,7 @@ class FollowPeriodTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._changes = VersionedTable(spark, f"{folder}/changes", CHANGE_SCHEMA, bucket=hash_bucket("src", "dst"))
-        self._periods = VersionedTable(spark, f"{folder}/periods", PERIOD_SCHEMA, newest_by("src", "dst", "period_no"))
+        self._periods = VersionedTable(spark, f"{folder}/periods", PERIOD_SCHEMA, _newest_periods)
 
     def create(self, edges: DataFrame) -> None:
         """Give each distinct edge of the graph, as it was before any event, an open period."""
@@ -44,8 +46,15 @@ class FollowPeriodTable:
         self._periods.append(version, follow_periods(past.unionByName(fresh)))
 
     def read(self) -> DataFrame:
-        """``(src, dst, period_no, valid_from, valid_to)``."""
-        return self._periods.read()
+        """``(src, dst, period_no, valid_from, valid_to)``.
+
+        Most periods are still as they were created, so they skip the merge. One that has ended never opens again.
+        """
+        stored = self._periods.read_unmerged()
+        created, later = stored.where("version = 0").drop("version"), stored.where("version > 0")
+        ended = store(later.where("valid_from IS NULL AND valid_to IS NOT NULL").select("src", "dst"))
+        changed = _newest_periods(later.where("valid_from IS NOT NULL OR valid_to IS NOT NULL"))
+        return changed.unionByName(without_keys(created, ended, "src", "dst"))
 
     def as_of(self, moment: datetime) -> DataFrame:
         """``(src, dst)``: the graph after all events up to a moment."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from followgraph.functions.named import named
 from followgraph.functions.times import DAY_MICROS, micros_between, utc_day
 from followgraph.operators.edges import complete_edges
-from followgraph.plans.skew import HotKeys, number_within
+from followgraph.plans.skew import HotKeys, aggregate_rare_keys, number_within
 from followgraph.plans.snapshot import store
 
 CHANGE_SCHEMA = "src bigint, dst bigint, present boolean, changed_at timestamp, event_id bigint"
@@ -49,7 +49,8 @@ def as_changes(events: DataFrame) -> DataFrame:
 def original_changes(edges: DataFrame) -> DataFrame:
     """The distinct edges of a graph, as changes that are older than any event."""
     unchanged = ["true AS present", "timestamp(NULL) AS changed_at", "bigint(NULL) AS event_id"]
-    return complete_edges(edges).distinct().selectExpr("*", *unchanged)
+    pairs = aggregate_rare_keys(complete_edges(edges), "src", "dst", copies="count(1)")
+    return pairs.selectExpr("src", "dst", *unchanged)
 
 
 def last_changes(events: DataFrame) -> DataFrame:
