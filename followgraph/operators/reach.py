@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -10,14 +11,24 @@ from pyspark.sql import functions as F
 
 from followgraph.blocks.graph import Block, BlockGraph, block_graph
 from followgraph.blocks.hop_counts import weighted_reach
+from followgraph.blocks.reach_sketches import sketched_reach
 from followgraph.functions.bits import WORD_BITS
 from followgraph.functions.draws import uniform_draw
-from followgraph.operators.edges import reversed_edges
-from followgraph.plans.propagation import cached_graph
+from followgraph.operators.edges import edge_ends
 from followgraph.plans.scratch import scratch_scope
 from followgraph.sources.tables import small_table
 
 LEAST_PER_STRATUM = 16
+# How many registers of a sketch weigh as much as a narrow row: packed on an edge, and spread out at an account.
+SENT_REGISTERS_PER_ROW = 256
+HELD_REGISTERS_PER_ROW = 48
+
+
+def _sketch_load(edges: DataFrame, precision: int) -> int:
+    """The load at which a block has room for a full sketch on each of its edges, and at each of its accounts."""
+    ends, accounts = edge_ends(edges).agg(F.count("*"), F.approx_count_distinct("id")).first()
+    accounts_per_edge = 2 * accounts / max(ends, 1)
+    return math.ceil(2**precision * max(1 / SENT_REGISTERS_PER_ROW, accounts_per_edge / HELD_REGISTERS_PER_ROW))
 
 
 def approximate_reach(edges: DataFrame, hops: int = 3, precision: int = 10) -> DataFrame:
@@ -28,16 +39,11 @@ def approximate_reach(edges: DataFrame, hops: int = 3, precision: int = 10) -> D
     """
     if hops < 1:
         raise ValueError(f"hops must be at least 1, not {hops}")
-    with cached_graph(reversed_edges(edges.where("src <> dst")), load=8) as backward:
-        seen = backward.edges.selectExpr("stack(3, dst, src, dst, dst, src, src) AS (id, other)")
-        sketches = seen.groupBy("id").agg(F.hll_sketch_agg("other", precision).alias("sketch"))
-        for _ in range(hops - 1):
-            held = backward.hold(sketches)
-            nearby = held.union(backward.follow(held).select("dst", "sketch"))
-            sketches = nearby.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
-        # Merging a sketch with itself selects the estimator that doesn't depend on the order of insertion.
-        reach = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-        return backward.advance(sketches.select("id", reach.alias("reach"))).frame
+    if not 4 <= precision <= 21:
+        raise ValueError(f"precision must be from 4 to 21, not {precision}")
+    follows = edges.where("src <> dst")
+    with block_graph(follows, distinct=True, load=_sketch_load(follows, precision)) as graph:
+        return sketched_reach(graph, hops, precision)
 
 
 def _strata(graph: BlockGraph, max_hops: int) -> DataFrame:
